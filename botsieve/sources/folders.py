@@ -1,0 +1,44 @@
+"""Folder operations on whatever file system Spark is configured for."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A path on a Hadoop-compatible file system."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path
+        self._location = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def child(self, name: str) -> "Folder":
+        """The path below this one. It need not exist."""
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        """Whether anything is stored at this path."""
+        return self._files.exists(self._location)
+
+    def find(self, pattern: str) -> list[str]:
+        """The relative paths below this folder that match a glob pattern."""
+        depth = pattern.count("/") + 1
+        found = self._files.globStatus(self._location.suffix(f"/{pattern}")) or []
+        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
+
+    def make_temporary_child(self, name: str) -> "Folder":
+        """Create a new folder that is removed when the application ends."""
+        child = self.child(name)
+        if child.exists() or not self._files.mkdirs(child._location):
+            raise OSError(f"cannot create {child.path}")
+        self._files.deleteOnExit(child._location)
+        return child
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename this folder to a path that does not exist yet."""
+        if target.exists() or not self._files.rename(self._location, target._location):
+            raise OSError(f"cannot rename {self.path} to {target.path}")
+
+    def remove(self) -> None:
+        """Delete this folder and all it holds. Only for folders that the caller itself has written."""
+        self._files.delete(self._location, True)

@@ -1,0 +1,67 @@
+"""The per-batch detector: each arrival batch is judged alone, and its bots join a set that expires as a whole."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from botsieve.operators.bot_set import BotSet
+from botsieve.operators.parsing import parse_messages
+from botsieve.operators.windows import per_batch_detections
+from botsieve.rule import STRICT_RULE, Rule
+from botsieve.schemas import BOT_SET, MARKED_REQUESTS
+from botsieve.session import materialize
+from botsieve.sources.sinks import MarkedSink
+from botsieve.sources.stores import AppendTable, ExpiringTable
+from botsieve.streaming.arrivals import STORED_COLUMNS, ArrivalBatchJob, Step
+
+
+class PerBatchDetector(ArrivalBatchJob):
+    """Reads topic messages and keeps the bot set. Only a batch that finds a bot renews it."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rule: Rule = STRICT_RULE,
+        whole_batches: bool = False,
+        parser: str = "positional",
+    ) -> None:
+        super().__init__(spark, folder, rule, whole_batches)
+        self.parser = parser
+        self.bot_set = ExpiringTable(spark, f"{folder}/bot_set", BOT_SET)
+
+    def requests(self, stream: DataFrame) -> DataFrame:
+        return parse_messages(stream, self.parser)
+
+    def decide(self, step: Step) -> None:
+        self.detect(step)
+
+    def detect(self, step: Step) -> BotSet:
+        """Update the stored set, and return how it developed over the step's batches."""
+        # The set's last write renewed all its members, so they carry on as if each had been written then.
+        members = self.bot_set.live.read(before=step.number).selectExpr(
+            "ip", "summary", f"expires_at - {self.rule.ttl_s} AS flagged_at"
+        )
+        writes = per_batch_detections(step.requests, self.rule).unionByName(members, allowMissingColumns=True)
+        history = BotSet(materialize(writes), self.rule, tie_break=["bucket_start"])
+        self.bot_set.write(history.members(), step.last_batch_start, step.number)
+        return history
+
+
+class PerBatchMarker(PerBatchDetector):
+    """Detects, and stores every request with whether its address is in the set after its own batch."""
+
+    schema = STORED_COLUMNS
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rule: Rule = STRICT_RULE,
+        whole_batches: bool = False,
+        parser: str = "positional",
+        sink: MarkedSink | None = None,
+    ) -> None:
+        super().__init__(spark, folder, rule, whole_batches, parser)
+        self.marked = sink or AppendTable(spark, f"{folder}/marked", MARKED_REQUESTS)
+
+    def decide(self, step: Step) -> None:
+        self.marked.append(self.detect(step).flag(step.requests, at="batch_start"), step.number)

@@ -1,0 +1,110 @@
+"""The stateful detector: counts carry over from batch to batch, and each blocklist entry expires on its own.
+
+Spark's own watermark moves once per micro-batch, so what it drops depends on how the stream was cut. These jobs move
+it once per arrival batch instead and keep their open windows in a table, which makes their results repeatable. For
+the same detector on Spark's watermark and the wall clock, see ``live``.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from botsieve.operators.blocklist import entries_from_windows
+from botsieve.operators.expiry import Coverage
+from botsieve.operators.lateness import OPEN_WINDOWS, alerts, running_counts
+from botsieve.operators.parsing import parse_messages
+from botsieve.operators.requests import valid_requests
+from botsieve.rule import DEFAULT_RULE, Rule
+from botsieve.schemas import MARKED_REQUESTS
+from botsieve.session import materialize
+from botsieve.sources.blocklists import StoredBlocklist
+from botsieve.sources.sinks import MarkedSink
+from botsieve.sources.stores import AppendTable, SnapshotTable
+from botsieve.streaming.arrivals import STORED_COLUMNS, ArrivalBatchJob, Step
+
+ALERTS = (
+    "batch_start BIGINT, ip STRING, window_start BIGINT, requests BIGINT, clicks BIGINT, transitions BIGINT, "
+    "is_first BOOLEAN"
+)
+
+
+class OpenWindows:
+    """The counts of the windows that can still grow. A window is forgotten once the watermark has passed it."""
+
+    def __init__(self, spark: SparkSession, path: str, rule: Rule) -> None:
+        self.rule = rule
+        self.table = SnapshotTable(spark, path, OPEN_WINDOWS)
+
+    def add(self, step: Step) -> DataFrame:
+        """Count the step's requests and return the alerts that they raise."""
+        rule = self.rule
+        stays_open = f"is_latest AND window_start + {rule.window_s} > {step.latest_event_time - rule.watermark_s}"
+        counts = running_counts(step.requests, rule, self.table.read(before=step.number))
+        needed = materialize(counts.where(f"requests >= {rule.least_bot_requests} OR {stays_open}"))
+        self.table.write(needed.where(stays_open), step.number)
+        return alerts(needed, rule)
+
+
+class AlertLogger(ArrivalBatchJob):
+    """Reads typed requests, and logs every batch that adds to a window which has reached the limit."""
+
+    def __init__(self, spark: SparkSession, folder: str, rule: Rule = DEFAULT_RULE, whole_batches: bool = False) -> None:
+        super().__init__(spark, folder, rule, whole_batches)
+        self.windows = OpenWindows(spark, f"{folder}/open_windows", rule)
+        self.log = AppendTable(spark, f"{folder}/alerts", ALERTS)
+
+    def requests(self, stream: DataFrame) -> DataFrame:
+        return valid_requests(stream)
+
+    def decide(self, step: Step) -> None:
+        self.log.append(self.windows.add(step), step.number)
+
+
+class StatefulDetector(ArrivalBatchJob):
+    """Reads topic messages, and blocklists an address in the very batch that takes one of its windows to the limit."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rule: Rule = DEFAULT_RULE,
+        whole_batches: bool = False,
+        parser: str = "positional",
+    ) -> None:
+        super().__init__(spark, folder, rule, whole_batches)
+        self.parser = parser
+        self.windows = OpenWindows(spark, f"{folder}/open_windows", rule)
+        self.blocklist = StoredBlocklist(spark, f"{folder}/blocklist")
+
+    def requests(self, stream: DataFrame) -> DataFrame:
+        return parse_messages(stream, self.parser)
+
+    def decide(self, step: Step) -> None:
+        self.detect(step)
+
+    def detect(self, step: Step) -> DataFrame:
+        """Update the counts and the blocklist, and return every entry that one of the step's batches wrote."""
+        entries = entries_from_windows(self.windows.add(step), "batch_start", self.rule)
+        self.blocklist.upsert(entries, step.last_batch_start, step.number)
+        return entries
+
+
+class StatefulMarker(StatefulDetector):
+    """The main job: detects, and stores every request, late ones too, with the verdict as of its own batch."""
+
+    schema = STORED_COLUMNS
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rule: Rule = DEFAULT_RULE,
+        whole_batches: bool = False,
+        parser: str = "positional",
+        sink: MarkedSink | None = None,
+    ) -> None:
+        super().__init__(spark, folder, rule, whole_batches, parser)
+        self.marked = sink or AppendTable(spark, f"{folder}/marked", MARKED_REQUESTS)
+
+    def decide(self, step: Step) -> None:
+        entries = self.blocklist.before(step.number).unionByName(self.detect(step))
+        listed = Coverage(entries, "flagged_at", self.rule.ttl_s)
+        self.marked.append(listed.flag(step.requests, at="batch_start"), step.number)
