@@ -35,7 +35,7 @@ ARRIVAL_COLUMNS = {
 }
 
 
-def replay(
+def _replay(
     spark: SparkSession,
     data_dir: str,
     table: str,
@@ -56,42 +56,42 @@ def replay(
 def collect_logs_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the collector: publish every line of every log file without its array framing."""
     job = Collector(spark, scratch_folder(spark, "collector"))
-    replay(spark, data_dir, "log_lines", job)
+    _replay(spark, data_dir, "log_lines", job)
     return job.topic.read().select("file_name", "message")
 
 
 def stream_detect_and_mark(spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Run the main job: count across batches, blocklist bursts, and store every request with a bot flag."""
     job = StatefulMarker(spark, scratch_folder(spark, "stateful"), rule, whole_batches=True)
-    replay(spark, data_dir, "topic_messages", job, rule.batch_s)
+    _replay(spark, data_dir, "topic_messages", job, rule.batch_s)
     return job.marked.read()
 
 
 def stream_blocklist_upsert(spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Run only the main job's detection, and give the last blocklist entry of every address it flagged."""
     job = StatefulDetector(spark, scratch_folder(spark, "stateful"), rule, whole_batches=True)
-    replay(spark, data_dir, "topic_messages", job, rule.batch_s)
+    _replay(spark, data_dir, "topic_messages", job, rule.batch_s)
     return job.blocklist.read()
 
 
 def microbatch_detect_and_mark(spark: SparkSession, data_dir: str, rule: Rule = STRICT_RULE) -> DataFrame:
     """Run the per-batch job: judge each batch alone, and store every request with its membership in the bot set."""
     job = PerBatchMarker(spark, scratch_folder(spark, "per-batch"), rule, whole_batches=True)
-    replay(spark, data_dir, "topic_messages", job, rule.batch_s)
+    _replay(spark, data_dir, "topic_messages", job, rule.batch_s)
     return job.marked.read()
 
 
 def microbatch_bot_set(spark: SparkSession, data_dir: str, rule: Rule = STRICT_RULE) -> DataFrame:
     """Run only the per-batch job's detection, and give the members of each lifetime of the bot set."""
     job = PerBatchDetector(spark, scratch_folder(spark, "per-batch"), rule, whole_batches=True)
-    replay(spark, data_dir, "topic_messages", job, rule.batch_s)
+    _replay(spark, data_dir, "topic_messages", job, rule.batch_s)
     return job.bot_set.read()
 
 
 def stream_mark_from_blocklist(spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Run only marking: flag arriving requests by the writes that other jobs make to the shared blocklist."""
     job = BlocklistMarker(spark, scratch_folder(spark, "marker"), table_path(data_dir, "blocklist_writes"), rule)
-    replay(spark, data_dir, "topic_messages", job)
+    _replay(spark, data_dir, "topic_messages", job)
     return job.marked.read()
 
 
@@ -99,14 +99,14 @@ def stream_logs_to_marked_store(spark: SparkSession, data_dir: str, rule: Rule =
     """Run the collector and the main job together, from log files to marked requests."""
     folder = scratch_folder(spark, "deployment")
     marker = StatefulMarker(spark, f"{folder}/marker", rule, whole_batches=True)
-    replay(spark, data_dir, "log_lines", Deployment(Collector(spark, f"{folder}/collector"), marker), rule.batch_s)
+    _replay(spark, data_dir, "log_lines", Deployment(Collector(spark, f"{folder}/collector"), marker), rule.batch_s)
     return marker.marked.read()
 
 
 def live_service_marking(spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Run the wall-clock service, with folders in place of broker, cache and database."""
     service = LiveService(spark, scratch_folder(spark, "live"), rule)
-    replay(spark, data_dir, "topic_messages", service)
+    _replay(spark, data_dir, "topic_messages", service)
     return service.marked.read()
 
 
@@ -114,56 +114,56 @@ def resume_from_committed_offsets(spark: SparkSession, data_dir: str, group: str
     """Restart a consumer group on the full topic, and store the requests that it had not read."""
     commits = read_table(spark, data_dir, "offset_commits")
     job = ResumingConsumer(spark, scratch_folder(spark, "consumer"), group, commits)
-    replay(spark, data_dir, "topic_messages", job, deliveries=1)
+    _replay(spark, data_dir, "topic_messages", job, deliveries=1)
     return job.requests.read()
 
 
 def stream_land_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the topic once into a typed table kept by day, and quarantine the other messages."""
     job = RequestLander(spark, scratch_folder(spark, "lander"))
-    replay(spark, data_dir, "topic_messages", job)
+    _replay(spark, data_dir, "topic_messages", job)
     return job.requests.read()
 
 
 def stream_window_counts(spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Keep running counts per address and window, and give each window as last updated."""
     job = WindowCounter(spark, scratch_folder(spark, "counter"), rule)
-    replay(spark, data_dir, "web_requests", job)
+    _replay(spark, data_dir, "web_requests", job)
     return job.latest()
 
 
 def stream_bot_alerts(spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Log an alert for every batch that takes a window to the limit or adds to it afterwards."""
     job = AlertLogger(spark, scratch_folder(spark, "alerts"), rule, whole_batches=True)
-    replay(spark, data_dir, "web_requests", job, rule.batch_s)
+    _replay(spark, data_dir, "web_requests", job, rule.batch_s)
     return job.log.read()
 
 
 def stream_sliding_bots(spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Apply the rule live to overlapping windows, of which one starts every two seconds."""
     job = SlidingDetector(spark, scratch_folder(spark, "sliding"), rule)
-    replay(spark, data_dir, "web_requests", job)
+    _replay(spark, data_dir, "web_requests", job)
     return job.latest()
 
 
 def stream_blocklist_changes(spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Reduce the stream of blocklist writes to the block and release notices that a firewall needs."""
     job = NoticeFeed(spark, scratch_folder(spark, "notices"), rule)
-    replay(spark, data_dir, "blocklist_writes", job)
+    _replay(spark, data_dir, "blocklist_writes", job)
     return job.notices()
 
 
 def stream_ip_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group live requests into visits, which shows addresses that never pause."""
     job = Sessionizer(spark, scratch_folder(spark, "sessions"))
-    replay(spark, data_dir, "web_requests", job)
+    _replay(spark, data_dir, "web_requests", job)
     return job.sessions()
 
 
 def stream_clicks_without_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch live clicks on pages that the address has not viewed in the ten minutes before."""
     job = UnviewedClickFinder(spark, scratch_folder(spark, "clicks"))
-    replay(spark, data_dir, "web_requests", job)
+    _replay(spark, data_dir, "web_requests", job)
     return job.clicks()
 
 
@@ -173,5 +173,5 @@ def stream_model_scoring(spark: SparkSession, data_dir: str, train_before: int =
     labels = split_labels(read_labels(spark, data_dir), train_before).where("role = 'train'")
     train_minute_model(read_table(spark, data_dir, "web_requests"), labels, f"{folder}/model")
     job = MinuteScorer(spark, folder, f"{folder}/model")
-    replay(spark, data_dir, "web_requests", job)
+    _replay(spark, data_dir, "web_requests", job)
     return job.latest()

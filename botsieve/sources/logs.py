@@ -1,10 +1,13 @@
 """Folders of text log files. Each reads as ``file_name``, ``landed_at`` and ``line_text``, one row per line."""
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from botsieve.sources.feeds import limit_files
 
+LINES_PER_PART = 100_000
+
 
 class LogFolder:
     """A folder into which web servers move their finished log files. A file lands at its modification time."""
@@ -38,9 +41,14 @@ class LogArchive(LogFolder):
     """
 
     def deliver(self, lines: DataFrame) -> None:
-        """Add the files whose lines are given. Spark splits a large file over several tasks."""
-        logs = lines.selectExpr("concat(unix_micros(landed_at), '_', file_name) AS log", "line_text")
-        logs.hint("rebalance", "log").write.mode("append").partitionBy("log").text(self.path)
+        """Add the files whose numbered lines are given. The parts of a large file are written by different tasks."""
+        tasks = max(lines.rdd.getNumPartitions(), self.spark.sparkContext.defaultParallelism)
+        logs = (
+            lines.withColumn("log", F.expr("concat(unix_micros(landed_at), '_', file_name)"))
+            .repartition(tasks, "log", F.expr(f"line_no div {LINES_PER_PART}"))
+            .sortWithinPartitions("log", "line_no")
+        )
+        logs.select("log", "line_text").write.mode("append").partitionBy("log").text(self.path)
 
     def _lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         return (

@@ -17,6 +17,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Their defaults are meant for a cluster. A local session does better with one task per core.
+TASK_COUNT_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+
 
 class StreamJob(ABC):
     """A streaming query with its checkpoint and its tables.
@@ -42,7 +45,7 @@ class StreamJob(ABC):
         trigger = {"availableNow": True} if every_s is None else {"processingTime": f"{every_s} seconds"}
         settings = {**STATE_SETTINGS, **self.settings}
         if is_local(self.spark):
-            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+            settings |= dict.fromkeys(TASK_COUNT_SETTINGS, str(self.spark.sparkContext.defaultParallelism))
         with default_settings(self.spark, settings):
             return self.writer(source.stream()).trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
