@@ -23,7 +23,7 @@ def cluster_ips(requests: DataFrame, rule: Rule, clusters: int = 5, seed: int =
     columns = ("ip", "requests", "peak", "urls")
     counts = summarize_windows(requests, rule).join(summarize_urls(requests), "ip")
     ips = materialize(counts.selectExpr(*columns, "clicks / requests AS click_share"))
-    if ips.isEmpty():
+    if ips.drop("ip").distinct().count() < 2:
         return ips.selectExpr("*", "0L AS cluster")
     raw = ips.withColumn("raw", as_vector(CLUSTER_FEATURES))
     points = StandardScaler(withMean=True, inputCol="raw", outputCol="features").fit(raw).transform(raw)

@@ -78,6 +78,12 @@ FROM by_name
 WHERE reason IS NULL
 """
 
+LEAST_STREAMED_WINDOW_COUNTS = f"""
+WITH {REQUESTS},
+never_late AS (FROM requests QUALIFY window_start + 10 > max(event_time) OVER (ORDER BY arrived_at) - 10)
+SELECT ip, window_start, window_start + 10 AS window_end, {COUNTS} FROM never_late GROUP BY ALL
+"""
+
 STREAM_BOT_ALERTS = f"""
 WITH {REQUESTS}, {ALERTS}
 SELECT *, batch_start = min(batch_start) OVER (PARTITION BY ip, window_start) AS is_first FROM alerts

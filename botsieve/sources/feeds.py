@@ -29,11 +29,13 @@ class ParquetFeed:
 
     def stream(self) -> DataFrame:
         """The rows of each file as it appears."""
-        return limit_files(self.spark.readStream, self.max_files).schema(self.schema).parquet(self.path)
+        return file_stream_reader(self.spark, self.max_files).schema(self.schema).parquet(self.path)
 
 
-def limit_files(reader: DataStreamReader, max_files: int | None) -> DataStreamReader:
-    """Take at most so many files into one micro-batch and leave the rest for the next, or take all there are."""
+def file_stream_reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
+    """A reader that skips no file. It takes ``max_files`` per micro-batch, or by default all that are there."""
+    # Left alone, Spark ignores a new file whose modification time is a week behind that of another.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from botsieve.sources.feeds import limit_files
+from botsieve.sources.feeds import file_stream_reader
 
 LINES_PER_PART = 100_000
 
@@ -23,7 +23,7 @@ class LogFolder:
 
     def stream(self) -> DataFrame:
         """The lines of each file as it appears."""
-        return self._lines(limit_files(self.spark.readStream, self.max_files))
+        return self._lines(file_stream_reader(self.spark, self.max_files))
 
     def _lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         return reader.text(self.path, recursiveFileLookup=True).selectExpr(

@@ -4,6 +4,7 @@ Each write goes to a hidden folder and is then renamed, so readers see all of it
 rename as Spark's own streaming checkpoints. Nothing is overwritten. A table has one writer at a time.
 """
 
+import re
 import uuid
 from collections.abc import Iterable, Sequence
 
@@ -60,7 +61,7 @@ class VersionedTable(StoredTable):
 
     def versions(self) -> list[int]:
         """The numbers of the finished writes, in ascending order."""
-        return sorted(int(name[1:]) for name in self.folder.find("v*"))
+        return sorted(int(name[1:]) for name in self.folder.find("v*") if re.fullmatch("v-?[0-9]+", name))
 
     def next_version(self) -> int:
         """The number that follows the newest write."""

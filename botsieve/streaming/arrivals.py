@@ -65,12 +65,22 @@ class ArrivalBatchJob(StreamJob):
         return super().start(source, every_s)
 
     def run(self, source: Source, every_s: int | None = None) -> None:
-        """Start the job and wait. After catching up, also decide the last batch, unless it is still going on."""
-        ended_before_run = f"batch_start + {self.rule.batch_s} <= {int(time.time())}"
+        """Start the job and wait. When catching up, decide every batch that had begun by the start of the run."""
+        started_at = time.time()
         super().run(source, every_s)
-        if every_s is None and self._held.versions() and not self._held.read().where(ended_before_run).isEmpty():
+        held = self._held_batch()
+        if every_s is not None or held is None or held > started_at:
+            return
+        ends_at = held + self.rule.batch_s
+        if ends_at > started_at:
+            time.sleep(max(ends_at - time.time(), 0))
+            super().run(source)
+        if self._held_batch() == held:
             self._release(self._held.next_version())
 
+    def _held_batch(self) -> int | None:
+        return self._held.read().selectExpr("max(batch_start)").first()[0] if self._held.versions() else None
+
     def _on_micro_batch(self, rows: DataFrame, micro_batch: int) -> None:
         number = 2 * micro_batch
         if self.whole_batches and not self._held.versions():

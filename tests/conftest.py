@@ -6,10 +6,9 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from botsieve.operators.joins import BROADCAST_SETTING
 from botsieve.session import CHECKPOINT_SETTING, build_session
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
+from tests.support import NO_BROADCASTS, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,7 +16,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "botsieve-tests",
         {
-            "spark.master": "local[2]",
+            "spark.master": "local[4]",
             "spark.driver.memory": "4g",
             # Thousands of tiny jobs never run long enough to repay the optimizing compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
@@ -55,8 +54,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 @pytest.fixture
 def no_broadcast(configure: Callable[[str, object], None]) -> None:
     """Make every join take the path that it takes on very large data."""
-    configure(BROADCAST_SETTING, -1)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    for key, value in NO_BROADCASTS.items():
+        configure(key, value)
 
 
 @pytest.fixture(scope="session")

@@ -1,26 +1,36 @@
 """Helpers for building small inputs and comparing results."""
 
 import json
+import os
+import time
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 from typing import NamedTuple
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from botsieve.operators.joins import BROADCAST_SETTING
 from botsieve.schemas import WEB_REQUESTS
+from botsieve.sources.feeds import ParquetFeed
+from botsieve.sources.folders import Folder
 from botsieve.sources.tables import TABLE_SCHEMAS, table_path
 
 # 2024-10-27 00:00 UTC, where every window, span and stretch of the default rule begins.
 MIDNIGHT = 1_729_987_200
 PAGE = "https://www.example.com/a"
 
+NO_BROADCASTS = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 class Hit(NamedTuple):
     """A request and the moment at which it arrives."""
@@ -76,6 +86,33 @@ def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:
     return str(folder)
 
 
+class Inbox(ParquetFeed):
+    """A feed in which every call to ``add`` or ``send`` becomes one micro-batch."""
+
+    def __init__(self, spark: SparkSession, parent: Path, schema: str) -> None:
+        super().__init__(spark, str(parent / "inbox"), schema, max_files=1)
+        Path(self.path).mkdir()
+        self.files = self.rows = 0
+
+    def add(self, rows: Sequence[tuple]) -> None:
+        hidden = Path(self.path, "_next")
+        pq.write_table(arrow_table(rows, self.schema), hidden)
+        os.utime(hidden, (MIDNIGHT + self.files, MIDNIGHT + self.files))
+        hidden.rename(Path(self.path, f"{self.files}.parquet"))
+        self.files += 1
+        self.rows += len(rows)
+
+    def send(self, traffic: Iterable[Hit]) -> None:
+        self.add((as_requests if self.schema == WEB_REQUESTS else as_messages)(traffic, self.rows))
+
+
+def wait_until(condition: Callable[[], bool], timeout_s: float = 90) -> None:
+    deadline = time.monotonic() + timeout_s
+    while not condition():
+        assert time.monotonic() < deadline, "timed out"
+        time.sleep(0.2)
+
+
 def bag(rows: DataFrame | pa.Table | Iterable[tuple]) -> Counter:
     """Rows as a multiset, with fractions cut to nine places."""
     if isinstance(rows, DataFrame):
@@ -99,5 +136,19 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+@contextmanager
+def failing_write(target: str) -> Iterator[None]:
+    """Expect the enclosed job to die when it has written, but not yet published, a folder whose path has this text."""
+    move_to = Folder.move_to
+
+    def move_or_die(folder: Folder, destination: Folder) -> None:
+        if f"/{target}" in destination.path:
+            raise OSError("simulated crash")
+        move_to(folder, destination)
+
+    with mock.patch.object(Folder, "move_to", move_or_die), pytest.raises(Exception, match="simulated crash"):
+        yield
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

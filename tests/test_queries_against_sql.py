@@ -1,14 +1,18 @@
-"""Every query whose result SQL can state must agree with DuckDB, on sample, odd and empty tables."""
+"""Every query whose result SQL can state must agree with DuckDB, on sample, odd and empty tables.
+
+The odd tables are queried with broadcasts switched off, so that every join takes the path it takes on very large
+data. Small Spark jobs mostly wait, so all selected queries are started together and each test awaits its own.
+"""
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from botsieve.plans import marking_sql, replays_sql
 from botsieve.plans.catalog import QUERIES
-from botsieve.plans.replays import DELIVERIES_SETTING
-from tests.support import assert_same_rows, run_sql
+from tests.support import NO_BROADCASTS, assert_same_rows, run_sql
 
 # These queries draw ids that SQL cannot predict.
 SQL_WITHOUT_IDS = {
@@ -24,36 +28,41 @@ def sql_of(name):
     return getattr(importlib.import_module(module), name.upper(), SQL_WITHOUT_IDS.get(name))
 
 
-WITH_SQL = [name for name in QUERIES if sql_of(name)]
-WITHOUT_SQL = [name for name in QUERIES if not sql_of(name)]
+@pytest.fixture(scope="module")
+def data_dirs(sample_dir, odd_dir, empty_dir):
+    return {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dirs):
+    def run(tables, name):
+        session = spark.newSession()
+        for key, value in NO_BROADCASTS.items() if tables == "odd" else ():
+            session.conf.set(key, value)
+        return QUERIES[name](session, data_dirs[tables]).toArrow()
 
+    # PySpark sets up foreachBatch on its first use, which is not safe from several threads at once.
+    run("empty", "stream_land_requests")
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
-def compare_with_sql(spark, name, data_dir):
-    actual = QUERIES[name](spark, data_dir).toArrow()
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_query_agrees_with_sql(results, data_dirs, tables, name):
+    actual = results[tables, name].result()
     if name in SQL_WITHOUT_IDS:
         assert len(actual["id"].drop_null().unique()) == len(actual)
         actual = actual.drop_columns("id")
-    expected = run_sql(sql_of(name), data_dir)
+    expected = run_sql(sql_of(name), data_dirs[tables])
+    assert len(expected) > 0 or tables == "empty"
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual, expected)
-    return len(actual)
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_sample_tables(spark, sample_dir, name):
-    assert compare_with_sql(spark, name, sample_dir) > 0
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_odd_tables_without_broadcasts(spark, odd_dir, no_broadcast, configure, name):
-    assert compare_with_sql(spark, name, odd_dir) > 0
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_empty_tables(spark, empty_dir, name):
-    compare_with_sql(spark, name, empty_dir)
 
 
-@pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_other_queries_find_nothing_in_empty_tables(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).isEmpty()
+@pytest.mark.parametrize("name", [name for name in QUERIES if not sql_of(name)])
+@pytest.mark.parametrize("tables", ["empty"])
+def test_other_queries_find_nothing_in_empty_tables(results, tables, name):
+    assert len(results[tables, name].result()) == 0
