@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from botsieve.functions.times import HOUR_S, floor_to
+from botsieve.operators.joins import Lookup
 from botsieve.operators.marking import mark_by_event_time
 from botsieve.operators.parsing import REQUEST_FIELDS, parse_lines
 from botsieve.rule import DEFAULT_RULE, Rule
 from botsieve.schemas import MARKED_REQUESTS
-from botsieve.session import stage
+from botsieve.session import materialize, stage
 from botsieve.sources.logs import LogFolder
 from botsieve.sources.stores import HourlyTable, SnapshotTable, hours_of
 
@@ -50,8 +51,11 @@ class CorrectableMarks:
             floor_to(f"event_time + {reach_s}", HOUR_S).alias("last_hour"),
         ).selectExpr(f"explode(sequence(first_hour, last_hour, {HOUR_S})) AS hour")
         stored = self.table.read(hours_of(reach, "hour")).withColumnRenamed("is_bot", "was_bot")
-        inserted = requests.join(stored, "request_id", "left_anti").selectExpr(
-            "request_id", "ip", "event_time", "false AS was_bot", "'inserted' AS change"
+        # The few new ids are looked for among the many stored rows, which spares shuffling those.
+        offered = Lookup(requests.select("request_id", "ip", "event_time"), "request_id")
+        known = offered.join_to(stored, "left_semi")
+        inserted = materialize(offered.rows.join(known, "request_id", "left_anti")).selectExpr(
+            "*", "false AS was_bot", "'inserted' AS change"
         )
         corrected = mark_by_event_time(stored.unionByName(inserted), self.rule).selectExpr(
             "request_id",

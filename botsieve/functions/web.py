@@ -19,4 +19,5 @@ def page_of(url: str) -> Column:
 
 def host_of(url: str) -> Column:
     """The lower-cased host of an HTTP URL. Empty for any other URL and for null."""
-    return F.expr(f"coalesce(lower(regexp_extract({url}, r'{HOST_PATTERN}', 1)), '')")
+    origin = f"substring_index({url}, '/', 3)"
+    return F.expr(f"coalesce(lower(regexp_extract({origin}, r'{HOST_PATTERN}', 1)), '')")

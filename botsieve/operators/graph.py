@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.operators.joins import Lookup, RepeatedJoin
-from botsieve.operators.marking import mark_listed
 from botsieve.operators.windows import summarize_windows
 from botsieve.rule import Rule
-from botsieve.session import materialize
+from botsieve.session import materialize, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -51,13 +50,19 @@ def spread_suspicion(requests: DataFrame, rule: Rule, iterations: int = 10) -> D
     These seeds always score 1 and the others start at 0. In each iteration every URL takes the mean score of the
     addresses that requested it, and then every other address takes the mean score of its URLs.
     """
-    ips = materialize(summarize_windows(requests, rule).selectExpr("ip", "bot_windows > 0 AS is_seed"))
-    # A URL can be kilobytes long and is joined on in every iteration, so 128 bits of its digest stand in for it.
-    visits = requests.where("url IS NOT NULL").selectExpr("ip", "substring(unhex(sha2(url, 256)), 1, 16) AS url")
-    links = materialize(mark_listed(visits.distinct(), ips.where("is_seed")))
-    scores = links.selectExpr("ip", "double(is_bot) AS score").distinct()
-    with RepeatedJoin(links, "ip") as by_ip, RepeatedJoin(links, "url") as by_url:
+    # Every iteration joins on addresses and on URLs, which can be kilobytes long. So both are numbered first.
+    number = "monotonically_increasing_id()"
+    visits = requests.where("url IS NOT NULL")
+    seeds = summarize_windows(requests, rule).selectExpr("ip", "bot_windows > 0 AS is_seed")
+    ips = Lookup(seeds.selectExpr("*", f"{number} AS ip_no"), "ip")
+    urls = Lookup(visits.select("url").distinct().selectExpr("url", f"{number} AS url_no"), "url")
+    links = stage(urls.join_to(ips.join_to(visits)).select("ip_no", "is_seed", "url_no").distinct())
+
+    scores = ips.rows.selectExpr("ip_no", "double(is_seed) AS score")
+    url_scores = urls.rows.selectExpr("url_no", "0D AS score")
+    with RepeatedJoin(links, "ip_no", like=scores) as by_ip, RepeatedJoin(links, "url_no", like=url_scores) as by_url:
         for _ in range(iterations):
-            url_scores = by_ip.join(scores).groupBy("url").agg(F.expr("avg(score) AS score"))
-            scores = materialize(by_url.join(url_scores).groupBy("ip").agg(F.expr("avg(if(is_bot, 1, score)) AS score")))
-    return ips.join(scores, "ip", "left").selectExpr("ip", "is_seed", "coalesce(score, double(is_seed)) AS score")
+            url_scores = by_ip.join(scores).groupBy("url_no").agg(F.expr("avg(score) AS score"))
+            received = by_url.join(url_scores).groupBy("ip_no")
+            scores = materialize(received.agg(F.expr("avg(if(is_seed, 1, score)) AS score")))
+    return ips.rows.join(scores, "ip_no", "left").selectExpr("ip", "is_seed", "nvl(score, double(is_seed)) AS score")

@@ -44,23 +44,23 @@ class Lookup:
 
 
 class RepeatedJoin(AbstractContextManager):
-    """A large table that an iteration joins again and again with one number per key.
+    """A large table that an iteration joins again and again, with lookups that are never larger than ``like``.
 
-    Such lookups all have the same size, so it is measured once. If they cannot be broadcast, the large table is
-    salted, partitioned and sorted once, and only the lookups are shuffled after that.
+    Their size is therefore measured once. If they cannot be broadcast, the large table is salted, partitioned and
+    sorted once, and only the lookups are shuffled after that.
     """
 
-    def __init__(self, facts: DataFrame, key: str) -> None:
+    def __init__(self, facts: DataFrame, key: str, like: DataFrame) -> None:
         self.key = key
         self._facts = facts
         self._salts = None
-        if not fits_broadcast(facts.selectExpr(key, "0D AS number").distinct()):
+        if not fits_broadcast(like):
             self._salts = Salts(facts, [key])
             join_keys = self._salts.join_keys
             self._facts = self._salts.scatter(facts).repartition(*join_keys).sortWithinPartitions(*join_keys).persist()
 
     def join(self, lookup: DataFrame) -> DataFrame:
-        """The inner join with a table of the key and one number."""
+        """The inner join with one of the lookups."""
         if self._salts is None:
             return self._facts.join(F.broadcast(lookup), self.key)
         return self._facts.join(self._salts.replicate(lookup), self._salts.join_keys).drop("salt")
@@ -80,7 +80,7 @@ class Salts:
         self.join_keys = [*keys, "salt"]
         self._key_hash = F.xxhash64(*keys)
         partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        sizes = facts.select(self._key_hash.alias("key_hash")).sample(HOT_KEY_SAMPLE, seed=0).groupBy("key_hash").count()
+        sizes = facts.sample(HOT_KEY_SAMPLE, seed=0).groupBy(self._key_hash.alias("key_hash")).count()
         splits = F.ceil(F.col("count") * partitions / sizes.agg(F.sum("count")).scalar())
         self._hot_keys = materialize(sizes.select("key_hash", splits.alias("splits")).where("splits > 1"))
 

@@ -14,6 +14,9 @@ from botsieve.operators.joins import Lookup
 from botsieve.operators.timeline import EARLIER_ROWS, count_seconds, in_stretches
 from botsieve.rule import Rule
 
+# A window this short gets one counter per second. Finding its triggers then takes one shuffle instead of two.
+SHORT_WINDOW_S = 20
+
 
 def mark_listed(requests: DataFrame, listed: DataFrame) -> DataFrame:
     """Add ``is_bot``: whether the request's address occurs in ``listed``, once or several times."""
@@ -24,15 +27,21 @@ def mark_listed(requests: DataFrame, listed: DataFrame) -> DataFrame:
 
 def find_triggers(requests: DataFrame, rule: Rule) -> DataFrame:
     """The ``ip`` and ``event_time`` of every trigger."""
-    so_far = "sum(count) OVER (PARTITION BY ip, window_start ORDER BY event_time)"
-    return (
-        requests.groupBy("ip", "event_time")
-        .count()
-        .withColumn("window_start", floor_to("event_time", rule.window_s))
-        .withColumn("is_trigger", rule.broken_by(so_far))
-        .where("is_trigger")
-        .select("ip", "event_time")
-    )
+    second = f"pmod(event_time, {rule.window_s})"
+    placed = requests.selectExpr("ip", f"event_time - {second} AS window_start", f"{second} AS second")
+    if rule.window_s <= SHORT_WINDOW_S:
+        counters = ", ".join(f"count_if(second <= {last})" for last in range(rule.window_s))
+        active_seconds = (
+            placed.groupBy("ip", "window_start")
+            .agg(F.expr(f"array({counters}) AS counters"))
+            .where(rule.broken_by("element_at(counters, -1)"))
+            .selectExpr("*", "posexplode(counters) AS (second, so_far)")
+            .where("so_far > coalesce(get(counters, second - 1), 0)")
+        )
+    else:
+        so_far = F.expr("sum(count(*)) OVER (PARTITION BY ip, window_start ORDER BY second) AS so_far")
+        active_seconds = placed.groupBy("ip", "window_start", "second").agg(so_far)
+    return active_seconds.where(rule.broken_by("so_far")).selectExpr("ip", "window_start + second AS event_time")
 
 
 def mark_by_event_time(requests: DataFrame, rule: Rule) -> DataFrame:

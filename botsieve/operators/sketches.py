@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from botsieve.functions.counts import IS_CLICK, sums
@@ -12,6 +12,8 @@ from botsieve.operators.joins import Lookup
 from botsieve.operators.windows import count_windows
 from botsieve.rule import Rule
 
+SKETCHES_PER_MERGE = 1000
+
 VISITOR_SKETCHES = "hour_start BIGINT, requests BIGINT, visitors BINARY, clickers BINARY"
 # A HyperLogLog sketch with 2^15 registers takes at most 32 KB and has a standard error of 0.6 percent.
 REGISTER_BITS = 15
@@ -24,11 +26,16 @@ BLOCKS_PER_FILE = 1_000_000
 
 
 def sketch_visitors(requests: DataFrame) -> DataFrame:
-    """Per hour, sketches of all addresses and of those that clicked. They get hashes, as they would skip empty text."""
-    return requests.groupBy(floor_to("event_time", HOUR_S).alias("hour_start")).agg(
-        F.expr("count(*) AS requests"),
-        F.expr(f"hll_sketch_agg(xxhash64(ip), {REGISTER_BITS}) AS visitors"),
-        F.expr(f"hll_sketch_agg(if({IS_CLICK}, xxhash64(ip), NULL), {REGISTER_BITS}) AS clickers"),
+    """Per hour, sketches of all addresses and of those that clicked. They take hashes, as they skip empty text."""
+    return (
+        _by_hour_and_share(requests)
+        .agg(
+            F.expr("count(*) AS requests"),
+            F.expr(f"hll_sketch_agg(xxhash64(ip), {REGISTER_BITS}) AS visitors"),
+            F.expr(f"hll_sketch_agg(if({IS_CLICK}, xxhash64(ip), NULL), {REGISTER_BITS}) AS clickers"),
+        )
+        .groupBy("hour_start")
+        .agg(*sums("requests"), *(F.hll_union_agg(sketch).alias(sketch) for sketch in ("visitors", "clickers")))
     )
 
 
@@ -52,12 +59,15 @@ def find_heavy_hitters(requests: DataFrame, one_in: int = 100) -> DataFrame:
     A sketch of ``16 * one_in`` counters never counts too few, and too many by less than a quarter of that share.
     So no heavy item is missed, and those reported wrongly come close to the share.
     """
-    ips, urls = (f"approx_top_k({kind}, {2 * one_in}, {16 * one_in})" for kind in ("ip", "url"))
+    counters = 16 * one_in
+    ips, urls = (f"approx_top_k_accumulate({kind}, {counters})" for kind in ("ip", "url"))
     return (
-        requests.groupBy(floor_to("event_time", HOUR_S).alias("hour_start"))
+        _by_hour_and_share(requests)
         .agg(F.expr("count(*) AS hour_requests"), F.expr(f"{ips} AS ips"), F.expr(f"{urls} AS urls"))
-        .selectExpr("hour_start", "hour_requests", "stack(2, 'ip', ips, 'url', urls) AS (kind, items)")
-        .selectExpr("hour_start", "hour_requests", "kind", "inline(items) AS (item, requests)")
+        .selectExpr("hour_start", "hour_requests", "stack(2, 'ip', ips, 'url', urls) AS (kind, sketch)")
+        .groupBy("hour_start", "kind")
+        .agg(*sums("hour_requests"), F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"))
+        .selectExpr("*", f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (item, requests)")
         .where(f"item IS NOT NULL AND requests * {one_in} >= hour_requests")
         .select("hour_start", "kind", "item", "hour_requests", "requests")
     )
@@ -109,6 +119,12 @@ def screen_ips(rows: DataFrame, bloom_filter: DataFrame) -> DataFrame:
     )
 
 
+def _by_hour_and_share(requests: DataFrame) -> GroupedData:
+    """Group for the first of two merges, so that no one task has to merge an hour's sketches from all others."""
+    shares = requests.withColumn("share", F.expr(f"spark_partition_id() div {SKETCHES_PER_MERGE}"))
+    return shares.groupBy(floor_to("event_time", HOUR_S).alias("hour_start"), "share")
+
+
 def _bloom_bits() -> list[str]:
     """SQL for an address's bit in each word, chosen by successive six-bit pieces of one hash."""
     return [f"shiftleft(1L, int(shiftright(xxhash64('bits', ip), {6 * word}) & 63))" for word in range(BLOOM_WORDS)]

@@ -6,28 +6,20 @@ from pyspark.sql import functions as F
 from botsieve.functions.counts import IS_CLICK, sums
 from botsieve.functions.times import HOUR_S, MINUTE_S, floor_to, utc_hour
 from botsieve.functions.web import host_of, page_of
-from botsieve.operators.marking import mark_seconds
 from botsieve.operators.timeline import count_gaps
 from botsieve.operators.windows import summarize_windows
 from botsieve.rule import Rule
 
 
-def bot_share_by_minute(requests: DataFrame, rule: Rule) -> DataFrame:
+def bot_share_by_minute(marked: DataFrame) -> DataFrame:
     """Per minute: requests and clicks in all and from blocked addresses, and how many such addresses were active."""
-    return (
-        mark_seconds(requests, rule)
-        .groupBy("ip", "stretch", floor_to("event_time", MINUTE_S).alias("minute_start"))
-        .agg(
-            *sums("requests", "clicks"),
-            F.expr("sum(if(is_bot, requests, 0)) AS bot_requests"),
-            F.expr("sum(if(is_bot, clicks, 0)) AS bot_clicks"),
-        )
-        .groupBy("minute_start")
-        .agg(
-            *sums("requests", "bot_requests", "clicks", "bot_clicks"),
-            F.expr("count_if(bot_requests > 0) AS bot_ips"),
-            F.expr("sum(bot_requests) / sum(requests) AS bot_share"),
-        )
+    return marked.groupBy(floor_to("event_time", MINUTE_S).alias("minute_start")).agg(
+        F.expr("count(*) AS requests"),
+        F.expr("count_if(is_bot) AS bot_requests"),
+        F.expr(f"count_if({IS_CLICK}) AS clicks"),
+        F.expr(f"count_if(is_bot AND {IS_CLICK}) AS bot_clicks"),
+        F.expr("count(DISTINCT if(is_bot, ip, NULL)) AS bot_ips"),
+        F.expr("count_if(is_bot) / count(*) AS bot_share"),
     )
 
 
@@ -68,10 +60,11 @@ def rank_bots_by_hour(marked: DataFrame, places: int = 10) -> DataFrame:
 
 def roll_up_by_host_and_hour(marked: DataFrame) -> DataFrame:
     """Requests and distinct addresses per host and hour, with subtotals in which ``*`` stands for all."""
+    levels = [["ip", "host", "hour_start"], ["ip", "host"], ["ip", "hour_start"], ["ip"]]
     visits = (
         marked.groupBy(host_of("url").alias("host"), floor_to("event_time", HOUR_S).alias("hour_start"), "ip")
         .agg(F.expr("count(*) AS requests"), F.expr("count_if(is_bot) AS bot_requests"))
-        .groupingSets([["ip", "host", "hour_start"], ["ip", "host"], ["ip", "hour_start"], ["ip"]], "ip", "host", "hour_start")
+        .groupingSets(levels, *levels[0])
         .agg(*sums("requests", "bot_requests"))
     )
     totals = visits.groupBy("host", "hour_start").agg(

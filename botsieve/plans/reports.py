@@ -10,7 +10,7 @@ from botsieve.sources.tables import read_requests
 
 def bot_share_timeline(spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Show per minute how many requests and clicks come from blocked addresses."""
-    return traffic.bot_share_by_minute(read_requests(spark, data_dir), rule)
+    return traffic.bot_share_by_minute(mark_by_event_time(read_requests(spark, data_dir), rule))
 
 
 def url_clean_clicks(spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE) -> DataFrame:

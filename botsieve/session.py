@@ -30,6 +30,12 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+def local_settings(spark: SparkSession) -> dict[str, str]:
+    """One task per core for a local session, in place of task counts that are meant for a cluster."""
+    keys = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    return dict.fromkeys(keys, str(spark.sparkContext.defaultParallelism)) if is_local(spark) else {}
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 

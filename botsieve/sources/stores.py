@@ -24,6 +24,10 @@ class StoredTable:
         self.schema = schema
         self.columns = column_names(schema)
 
+    def read(self) -> DataFrame:
+        """All rows stored at this moment."""
+        return self._scan([self.folder.path] if self.folder.exists() else []).selectExpr(*self.columns)
+
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], self.schema).where("false")
@@ -51,10 +55,6 @@ class AppendTable(StoredTable):
         """Add a load, unless one with this number is already there."""
         self._write_once(rows.selectExpr(*self.columns), f"load={load}", self.partition_by)
 
-    def read(self) -> DataFrame:
-        """All rows stored at this moment."""
-        return self._scan([self.folder.path] if self.folder.exists() else []).selectExpr(*self.columns)
-
 
 class VersionedTable(StoredTable):
     """A table whose writes are numbered folders ``v0``, ``v1`` and so on, of which the greater number wins."""
@@ -100,10 +100,13 @@ class HourlyTable(VersionedTable):
         self.time_column = time_column
 
     def replace_hours(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make the rows the whole content of the hours in which they fall."""
+        """Make the rows the whole content of the hours in which they fall.
+
+        Each task writes one file for every hour it holds, so a long history should come grouped by hour.
+        """
         version = self.next_version() if version is None else version
         by_hour = rows.select(*self.columns, floor_to(self.time_column, HOUR_S).alias("hour"))
-        self._write_once(by_hour.hint("rebalance", "hour"), f"v{version}", ["hour"])
+        self._write_once(by_hour, f"v{version}", ["hour"])
 
     def read(self, hours: Iterable[int] | None = None) -> DataFrame:
         """The current rows of all hours, or of the hours that start at the given epoch seconds."""

@@ -27,14 +27,14 @@ def with_watermark(requests: DataFrame, watermark_s: int) -> DataFrame:
     return timed.withWatermark("happened_at", f"{watermark_s} seconds")
 
 
-def running_window_counts(requests: DataFrame, window_s: int, watermark_s: int, slide_s: int | None = None) -> DataFrame:
-    """The three counts per address and window of a stream. Windows overlap if they slide by less than their length."""
-    window = F.window("happened_at", f"{window_s} seconds", f"{slide_s or window_s} seconds")
+def running_window_counts(requests: DataFrame, rule: Rule) -> DataFrame:
+    """The three counts per address and window of a stream."""
+    bounds = ("unix_seconds(window.start) AS window_start", "unix_seconds(window.end) AS window_end")
     return (
-        with_watermark(requests, watermark_s)
-        .groupBy("ip", window)
+        with_watermark(requests, rule.watermark_s)
+        .groupBy("ip", F.window("happened_at", f"{rule.window_s} seconds"))
         .agg(*request_counts())
-        .selectExpr("ip", "unix_seconds(window.start) AS window_start", "unix_seconds(window.end) AS window_end", *COUNTS)
+        .selectExpr("ip", *bounds, *COUNTS)
     )
 
 
@@ -70,11 +70,17 @@ class WindowCounter(UpdatingJob):
         self.rule = rule
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
-        return running_window_counts(valid_requests(stream), self.rule.window_s, self.rule.watermark_s)
+        return running_window_counts(valid_requests(stream), self.rule)
 
 
 class SlidingDetector(UpdatingJob):
-    """Applies the rule to overlapping windows, so that a burst cannot hide by straddling the edge of one."""
+    """Applies the rule to overlapping windows, so that a burst cannot hide by straddling the edge of one.
+
+    With a row of state for each window, every request would write several rows. Instead a row holds the counters of
+    a run of successive windows, and most requests write only one.
+    """
+
+    WINDOWS_PER_ROW = 15
 
     def __init__(self, spark: SparkSession, folder: str, rule: Rule = DEFAULT_RULE, slide_s: int = 2) -> None:
         super().__init__(spark, folder, SLIDING_WINDOWS, key=("ip", "window_start"))
@@ -82,8 +88,28 @@ class SlidingDetector(UpdatingJob):
         self.slide_s = slide_s
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
-        windows = running_window_counts(punctual_requests(stream), self.rule.window_s, PUNCTUAL_WATERMARK_S, self.slide_s)
-        return windows.where(self.rule.broken_by())
+        window_s, run_s = self.rule.window_s, self.WINDOWS_PER_ROW * self.slide_s
+        starts = range(0, run_s, self.slide_s)
+        run = F.window("happened_at", f"{max(starts[-1] + window_s, run_s)} seconds", f"{run_s} seconds")
+        inside = [f"second >= {start} AND second < {start + window_s}" for start in starts]
+        requests = ", ".join(f"count_if({window})" for window in inside)
+        clicks = ", ".join(f"count_if({window} AND is_click)" for window in inside)
+        return (
+            with_watermark(punctual_requests(stream), PUNCTUAL_WATERMARK_S)
+            .select("ip", run, "event_time", F.expr(f"{IS_CLICK} AS is_click"))
+            .withColumn("second", F.expr("event_time - unix_seconds(window.start)"))
+            .groupBy("ip", "window")
+            .agg(F.expr(f"array({requests}) AS request_counts"), F.expr(f"array({clicks}) AS click_counts"))
+            .selectExpr("ip", "window", "click_counts", "posexplode(request_counts) AS (position, requests)")
+            .where(self.rule.broken_by())
+            .selectExpr(
+                "ip",
+                f"unix_seconds(window.start) + position * {self.slide_s} AS window_start",
+                "requests",
+                "click_counts[position] AS clicks",
+                "requests - click_counts[position] AS transitions",
+            )
+        )
 
 
 class Sessionizer(StreamJob):

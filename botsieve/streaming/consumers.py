@@ -14,10 +14,12 @@ from botsieve.rule import DEFAULT_RULE, Rule
 from botsieve.schemas import MARKED_REQUESTS, OFFSET_COMMITS, TOPIC_MESSAGES
 from botsieve.session import cached
 from botsieve.sources.sinks import MarkedSink
-from botsieve.sources.stores import AppendTable
+from botsieve.sources.stores import AppendTable, StoredTable
 from botsieve.streaming.job import StreamJob
 
-POSITIONED_REQUESTS = "partition_no BIGINT, msg_offset BIGINT, ip STRING, event_time BIGINT, event_type STRING, url STRING"
+POSITIONED_REQUESTS = (
+    "partition_no BIGINT, msg_offset BIGINT, ip STRING, event_time BIGINT, event_type STRING, url STRING"
+)
 
 
 class RequestLander(StreamJob):
@@ -31,11 +33,9 @@ class RequestLander(StreamJob):
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", f"{TOPIC_MESSAGES}, reason STRING")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        # Only a rejected message needs its payload from here on.
-        parsed = with_json_fields(stream, payload_text("payload"))
-        return parsed.withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)")).writeStream.foreachBatch(
-            self._store
-        )
+        payload_if_rejected = F.expr("if(reason IS NULL, NULL, payload)")
+        parsed = with_json_fields(stream, payload_text("payload")).withColumn("payload", payload_if_rejected)
+        return parsed.writeStream.foreachBatch(self._store)
 
     def _store(self, parsed: DataFrame, micro_batch: int) -> None:
         with cached(parsed):
@@ -63,7 +63,7 @@ class BlocklistMarker(StreamJob):
         super().__init__(spark, folder)
         self.rule = rule
         self.parser = parser
-        self.writes = AppendTable(spark, writes_path, "ip STRING, flagged_at BIGINT")
+        self.writes = StoredTable(spark, writes_path, "ip STRING, flagged_at BIGINT")
         self.marked = sink or AppendTable(spark, f"{folder}/marked", MARKED_REQUESTS)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from botsieve.session import default_settings, is_local
+from botsieve.session import default_settings, local_settings
 from botsieve.sources.feeds import Source
 
 # State lives in RocksDB rather than on the heap, and each micro-batch uploads only what it changed.
@@ -15,11 +15,10 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Their defaults are meant for a cluster. A local session does better with one task per core.
-TASK_COUNT_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
-
 
 class StreamJob(ABC):
     """A streaming query with its checkpoint and its tables.
@@ -43,15 +42,13 @@ class StreamJob(ABC):
     def start(self, source: Source, every_s: int | None = None) -> StreamingQuery:
         """Start or resume. Look for new input every so many seconds, or by default take what is there and end."""
         trigger = {"availableNow": True} if every_s is None else {"processingTime": f"{every_s} seconds"}
-        settings = {**STATE_SETTINGS, **self.settings}
-        if is_local(self.spark):
-            settings |= dict.fromkeys(TASK_COUNT_SETTINGS, str(self.spark.sparkContext.defaultParallelism))
-        with default_settings(self.spark, settings):
+        with default_settings(self.spark, {**local_settings(self.spark), **STATE_SETTINGS, **self.settings}):
             return self.writer(source.stream()).trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
     def run(self, source: Source, every_s: int | None = None) -> None:
         """Start the job and wait until it ends."""
-        self.start(source, every_s).awaitTermination()
+        with default_settings(self.spark, local_settings(self.spark)):
+            self.start(source, every_s).awaitTermination()
 
 
 def run_together(stages: Sequence[tuple[StreamJob, Source]], every_s: int | None = None) -> None:

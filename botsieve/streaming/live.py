@@ -63,7 +63,7 @@ class _Detector(_ServiceQuery):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         rule = self.service.rule
-        windows = running_window_counts(parse_messages(stream, self.service.parser), rule.window_s, rule.watermark_s)
+        windows = running_window_counts(parse_messages(stream, self.service.parser), rule)
         return windows.where(rule.broken_by()).writeStream.outputMode("update").foreachBatch(self._list)
 
     def _list(self, windows: DataFrame, micro_batch: int) -> None:
