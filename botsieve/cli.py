@@ -138,7 +138,7 @@ def mark(spark: SparkSession, args: Namespace) -> None:
 def live(spark: SparkSession, args: Namespace) -> None:
     """Detect and mark as two independent queries, by the wall clock."""
     rule = _rule(args)
-    blocklist = RedisBlocklist(spark, args.redis, rule.ttl_s) if args.redis else None
+    blocklist = RedisBlocklist(spark, args.redis, rule) if args.redis else None
     service = LiveService(spark, args.job_dir, rule, args.parser, blocklist, _sink(spark, args))
     service.run(_messages(spark, args), args.every)
 

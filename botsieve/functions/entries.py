@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from botsieve.functions.times import utc_time
+
 # The summary stored for each member of the bot set, and the pattern that reads it back. It is not JSON.
 SUMMARY_FORMAT = "{ip: %s, clickRate: %d, transitionsRate: %d, requestsCount: %d}"
 SUMMARY_PATTERN = (
@@ -11,6 +13,7 @@ SUMMARY_PATTERN = (
 SUMMARY_COUNTS = ("clicks", "transitions", "requests")
 
 # A window as the shared blocklist stores it: [2024-10-26 21:00:50.0,2024-10-26 21:01:00.0]
+WINDOW_FORMAT = "[%s.0,%s.0]"
 CLOCK_TIME = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 WINDOW_PATTERN = rf"\A\[({CLOCK_TIME})\.0,{CLOCK_TIME}\.0\]\z"
 
@@ -34,6 +37,11 @@ def summary_fields(text: str) -> list[Column]:
     return [F.regexp_extract(text, SUMMARY_PATTERN, 1).alias("ip"), *counts]
 
 
+def window_text(start: str, window_s: int) -> Column:
+    """The stored form of the window that begins at the given epoch second."""
+    return F.format_string(WINDOW_FORMAT, utc_time(start), utc_time(f"{start} + {window_s}"))
+
+
 def window_text_start(text: str) -> Column:
     """The start of a stored window in epoch seconds, or null if the text is damaged or names no real time."""
     start = f"nullif(regexp_extract({text}, r'{WINDOW_PATTERN}', 1), '')"

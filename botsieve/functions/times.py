@@ -25,5 +25,9 @@ def utc_date(seconds: str) -> Column:
 
 def utc_hour(seconds: str) -> Column:
     """The UTC date and hour, as ``YYYY-MM-DD HH``."""
-    hour = F.expr(f"lpad(string(pmod({seconds}, {DAY_S}) div {HOUR_S}), 2, '0')")
-    return F.concat_ws(" ", utc_date(seconds), hour)
+    return F.substring_index(utc_time(seconds), ":", 1)
+
+
+def utc_time(seconds: str) -> Column:
+    """The UTC date and time, as ``YYYY-MM-DD HH:MM:SS``."""
+    return F.expr(f"string(TIMESTAMP_NTZ'1970-01-01 00:00:00' + ({seconds}) * INTERVAL '1' SECOND)")

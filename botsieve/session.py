@@ -17,6 +17,9 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down planning in each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every micro-batch runs the same plans. Keep their generated code, and share it between a job's sessions.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -4,21 +4,24 @@ from collections.abc import Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from botsieve.functions.entries import window_text
 from botsieve.operators.blocklist import newest_per_ip
+from botsieve.rule import Rule
 from botsieve.schemas import BLOCKLIST
 from botsieve.session import materialize
 from botsieve.sources.stores import ExpiringTable
 
 
 class Blocklist(Protocol):
-    """One expiring entry per address, in the shape of ``schemas.BLOCKLIST``."""
+    """One expiring entry per address."""
 
     def upsert(self, entries: DataFrame, now: int, step: int) -> None:
-        """Add or replace entries. Repeating a step does no harm."""
+        """Add or replace entries, given as ``schemas.BLOCKLIST``. Repeating a step does no harm."""
 
     def listed(self, now: int) -> DataFrame:
-        """The entries that have not expired."""
+        """The entries that have not expired, each with its ``ip``."""
 
 
 class StoredBlocklist:
@@ -48,16 +51,25 @@ class RedisBlocklist:
     """A blocklist in Redis, which expires the entries by its own clock. Needs the ``spark-redis`` package."""
 
     FORMAT = "org.apache.spark.sql.redis"
+    # The fields of an entry, under the names that other readers of the shared blocklist expect.
+    FIELDS = "ip STRING, window STRING, transitionsRate BIGINT, clickRate BIGINT, requestsCount BIGINT"
 
-    def __init__(self, spark: SparkSession, table: str, ttl_s: int, options: Mapping[str, str] | None = None) -> None:
+    def __init__(self, spark: SparkSession, table: str, rule: Rule, options: Mapping[str, str] | None = None) -> None:
         self.spark = spark
-        self.ttl_s = ttl_s
+        self.rule = rule
         self.options = {**(options or {}), "table": table, "key.column": "ip"}
 
     def upsert(self, entries: DataFrame, now: int, step: int) -> None:
         """Write each address's newest entry under its key, which also renews its ttl."""
-        newest_per_ip(entries).write.save(format=self.FORMAT, mode="append", ttl=self.ttl_s, **self.options)
+        fields = newest_per_ip(entries).select(
+            "ip",
+            window_text("window_start", self.rule.window_s).alias("window"),
+            F.expr("transitions AS transitionsRate"),
+            F.expr("clicks AS clickRate"),
+            F.expr("requests AS requestsCount"),
+        )
+        fields.write.save(format=self.FORMAT, mode="append", ttl=self.rule.ttl_s, **self.options)
 
     def listed(self, now: int) -> DataFrame:
         """The entries that Redis still holds."""
-        return self.spark.read.load(format=self.FORMAT, schema=BLOCKLIST, **self.options)
+        return self.spark.read.load(format=self.FORMAT, schema=self.FIELDS, **self.options)

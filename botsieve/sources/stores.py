@@ -51,6 +51,10 @@ class AppendTable(StoredTable):
         super().__init__(spark, path, schema)
         self.partition_by = partition_by
 
+    def has_load(self, load: int) -> bool:
+        """Whether a load with this number is stored."""
+        return self.folder.child(f"load={load}").exists()
+
     def append(self, rows: DataFrame, load: int) -> None:
         """Add a load, unless one with this number is already there."""
         self._write_once(rows.selectExpr(*self.columns), f"load={load}", self.partition_by)

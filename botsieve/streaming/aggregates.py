@@ -1,6 +1,7 @@
 """Jobs that aggregate typed requests with Spark's own watermark and state store."""
 
 from abc import abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,14 @@ def running_window_counts(requests: DataFrame, rule: Rule) -> DataFrame:
     )
 
 
+def append_stateful(table: AppendTable, rows: DataFrame, micro_batch: int) -> None:
+    """Store the output of a stateful query. A repeated micro-batch is still computed, as that moves the state on."""
+    if table.has_load(micro_batch):
+        rows.write.save(format="noop", mode="append")
+    else:
+        table.append(rows, micro_batch)
+
+
 class UpdatingJob(StreamJob):
     """Stores, after each micro-batch, the rows of an aggregate that it changed. So a row appears before it is final."""
 
@@ -54,7 +63,8 @@ class UpdatingJob(StreamJob):
         """The streaming aggregate. It must count its ``requests``."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.aggregate(stream).writeStream.outputMode("update").foreachBatch(self.updates.append)
+        changes = self.aggregate(stream).writeStream.outputMode("update")
+        return changes.foreachBatch(partial(append_stateful, self.updates))
 
     def latest(self) -> DataFrame:
         """Every row as it was last updated, which is when it held the most requests."""
@@ -137,7 +147,7 @@ class Sessionizer(StreamJob):
             )
             .selectExpr("*", "requests - clicks AS transitions")
         )
-        return sessions.writeStream.foreachBatch(self.finished.append)
+        return sessions.writeStream.foreachBatch(partial(append_stateful, self.finished))
 
     def sessions(self) -> DataFrame:
         """While the job is stopped: the finished sessions, and the open ones as they stand in its state store."""

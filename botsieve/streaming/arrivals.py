@@ -1,5 +1,6 @@
 """Jobs that take their decisions per arrival batch, however Spark happens to cut the stream into micro-batches."""
 
+import threading
 import time
 from abc import abstractmethod
 from dataclasses import dataclass
@@ -33,7 +34,9 @@ class ArrivalBatchJob(StreamJob):
     """Hands whole arrival batches to ``decide``.
 
     A micro-batch can end in the middle of an arrival batch. Its newest arrival batch is therefore held back, in a
-    table, until a later one shows up or the input ends. Pass ``whole_batches`` if the source never splits one.
+    table, until a later one shows up, the input falls quiet, or a catch-up ends. Requests that still turn up for a
+    batch after it was decided are not lost; they count as a batch of their own. Pass ``whole_batches`` if the source
+    never splits a batch, and nothing is held.
 
     Micro-batch ``n`` is step ``2n``. The odd number after it is kept for releasing what it held back.
     """
@@ -45,6 +48,8 @@ class ArrivalBatchJob(StreamJob):
         self.rule = rule
         self.whole_batches = whole_batches
         self._held = SnapshotTable(spark, f"{folder}/held_back", self.schema)
+        self._one_step_at_a_time = threading.Lock()
+        self._quiet_since: float | None = None
 
     @abstractmethod
     def requests(self, stream: DataFrame) -> DataFrame:
@@ -62,36 +67,51 @@ class ArrivalBatchJob(StreamJob):
         last_step = max(self._held.versions(), default=0)
         if last_step % 2:
             self._release(last_step)
+        self._quiet_since = time.monotonic()
         return super().start(source, every_s)
 
-    def run(self, source: Source, every_s: int | None = None) -> None:
-        """Start the job and wait. When catching up, decide every batch that had begun by the start of the run."""
+    def catch_up(self, source: Source) -> None:
+        """Decide every batch that has begun by now. That can mean waiting for the last one to end."""
         started_at = time.time()
-        super().run(source, every_s)
+        super().catch_up(source)
         held = self._held_batch()
-        if every_s is not None or held is None or held > started_at:
+        if held is None or held > started_at:
             return
         ends_at = held + self.rule.batch_s
         if ends_at > started_at:
             time.sleep(max(ends_at - time.time(), 0))
-            super().run(source)
+            super().catch_up(source)
         if self._held_batch() == held:
             self._release(self._held.next_version())
 
-    def _held_batch(self) -> int | None:
-        return self._held.read().selectExpr("max(batch_start)").first()[0] if self._held.versions() else None
+    def on_idle(self, every_s: int) -> None:
+        """Release the held batch once the rest of it, if there were any, would have been picked up."""
+        with self._one_step_at_a_time:
+            if self._quiet_since is not None and time.monotonic() - self._quiet_since > self.rule.batch_s + every_s:
+                self._quiet_since = None
+                if self._held_batch() is not None:
+                    self._release(self._held.next_version())
 
     def _on_micro_batch(self, rows: DataFrame, micro_batch: int) -> None:
         number = 2 * micro_batch
-        if self.whole_batches and not self._held.versions():
-            with cached(rows):
-                self._decide_if_any(rows, number)
-            return
+        with self._one_step_at_a_time:
+            self._quiet_since = None
+            if self.whole_batches and not self._held.versions():
+                with cached(rows):
+                    self._decide_if_any(rows, number)
+            else:
+                self._decide_all_but_newest(rows, number)
+            self._quiet_since = time.monotonic()
+
+    def _decide_all_but_newest(self, rows: DataFrame, number: int) -> None:
         with cached(rows.unionByName(self._held.read(before=number))) as waiting:
             newest = waiting.agg(F.max("batch_start")).first()[0]
             self._held.write(waiting.where(F.col("batch_start") == newest), number)
             self._decide_if_any(waiting.where(F.col("batch_start") < newest), number)
 
+    def _held_batch(self) -> int | None:
+        return self._held.read().agg(F.max("batch_start")).first()[0] if self._held.versions() else None
+
     def _release(self, number: int) -> None:
         """Decide the held batch. Emptying the table comes first, so that a restart finds the step and finishes it."""
         held = self._held.read(before=number)

@@ -39,16 +39,23 @@ class StreamJob(ABC):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job's query over its input, without trigger and checkpoint."""
 
+    def run(self, source: Source, every_s: int | None = None) -> None:
+        """Start or resume, and wait. Look for input every so many seconds, or by default catch up and end."""
+        run_together([(self, source)], every_s)
+
     def start(self, source: Source, every_s: int | None = None) -> StreamingQuery:
-        """Start or resume. Look for new input every so many seconds, or by default take what is there and end."""
+        """Start or resume the query without waiting for it."""
         trigger = {"availableNow": True} if every_s is None else {"processingTime": f"{every_s} seconds"}
-        with default_settings(self.spark, {**local_settings(self.spark), **STATE_SETTINGS, **self.settings}):
+        with default_settings(self.spark, {**STATE_SETTINGS, **self.settings}):
             return self.writer(source.stream()).trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
-    def run(self, source: Source, every_s: int | None = None) -> None:
-        """Start the job and wait until it ends."""
-        with default_settings(self.spark, local_settings(self.spark)):
-            self.start(source, every_s).awaitTermination()
+    def catch_up(self, source: Source) -> None:
+        """Process the input that is there now."""
+        self.start(source).awaitTermination()
+
+    def on_idle(self, every_s: int) -> None:
+        """Called again and again while a live run has no input. Most jobs have nothing to do then."""
+        return
 
 
 def run_together(stages: Sequence[tuple[StreamJob, Source]], every_s: int | None = None) -> None:
@@ -56,16 +63,24 @@ def run_together(stages: Sequence[tuple[StreamJob, Source]], every_s: int | None
 
     Live, they run side by side until one ends or fails. Without ``every_s`` each catches up in turn.
     """
-    if every_s is None:
-        for job, source in stages:
-            job.run(source)
-        return
-    queries: list[StreamingQuery] = []
+    spark = stages[0][0].spark
+    with default_settings(spark, local_settings(spark)):
+        if every_s is None:
+            for job, source in stages:
+                job.catch_up(source)
+        else:
+            _run_live(stages, every_s)
+
+
+def _run_live(stages: Sequence[tuple[StreamJob, Source]], every_s: int) -> None:
+    queries: dict[StreamJob, StreamingQuery] = {}
     try:
         for job, source in stages:
-            queries.append(job.start(source, every_s))
-        while not any(query.awaitTermination(timeout=1) for query in queries):
-            continue
+            queries[job] = job.start(source, every_s)
+        while not any(query.awaitTermination(timeout=1) for query in queries.values()):
+            for job, query in queries.items():
+                if query.lastProgress is not None and not query.status["isDataAvailable"]:
+                    job.on_idle(every_s)
     finally:
-        for query in queries:
+        for query in queries.values():
             query.stop()

@@ -21,8 +21,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             # Thousands of tiny jobs never run long enough to repay the optimizing compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "4",
-            "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # The sample data spans the night in which this zone's clocks go back. No result may depend on that.
             "spark.sql.session.timeZone": "Europe/Berlin",

@@ -5,6 +5,7 @@ import os
 import time
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -21,9 +22,11 @@ from pyspark.sql.types import StructType
 
 from botsieve.operators.joins import BROADCAST_SETTING
 from botsieve.schemas import WEB_REQUESTS
-from botsieve.sources.feeds import ParquetFeed
+from botsieve.sources.feeds import ParquetFeed, Source
 from botsieve.sources.folders import Folder
 from botsieve.sources.tables import TABLE_SCHEMAS, table_path
+from botsieve.streaming.collector import Deployment
+from botsieve.streaming.job import StreamJob
 
 # 2024-10-27 00:00 UTC, where every window, span and stretch of the default rule begins.
 MIDNIGHT = 1_729_987_200
@@ -106,6 +109,20 @@ class Inbox(ParquetFeed):
         self.add((as_requests if self.schema == WEB_REQUESTS else as_messages)(traffic, self.rows))
 
 
+@contextmanager
+def running_live(spark: SparkSession, job: StreamJob | Deployment, source: Source) -> Iterator[None]:
+    """Run a job in the background. Stopping one of its queries afterwards has to end all of it."""
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(job.run, source, every_s=1)
+        try:
+            yield
+        finally:
+            for query in spark.streams.active[:1]:
+                query.stop()
+        running.result(timeout=60)
+    assert not spark.streams.active
+
+
 def wait_until(condition: Callable[[], bool], timeout_s: float = 90) -> None:
     deadline = time.monotonic() + timeout_s
     while not condition():
@@ -137,14 +154,16 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 @contextmanager
-def failing_write(target: str) -> Iterator[None]:
-    """Expect the enclosed job to die when it has written, but not yet published, a folder whose path has this text."""
+def failing_write(target: str, published: bool = False) -> Iterator[None]:
+    """Expect the enclosed job to die just before, or just after, it publishes a folder whose path has this text."""
     move_to = Folder.move_to
 
     def move_or_die(folder: Folder, destination: Folder) -> None:
-        if f"/{target}" in destination.path:
+        dies = f"/{target}" in destination.path
+        if published or not dies:
+            move_to(folder, destination)
+        if dies:
             raise OSError("simulated crash")
-        move_to(folder, destination)
 
     with mock.patch.object(Folder, "move_to", move_or_die), pytest.raises(Exception, match="simulated crash"):
         yield

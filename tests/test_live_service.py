@@ -9,6 +9,7 @@ from unittest import mock
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
+from botsieve.rule import DEFAULT_RULE
 from botsieve.schemas import TOPIC_MESSAGES
 from botsieve.sources.blocklists import RedisBlocklist
 from botsieve.sources.logs import LogFolder
@@ -18,6 +19,7 @@ from botsieve.streaming.collector import Collector
 from botsieve.streaming.live import LiveService
 from tests.support import MIDNIGHT, Inbox, as_messages, assert_same_rows, bag, hits
 
+SERVERS = "broker.invalid:9092"
 KAFKA_RECORDS = "partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY"
 
 
@@ -47,17 +49,19 @@ def test_the_service_is_wired_to_broker_cache_and_database(spark, tmp_path, monk
     service = LiveService(
         spark,
         str(tmp_path / "job"),
-        blocklist=RedisBlocklist(spark, "blocked", 600, {"path": str(tmp_path / "cache")}),
+        blocklist=RedisBlocklist(spark, "blocked", DEFAULT_RULE, {"path": str(tmp_path / "cache")}),
         sink=CassandraSink(spark, "traffic", "requests", {"path": str(tmp_path / "database")}),
     )
     with spy_on(DataStreamReader, "load") as load, spy_on(DataFrameWriter, "save") as save:
-        service.run(KafkaTopic(spark, "broker.invalid:9092", "requests", {"path": broker.path}))
+        service.run(KafkaTopic(spark, SERVERS, "requests", {"path": broker.path}))
 
-    subscription = {"kafka.bootstrap.servers": "broker.invalid:9092", "subscribe": "requests", "startingOffsets": "latest"}
+    subscription = {"kafka.bootstrap.servers": SERVERS, "subscribe": "requests", "startingOffsets": "latest"}
     assert subscription.items() <= load.call_args.kwargs.items()
     to_cache, to_database = (call.kwargs.items() for call in save.call_args_list)
     assert {"table": "blocked", "key.column": "ip", "ttl": 600, "mode": "append"}.items() <= to_cache
     assert {"keyspace": "traffic", "table": "requests", "mode": "append"}.items() <= to_database
+    window = "[2024-10-27 00:00:00.0,2024-10-27 00:00:10.0]"
+    assert_same_rows(service.blocklist.listed(now=0), [("bot", window, 0, 20, 20)])
     assert_same_rows(service.marked.read().select("id", "is_bot"), [(f"3:{500 + n}", n < 20) for n in range(21)])
 
 
@@ -65,7 +69,7 @@ def test_the_collector_hands_a_broker_only_values(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(KafkaTopic, "FORMAT", "parquet")
     (tmp_path / "logs").mkdir()
     (tmp_path / "logs" / "1.json").write_text("[{a},\n]")
-    topic = KafkaTopic(spark, "broker.invalid:9092", "requests", {"path": str(tmp_path / "broker")})
+    topic = KafkaTopic(spark, SERVERS, "requests", {"path": str(tmp_path / "broker")})
     Collector(spark, str(tmp_path / "job"), topic).run(LogFolder(spark, str(tmp_path / "logs")))
 
     published = spark.read.parquet(str(tmp_path / "broker"))

@@ -10,7 +10,7 @@ from botsieve.streaming.per_batch import PerBatchDetector, PerBatchMarker
 from botsieve.streaming.stateful import AlertLogger, StatefulDetector, StatefulMarker
 from tests import brute_force
 from tests.odd_tables import odd_traffic
-from tests.support import MIDNIGHT, Inbox, assert_same_rows, bag, failing_write, hits
+from tests.support import MIDNIGHT, Inbox, assert_same_rows, bag, failing_write, hits, running_live, wait_until
 
 
 @pytest.mark.parametrize(
@@ -101,6 +101,15 @@ def test_a_batch_that_began_after_the_run_did_stays_held_back(spark, tmp_path):
     assert_same_rows(job.log.read().select("ip", "requests"), [("a", 25)])
 
 
+def test_a_live_job_decides_its_last_batch_when_the_input_falls_quiet(spark, tmp_path):
+    feed = Inbox(spark, tmp_path, WEB_REQUESTS)
+    job = AlertLogger(spark, str(tmp_path / "job"), Rule(batch_s=1))
+    with running_live(spark, job, feed):
+        feed.send(hits(20, "a", 0))
+        wait_until(lambda: job.log.has_load(1))
+    assert_same_rows(job.log.read().select("ip", "requests"), [("a", 20)])
+
+
 def test_the_bot_set_outlives_a_crash_and_is_renewed_only_by_bots(spark, tmp_path):
     topic = Inbox(spark, tmp_path, TOPIC_MESSAGES)
 

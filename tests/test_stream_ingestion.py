@@ -1,7 +1,6 @@
 """The collector, the whole deployment, and the topic's other consumers."""
 
 import os
-from concurrent.futures import ThreadPoolExecutor
 
 from botsieve.schemas import OFFSET_COMMITS, TOPIC_MESSAGES
 from botsieve.sources.logs import LogFolder
@@ -19,6 +18,7 @@ from tests.support import (
     frame,
     hits,
     moment,
+    running_live,
     wait_until,
 )
 
@@ -67,18 +67,11 @@ def test_live_stages_run_side_by_side_and_end_together(spark, tmp_path):
     logs.mkdir()
     lander = RequestLander(spark, str(tmp_path / "lander"))
     deployment = Deployment(Collector(spark, str(tmp_path / "collector")), lander)
-    with ThreadPoolExecutor() as pool:
-        running = pool.submit(deployment.run, LogFolder(spark, str(logs)), every_s=1)
-        try:
-            wait_until(lambda: len(spark.streams.active) == 2)
-            land(logs, "1.json", as_log(hits(3, "a", 0)), 0)
-            wait_until(lambda: lander.quarantine.read().count() == 1)
-        finally:
-            for query in spark.streams.active[:1]:
-                query.stop()
-        running.result(timeout=60)
+    with running_live(spark, deployment, LogFolder(spark, str(logs))):
+        wait_until(lambda: len(spark.streams.active) == 2)
+        land(logs, "1.json", as_log(hits(3, "a", 0)), 0)
+        wait_until(lambda: lander.quarantine.read().count() == 1)
     assert lander.requests.read().count() == 3
-    assert not spark.streams.active
 
 
 def test_landing_keeps_every_message_in_one_of_two_tables(spark, tmp_path):

@@ -14,8 +14,9 @@ def test_window_counts_are_written_early_and_closed_windows_are_forgotten(spark,
     feed = Inbox(spark, tmp_path, WEB_REQUESTS)
     for seconds in ([100, 101], [125], [126], [103], [111]):
         feed.send([hit for second in seconds for hit in hits(1, "a", second)])
-    with failing_write("load=2"):
-        WindowCounter(spark, str(tmp_path / "job")).run(feed)
+    for published in (False, True):
+        with failing_write("load=2", published):
+            WindowCounter(spark, str(tmp_path / "job")).run(feed)
     job = WindowCounter(spark, str(tmp_path / "job"))
     job.run(feed)
 
@@ -63,6 +64,8 @@ def test_a_request_out_of_order_joins_two_open_sessions(spark, tmp_path):
     assert job.sessions().count() == 2
 
     feed.send(hits(1, "a", 600, arrival=610) + hits(1, "b", 2000))
+    with failing_write("sessions", published=True):
+        job.run(feed)
     job = Sessionizer(spark, str(tmp_path / "job"))
     job.run(feed)
     joined = ("a", MIDNIGHT, MIDNIGHT + 605, 3, 2, 1)
