@@ -5,13 +5,14 @@ from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from botsieve import schemas
 from botsieve.batch import marked
 from botsieve.plans.catalog import QUERIES
 from botsieve.rule import DEFAULT_RULE, STRICT_RULE, Rule
-from botsieve.session import build_session
+from botsieve.session import build_session, default_settings, local_settings
 from botsieve.sources.blocklists import RedisBlocklist
 from botsieve.sources.feeds import ParquetFeed, Source
 from botsieve.sources.logs import LogArchive, LogFolder
@@ -22,11 +23,11 @@ from botsieve.streaming.aggregates import Sessionizer, SlidingDetector, WindowCo
 from botsieve.streaming.clicks import UnviewedClickFinder
 from botsieve.streaming.collector import Collector, Deployment
 from botsieve.streaming.consumers import BlocklistMarker, RequestLander, ResumingConsumer
+from botsieve.streaming.detection import AlertLogger, Detect, DetectAndMark
+from botsieve.streaming.detectors import Detector, PerBatchDetector, StatefulDetector
 from botsieve.streaming.live import LiveService
 from botsieve.streaming.notices import NoticeFeed
-from botsieve.streaming.per_batch import PerBatchDetector, PerBatchMarker
 from botsieve.streaming.scoring import MinuteScorer, train_minute_model
-from botsieve.streaming.stateful import AlertLogger, StatefulDetector, StatefulMarker
 
 ARGUMENTS = {
     "name": {"choices": QUERIES, "metavar": "name", "help": "a query; see the list command"},
@@ -123,8 +124,7 @@ def detect_and_mark(spark: SparkSession, args: Namespace) -> None:
 @command(*ON_TOPIC, "--per-batch", "--parser", *RULE)
 def detect(spark: SparkSession, args: Namespace) -> None:
     """Find bots in the topic, and only keep the blocklist or the bot set."""
-    job, rule = (PerBatchDetector, STRICT_RULE) if args.per_batch else (StatefulDetector, DEFAULT_RULE)
-    job(spark, args.job_dir, _rule(args, rule), parser=args.parser).run(_messages(spark, args), args.every)
+    Detect(_detector(spark, args), args.parser).run(_messages(spark, args), args.every)
 
 
 @command(*ON_TOPIC, "writes", "--parser", "--cassandra", "--ttl-s")
@@ -228,10 +228,18 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, function in QUERIES.items():
             print(f"{name:31}{function.__doc__}")
         return
+    if (getattr(args, "every", None) or 0) < 0:
+        parser.error("--every must not be negative")
+    spark = build_session()
     try:
-        args.action(build_session(), args)
+        with default_settings(spark, local_settings(spark)):
+            args.action(spark, args)
     except UsageError as error:
         parser.error(str(error))
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
+            raise
+        parser.error(str(error))
 
 
 def _rule_changes(args: Namespace) -> dict[str, int | bool]:
@@ -268,6 +276,11 @@ def _sink(spark: SparkSession, args: Namespace) -> CassandraSink | None:
     return CassandraSink(spark, *args.cassandra) if args.cassandra else None
 
 
-def _marker(spark: SparkSession, args: Namespace) -> StatefulMarker | PerBatchMarker:
-    job, rule = (PerBatchMarker, STRICT_RULE) if args.per_batch else (StatefulMarker, DEFAULT_RULE)
-    return job(spark, args.job_dir, _rule(args, rule), parser=args.parser, sink=_sink(spark, args))
+def _detector(spark: SparkSession, args: Namespace) -> Detector:
+    if args.per_batch:
+        return PerBatchDetector(spark, args.job_dir, _rule(args, STRICT_RULE))
+    return StatefulDetector(spark, args.job_dir, _rule(args))
+
+
+def _marker(spark: SparkSession, args: Namespace) -> DetectAndMark:
+    return DetectAndMark(_detector(spark, args), args.parser, sink=_sink(spark, args))

@@ -19,22 +19,24 @@ from botsieve.rule import Rule
 # What the detector has to remember about a window. Its event_time is the greatest seen in that window.
 OPEN_WINDOWS = "ip STRING, event_time BIGINT, requests BIGINT, clicks BIGINT, transitions BIGINT"
 
-BEFORE_ALL_STRETCHES = -(2**63)
-
 
 def batch_watermarks(rows: DataFrame, rule: Rule) -> DataFrame:
-    """Each batch's ``watermark``; null for the first. The running maximum is taken within days, then across them."""
+    """Each batch's ``watermark``; null for the first.
+
+    The running maximum is taken within each day. Only one number per day has to be shared between tasks.
+    """
     batches = (
         rows.groupBy("batch_start")
         .agg(F.expr("max(event_time) AS latest"))
-        .withColumn("stretch", F.coalesce(floor_to("batch_start", STRETCH_S), F.lit(BEFORE_ALL_STRETCHES)))
+        .withColumn("stretch", floor_to("batch_start", STRETCH_S))
     )
-    stretches = batches.groupBy("stretch").agg(
-        F.expr(f"max(max(latest)) OVER (ORDER BY stretch {EARLIER_ROWS}) AS latest_before_stretch")
-    )
-    latest_within_stretch = f"max(latest) OVER (PARTITION BY stretch ORDER BY batch_start {EARLIER_ROWS})"
-    return batches.join(stretches, "stretch").selectExpr(
-        "batch_start", f"greatest(latest_before_stretch, {latest_within_stretch}) - {rule.watermark_s} AS watermark"
+    days = batches.groupBy("stretch").agg(F.expr("struct(stretch, max(latest) AS latest) AS day"))
+    earlier_days = "array_max(transform(days, day -> if(day.stretch >= stretch, NULL, day.latest)))"
+    same_day = f"max(latest) OVER (PARTITION BY stretch ORDER BY batch_start {EARLIER_ROWS})"
+    return (
+        batches.withColumn("days", days.agg(F.collect_list("day")).scalar())
+        .withColumn("earlier_days", F.expr(earlier_days))
+        .selectExpr("batch_start", f"greatest(earlier_days, {same_day}) - {rule.watermark_s} AS watermark")
     )
 
 

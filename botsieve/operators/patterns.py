@@ -12,7 +12,10 @@ from botsieve.rule import Rule
 
 
 def find_rolling_peaks(requests: DataFrame, rule: Rule) -> DataFrame:
-    """The addresses that break the rule in a window starting at any second. One ``escapes`` if no fixed window sees it."""
+    """The addresses that break the rule in a window starting at any second.
+
+    An address ``escapes`` if it keeps to the rule in every epoch-aligned window.
+    """
     reach_s = rule.window_s - 1
     trailing = f"PARTITION BY ip, stretch ORDER BY event_time RANGE BETWEEN {reach_s} PRECEDING AND CURRENT ROW"
     return (

@@ -46,8 +46,9 @@ def count_gaps(requests: DataFrame) -> DataFrame:
     )
     # The first second of a stretch is alone in having no gap yet. It follows the last second of earlier stretches.
     earlier_stretches = "PARTITION BY ip ORDER BY stretch RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    gap = F.expr(f"coalesce(gap, last_time - max(last_time) OVER ({earlier_stretches}))")
     return (
-        within_stretches.withColumn("gap", F.expr(f"coalesce(gap, last_time - max(last_time) OVER ({earlier_stretches}))"))
+        within_stretches.withColumn("gap", gap)
         .selectExpr("ip", "stack(2, gap, seconds, 0L, repeats) AS (gap, times)")
         .where("gap IS NOT NULL AND times > 0")
         .groupBy("ip", "gap")

@@ -17,12 +17,12 @@ from botsieve.streaming.aggregates import Sessionizer, SlidingDetector, WindowCo
 from botsieve.streaming.clicks import UnviewedClickFinder
 from botsieve.streaming.collector import Collector, Deployment
 from botsieve.streaming.consumers import BlocklistMarker, RequestLander, ResumingConsumer
+from botsieve.streaming.detection import AlertLogger, Detect, DetectAndMark
+from botsieve.streaming.detectors import PerBatchDetector, StatefulDetector
 from botsieve.streaming.job import StreamJob
 from botsieve.streaming.live import LiveService
 from botsieve.streaming.notices import NoticeFeed
-from botsieve.streaming.per_batch import PerBatchDetector, PerBatchMarker
 from botsieve.streaming.scoring import MinuteScorer, train_minute_model
-from botsieve.streaming.stateful import AlertLogger, StatefulDetector, StatefulMarker
 
 DELIVERIES_SETTING = "spark.botsieve.replayDeliveries"
 DEFAULT_DELIVERIES = 2
@@ -62,30 +62,30 @@ def collect_logs_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_detect_and_mark(spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Run the main job: count across batches, blocklist bursts, and store every request with a bot flag."""
-    job = StatefulMarker(spark, scratch_folder(spark, "stateful"), rule, whole_batches=True)
+    job = DetectAndMark(StatefulDetector(spark, scratch_folder(spark, "stateful"), rule), whole_batches=True)
     _replay(spark, data_dir, "topic_messages", job, rule.batch_s)
     return job.marked.read()
 
 
 def stream_blocklist_upsert(spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Run only the main job's detection, and give the last blocklist entry of every address it flagged."""
-    job = StatefulDetector(spark, scratch_folder(spark, "stateful"), rule, whole_batches=True)
-    _replay(spark, data_dir, "topic_messages", job, rule.batch_s)
-    return job.blocklist.read()
+    detector = StatefulDetector(spark, scratch_folder(spark, "stateful"), rule)
+    _replay(spark, data_dir, "topic_messages", Detect(detector, whole_batches=True), rule.batch_s)
+    return detector.blocklist.read()
 
 
 def microbatch_detect_and_mark(spark: SparkSession, data_dir: str, rule: Rule = STRICT_RULE) -> DataFrame:
     """Run the per-batch job: judge each batch alone, and store every request with its membership in the bot set."""
-    job = PerBatchMarker(spark, scratch_folder(spark, "per-batch"), rule, whole_batches=True)
+    job = DetectAndMark(PerBatchDetector(spark, scratch_folder(spark, "per-batch"), rule), whole_batches=True)
     _replay(spark, data_dir, "topic_messages", job, rule.batch_s)
     return job.marked.read()
 
 
 def microbatch_bot_set(spark: SparkSession, data_dir: str, rule: Rule = STRICT_RULE) -> DataFrame:
     """Run only the per-batch job's detection, and give the members of each lifetime of the bot set."""
-    job = PerBatchDetector(spark, scratch_folder(spark, "per-batch"), rule, whole_batches=True)
-    _replay(spark, data_dir, "topic_messages", job, rule.batch_s)
-    return job.bot_set.read()
+    detector = PerBatchDetector(spark, scratch_folder(spark, "per-batch"), rule)
+    _replay(spark, data_dir, "topic_messages", Detect(detector, whole_batches=True), rule.batch_s)
+    return detector.bot_set.read()
 
 
 def stream_mark_from_blocklist(spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE) -> DataFrame:
@@ -98,7 +98,7 @@ def stream_mark_from_blocklist(spark: SparkSession, data_dir: str, rule: Rule =
 def stream_logs_to_marked_store(spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Run the collector and the main job together, from log files to marked requests."""
     folder = scratch_folder(spark, "deployment")
-    marker = StatefulMarker(spark, f"{folder}/marker", rule, whole_batches=True)
+    marker = DetectAndMark(StatefulDetector(spark, f"{folder}/marker", rule), whole_batches=True)
     _replay(spark, data_dir, "log_lines", Deployment(Collector(spark, f"{folder}/collector"), marker), rule.batch_s)
     return marker.marked.read()
 

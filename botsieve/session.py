@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from botsieve.sources.folders import Folder
+from botsieve.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

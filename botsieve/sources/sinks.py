@@ -23,7 +23,9 @@ class CassandraSink:
 
     FORMAT = "org.apache.spark.sql.cassandra"
 
-    def __init__(self, spark: SparkSession, keyspace: str, table: str, options: Mapping[str, str] | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, keyspace: str, table: str, options: Mapping[str, str] | None = None
+    ) -> None:
         self.spark = spark
         self.options = {**(options or {}), "keyspace": keyspace, "table": table}
 

@@ -10,9 +10,9 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from botsieve.folders import Folder
 from botsieve.functions.times import HOUR_S, floor_to
 from botsieve.schemas import column_names
-from botsieve.sources.folders import Folder
 
 
 class StoredTable:

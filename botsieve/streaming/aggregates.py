@@ -7,16 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from botsieve.folders import Folder
 from botsieve.functions.counts import COUNTS, IS_CLICK, request_counts
 from botsieve.operators.requests import CLOCK_TOLERANCE_S, punctual_requests, valid_requests
 from botsieve.rule import DEFAULT_RULE, Rule
-from botsieve.sources.folders import Folder
 from botsieve.sources.stores import AppendTable
 from botsieve.streaming.job import StreamJob
 
 # One punctual request can be as far ahead of its arrival as the next is behind. Waiting longer than that loses none.
 PUNCTUAL_WATERMARK_S = 2 * CLOCK_TOLERANCE_S + 1
 
+# A micro-batch without input updates no row. Closed windows leave the state with the next one that has some.
+UPDATE_MODE_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 WINDOW_COUNTS = "ip STRING, window_start BIGINT, window_end BIGINT, requests BIGINT, clicks BIGINT, transitions BIGINT"
 SLIDING_WINDOWS = "ip STRING, window_start BIGINT, requests BIGINT, clicks BIGINT, transitions BIGINT"
 SESSIONS = "ip STRING, first_time BIGINT, last_time BIGINT, requests BIGINT, clicks BIGINT, transitions BIGINT"
@@ -50,8 +53,7 @@ def append_stateful(table: AppendTable, rows: DataFrame, micro_batch: int) -> No
 class UpdatingJob(StreamJob):
     """Stores, after each micro-batch, the rows of an aggregate that it changed. So a row appears before it is final."""
 
-    # A micro-batch without input changes no row. Closed windows leave the state with the next one that has some.
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    settings = UPDATE_MODE_SETTINGS
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: tuple[str, ...]) -> None:
         super().__init__(spark, folder)

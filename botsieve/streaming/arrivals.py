@@ -16,9 +16,6 @@ from botsieve.sources.feeds import Source
 from botsieve.sources.stores import SnapshotTable
 from botsieve.streaming.job import StreamJob
 
-COUNTED_COLUMNS = "batch_start BIGINT, ip STRING, event_time BIGINT, event_type STRING"
-STORED_COLUMNS = f"{COUNTED_COLUMNS}, url STRING, id STRING"
-
 
 @dataclass(frozen=True)
 class Step:
@@ -41,7 +38,8 @@ class ArrivalBatchJob(StreamJob):
     Micro-batch ``n`` is step ``2n``. The odd number after it is kept for releasing what it held back.
     """
 
-    schema = COUNTED_COLUMNS
+    # The columns of the requests that decide gets.
+    schema = "batch_start BIGINT, ip STRING, event_time BIGINT, event_type STRING"
 
     def __init__(self, spark: SparkSession, folder: str, rule: Rule, whole_batches: bool = False) -> None:
         super().__init__(spark, folder)

@@ -1,7 +1,7 @@
 """Detection and marking as two independent queries that meet only in the blocklist and go by the wall clock.
 
 This suits a blocklist that other systems share. Marking does not wait for detection, so the first requests of a
-burst may be stored unmarked, and two runs can differ. The jobs in ``stateful`` trade that independence for
+burst may be stored unmarked, and two runs can differ. The jobs in ``detection`` trade that independence for
 repeatable results.
 """
 
@@ -20,63 +20,72 @@ from botsieve.sources.blocklists import Blocklist, StoredBlocklist
 from botsieve.sources.feeds import Source
 from botsieve.sources.sinks import MarkedSink
 from botsieve.sources.stores import AppendTable
-from botsieve.streaming.aggregates import UpdatingJob, running_window_counts
+from botsieve.streaming.aggregates import UPDATE_MODE_SETTINGS, running_window_counts
 from botsieve.streaming.job import StreamJob, run_together
 
+Clock = Callable[[], float]
 
-class LiveService:
-    """Both queries over one topic. The blocklist and the marked table are Parquet folders unless others are given."""
+
+class LiveDetector(StreamJob):
+    """Lists an address as soon as a running count breaks the rule, and renews the entry while the count grows."""
+
+    settings = UPDATE_MODE_SETTINGS
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        rule: Rule = DEFAULT_RULE,
-        parser: str = "positional",
-        blocklist: Blocklist | None = None,
-        sink: MarkedSink | None = None,
-        clock: Callable[[], float] = time.time,
+        self, spark: SparkSession, folder: str, rule: Rule, parser: str, blocklist: Blocklist, clock: Clock
     ) -> None:
+        super().__init__(spark, folder)
         self.rule = rule
         self.parser = parser
+        self.blocklist = blocklist
         self.clock = clock
-        self.blocklist = blocklist or StoredBlocklist(spark, f"{folder}/blocklist")
-        self.marked = sink or AppendTable(spark, f"{folder}/marked", MARKED_REQUESTS)
-        self.detector = _Detector(spark, f"{folder}/detector", self)
-        self.marker = _Marker(spark, f"{folder}/marker", self)
-
-    def run(self, topic: Source, every_s: int | None = None) -> None:
-        """Run both queries and wait. When catching up, detection finishes first."""
-        run_together([(self.detector, topic), (self.marker, topic)], every_s)
 
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        windows = running_window_counts(parse_messages(stream, self.parser), self.rule)
+        return windows.where(self.rule.broken_by()).writeStream.outputMode("update").foreachBatch(self._list)
 
-class _ServiceQuery(StreamJob):
-    def __init__(self, spark: SparkSession, folder: str, service: LiveService) -> None:
-        super().__init__(spark, folder)
-        self.service = service
+    def _list(self, windows: DataFrame, micro_batch: int) -> None:
+        now = int(self.clock())
+        self.blocklist.upsert(entries_from_windows(windows, f"{now}L", self.rule), now, micro_batch)
 
 
-class _Detector(_ServiceQuery):
-    """Lists an address as soon as a running count breaks the rule, and renews the entry while the count grows."""
+class LiveMarker(StreamJob):
+    """Stores every request, late or not, with whether its address is listed at this moment."""
 
-    settings = UpdatingJob.settings
+    def __init__(
+        self, spark: SparkSession, folder: str, parser: str, blocklist: Blocklist, sink: MarkedSink, clock: Clock
+    ) -> None:
+        super().__init__(spark, folder)
+        self.parser = parser
+        self.blocklist = blocklist
+        self.sink = sink
+        self.clock = clock
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        rule = self.service.rule
-        windows = running_window_counts(parse_messages(stream, self.service.parser), rule)
-        return windows.where(rule.broken_by()).writeStream.outputMode("update").foreachBatch(self._list)
+        return parse_messages(stream, self.parser).writeStream.foreachBatch(self._mark)
 
-    def _list(self, windows: DataFrame, micro_batch: int) -> None:
-        now = int(self.service.clock())
-        self.service.blocklist.upsert(entries_from_windows(windows, f"{now}L", self.service.rule), now, micro_batch)
+    def _mark(self, requests: DataFrame, micro_batch: int) -> None:
+        self.sink.append(mark_listed(requests, self.blocklist.listed(int(self.clock()))), micro_batch)
 
 
-class _Marker(_ServiceQuery):
-    """Stores every request, late or not, with whether its address is listed at this moment."""
+class LiveService:
+    """Both queries over one topic. The blocklist and the marked table are Parquet folders unless others are given."""
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return parse_messages(stream, self.service.parser).writeStream.foreachBatch(self._mark)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rule: Rule = DEFAULT_RULE,
+        parser: str = "positional",
+        blocklist: Blocklist | None = None,
+        sink: MarkedSink | None = None,
+        clock: Clock = time.time,
+    ) -> None:
+        self.blocklist = blocklist or StoredBlocklist(spark, f"{folder}/blocklist")
+        self.marked = sink or AppendTable(spark, f"{folder}/marked", MARKED_REQUESTS)
+        self.detector = LiveDetector(spark, f"{folder}/detector", rule, parser, self.blocklist, clock)
+        self.marker = LiveMarker(spark, f"{folder}/marker", parser, self.blocklist, self.marked, clock)
 
-    def _mark(self, requests: DataFrame, micro_batch: int) -> None:
-        listed = self.service.blocklist.listed(int(self.service.clock()))
-        self.service.marked.append(mark_listed(requests, listed), micro_batch)
+    def run(self, topic: Source, every_s: int | None = None) -> None:
+        """Run both queries and wait. When catching up, detection finishes first."""
+        run_together([(self.detector, topic), (self.marker, topic)], every_s)

@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from botsieve.folders import Folder
 from botsieve.operators.joins import BROADCAST_SETTING
 from botsieve.schemas import WEB_REQUESTS
 from botsieve.sources.feeds import ParquetFeed, Source
-from botsieve.sources.folders import Folder
 from botsieve.sources.tables import TABLE_SCHEMAS, table_path
 from botsieve.streaming.collector import Deployment
 from botsieve.streaming.job import StreamJob

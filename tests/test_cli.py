@@ -7,6 +7,7 @@ import pytest
 from botsieve import cli
 from botsieve.plans.catalog import QUERIES
 from botsieve.rule import Rule
+from botsieve.streaming.detectors import PerBatchDetector
 from botsieve.streaming.job import StreamJob
 from tests.support import as_log, bag, hits
 
@@ -35,6 +36,8 @@ def test_a_query_takes_rule_changes_and_writes_its_result(spark, odd_dir, tmp_pa
         ("query bot_windows data --work-dir work", "takes no work_dir"),
         ("query bot_windows data --window-s 0", "window_s must be"),
         ("land topic job --dump --kafka broker.invalid:9092", "exclude each other"),
+        ("land topic job --every -1", "must not be negative"),
+        ("query bot_windows nowhere", "nowhere/web_requests.parquet"),
     ],
 )
 def test_senseless_arguments_are_explained(capsys, arguments, complaint):
@@ -55,10 +58,10 @@ def test_deploy_takes_log_files_to_marked_requests(spark, tmp_path):
     ("arguments", "job", "source", "rule"),
     [
         ("collect logs topic job --archive", "Collector", "LogArchive", None),
-        ("detect-and-mark topic job --dump", "StatefulMarker", "ParquetFeed", Rule()),
-        ("detect-and-mark topic job --per-batch", "PerBatchMarker", "FolderTopic", Rule(inclusive=False)),
-        ("detect topic job --kafka broker.invalid:9092", "StatefulDetector", "KafkaTopic", Rule()),
-        ("detect topic job --per-batch --inclusive", "PerBatchDetector", "FolderTopic", Rule()),
+        ("detect-and-mark topic job --dump", "DetectAndMark", "ParquetFeed", Rule()),
+        ("detect-and-mark topic job --per-batch", "DetectAndMark", "FolderTopic", Rule(inclusive=False)),
+        ("detect topic job --kafka broker.invalid:9092", "Detect", "KafkaTopic", Rule()),
+        ("detect topic job --per-batch --inclusive", "Detect", "FolderTopic", Rule()),
         ("mark topic job writes --ttl-s 60 --cassandra a b", "BlocklistMarker", "FolderTopic", Rule(ttl_s=60)),
         ("land topic job", "RequestLander", "FolderTopic", None),
         ("resume topic job {data}/offset_commits.parquet group", "ResumingConsumer", "FolderTopic", None),
@@ -77,3 +80,4 @@ def test_a_streaming_command_runs_its_job(empty_dir, arguments, job, source, rul
     started, given, every_s = run.call_args.args
     assert (type(started).__name__, type(given).__name__, every_s) == (job, source, 10)
     assert getattr(started, "rule", None) == rule
+    assert isinstance(getattr(started, "detector", None), PerBatchDetector) == ("--per-batch" in arguments)

@@ -31,7 +31,8 @@ def test_one_bot_stands_out_among_twenty_visitors(spark):
     requests = request_frame(spark, bot + visitors)
 
     window = (MIDNIGHT - 10, MIDNIGHT)
-    expected = [("bot", *window, 24, 24, 0)] + [(f"visitor {n}", *window, 1, int(n < 7), int(n >= 7)) for n in range(20)]
+    expected = [("bot", *window, 24, 24, 0)]
+    expected += [(f"visitor {n}", *window, 1, int(n < 7), int(n >= 7)) for n in range(20)]
     assert_same_rows(count_windows(requests, DEFAULT_RULE), expected)
     for rule in (DEFAULT_RULE, STRICT_RULE):
         assert_same_rows(find_bot_windows(requests, rule), expected[:1])
@@ -62,7 +63,7 @@ def test_a_rolling_window_sees_a_burst_across_midnight(spark):
 
 
 def test_a_request_is_late_once_an_earlier_batch_has_closed_its_window(spark):
-    traffic = [*hits(1, "clock", 20, -5), *hits(1, "same batch", 0, -1), *hits(1, "late", 9, 0), *hits(1, "open", 10, 0)]
+    traffic = hits(1, "clock", 20, -5) + hits(1, "same batch", 0, -1) + hits(1, "late", 9, 0) + hits(1, "open", 10, 0)
     requests = with_batch_start(request_frame(spark, traffic), DEFAULT_RULE)
     assert_same_rows(find_late_requests(requests, DEFAULT_RULE).select("ip", "watermark"), [("late", MIDNIGHT + 10)])
     assert_same_rows(

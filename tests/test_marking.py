@@ -19,7 +19,8 @@ def test_a_block_starts_with_the_trigger_and_lasts_a_ttl_after_the_last_one(spar
     verdicts = {0: False, 1: True, 5: True, 604: True, 605: False}
     traffic = hits(18, "a", 0) + [hit for second in verdicts for hit in hits(1, "a", second)]
     marked = mark_by_event_time(request_frame(spark, traffic), DEFAULT_RULE)
-    assert_same_rows(marked.select("event_time", "is_bot"), [(hit.time, verdicts[hit.time - MIDNIGHT]) for hit in traffic])
+    expected = [(hit.time, verdicts[hit.time - MIDNIGHT]) for hit in traffic]
+    assert_same_rows(marked.select("event_time", "is_bot"), expected)
 
 
 @pytest.mark.parametrize(
@@ -57,7 +58,8 @@ def test_the_bot_set_expires_as_a_whole(spark):
 def test_coverage_matches_a_check_of_every_second(spark):
     ttl_s = 5
     written = {"a": [-7, -7, -2, 0, 6, 15, 20, 26], "b": [4], "c": []}
-    coverage = Coverage(frame(spark, [(ip, t) for ip in written for t in written[ip]], "ip STRING, t BIGINT"), "t", ttl_s)
+    writes = frame(spark, [(ip, t) for ip in written for t in written[ip]], "ip STRING, t BIGINT")
+    coverage = Coverage(writes, "t", ttl_s)
     listed = {(ip, t): any(0 <= t - s < ttl_s for s in written[ip]) for ip in written for t in range(-15, 40)}
 
     probes = frame(spark, list(listed), "ip STRING, t BIGINT")

@@ -3,7 +3,6 @@
 from collections import Counter
 
 import numpy as np
-import pytest
 
 from botsieve.models.features import describe_ips
 from botsieve.models.unlabelled import cluster_ips, score_anomalies
@@ -32,7 +31,8 @@ def test_held_out_labels_do_not_change_any_score(spark, odd_dir, tmp_path):
         (ip, opposite.get(verdict) if at.timestamp() >= scoring.TRAIN_BEFORE else verdict, at)
         for ip, verdict, at in tables["ip_labels"]
     ]
-    original, flipped = (scoring.bot_classifier(spark, folder) for folder in (odd_dir, write_tables(tmp_path, **tables)))
+    original = scoring.bot_classifier(spark, odd_dir)
+    flipped = scoring.bot_classifier(spark, write_tables(tmp_path, **tables))
     assert {row.role for row in original.collect()} == {"train", "test", "unlabelled"}
     assert_same_rows(original.drop("label"), flipped.drop("label"))
 

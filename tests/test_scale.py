@@ -34,7 +34,7 @@ def test_detection_is_one_shuffle_of_partial_counts_over_a_pruned_scan(spark, sa
 
 @pytest.mark.parametrize(
     ("name", "costly_call"),
-    [("parse_log_lines", "from_json("), ("parse_messages_positional", "RLIKE("), ("parser_disagreements", "from_json(")],
+    [("parse_log_lines", "from_json"), ("parse_messages_positional", "RLIKE"), ("parser_disagreements", "from_json")],
 )
 def test_each_record_is_parsed_once_and_inside_the_jvm(spark, sample_dir, name, costly_call):
     plan = physical_plan(QUERIES[name](spark, sample_dir))

@@ -6,21 +6,21 @@ import pytest
 
 from botsieve.rule import Rule
 from botsieve.schemas import TOPIC_MESSAGES, WEB_REQUESTS
-from botsieve.streaming.per_batch import PerBatchDetector, PerBatchMarker
-from botsieve.streaming.stateful import AlertLogger, StatefulDetector, StatefulMarker
+from botsieve.streaming.detection import AlertLogger, Detect, DetectAndMark
+from botsieve.streaming.detectors import PerBatchDetector, StatefulDetector
 from tests import brute_force
 from tests.odd_tables import odd_traffic
 from tests.support import MIDNIGHT, Inbox, assert_same_rows, bag, failing_write, hits, running_live, wait_until
 
 
 @pytest.mark.parametrize(
-    ("job_class", "expected_marks"),
+    ("detector_class", "expected_marks"),
     [
-        (StatefulMarker, brute_force.marks_of_stateful_detector),
-        (PerBatchMarker, brute_force.marks_of_per_batch_detector),
+        (StatefulDetector, brute_force.marks_of_stateful_detector),
+        (PerBatchDetector, brute_force.marks_of_per_batch_detector),
     ],
 )
-def test_micro_batches_may_end_in_the_middle_of_a_burst(spark, tmp_path, job_class, expected_marks):
+def test_micro_batches_may_end_in_the_middle_of_a_burst(spark, tmp_path, detector_class, expected_marks):
     rule = Rule(threshold=15, window_s=7, watermark_s=4, ttl_s=300, batch_s=5)
     traffic = [hit for hit in brute_force.valid(odd_traffic(seed=9)) if None not in hit]
     in_burst = [
@@ -31,7 +31,7 @@ def test_micro_batches_may_end_in_the_middle_of_a_burst(spark, tmp_path, job_cla
     for start, end in zip([0, *in_burst], [*in_burst, None], strict=True):
         topic.send(traffic[start:end])
 
-    job = job_class(spark, str(tmp_path / "job"), rule, parser="json")
+    job = DetectAndMark(detector_class(spark, str(tmp_path / "job"), rule), parser="json")
     job.run(topic)
     assert_same_rows(job.marked.read().select("ip", "event_time", "is_bot"), expected_marks(traffic, rule))
 
@@ -40,7 +40,7 @@ def test_the_main_job_survives_a_crash_before_each_of_its_writes(spark, tmp_path
     topic = Inbox(spark, tmp_path, TOPIC_MESSAGES)
 
     def restart():
-        job = StatefulMarker(spark, str(tmp_path / "job"), whole_batches=True)
+        job = DetectAndMark(StatefulDetector(spark, str(tmp_path / "job")), whole_batches=True)
         job.run(topic)
         return job
 
@@ -60,19 +60,20 @@ def test_the_main_job_survives_a_crash_before_each_of_its_writes(spark, tmp_path
         ("quick", 595, True): 1,
         ("quick", 600, False): 1,
     }
-    assert_same_rows(job.blocklist.listed(MIDNIGHT + 600).select("ip", "requests"), [("slow", 20)])
+    assert_same_rows(job.detector.blocklist.listed(MIDNIGHT + 600).select("ip", "requests"), [("slow", 20)])
 
 
 def test_closed_windows_and_expired_entries_leave_the_state(spark, tmp_path):
     topic = Inbox(spark, tmp_path, TOPIC_MESSAGES)
     topic.send(hits(20, "old", 0) + hits(1, "closed", 979) + hits(19, "open", 980) + hits(1, "clock", 999))
     topic.send(hits(30, "closed", 979, arrival=1000) + hits(1, "open", 981, arrival=1000))
-    job = StatefulDetector(spark, str(tmp_path / "job"), whole_batches=True)
-    job.run(topic)
+    detector = StatefulDetector(spark, str(tmp_path / "job"))
+    Detect(detector, whole_batches=True).run(topic)
 
-    assert_same_rows(job.windows.table.read().select("ip", "requests"), [("open", 20), ("clock", 1)])
-    assert_same_rows(job.blocklist.listed(now=0).select("ip"), [("open",)])
-    assert_same_rows(job.blocklist.read().select("ip", "flagged_at"), [("old", MIDNIGHT), ("open", MIDNIGHT + 1000)])
+    assert_same_rows(detector.windows.table.read().select("ip", "requests"), [("open", 20), ("clock", 1)])
+    assert_same_rows(detector.blocklist.listed(now=0).select("ip"), [("open",)])
+    ever_listed = detector.blocklist.read().select("ip", "flagged_at")
+    assert_same_rows(ever_listed, [("old", MIDNIGHT), ("open", MIDNIGHT + 1000)])
 
 
 def test_a_crash_while_deciding_the_held_batch_loses_and_doubles_nothing(spark, tmp_path):
@@ -114,9 +115,9 @@ def test_the_bot_set_outlives_a_crash_and_is_renewed_only_by_bots(spark, tmp_pat
     topic = Inbox(spark, tmp_path, TOPIC_MESSAGES)
 
     def restart():
-        job = PerBatchDetector(spark, str(tmp_path / "job"), whole_batches=True)
-        job.run(topic)
-        return job.bot_set
+        detector = PerBatchDetector(spark, str(tmp_path / "job"))
+        Detect(detector, whole_batches=True).run(topic)
+        return detector.bot_set
 
     topic.send(hits(21, "a", 0) + hits(21, "b", 590) + hits(12, "split", 600))
     topic.send(hits(12, "split", 601, arrival=610) + hits(21, "c", 1180) + hits(20, "at the limit", 1700))

@@ -6,7 +6,8 @@ from botsieve.schemas import OFFSET_COMMITS, TOPIC_MESSAGES
 from botsieve.sources.logs import LogFolder
 from botsieve.streaming.collector import Collector, Deployment
 from botsieve.streaming.consumers import BlocklistMarker, RequestLander, ResumingConsumer
-from botsieve.streaming.stateful import StatefulMarker
+from botsieve.streaming.detection import DetectAndMark
+from botsieve.streaming.detectors import StatefulDetector
 from tests.support import (
     MIDNIGHT,
     Inbox,
@@ -49,7 +50,7 @@ def test_a_deployment_resumes_after_its_second_stage_fails(spark, tmp_path):
     logs = tmp_path / "logs"
 
     def restart():
-        marker = StatefulMarker(spark, str(tmp_path / "marker"), whole_batches=True)
+        marker = DetectAndMark(StatefulDetector(spark, str(tmp_path / "marker")), whole_batches=True)
         Deployment(Collector(spark, str(tmp_path / "collector")), marker).run(LogFolder(spark, str(logs)))
         return marker.marked.read()
 
