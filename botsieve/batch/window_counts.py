@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from botsieve.functions.counts import COUNTS, sums
 from botsieve.functions.times import ARRIVAL_SECOND, HOUR_S, floor_to
-from botsieve.operators.windows import count_windows
+from botsieve.operators.requests import classify
 from botsieve.rule import DEFAULT_RULE, Rule
 from botsieve.session import stage
 from botsieve.sources.stores import HourlyTable, hours_of
@@ -32,12 +32,13 @@ class WindowCountTable:
             return
         if applied and load < applied[-1]:
             raise ValueError(f"load {load} comes after load {applied[-1]}; give it a greater number")
-        added = count_windows(requests, self.rule).selectExpr(
-            "ip", "window_start", *COUNTS, f"{load}L AS first_load", f"{load}L AS last_load"
+        added = (
+            classify(requests)
+            .withColumn("window_start", floor_to("event_time", self.rule.window_s))
+            .selectExpr("ip", "window_start", *COUNTS, f"{load}L AS first_load", f"{load}L AS last_load")
         )
-        windows = requests.select(floor_to("event_time", self.rule.window_s).alias("window_start"))
         merged = (
-            self.table.read(hours_of(windows, "window_start"))
+            self.table.read(hours_of(added, "window_start"))
             .unionByName(added)
             .groupBy("ip", "window_start")
             .agg(*sums(*COUNTS), F.expr("min(first_load) AS first_load"), F.expr("max(last_load) AS last_load"))

@@ -45,12 +45,14 @@ ARGUMENTS = {
     "--work-dir": {"help": "keep the query's stored tables here, instead of in scratch space"},
     "--archive": {"action": "store_true", "help": "the logs are kept as log=<microseconds>_<name>/"},
     "--kafka": {"metavar": "SERVERS", "help": "the topic is on these Kafka brokers"},
+    "--kafka-option": {"nargs": 2, "action": "append", "metavar": ("KEY", "VALUE"), "help": "a connector option"},
     "--dump": {"action": "store_true", "help": "the topic is a folder of dumped messages in Parquet"},
     "--parser": {"choices": ["positional", "json"], "default": "positional", "help": "how messages are read"},
     "--redis": {"metavar": "TABLE", "help": "keep the blocklist in Redis, under this key prefix"},
     "--cassandra": {"nargs": 2, "metavar": ("KEYSPACE", "TABLE"), "help": "store marked requests in Cassandra"},
     "--per-batch": {"action": "store_true", "help": "use the per-batch detector instead of the stateful one"},
     "--every": {"type": int, "metavar": "SECONDS", "help": "keep running; without this the job catches up and ends"},
+    "--max-files": {"type": int, "metavar": "N", "help": "the most log, feed or dump files per micro-batch"},
     "--threshold": {"type": int, "help": "the request limit per window"},
     "--window-s": {"type": int, "help": "the length of a window"},
     "--watermark-s": {"type": int, "help": "how long to wait for late requests"},
@@ -59,8 +61,10 @@ ARGUMENTS = {
     "--inclusive": {"action": BooleanOptionalAction, "help": "whether reaching the limit is enough"},
 }
 RULE = tuple(f"--{field.name.replace('_', '-')}" for field in fields(Rule))
-ON_TOPIC = ("topic", "job_dir", "--kafka", "--dump", "--every")
-ON_FEED = ("feed", "job_dir", "--every")
+JOB = ("job_dir", "--every", "--max-files")
+KAFKA = ("--kafka", "--kafka-option")
+ON_TOPIC = ("topic", *JOB, *KAFKA, "--dump")
+ON_FEED = ("feed", *JOB)
 
 Action = Callable[[SparkSession, Namespace], None]
 COMMANDS: dict[Action, tuple[str, ...]] = {}
@@ -102,13 +106,13 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     marked.backfill(_logs(spark, args), args.output, _rule(args))
 
 
-@command("logs", "topic", "job_dir", "--archive", "--kafka", "--every")
+@command("logs", "topic", *JOB, *KAFKA, "--archive")
 def collect(spark: SparkSession, args: Namespace) -> None:
     """Publish the lines of new log files to the topic."""
     Collector(spark, args.job_dir, _topic(spark, args)).run(_logs(spark, args), args.every)
 
 
-@command("logs", "job_dir", "--archive", "--every", "--per-batch", "--parser", "--cassandra", *RULE)
+@command("logs", *JOB, "--archive", "--per-batch", "--parser", "--cassandra", *RULE)
 def deploy(spark: SparkSession, args: Namespace) -> None:
     """Collect, detect and mark in one process, from log files to marked requests."""
     collector = Collector(spark, f"{args.job_dir}/collector")
@@ -190,7 +194,7 @@ def unviewed_clicks(spark: SparkSession, args: Namespace) -> None:
 @command(*ON_FEED, "--ttl-s")
 def notices(spark: SparkSession, args: Namespace) -> None:
     """Turn blocklist writes into block and release notices."""
-    writes = ParquetFeed(spark, args.feed, schemas.BLOCKLIST_WRITES)
+    writes = ParquetFeed(spark, args.feed, schemas.BLOCKLIST_WRITES, args.max_files)
     NoticeFeed(spark, args.job_dir, _rule(args)).run(writes, args.every)
 
 
@@ -214,7 +218,7 @@ def build_parser() -> ArgumentParser:
     for action, arguments in COMMANDS.items():
         name = action.__name__.replace("_", "-")
         subcommand = subcommands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        subcommand.set_defaults(action=action)
+        subcommand.set_defaults(action=action, every=None, max_files=None)
         for argument in arguments:
             subcommand.add_argument(argument, **ARGUMENTS[argument])
     return parser
@@ -228,7 +232,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, function in QUERIES.items():
             print(f"{name:31}{function.__doc__}")
         return
-    if (getattr(args, "every", None) or 0) < 0:
+    if args.every is not None and args.every < 0:
         parser.error("--every must not be negative")
     spark = build_session()
     try:
@@ -255,21 +259,25 @@ def _rule(args: Namespace, default: Rule = DEFAULT_RULE) -> Rule:
 
 
 def _logs(spark: SparkSession, args: Namespace) -> LogFolder:
-    return (LogArchive if args.archive else LogFolder)(spark, args.logs)
+    return (LogArchive if args.archive else LogFolder)(spark, args.logs, args.max_files)
 
 
 def _topic(spark: SparkSession, args: Namespace, **kafka_options: str) -> KafkaTopic | FolderTopic:
-    return KafkaTopic(spark, args.kafka, args.topic, kafka_options) if args.kafka else FolderTopic(spark, args.topic)
+    if args.kafka:
+        return KafkaTopic(spark, args.kafka, args.topic, kafka_options | dict(args.kafka_option or []))
+    return FolderTopic(spark, args.topic)
 
 
 def _messages(spark: SparkSession, args: Namespace, **kafka_options: str) -> Source:
     if args.dump and args.kafka:
         raise UsageError("--dump and --kafka exclude each other")
-    return ParquetFeed(spark, args.topic, schemas.TOPIC_MESSAGES) if args.dump else _topic(spark, args, **kafka_options)
+    if args.dump:
+        return ParquetFeed(spark, args.topic, schemas.TOPIC_MESSAGES, args.max_files)
+    return _topic(spark, args, **kafka_options)
 
 
 def _requests(spark: SparkSession, args: Namespace) -> Source:
-    return ParquetFeed(spark, args.feed, schemas.WEB_REQUESTS)
+    return ParquetFeed(spark, args.feed, schemas.WEB_REQUESTS, args.max_files)
 
 
 def _sink(spark: SparkSession, args: Namespace) -> CassandraSink | None:

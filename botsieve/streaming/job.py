@@ -47,7 +47,8 @@ class StreamJob(ABC):
         """Start or resume the query without waiting for it."""
         trigger = {"availableNow": True} if every_s is None else {"processingTime": f"{every_s} seconds"}
         with default_settings(self.spark, {**STATE_SETTINGS, **self.settings}):
-            return self.writer(source.stream()).trigger(**trigger).start(checkpointLocation=self.checkpoint)
+            writer = self.writer(source.stream()).queryName(f"{type(self).__name__} in {self.folder}")
+            return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
     def catch_up(self, source: Source) -> None:
         """Process the input that is there now."""

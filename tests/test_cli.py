@@ -46,6 +46,14 @@ def test_senseless_arguments_are_explained(capsys, arguments, complaint):
     assert complaint in capsys.readouterr().err
 
 
+def test_limits_and_connector_options_reach_the_source():
+    with mock.patch.object(StreamJob, "run") as run:
+        cli.main("sessions feed job --max-files 5".split())
+        cli.main("land topic job --kafka broker.invalid:9092 --kafka-option maxOffsetsPerTrigger 9".split())
+    feed, topic = (call.args[0] for call in run.call_args_list)
+    assert (feed.max_files, topic.options["maxOffsetsPerTrigger"]) == (5, "9")
+
+
 def test_deploy_takes_log_files_to_marked_requests(spark, tmp_path):
     (tmp_path / "logs").mkdir()
     (tmp_path / "logs" / "1.json").write_text(as_log(hits(3, "bot", 0) + hits(2, "person", 0)))

@@ -4,19 +4,23 @@ No broker, cache or database runs here. Each connector's format is replaced by P
 options handed to it but not the service behind it.
 """
 
+from collections import Counter
 from unittest import mock
 
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
+from botsieve.plans.replays import live_service_marking
 from botsieve.rule import DEFAULT_RULE
 from botsieve.schemas import TOPIC_MESSAGES
 from botsieve.sources.blocklists import RedisBlocklist
 from botsieve.sources.logs import LogFolder
 from botsieve.sources.sinks import CassandraSink
+from botsieve.sources.tables import read_table
 from botsieve.sources.topics import KafkaTopic
 from botsieve.streaming.collector import Collector
 from botsieve.streaming.live import LiveService
+from tests.brute_force import parse_by_position
 from tests.support import MIDNIGHT, Inbox, as_messages, assert_same_rows, bag, hits
 
 SERVERS = "broker.invalid:9092"
@@ -40,6 +44,18 @@ def test_entries_are_written_and_expire_by_the_clock(spark, tmp_path):
     assert_same_rows(service.blocklist.read(), [("a", MIDNIGHT, 20, 20, 0, 1010, 1610)])
 
 
+def test_a_replay_stores_every_request_once_and_flags_only_addresses_with_a_burst(spark, odd_dir):
+    messages = read_table(spark, odd_dir, "topic_messages").select("payload").dropna().collect()
+    requests = list(filter(None, (parse_by_position(payload.decode(errors="replace")) for (payload,) in messages)))
+    windows = Counter((ip, time // 10) for ip, time, _, _ in requests)
+    bursting = {ip for (ip, _), count in windows.items() if count >= 20}
+
+    marked = live_service_marking(spark, odd_dir)
+    assert_same_rows(marked.drop("id", "is_bot"), requests)
+    assert len(bag(marked.select("id"))) == len(requests)
+    assert {row.ip for row in marked.where("is_bot").collect()} == bursting
+
+
 def test_the_service_is_wired_to_broker_cache_and_database(spark, tmp_path, monkeypatch, configure):
     configure("spark.sql.streaming.schemaInference", "true")
     for connector in (KafkaTopic, RedisBlocklist, CassandraSink):
