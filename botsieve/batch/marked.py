@@ -50,7 +50,8 @@ class CorrectableMarks:
             floor_to(f"event_time - {reach_s}", HOUR_S).alias("first_hour"),
             floor_to(f"event_time + {reach_s}", HOUR_S).alias("last_hour"),
         ).selectExpr(f"explode(sequence(first_hour, last_hour, {HOUR_S})) AS hour")
-        stored = self.table.read(hours_of(reach, "hour")).withColumnRenamed("is_bot", "was_bot")
+        hours = hours_of(reach, "hour")
+        stored = self.table.read(hours).withColumnRenamed("is_bot", "was_bot")
         # The few new ids are looked for among the many stored rows, which spares shuffling those.
         offered = Lookup(requests.select("request_id", "ip", "event_time"), "request_id")
         known = offered.join_to(stored, "left_semi")
@@ -64,7 +65,7 @@ class CorrectableMarks:
             "is_bot OR was_bot AS is_bot",
             "if(change = 'unchanged' AND is_bot AND NOT was_bot, 'updated', change) AS change",
         )
-        self.table.replace_hours(corrected)
+        self.table.replace_hours(corrected, hours=hours)
 
     def read(self) -> DataFrame:
         """One row per request."""

@@ -37,13 +37,14 @@ class WindowCountTable:
             .withColumn("window_start", floor_to("event_time", self.rule.window_s))
             .selectExpr("ip", "window_start", *COUNTS, f"{load}L AS first_load", f"{load}L AS last_load")
         )
+        hours = hours_of(added, "window_start")
         merged = (
-            self.table.read(hours_of(added, "window_start"))
+            self.table.read(hours)
             .unionByName(added)
             .groupBy("ip", "window_start")
             .agg(*sums(*COUNTS), F.expr("min(first_load) AS first_load"), F.expr("max(last_load) AS last_load"))
         )
-        self.table.replace_hours(merged, version=load)
+        self.table.replace_hours(merged, version=load, hours=hours)
 
     def read(self) -> DataFrame:
         """The counts over all loads so far."""

@@ -1,12 +1,23 @@
-"""Expressions that read one log line or message."""
+"""Expressions that read one log line or message.
+
+Whichever way it is read, a *record* is a struct with the text fields of ``schemas.LOG_RECORD`` and one more,
+``unreadable``, which is set for broken JSON.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from botsieve.schemas import LOG_RECORD
+from botsieve.functions.web import LETTERS_AND_DIGITS
+from botsieve.schemas import LOG_RECORD, column_names
 
 EPOCH_DIGITS = "[0-9]{1,10}"
 
+# The layout in which the web servers write nearly all records, with values that neither parser would change.
+PLAIN_VALUE = f'"[{LETTERS_AND_DIGITS}./:?=&#%_~+-]*+"'
+PLAIN_RECORD = (
+    rf'\A\{{"eventTime": [1-9][0-9]{{0,9}}, "eventType": {PLAIN_VALUE}, "ip": {PLAIN_VALUE}, "url": {PLAIN_VALUE}\}}\z'
+)
+
 # The characters that positional parsing deletes wherever they stand.
 PUNCTUATION = '{}" '
 
@@ -20,16 +31,6 @@ STRICT_JSON = {
 }
 
 
-def evaluated_once(value: Column) -> Column:
-    """Keep Catalyst from copying a costly expression into every filter on its result."""
-    return F.explode(F.array(value))
-
-
-def payload_text(payload: str) -> Column:
-    """Decode UTF-8 bytes, with U+FFFD in place of those that are not valid."""
-    return F.expr(f"make_valid_utf8(string({payload}))")
-
-
 def strip_framing(line: str) -> Column:
     """Cut one leading ``[`` and one trailing ``]`` or ``,``. Cutting bytes spares decoding the line."""
     head = f"int(startswith({line}, '['))"
@@ -37,13 +38,23 @@ def strip_framing(line: str) -> Column:
     return F.expr(f"string(substring(binary({line}), 1 + {head}, octet_length({line}) - {head} - {tail}))")
 
 
-def json_record(text: Column) -> Column:
-    """The fields of the JSON object that the text starts with. ``unreadable`` is set if there is none."""
+def plain_pieces(text: str) -> Column:
+    """The text cut at its quotes if it has the plain layout, or else null."""
+    return F.expr(f"""if({text} RLIKE r'{PLAIN_RECORD}', split({text}, '"'), NULL)""")
+
+
+def plain_record(pieces: str) -> Column:
+    """The record in ``plain_pieces``."""
+    return _record_from(pieces, [f"btrim({pieces}[2], ':, ')", f"{pieces}[5]", f"{pieces}[9]", f"{pieces}[13]"])
+
+
+def json_record(text: str) -> Column:
+    """The record in the JSON object that the text starts with."""
     return F.from_json(text, f"{LOG_RECORD}, unreadable STRING", STRICT_JSON)
 
 
-def record_fault(record: str) -> Column:
-    """Why a ``json_record`` is not a request, or null if it is one."""
+def json_fault(record: str) -> Column:
+    """Why a record read as JSON is not a request, or null if it is one."""
     return F.expr(
         rf"""CASE
             WHEN {record} IS NULL OR {record}.unreadable IS NOT NULL THEN 'not_json'
@@ -54,19 +65,24 @@ def record_fault(record: str) -> Column:
     )
 
 
-def without_punctuation(text: Column) -> Column:
-    """Delete braces, quotes and spaces. Plain replacements take half the time of ``translate`` or a pattern."""
+def without_punctuation(text: str) -> Column:
+    """Delete braces, quotes and spaces. Plain replacements are quicker at this than ``translate`` or a pattern."""
     for character in PUNCTUATION:
-        text = F.replace(text, F.lit(character))
-    return text
+        text = f"replace({text}, '{character}')"
+    return F.expr(text)
 
 
 def positional_tokens(bare_text: str) -> Column:
-    """The ``name:value`` tokens of a record without punctuation, or null if it is malformed."""
+    """The ``name:value`` tokens of a text without punctuation, or null if it is malformed."""
     return F.expr(f"if({bare_text} RLIKE r'{POSITIONAL_RECORD}', split({bare_text}, ','), NULL)")
 
 
-def token_value(tokens: str, position: int) -> Column:
-    """All text after the first colon of one token, so that URLs and IPv6 addresses stay whole."""
-    token = f"get({tokens}, {position})"
-    return F.expr(f"substring({token}, instr({token}, ':') + 1)")
+def positional_record(tokens: str) -> Column:
+    """The record in ``positional_tokens``. A value is all text after the first colon, so URLs and IPv6 stay whole."""
+    first_four = [f"{tokens}[{position}]" for position in range(4)]
+    return _record_from(tokens, [f"substring({token}, instr({token}, ':') + 1)" for token in first_four])
+
+
+def _record_from(source: str, values: list[str]) -> Column:
+    fields = ", ".join(f"{value} AS {name}" for value, name in zip(values, column_names(LOG_RECORD), strict=True))
+    return F.expr(f"if({source} IS NULL, NULL, struct({fields}, string(NULL) AS unreadable))")

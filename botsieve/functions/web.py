@@ -1,10 +1,15 @@
 """Parts of addresses and URLs."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spelt out for use in patterns. On Java 17, a class that combines ranges gets very slow when tasks run it at once.
+LETTERS_AND_DIGITS = string.ascii_letters + string.digits
+
 IPV4_PATTERN = r"\A[0-9]{1,3}(?:\.[0-9]{1,3}){3}\z"
-HOST_PATTERN = r"(?i)\Ahttps?://([a-z0-9.-]*)"
+HOST_PATTERN = rf"\A(?i:https?)://([{LETTERS_AND_DIGITS}.-]*)"
 
 
 def subnet_of(ip: str) -> Column:
@@ -19,5 +24,4 @@ def page_of(url: str) -> Column:
 
 def host_of(url: str) -> Column:
     """The lower-cased host of an HTTP URL. Empty for any other URL and for null."""
-    origin = f"substring_index({url}, '/', 3)"
-    return F.expr(f"coalesce(lower(regexp_extract({origin}, r'{HOST_PATTERN}', 1)), '')")
+    return F.expr(f"coalesce(lower(regexp_extract({url}, r'{HOST_PATTERN}', 1)), '')")

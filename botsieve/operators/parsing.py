@@ -3,6 +3,9 @@
 There are two parsers. The JSON parser goes by field name and decodes escapes. The positional parser, which the live
 detectors use, deletes punctuation and takes the first four values in order; it is more lenient about syntax, but it
 cuts URLs at commas and mixes up reordered fields. Neither fails on any input.
+
+Nearly all records have one plain layout on which the two agree. Those are simply cut at their quotes, which takes
+about half the time of either parser.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,40 +14,23 @@ from pyspark.sql import functions as F
 from botsieve.functions import records
 
 REQUEST_FIELDS = ("ip", "event_time", "event_type", "url")
+WORKING_COLUMNS = ("whole_text", "pieces", "plain_record", "odd_text", "tokens", "odd_record", "record")
 
 
 def with_json_fields(rows: DataFrame, text: Column) -> DataFrame:
-    """Add the request fields read from JSON text, and a ``reason`` that is null only if they make a request."""
-    return (
-        rows.withColumn("record", records.evaluated_once(records.json_record(text)))
-        .withColumns(
-            {
-                "ip": F.expr("record.ip"),
-                "event_time": F.expr("try_cast(record.eventTime AS BIGINT)"),
-                "event_type": F.expr("record.eventType"),
-                "url": F.expr("record.url"),
-                "reason": records.record_fault("record"),
-            }
-        )
-        .drop("record")
-    )
+    """Add the request fields read from JSON text or bytes, and a ``reason`` that is null only if they are valid."""
+    parsed = _with_record(_sort_out_plain(rows, text), records.json_record("odd_text"))
+    return parsed.withColumn("reason", records.json_fault("record")).drop(*WORKING_COLUMNS)
 
 
 def with_positional_fields(rows: DataFrame, text: Column) -> DataFrame:
-    """Add the request fields read by position. All four are null if the text is malformed."""
-    return (
-        rows.withColumn("bare_text", records.without_punctuation(text))
-        .withColumn("tokens", records.evaluated_once(records.positional_tokens("bare_text")))
-        .withColumns(
-            {
-                "event_time": records.token_value("tokens", 0).cast("bigint"),
-                "event_type": records.token_value("tokens", 1),
-                "ip": records.token_value("tokens", 2),
-                "url": records.token_value("tokens", 3),
-            }
-        )
-        .drop("bare_text", "tokens")
+    """Add the request fields read by position from text or bytes. All four are null if it is malformed."""
+    tokenized = (
+        _sort_out_plain(rows, text)
+        .withColumn("odd_text", records.without_punctuation("odd_text"))
+        .withColumn("tokens", records.positional_tokens("odd_text"))
     )
+    return _with_record(tokenized, records.positional_record("tokens")).drop(*WORKING_COLUMNS)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -62,7 +48,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def parse_messages(messages: DataFrame, parser: str = "positional") -> DataFrame:
     """The requests in topic messages. Their ``id`` is the message's position, so it is the same in every run."""
-    text = records.payload_text("payload")
+    text = F.col("payload")
     if parser == "positional":
         requests = with_positional_fields(messages, text).where("event_time IS NOT NULL")
     elif parser == "json":
@@ -76,7 +62,7 @@ def parse_messages(messages: DataFrame, parser: str = "positional") -> DataFrame
 
 def compare_parsers(messages: DataFrame) -> DataFrame:
     """The messages that only one parser keeps, or that the two read differently."""
-    text = records.payload_text("payload")
+    text = F.col("payload")
     request = f"struct({', '.join(REQUEST_FIELDS)})"
     by_name = with_json_fields(messages, text).selectExpr(
         "partition_no", "msg_offset", "payload", f"if(reason IS NULL, {request}, NULL) AS by_name"
@@ -91,3 +77,24 @@ def compare_parsers(messages: DataFrame) -> DataFrame:
                 WHEN by_name IS NULL THEN 'positional_only'
                 ELSE 'values' END AS difference""",
     )
+
+
+def _sort_out_plain(rows: DataFrame, text: Column) -> DataFrame:
+    """Add either the ``plain_record``, or else the ``odd_text``, with U+FFFD for bytes that are not UTF-8."""
+    return (
+        rows.withColumn("whole_text", text.cast("string"))
+        .withColumn("pieces", records.plain_pieces("whole_text"))
+        .withColumn("plain_record", records.plain_record("pieces"))
+        .withColumn("odd_text", F.expr("if(plain_record IS NULL, make_valid_utf8(whole_text), NULL)"))
+    )
+
+
+def _with_record(rows: DataFrame, odd_record: Column) -> DataFrame:
+    # Catalyst would copy all the parsing into every filter on the result, but it pushes none through an explode.
+    record = "explode(array(coalesce(plain_record, odd_record))) AS record"
+    event_time = "try_cast(record.eventTime AS BIGINT) AS event_time"
+    return (
+        rows.withColumn("odd_record", odd_record)
+        .selectExpr("*", record)
+        .selectExpr("*", "record.ip", event_time, "record.eventType AS event_type", "record.url")
+    )

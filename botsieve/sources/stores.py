@@ -6,7 +6,7 @@ rename as Spark's own streaming checkpoints. Nothing is overwritten. A table has
 
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Sequence, Sized
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -99,17 +99,22 @@ class SnapshotTable(VersionedTable):
 class HourlyTable(VersionedTable):
     """A large table kept by the hour of one time column, so that a change rewrites only the hours it touches."""
 
+    FEW_HOURS = 48
+
     def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str) -> None:
         super().__init__(spark, path, schema)
         self.time_column = time_column
 
-    def replace_hours(self, rows: DataFrame, version: int | None = None) -> None:
+    def replace_hours(self, rows: DataFrame, version: int | None = None, hours: Sized | None = None) -> None:
         """Make the rows the whole content of the hours in which they fall.
 
-        Each task writes one file for every hour it holds, so a long history should come grouped by hour.
+        Each task writes a file for every hour it holds. So the rows are first brought together by hour, with large
+        hours split, unless the caller knows their ``hours`` and these are few.
         """
         version = self.next_version() if version is None else version
         by_hour = rows.select(*self.columns, floor_to(self.time_column, HOUR_S).alias("hour"))
+        if hours is None or len(hours) > self.FEW_HOURS:
+            by_hour = by_hour.hint("rebalance", "hour")
         self._write_once(by_hour, f"v{version}", ["hour"])
 
     def read(self, hours: Iterable[int] | None = None) -> DataFrame:

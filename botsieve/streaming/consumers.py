@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from botsieve.functions.records import payload_text
 from botsieve.functions.times import ARRIVAL_SECOND, utc_date
 from botsieve.operators.expiry import Coverage
 from botsieve.operators.joins import Lookup
@@ -34,7 +33,7 @@ class RequestLander(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         payload_if_rejected = F.expr("if(reason IS NULL, NULL, payload)")
-        parsed = with_json_fields(stream, payload_text("payload")).withColumn("payload", payload_if_rejected)
+        parsed = with_json_fields(stream, F.col("payload")).withColumn("payload", payload_if_rejected)
         return parsed.writeStream.foreachBatch(self._store)
 
     def _store(self, parsed: DataFrame, micro_batch: int) -> None:

@@ -9,8 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from botsieve.session import default_settings, local_settings
 from botsieve.sources.feeds import Source
 
-# State lives in RocksDB rather than on the heap, and each micro-batch uploads only what it changed.
-STATE_SETTINGS = {
+STREAM_SETTINGS = {
+    # A micro-batch is cached for seconds only. Compressing it would cost nearly as much as parsing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # State lives in RocksDB rather than on the heap, and each micro-batch uploads only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -46,7 +48,7 @@ class StreamJob(ABC):
     def start(self, source: Source, every_s: int | None = None) -> StreamingQuery:
         """Start or resume the query without waiting for it."""
         trigger = {"availableNow": True} if every_s is None else {"processingTime": f"{every_s} seconds"}
-        with default_settings(self.spark, {**STATE_SETTINGS, **self.settings}):
+        with default_settings(self.spark, {**STREAM_SETTINGS, **self.settings}):
             writer = self.writer(source.stream()).queryName(f"{type(self).__name__} in {self.folder}")
             return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
 

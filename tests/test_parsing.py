@@ -6,8 +6,9 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from botsieve.functions.records import payload_text, strip_framing
+from botsieve.functions.records import strip_framing
 from botsieve.operators.parsing import REQUEST_FIELDS, parse_lines, parse_messages, rejected_lines, with_json_fields
 from botsieve.schemas import TOPIC_MESSAGES
 from botsieve.sources.tables import read_table
@@ -93,7 +94,7 @@ def test_randomly_damaged_bytes_parse_as_in_plain_python(spark):
     texts = [payload.decode(errors="replace") for payload in payloads]
 
     assert parse_all(spark, payloads, "positional") == [parse_by_position(text) for text in texts]
-    by_name = with_json_fields(messages_of(spark, payloads), payload_text("payload")).orderBy("msg_offset")
+    by_name = with_json_fields(messages_of(spark, payloads), F.col("payload")).orderBy("msg_offset")
     outcomes = [reason or tuple(request) for reason, *request in by_name.select("reason", *REQUEST_FIELDS).collect()]
     assert outcomes == [parse_by_name(text) for text in texts]
 

@@ -6,6 +6,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from botsieve.functions.records import PLAIN_RECORD, POSITIONAL_RECORD
 from botsieve.operators.joins import BROADCAST_SETTING, Lookup, Salts
 from botsieve.plans.catalog import QUERIES
 from botsieve.session import CHECKPOINT_SETTING, default_settings, scratch_folder, shared_folder
@@ -34,7 +35,13 @@ def test_detection_is_one_shuffle_of_partial_counts_over_a_pruned_scan(spark, sa
 
 @pytest.mark.parametrize(
     ("name", "costly_call"),
-    [("parse_log_lines", "from_json"), ("parse_messages_positional", "RLIKE"), ("parser_disagreements", "from_json")],
+    [
+        ("parse_log_lines", "from_json"),
+        ("parse_log_lines", PLAIN_RECORD),
+        ("parse_messages_positional", POSITIONAL_RECORD),
+        ("parse_messages_positional", PLAIN_RECORD),
+        ("parser_disagreements", "from_json"),
+    ],
 )
 def test_each_record_is_parsed_once_and_inside_the_jvm(spark, sample_dir, name, costly_call):
     plan = physical_plan(QUERIES[name](spark, sample_dir))
