@@ -9,7 +9,8 @@ from botsieve.operators.joins import Lookup
 from botsieve.operators.parsing import with_json_fields
 from botsieve.session import materialize
 
-CHUNK_LINES = 100_000
+# The most lines of one file that a task has to put in order.
+CHUNK_LINES = 20_000
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
@@ -28,13 +29,13 @@ def audit_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def find_copies(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+def find_copies(lines: DataFrame) -> DataFrame:
     """The files whose lines repeat, in order, those of a file that landed earlier. Empty logs are left out.
 
     A checksum that ignores order rules out most files without shuffling a line. The lines of the others are ranked
     chunk by chunk, because line numbers can have gaps, and folded into a 128-bit fingerprint of rank and text.
     """
-    chunked = lines.withColumn("chunk", floor_to("line_no", chunk_lines))
+    chunked = lines.withColumn("chunk", floor_to("line_no", CHUNK_LINES))
     ranked = (
         Lookup(_suspect_chunks(chunked), "file_name", "chunk")
         .join_to(chunked, "inner")

@@ -6,8 +6,6 @@ from pyspark.sql.streaming import DataStreamReader
 
 from botsieve.sources.feeds import file_stream_reader
 
-LINES_PER_PART = 100_000
-
 
 class LogFolder:
     """A folder into which web servers move their finished log files. A file lands at its modification time."""
@@ -45,7 +43,7 @@ class LogArchive(LogFolder):
         tasks = max(lines.rdd.getNumPartitions(), self.spark.sparkContext.defaultParallelism)
         logs = (
             lines.withColumn("log", F.expr("concat(unix_micros(landed_at), '_', file_name)"))
-            .repartition(tasks, "log", F.expr(f"line_no div {LINES_PER_PART}"))
+            .repartitionByRange(tasks, "log", "line_no")
             .sortWithinPartitions("log", "line_no")
         )
         logs.select("log", "line_text").write.mode("append").partitionBy("log").text(self.path)

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from botsieve.folders import Folder
 from botsieve.session import default_settings, local_settings
 from botsieve.sources.feeds import Source
 
@@ -47,6 +48,7 @@ class StreamJob(ABC):
 
     def start(self, source: Source, every_s: int | None = None) -> StreamingQuery:
         """Start or resume the query without waiting for it."""
+        self._refuse_tables_without_checkpoint()
         trigger = {"availableNow": True} if every_s is None else {"processingTime": f"{every_s} seconds"}
         with default_settings(self.spark, {**STREAM_SETTINGS, **self.settings}):
             writer = self.writer(source.stream()).queryName(f"{type(self).__name__} in {self.folder}")
@@ -60,6 +62,12 @@ class StreamJob(ABC):
         """Called again and again while a live run has no input. Most jobs have nothing to do then."""
         return
 
+    def _refuse_tables_without_checkpoint(self) -> None:
+        """Micro-batches would be numbered from zero again, and their output skipped as already stored."""
+        folder = Folder(self.spark, self.folder)
+        if not Folder(self.spark, self.checkpoint).exists() and folder.find("*/{load=,v}[0-9]*"):
+            raise RuntimeError(f"{self.folder} holds tables but no checkpoint; restore it, or use a new job folder")
+
 
 def run_together(stages: Sequence[tuple[StreamJob, Source]], every_s: int | None = None) -> None:
     """Run jobs of which each depends on those before it.

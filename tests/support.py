@@ -85,7 +85,7 @@ def request_frame(spark: SparkSession, traffic: Iterable[Hit], first_id: int = 0
 def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:
     """Write a data folder. The tables that are not given are empty."""
     for name, schema in TABLE_SCHEMAS.items():
-        pq.write_table(arrow_table(tables.get(name, []), schema), table_path(str(folder), name))
+        pq.write_table(arrow_table(tables.get(name, []), schema), table_path(str(folder), name), row_group_size=5000)
     return str(folder)
 
 

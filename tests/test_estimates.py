@@ -34,6 +34,12 @@ def requests(spark, data_dir):
     return read_requests(spark, data_dir).drop("arrived_at").toArrow().to_pylist()
 
 
+@pytest.fixture(autouse=True)
+def merge_in_two_levels(monkeypatch, configure):
+    monkeypatch.setattr(sketches, "SKETCHES_PER_MERGE", 2)
+    configure("spark.sql.files.maxPartitionBytes", 200_000)
+
+
 def test_distinct_visitors(spark, data_dir, requests):
     periods = defaultdict(list)
     for request in requests:

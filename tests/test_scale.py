@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from botsieve.functions.records import PLAIN_RECORD, POSITIONAL_RECORD
-from botsieve.operators.joins import BROADCAST_SETTING, Lookup, Salts
+from botsieve.operators.joins import BROADCAST_SETTING, Lookup, RepeatedJoin, Salts
 from botsieve.plans.catalog import QUERIES
 from botsieve.session import CHECKPOINT_SETTING, default_settings, scratch_folder, shared_folder
+from botsieve.sources.logs import LogArchive
 from tests.support import assert_same_rows, physical_plan
 
 
@@ -77,6 +78,23 @@ def test_only_the_hot_key_is_split(configure, skewed):
     assert {row.key for row in groups.where("salt > 0").collect()} == {"hot"}
 
 
+def test_an_iteration_does_not_shuffle_its_large_table_again(no_broadcast, skewed, lookup):
+    with RepeatedJoin(skewed, "key", like=lookup) as repeated:
+        assert_same_rows(repeated.join(lookup), skewed.join(lookup, "key"))
+        plan = physical_plan(repeated.join(lookup))
+    assert "Exchange" not in plan[plan.index("SortMergeJoin") : plan.index("InMemoryTableScan")]
+
+
+def test_a_large_log_file_is_archived_by_several_tasks_and_keeps_its_order(spark, tmp_path):
+    lines = spark.range(1, 4001).selectExpr(
+        "'large.json' AS file_name", "id AS line_no", "string(id) AS line_text", "timestamp_seconds(5) AS landed_at"
+    )
+    LogArchive(spark, str(tmp_path)).deliver(lines)
+    parts = [path.read_text().split() for path in sorted(tmp_path.glob("log=5000000_large.json/*.txt"))]
+    assert max(map(len, parts)) < 2000
+    assert [line for part in parts for line in part] == [str(number) for number in range(1, 4001)]
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     first, second = (scratch_folder(spark, "test") for _ in range(2))
     assert first != second

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from botsieve.schemas import OFFSET_COMMITS, TOPIC_MESSAGES
 from botsieve.sources.logs import LogFolder
 from botsieve.streaming.collector import Collector, Deployment
@@ -94,6 +96,12 @@ def test_landing_keeps_every_message_in_one_of_two_tables(spark, tmp_path):
     )
 
 
+def test_a_job_refuses_tables_whose_checkpoint_is_gone(spark, tmp_path):
+    (tmp_path / "job" / "requests" / "load=0").mkdir(parents=True)
+    with pytest.raises(RuntimeError, match="no checkpoint"):
+        RequestLander(spark, str(tmp_path / "job")).run(Inbox(spark, tmp_path, TOPIC_MESSAGES))
+
+
 def test_the_marker_sees_writes_made_while_it_runs(spark, tmp_path):
     topic = Inbox(spark, tmp_path, TOPIC_MESSAGES)
     job = BlocklistMarker(spark, str(tmp_path / "job"), str(tmp_path / "writes"))
