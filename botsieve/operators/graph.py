@@ -22,7 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         leaders = Lookup(_choose_leaders(edges, seed=len(steps)), "node")
         steps.append(leaders)
         half_moved = leaders.join_to(edges).selectExpr("neighbour AS node", "leader AS neighbour")
-        edges = materialize(
+        # A checkpoint would keep Spark's size estimate, which each step cubes until planning no longer ends.
+        edges = stage(
             leaders.join_to(half_moved)
             .where("leader != neighbour")
             .selectExpr("least(leader, neighbour) AS node", "greatest(leader, neighbour) AS neighbour")

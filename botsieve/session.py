@@ -68,7 +68,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Like ``materialize``, but as Parquet: for large tables of which each reader needs only a part."""
+    """Like ``materialize``, but as Parquet, so that readers can skip parts and Spark knows the true size."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'staged')}/rows"
     rows.write.partitionBy(*partition_by).parquet(path)

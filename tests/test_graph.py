@@ -9,7 +9,7 @@ from botsieve.rule import DEFAULT_RULE
 from tests.support import frame, hits, request_frame
 
 
-def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
+def test_components_of_a_chain_a_star_and_a_random_graph(spark):
     rng = random.Random(0)
     edges = [(f"chain {n:03}", f"chain {n + 1:03}") for n in range(300)]
     edges += [("hub", f"spoke {n}") for n in range(300)] + [("loop", "loop"), ("hub", "spoke 0")]
@@ -23,6 +23,11 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
     assert {node: {peer for peer in leaders if leaders[peer] == leaders[node]} for node in leaders} == expected
 
 
+def test_a_chain_that_takes_many_steps_is_one_component(spark):
+    chain = spark.range(100_000).selectExpr("id", "id + 1")
+    assert [size for _, size in connected_components(chain).groupBy("leader").count().collect()] == [100_001]
+
+
 def test_suspicion_reaches_one_step_further_with_each_iteration(spark):
     visits = [("near", "/a"), ("near", "/a"), ("near", "/b"), ("far", "/b"), ("apart", "/c"), ("no urls", None)]
     traffic = hits(20, "seed", 0, url="/a") + [hit for ip, url in visits for hit in hits(1, ip, 0, url=url)]
