@@ -5,7 +5,7 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, TimestampType
 
 from botsieve.session import materialize
 
@@ -14,6 +14,7 @@ DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 # The share of rows that is inspected to find hot keys. It affects how work is split, never a result.
 HOT_KEY_SAMPLE = 0.01
+PIECES_PER_PARTITION = 4
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -71,22 +72,28 @@ class RepeatedJoin(AbstractContextManager):
 
 
 class Salts:
-    """Splits every key that holds more than one shuffle partition's share of a table, in proportion to its share.
+    """Splits the hot keys of a table into pieces that each fill only a part of a shuffle partition.
 
-    There are fewer such keys than shuffle partitions, which bounds the table of splits that is broadcast.
+    There are fewer hot keys than the table has such pieces, which bounds the list of them that is broadcast.
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str]) -> None:
         self.join_keys = [*keys, "salt"]
         self._key_hash = F.xxhash64(*keys)
-        partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        pieces = PIECES_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         sizes = facts.sample(HOT_KEY_SAMPLE, seed=0).groupBy(self._key_hash.alias("key_hash")).count()
-        splits = F.ceil(F.col("count") * partitions / sizes.agg(F.sum("count")).scalar())
+        splits = F.ceil(F.col("count") * pieces / sizes.agg(F.sum("count")).scalar())
         self._hot_keys = materialize(sizes.select("key_hash", splits.alias("splits")).where("splits > 1"))
 
     def scatter(self, facts: DataFrame) -> DataFrame:
-        """Give each row one ``salt``. It follows the input partition, so a task that is run again repeats it."""
-        return self._salted(facts, "pmod(spark_partition_id(), coalesce(splits, 1))")
+        """Give each row one ``salt``.
+
+        It comes from the row's ids and times, which are cheap to read, and from its input partition, which also
+        separates identical rows. It does not depend on row order, so a task that is run again repeats it.
+        """
+        numbers = [f"`{field.name}`" for field in facts.schema if isinstance(field.dataType, LongType | TimestampType)]
+        row_hash = f"xxhash64({', '.join(['spark_partition_id()', *numbers])})"
+        return self._salted(facts, f"pmod({row_hash}, coalesce(splits, 1))")
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Repeat each row once for every ``salt`` that its key can get."""

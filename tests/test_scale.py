@@ -71,13 +71,20 @@ def test_a_salted_join_equals_a_plain_one(no_broadcast, skewed, lookup, how):
     assert_same_rows(Lookup(lookup, "key").join_to(skewed, how), skewed.join(lookup, "key", how))
 
 
-def test_only_the_hot_key_is_split(configure, skewed):
+@pytest.mark.parametrize("input_partitions", [1, 16])
+def test_only_the_hot_key_is_split(configure, skewed, input_partitions):
     configure("spark.sql.shuffle.partitions", 16)
-    groups = Salts(skewed, ["key"]).scatter(skewed).groupBy("key", "salt").count()
+    facts = skewed.coalesce(input_partitions)
+    groups = Salts(facts, ["key"]).scatter(facts).groupBy("key", "salt").count()
     assert groups.agg(F.max("count")).first()[0] <= 64_000 / 8
     assert {row.key for row in groups.where("salt > 0").collect()} == {"hot"}
 
 
+def test_identical_rows_are_split_too(skewed):
+    keys = skewed.select("key")
+    assert Salts(keys, ["key"]).scatter(keys).where("key = 'hot'").distinct().count() >= 4
+
+
 def test_an_iteration_does_not_shuffle_its_large_table_again(no_broadcast, skewed, lookup):
     with RepeatedJoin(skewed, "key", like=lookup) as repeated:
         assert_same_rows(repeated.join(lookup), skewed.join(lookup, "key"))
