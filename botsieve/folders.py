@@ -26,6 +26,20 @@ class Folder:
         found = self._files.globStatus(self._location.suffix(f"/{pattern}")) or []
         return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
 
+    def size_bytes(self) -> int:
+        """How much is stored at and below this path."""
+        return self._files.getContentSummary(self._location).getLength()
+
+    def write_file(self, name: str, content: bytes) -> str:
+        """Store a new, small file in this folder and return its full address."""
+        location = self._files.makeQualified(self.child(name)._location)
+        stream = self._files.create(location, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return location.toString()
+
     def make_temporary_child(self, name: str) -> "Folder":
         """Create a new folder that is removed when the application ends."""
         child = self.child(name)

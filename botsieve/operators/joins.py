@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, TimestampType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, LongType, StringType, StructType, TimestampType
 
-from botsieve.session import materialize
+from botsieve.session import materialize, observe
 
 BROADCAST_SETTING = "spark.botsieve.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -19,9 +19,7 @@ PIECES_PER_PARTITION = 4
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether the rows are small enough to be sent to every executor."""
-    row_bytes = " + ".join(_stored_bytes(field) for field in rows.schema)
-    size_bytes = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return size_bytes <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return rows.select(_within_broadcast_limit(rows)).first()[0]
 
 
 class Lookup:
@@ -33,8 +31,9 @@ class Lookup:
 
     def __init__(self, rows: DataFrame, *keys: str) -> None:
         self.keys = list(keys)
-        self.rows = materialize(rows)
-        self.is_small = fits_broadcast(self.rows)
+        measured, measures = observe(rows, count=F.count("*"), is_small=_within_broadcast_limit(rows))
+        self.rows = materialize(measured)
+        self.count, self.is_small = measures.get["count"], measures.get["is_small"]
 
     def join_to(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """Join ``facts``, on the left, with this table: ``left``, ``inner``, ``left_semi`` or ``left_anti``."""
@@ -104,10 +103,19 @@ class Salts:
         return with_splits.withColumn("salt", F.expr(salt)).drop("key_hash", "splits")
 
 
-def _stored_bytes(field: StructField) -> str:
-    """SQL for the room that a number, a text or an array of numbers takes in one of Spark's rows."""
-    if isinstance(field.dataType, StringType | BinaryType):
-        return f"16L + coalesce(octet_length({field.name}), 0)"
-    if isinstance(field.dataType, ArrayType):
-        return f"24L + 8L * coalesce(array_size({field.name}), 0)"
+def _within_broadcast_limit(rows: DataFrame) -> Column:
+    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    row_bytes = " + ".join(_stored_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
+    return F.expr(f"coalesce(sum({row_bytes}), 0) <= {limit}")
+
+
+def _stored_bytes(value: str, kind: DataType) -> str:
+    """SQL for the room that a value takes in one of Spark's rows."""
+    if isinstance(kind, StringType | BinaryType):
+        return f"16L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["16L", *(_stored_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind)])
+    if isinstance(kind, ArrayType):
+        item_bytes = _stored_bytes("item", kind.elementType)
+        return f"coalesce(aggregate({value}, 24L, (total, item) -> total + {item_bytes}), 8L)"
     return "8L"

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from botsieve.folders import Folder
 
@@ -67,6 +67,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def observe(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
+    """Have the first action on the returned rows compute some aggregates too, which saves a pass of their own."""
+    observation = Observation()
+    return rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())), observation
+
+
 def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like ``materialize``, but as Parquet, so that readers can skip parts and Spark knows the true size."""
     spark = rows.sparkSession
