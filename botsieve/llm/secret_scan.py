@@ -64,7 +64,7 @@ CHARACTER_CLASSES = (CharacterClass("0-9A-Fa-f", 32, 3.0), CharacterClass("A-Za-
 # Harmless candidates: numbers, words and paths made of words, UUIDs, alphabets in order, and placeholders.
 ALLOW_LIST = (
     r"\A[0-9_-]+\Z",
-    r"\A(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z0-9])|(?<![A-Za-z])(?:[0-9]++|[A-Za-z])(?![A-Za-z0-9])|[/_+-])++\Z",
+    r"\A(?:[A-Z]?[a-z]{2,}+|(?<![A-Za-z0-9])(?:[0-9]++|[A-Z]++|[A-Z]?[a-z])(?![A-Za-z0-9])|[/_+-])++\Z",
     r"\A[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}\Z",
     r"(?i)abcdefgh|01234567",
     r"(?i)example|placeholder|changeme|redacted",
