@@ -24,6 +24,10 @@ PUNCTUATION = '{}" '
 # A time and three or more further name:value tokens. Possessive repeats keep the match linear on any input.
 POSITIONAL_RECORD = rf"\A[^,:]*+:{EPOCH_DIGITS}(?:,[^,:]*+:[^,]*+){{3,}}+,*+\z"
 
+# One of the four fields with a bare number as its value. Spark's parser would respell it, such as -0 as 0.
+JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+NUMERIC_FIELD = rf'([{{,]\s*+"(?:{"|".join(column_names(LOG_RECORD))})"\s*+:\s*+)({JSON_NUMBER})(?=\s*+[,}}])'
+
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -49,8 +53,8 @@ def plain_record(pieces: str) -> Column:
 
 
 def json_record(text: str) -> Column:
-    """The record in the JSON object that the text starts with."""
-    return F.from_json(text, f"{LOG_RECORD}, unreadable STRING", STRICT_JSON)
+    """The record in the JSON object that the text starts with. Numbers are quoted first, to keep their spelling."""
+    return F.from_json(F.regexp_replace(text, NUMERIC_FIELD, '$1"$2"'), f"{LOG_RECORD}, unreadable STRING", STRICT_JSON)
 
 
 def json_fault(record: str) -> Column:

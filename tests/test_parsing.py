@@ -69,6 +69,9 @@ def test_where_the_parsers_agree_and_differ(spark):
         (RECORD.replace("}", ', "url": "last"}'), REQUEST, (*REQUEST[:3], "last")),
         (RECORD.replace('"click"', "null"), ("1.1.1.1", 100, "null", "u"), None),
         ('{"ip": "1.1.1.1", "url": "u", "eventTime": 100, "eventType": "click"}', None, REQUEST),
+        (RECORD.replace('"u"', "1.50"), *2 * [(*REQUEST[:3], "1.50")]),
+        (RECORD.replace('"click"', "1e2"), *2 * [("1.1.1.1", 100, "1e2", "u")]),
+        (RECORD.replace("100", "-0"), None, None),
         ("a:100,b:click,c:1.1.1.1,d:u", REQUEST, None),
         (RECORD[:-1], REQUEST, None),
         (RECORD.replace('"eventTime"', "'eventTime'"), REQUEST, None),
