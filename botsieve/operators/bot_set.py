@@ -6,7 +6,7 @@ after the last of them. A lifetime is identified by that end, ``expires_at``.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.functions.times import floor_to
@@ -24,12 +24,11 @@ class BotSet:
     def __init__(self, writes: DataFrame, rule: Rule, tie_break: Sequence[str] = ()) -> None:
         self.ttl_s = rule.ttl_s
         self._spans = Lookup(_lifetimes_by_span(writes, rule.ttl_s), "span")
-        last_write = f"max(struct({', '.join(['flagged_at', *tie_break, 'summary'])}))"
         members = (
             self._with_lifetime(writes, "flagged_at")
             .groupBy("expires_at", "ip")
             .agg(
-                F.expr(f"{last_write}.summary AS summary"),
+                _last_summary(tie_break),
                 F.expr("min(flagged_at) AS joined_at"),
                 F.expr("max(flagged_at) AS flagged_at"),
             )
@@ -40,13 +39,6 @@ class BotSet:
         """One row per lifetime and address: its last summary, and its first and last write in that lifetime."""
         return self._members.rows
 
-    def current_members(self) -> DataFrame:
-        """The members at the last write. One ``overstays`` if only the writes of others have kept it in the set."""
-        last_lifetime = self._spans.rows.agg(F.max("own_lifetime")).scalar()
-        overstays = f"flagged_at + {self.ttl_s} <= expires_at - {self.ttl_s} AS overstays"
-        current = self.members().where(F.col("expires_at") == last_lifetime)
-        return current.selectExpr("ip", "summary", "flagged_at", "expires_at", overstays)
-
     def flag(self, requests: DataFrame, at: str) -> DataFrame:
         """Add ``is_bot``: whether the request's address is a member at the second ``at``."""
         joined = self._members.join_to(self._with_lifetime(requests, at))
@@ -60,6 +52,27 @@ class BotSet:
         return in_spans.withColumn("expires_at", F.expr(lifetime))
 
 
+def current_members(writes: DataFrame, rule: Rule, tie_break: Sequence[str] = ()) -> DataFrame:
+    """The members at the last write. One ``overstays`` if only the writes of others have kept it in the set.
+
+    The times alone tell when the last lifetime began, and only its writes are then read in full.
+    """
+    last_lifetime = "max(struct(own_lifetime, -first_write AS minus_start)) AS last"
+    spans = _lifetimes_by_span(writes, rule.ttl_s)
+    began_at, expires_at = spans.selectExpr(last_lifetime).selectExpr("-last.minus_start", "last.own_lifetime").first()
+    return (
+        writes.where(F.col("flagged_at") >= F.lit(began_at))
+        .groupBy("ip")
+        .agg(_last_summary(tie_break), F.expr("max(flagged_at) AS flagged_at"))
+        .withColumn("expires_at", F.lit(expires_at).cast("bigint"))
+        .withColumn("overstays", F.expr(f"flagged_at + {rule.ttl_s} <= expires_at - {rule.ttl_s}"))
+    )
+
+
+def _last_summary(tie_break: Sequence[str]) -> Column:
+    return F.expr(f"max(struct({', '.join(['flagged_at', *tie_break, 'summary'])})).summary AS summary")
+
+
 def _lifetimes_by_span(writes: DataFrame, ttl_s: int) -> DataFrame:
     """For each ttl-long span: its first write, the lifetime of its own writes and that of the previous span's.
 

@@ -29,9 +29,11 @@ class Coverage:
 
     def flag(self, rows: DataFrame, at: str, name: str = "is_bot") -> DataFrame:
         """Add whether each row's key is listed at the second ``at``. No row is lost or repeated."""
-        joined = Lookup(self.spans, *self.keys, "span").join_to(rows.withColumn("span", floor_to(at, self.ttl_s)))
-        is_listed = f"coalesce({at} >= covered_from OR {at} < covered_until, false)"
-        return joined.selectExpr(*(f"`{column}`" for column in rows.columns), f"{is_listed} AS {name}")
+        return self._flag(rows, at, name, "left")
+
+    def keep_listed(self, rows: DataFrame, at: str) -> DataFrame:
+        """The rows whose key is listed at the second ``at``."""
+        return self._flag(rows, at, "is_listed", "inner").where("is_listed").drop("is_listed")
 
     def changes(self) -> DataFrame:
         """The seconds at which a key becomes listed (``block``) or stops being listed (``release``)."""
@@ -40,3 +42,8 @@ class Coverage:
             .selectExpr(*self.keys, "stack(2, covered_from, 'block', covered_until, 'release') AS (changed_at, change)")
             .where("changed_at IS NOT NULL")
         )
+
+    def _flag(self, rows: DataFrame, at: str, name: str, how: str) -> DataFrame:
+        joined = Lookup(self.spans, *self.keys, "span").join_to(rows.withColumn("span", floor_to(at, self.ttl_s)), how)
+        is_listed = f"coalesce({at} >= covered_from OR {at} < covered_until, false)"
+        return joined.selectExpr(*(f"`{column}`" for column in rows.columns), f"{is_listed} AS {name}")

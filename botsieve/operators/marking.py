@@ -44,9 +44,14 @@ def find_triggers(requests: DataFrame, rule: Rule) -> DataFrame:
     return active_seconds.where(rule.broken_by("so_far")).selectExpr("ip", "window_start + second AS event_time")
 
 
+def blocks_by_event_time(requests: DataFrame, rule: Rule) -> Coverage:
+    """The seconds during which the triggers among these requests block each address."""
+    return Coverage(find_triggers(requests, rule), "event_time", rule.ttl_s)
+
+
 def mark_by_event_time(requests: DataFrame, rule: Rule) -> DataFrame:
     """Add ``is_bot``: whether the address was blocked when the request happened, going by these same requests."""
-    return Coverage(find_triggers(requests, rule), "event_time", rule.ttl_s).flag(requests, at="event_time")
+    return blocks_by_event_time(requests, rule).flag(requests, at="event_time")
 
 
 def mark_seconds(requests: DataFrame, rule: Rule) -> DataFrame:

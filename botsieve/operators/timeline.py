@@ -26,7 +26,7 @@ def in_stretches(rows: DataFrame, time: str, lookback_s: int) -> DataFrame:
     The copies have ``borrowed`` set. They give the first rows of a stretch their past, and should be dropped once
     the window functions have run.
     """
-    length_s = max(STRETCH_S, lookback_s)
+    length_s = STRETCH_S * (1 + lookback_s // STRETCH_S)
     stretches = F.sequence(floor_to(time, length_s), floor_to(f"{time} + {lookback_s}", length_s), F.lit(length_s))
     return rows.withColumn("stretch", F.explode(stretches)).withColumn("borrowed", F.expr(f"{time} < stretch"))
 

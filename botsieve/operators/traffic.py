@@ -6,45 +6,56 @@ from pyspark.sql import functions as F
 from botsieve.functions.counts import IS_CLICK, sums
 from botsieve.functions.times import HOUR_S, MINUTE_S, floor_to, utc_hour
 from botsieve.functions.web import host_of, page_of
+from botsieve.operators.marking import blocks_by_event_time, mark_seconds
 from botsieve.operators.timeline import count_gaps
 from botsieve.operators.windows import summarize_windows
 from botsieve.rule import Rule
 
 
-def bot_share_by_minute(marked: DataFrame) -> DataFrame:
+def bot_share_by_minute(requests: DataFrame, rule: Rule) -> DataFrame:
     """Per minute: requests and clicks in all and from blocked addresses, and how many such addresses were active."""
-    return marked.groupBy(floor_to("event_time", MINUTE_S).alias("minute_start")).agg(
-        F.expr("count(*) AS requests"),
-        F.expr("count_if(is_bot) AS bot_requests"),
-        F.expr(f"count_if({IS_CLICK}) AS clicks"),
-        F.expr(f"count_if(is_bot AND {IS_CLICK}) AS bot_clicks"),
-        F.expr("count(DISTINCT if(is_bot, ip, NULL)) AS bot_ips"),
-        F.expr("count_if(is_bot) / count(*) AS bot_share"),
+    return (
+        mark_seconds(requests, rule)
+        # A minute lies in one stretch, so naming the stretch changes no group. It saves a shuffle.
+        .groupBy("ip", "stretch", floor_to("event_time", MINUTE_S).alias("minute_start"))
+        .agg(
+            *sums("requests", "clicks"),
+            F.expr("sum(if(is_bot, requests, 0)) AS bot_requests"),
+            F.expr("sum(if(is_bot, clicks, 0)) AS bot_clicks"),
+        )
+        .groupBy("minute_start")
+        .agg(*sums("requests", "bot_requests", "clicks", "bot_clicks"), F.expr("count_if(bot_requests > 0) AS bot_ips"))
+        .withColumn("bot_share", F.expr("bot_requests / requests"))
     )
 
 
-def clicks_by_page(marked: DataFrame) -> DataFrame:
+def clicks_by_page(requests: DataFrame, rule: Rule) -> DataFrame:
     """Per page: its traffic from bots, and the clicks and visitors that remain without them."""
+    visits = requests.where("url IS NOT NULL").select(
+        "ip", "event_time", page_of("url").alias("page"), F.expr(f"{IS_CLICK} AS is_click")
+    )
     return (
-        marked.where("url IS NOT NULL")
-        .groupBy(page_of("url").alias("page"))
+        blocks_by_event_time(requests, rule)
+        .flag(visits, at="event_time")
+        .groupBy("page")
         .agg(
             F.expr("count(*) AS requests"),
             F.expr("count_if(is_bot) AS bot_requests"),
-            F.expr(f"count_if(is_bot AND {IS_CLICK}) AS bot_clicks"),
-            F.expr(f"count_if(NOT is_bot AND {IS_CLICK}) AS clean_clicks"),
+            F.expr("count_if(is_bot AND is_click) AS bot_clicks"),
+            F.expr("count_if(NOT is_bot AND is_click) AS clean_clicks"),
             F.expr("count(DISTINCT if(is_bot, NULL, ip)) AS clean_visitors"),
         )
     )
 
 
-def rank_bots_by_hour(marked: DataFrame, places: int = 10) -> DataFrame:
+def rank_bots_by_hour(requests: DataFrame, rule: Rule, places: int = 10) -> DataFrame:
     """The addresses with the most marked requests in each hour, and the URL that each requested most.
 
     Spark applies the limit on ``place`` in every task before the last shuffle, so an hour is never sorted whole.
     """
     return (
-        marked.where("is_bot")
+        blocks_by_event_time(requests, rule)
+        .keep_listed(requests.select("ip", "event_time", "url"), at="event_time")
         .groupBy(floor_to("event_time", HOUR_S).alias("hour_start"), "ip", "url")
         .agg(F.expr("count(*) AS hits"))
         .groupBy("hour_start", "ip")
@@ -58,11 +69,13 @@ def rank_bots_by_hour(marked: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
-def roll_up_by_host_and_hour(marked: DataFrame) -> DataFrame:
+def roll_up_by_host_and_hour(requests: DataFrame, rule: Rule) -> DataFrame:
     """Requests and distinct addresses per host and hour, with subtotals in which ``*`` stands for all."""
     levels = [["ip", "host", "hour_start"], ["ip", "host"], ["ip", "hour_start"], ["ip"]]
     visits = (
-        marked.groupBy(host_of("url").alias("host"), floor_to("event_time", HOUR_S).alias("hour_start"), "ip")
+        blocks_by_event_time(requests, rule)
+        .flag(requests.select("ip", "event_time", host_of("url").alias("host")), at="event_time")
+        .groupBy("host", floor_to("event_time", HOUR_S).alias("hour_start"), "ip")
         .agg(F.expr("count(*) AS requests"), F.expr("count_if(is_bot) AS bot_requests"))
         .groupingSets(levels, *levels[0])
         .agg(*sums("requests", "bot_requests"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from botsieve.batch.blocklists import BotSetMigration, MergedBlocklist
 from botsieve.operators.blocklist import active_entries, size_timeline
-from botsieve.operators.bot_set import BotSet
+from botsieve.operators.bot_set import current_members
 from botsieve.rule import DEFAULT_RULE, Rule
 from botsieve.session import scratch_folder
 from botsieve.sources.feeds import split_by_time
@@ -28,7 +28,7 @@ def blocklist_active(spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RU
 
 def bot_set_active(spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """List the members of the bot set as of the last write, and those whom only other members keep in it."""
-    return BotSet(read_table(spark, data_dir, "bot_set_writes"), rule).current_members()
+    return current_members(read_table(spark, data_dir, "bot_set_writes"), rule)
 
 
 def migrate_bot_set(

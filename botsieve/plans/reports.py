@@ -3,29 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from botsieve.operators import traffic
-from botsieve.operators.marking import mark_by_event_time
 from botsieve.rule import DEFAULT_RULE, Rule
 from botsieve.sources.tables import read_requests
 
 
 def bot_share_timeline(spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Show per minute how many requests and clicks come from blocked addresses."""
-    return traffic.bot_share_by_minute(mark_by_event_time(read_requests(spark, data_dir), rule))
+    return traffic.bot_share_by_minute(read_requests(spark, data_dir), rule)
 
 
 def url_clean_clicks(spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Count each page's clicks and visitors without bots, next to what bots added."""
-    return traffic.clicks_by_page(mark_by_event_time(read_requests(spark, data_dir), rule))
+    return traffic.clicks_by_page(read_requests(spark, data_dir), rule)
 
 
 def top_bots_per_hour(spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Rank each hour's ten busiest blocked addresses, with the URL that each favoured."""
-    return traffic.rank_bots_by_hour(mark_by_event_time(read_requests(spark, data_dir), rule))
+    return traffic.rank_bots_by_hour(read_requests(spark, data_dir), rule)
 
 
 def traffic_rollup(spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Total all traffic and bot traffic by host and hour, by each alone, and overall."""
-    return traffic.roll_up_by_host_and_hour(mark_by_event_time(read_requests(spark, data_dir), rule))
+    return traffic.roll_up_by_host_and_hour(read_requests(spark, data_dir), rule)
 
 
 def ip_profiles(spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE) -> DataFrame:

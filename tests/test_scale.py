@@ -60,10 +60,24 @@ def test_the_ranking_is_cut_in_every_task_before_its_shuffle(spark, sample_dir):
     assert re.search("WindowGroupLimit .*Partial", physical_plan(QUERIES["top_bots_per_hour"](spark, sample_dir)))
 
 
+@pytest.mark.parametrize("name", ["bot_share_timeline", "url_clean_clicks", "top_bots_per_hour", "traffic_rollup"])
+def test_reports_on_large_data_read_only_the_columns_they_use(spark, odd_dir, no_broadcast, name):
+    plan = physical_plan(QUERIES[name](spark, odd_dir))
+    assert "request_id" not in plan and "arrived_at" not in plan
+    assert ("Join" in plan) == (name != "bot_share_timeline")
+
+
+def test_only_the_last_lifetime_of_the_bot_set_is_read(spark, sample_dir):
+    plan = physical_plan(QUERIES["bot_set_active"](spark, sample_dir))
+    assert plan.count("Exchange") == 1
+    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(flagged_at,", plan)
+
+
 def test_a_lookup_is_broadcast_only_below_the_limit(spark, configure):
     configure(BROADCAST_SETTING, 10_000)
     assert Lookup(spark.range(10).selectExpr("repeat('x', 100) AS key"), "key").is_small
     assert not Lookup(spark.range(10).selectExpr("repeat('x', 1000) AS key"), "key").is_small
+    assert not Lookup(spark.range(10).selectExpr("struct(array(repeat('x', 1000))) AS key"), "key").is_small
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
