@@ -58,6 +58,8 @@ def no_broadcast(configure: Callable[[str, object], None]) -> None:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.01 to run the tests on sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

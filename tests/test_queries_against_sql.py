@@ -6,6 +6,7 @@ data. Small Spark jobs mostly wait, so all selected queries are started together
 
 import importlib
 import importlib.util
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -29,8 +30,9 @@ def sql_of(name):
 
 
 @pytest.fixture(scope="module")
-def data_dirs(sample_dir, odd_dir, empty_dir):
-    return {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
+def data_dirs(request, odd_dir, empty_dir):
+    sample = {"sample": request.getfixturevalue("sample_dir")} if "TEST_DATA_DIR" in os.environ else {}
+    return {**sample, "odd": odd_dir, "empty": empty_dir}
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +46,7 @@ def results(request, spark, data_dirs):
     # PySpark sets up foreachBatch on its first use, which is not safe from several threads at once.
     run("empty", "stream_land_requests")
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [case for case in selected if case["tables"] in data_dirs]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
@@ -52,6 +55,8 @@ def results(request, spark, data_dirs):
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 def test_query_agrees_with_sql(results, data_dirs, tables, name):
+    if tables not in data_dirs:
+        pytest.skip("TEST_DATA_DIR is not set")
     actual = results[tables, name].result()
     if name in SQL_WITHOUT_IDS:
         assert len(actual["id"].drop_null().unique()) == len(actual)
