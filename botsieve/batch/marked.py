@@ -1,6 +1,7 @@
 """Tables of marked requests that are built from history rather than from a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from botsieve.functions.times import HOUR_S, floor_to
 from botsieve.operators.joins import Lookup
@@ -12,7 +13,8 @@ from botsieve.session import materialize, stage
 from botsieve.sources.logs import LogFolder
 from botsieve.sources.stores import HourlyTable, SnapshotTable, hours_of
 
-CORRECTED_MARKS = "request_id BIGINT, ip STRING, event_time BIGINT, is_bot BOOLEAN, change STRING"
+# A row that ``corrects`` takes the place of the same request's row in an earlier load.
+CORRECTED_MARKS = "request_id BIGINT, ip STRING, event_time BIGINT, is_bot BOOLEAN, change STRING, corrects BOOLEAN"
 
 
 def backfill(logs: LogFolder, output_path: str, rule: Rule = DEFAULT_RULE) -> DataFrame:
@@ -32,41 +34,38 @@ class CorrectableMarks:
 
     def __init__(self, spark: SparkSession, path: str, rule: Rule = DEFAULT_RULE) -> None:
         self.rule = rule
-        self.table = HourlyTable(spark, path, CORRECTED_MARKS, time_column="event_time")
+        self.table = HourlyTable(spark, path, CORRECTED_MARKS, "event_time", _apply_corrections)
 
     def create(self, requests: DataFrame) -> None:
         """Store the first requests, marked among themselves, unless that has been done already."""
-        marked = mark_by_event_time(requests, self.rule)
-        self.table.replace_hours(marked.selectExpr("*", "'unchanged' AS change"), version=0)
+        marked = mark_by_event_time(requests.select("request_id", "ip", "event_time"), self.rule)
+        self.table.append(marked.selectExpr("*", "'unchanged' AS change", "false AS corrects"), load=0)
 
     def merge(self, requests: DataFrame) -> None:
-        """Add the requests that are not stored yet, and correct the flags in the hours within their reach.
+        """Add the requests that are not stored yet, and correct the flags that they change. No other row is written.
 
-        At the edge of those hours a stored flag can rest on requests that are not read. That does no harm: more
-        requests never clear a flag, so the stored ones are kept.
+        Only their own addresses are marked again, in the hours within their reach. At the edge of those hours a
+        stored flag can rest on requests that are not read. That does no harm, as more requests never clear a flag.
         """
         reach_s = self.rule.ttl_s + self.rule.window_s
-        reach = requests.select(
-            floor_to(f"event_time - {reach_s}", HOUR_S).alias("first_hour"),
-            floor_to(f"event_time + {reach_s}", HOUR_S).alias("last_hour"),
-        ).selectExpr(f"explode(sequence(first_hour, last_hour, {HOUR_S})) AS hour")
-        hours = hours_of(reach, "hour")
-        stored = self.table.read(hours).withColumnRenamed("is_bot", "was_bot")
-        # The few new ids are looked for among the many stored rows, which spares shuffling those.
-        offered = Lookup(requests.select("request_id", "ip", "event_time"), "request_id")
-        known = offered.join_to(stored, "left_semi")
-        inserted = materialize(offered.rows.join(known, "request_id", "left_anti")).selectExpr(
-            "*", "false AS was_bot", "'inserted' AS change"
+        offered = materialize(requests.select("request_id", "ip", "event_time"))
+        hours = F.sequence(*(floor_to(f"event_time {sign} {reach_s}", HOUR_S) for sign in "-+"), F.lit(HOUR_S))
+        touched = Lookup(offered.select("ip", F.explode(hours).alias("hour")).distinct(), "ip", "hour")
+        stored = stage(touched.join_to(self.table.read(hours_of(touched.rows, "hour")), "left_semi"))
+        inserted = offered.join(stored, "request_id", "left_anti").withColumn("change", F.lit("inserted"))
+        together = stored.withColumnRenamed("is_bot", "was_bot").unionByName(inserted, allowMissingColumns=True)
+        changed = mark_by_event_time(together, self.rule).where("was_bot IS NULL OR is_bot AND NOT was_bot")
+        rows = changed.withColumns(
+            {"change": F.expr("if(change = 'unchanged', 'updated', change)"), "corrects": F.isnotnull("was_bot")}
         )
-        corrected = mark_by_event_time(stored.unionByName(inserted), self.rule).selectExpr(
-            "request_id",
-            "ip",
-            "event_time",
-            "is_bot OR was_bot AS is_bot",
-            "if(change = 'unchanged' AND is_bot AND NOT was_bot, 'updated', change) AS change",
-        )
-        self.table.replace_hours(corrected, hours=hours)
+        self.table.append(rows, (self.table.last_load() or 0) + 1, keep_empty=False)
 
     def read(self) -> DataFrame:
         """One row per request."""
-        return self.table.read()
+        return self.table.read().drop("corrects", "hour")
+
+
+def _apply_corrections(marks: DataFrame) -> DataFrame:
+    """A flag changes at most once, so a request has at most one correction."""
+    corrected = Lookup(marks.where("corrects").selectExpr("request_id", "true AS is_corrected"), "request_id")
+    return corrected.join_to(marks).where("corrects OR is_corrected IS NULL").drop("is_corrected")

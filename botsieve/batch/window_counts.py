@@ -1,16 +1,12 @@
 """A stored table of window counts that is kept current load by load."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsieve.functions.counts import COUNTS, sums
-from botsieve.functions.times import ARRIVAL_SECOND, HOUR_S, floor_to
-from botsieve.operators.requests import classify
+from botsieve.operators.windows import count_windows
 from botsieve.rule import DEFAULT_RULE, Rule
-from botsieve.session import stage
-from botsieve.sources.stores import HourlyTable, hours_of
+from botsieve.sources.stores import HourlyTable
 
 LOADED_COUNTS = (
     "ip STRING, window_start BIGINT, requests BIGINT, clicks BIGINT, transitions BIGINT, "
@@ -19,41 +15,31 @@ LOADED_COUNTS = (
 
 
 class WindowCountTable:
-    """Counts per address and window. A load's number is also the version it writes, so it can only count once."""
+    """Counts per address and window. A load is stored under its number, so it can only count once."""
 
     def __init__(self, spark: SparkSession, path: str, rule: Rule = DEFAULT_RULE) -> None:
         self.rule = rule
-        self.table = HourlyTable(spark, path, LOADED_COUNTS, time_column="window_start")
+        self.table = HourlyTable(spark, path, LOADED_COUNTS, "window_start", _add_up)
 
     def merge(self, requests: DataFrame, load: int) -> None:
-        """Add a load's requests, rewriting only the hours they fall in. Loads must come in ascending order."""
-        applied = self.table.versions()
-        if load in applied:
+        """Add a load's requests to the windows they fall in. Loads must come in ascending order.
+
+        Counts add up, so this writes only the touched windows and reads nothing that is stored.
+        """
+        if self.table.has_load(load):
             return
-        if applied and load < applied[-1]:
-            raise ValueError(f"load {load} comes after load {applied[-1]}; give it a greater number")
-        added = (
-            classify(requests)
-            .withColumn("window_start", floor_to("event_time", self.rule.window_s))
-            .selectExpr("ip", "window_start", *COUNTS, f"{load}L AS first_load", f"{load}L AS last_load")
-        )
-        hours = hours_of(added, "window_start")
-        merged = (
-            self.table.read(hours)
-            .unionByName(added)
-            .groupBy("ip", "window_start")
-            .agg(*sums(*COUNTS), F.expr("min(first_load) AS first_load"), F.expr("max(last_load) AS last_load"))
-        )
-        self.table.replace_hours(merged, version=load, hours=hours)
+        last = self.table.last_load()
+        if last is not None and load < last:
+            raise ValueError(f"load {load} comes after load {last}; give it a greater number")
+        added = count_windows(requests, self.rule).selectExpr("*", f"{load}L AS first_load", f"{load}L AS last_load")
+        self.table.append(added, load)
 
     def read(self) -> DataFrame:
         """The counts over all loads so far."""
-        return self.table.read()
+        return self.table.read().drop("hour")
 
 
-def hourly_loads(requests: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """Split stored requests by hour of arrival, in one pass, so that each load reads only its own files."""
-    loads = requests.select("ip", "event_time", "event_type", floor_to(ARRIVAL_SECOND, HOUR_S).alias("load"))
-    staged = stage(loads, "load")
-    for load in hours_of(staged, "load"):
-        yield load, staged.where(f"load = {load}")
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("ip", "window_start").agg(
+        *sums(*COUNTS), F.expr("min(first_load) AS first_load"), F.expr("max(last_load) AS last_load")
+    )

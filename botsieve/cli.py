@@ -1,25 +1,29 @@
 """Find bots in web request logs: run a query over stored tables, or start a streaming job."""
 
 import inspect
+import time
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from botsieve import schemas
 from botsieve.batch import marked
+from botsieve.batch.compaction import compact_tables
+from botsieve.operators.parsing import TYPED
 from botsieve.plans.catalog import QUERIES
 from botsieve.rule import DEFAULT_RULE, STRICT_RULE, Rule
 from botsieve.session import build_session, default_settings, local_settings
-from botsieve.sources.blocklists import RedisBlocklist
+from botsieve.sources.blocklists import RedisBlocklist, StoredBlocklist, StoredBotSet
 from botsieve.sources.feeds import ParquetFeed, Source
 from botsieve.sources.logs import LogArchive, LogFolder
 from botsieve.sources.sinks import CassandraSink
 from botsieve.sources.tables import read_labels, read_table
 from botsieve.sources.topics import FolderTopic, KafkaTopic
 from botsieve.streaming.aggregates import Sessionizer, SlidingDetector, WindowCounter
+from botsieve.streaming.arrivals import ArrivalBatchJob, Patience
 from botsieve.streaming.clicks import UnviewedClickFinder
 from botsieve.streaming.collector import Collector, Deployment
 from botsieve.streaming.consumers import BlocklistMarker, RequestLander, ResumingConsumer
@@ -37,7 +41,9 @@ ARGUMENTS = {
     "feed": {"help": "a folder that receives Parquet files in order of arrival"},
     "job_dir": {"help": "the folder for the job's checkpoint and tables; give the same one to resume"},
     "output": {"help": "the folder of the resulting table"},
-    "writes": {"help": "a Parquet table of blocklist writes"},
+    "blocklist": {"help": "a detector's store, or any Parquet table of blocklist writes"},
+    "store": {"help": "the folder to which a detector publishes its bots"},
+    "tables": {"help": "the folder of a stopped job, or of one of its tables"},
     "commits": {"help": "a Parquet table of offset commits"},
     "group": {"help": "the consumer group"},
     "model": {"help": "the folder of the model"},
@@ -47,12 +53,19 @@ ARGUMENTS = {
     "--kafka": {"metavar": "SERVERS", "help": "the topic is on these Kafka brokers"},
     "--kafka-option": {"nargs": 2, "action": "append", "metavar": ("KEY", "VALUE"), "help": "a connector option"},
     "--dump": {"action": "store_true", "help": "the topic is a folder of dumped messages in Parquet"},
+    "--typed": {"action": "store_true", "help": "read a folder of typed requests in Parquet instead of a topic"},
+    "--partitions": {"type": int, "metavar": "N", "help": "how many partitions the Kafka topic has"},
+    "--store": {"help": "publish the bots to this folder, instead of one in job_dir; one detector per store"},
+    "--at": {"type": int, "metavar": "SECOND", "help": "the epoch second to ask about; by default now"},
     "--parser": {"choices": ["positional", "json"], "default": "positional", "help": "how messages are read"},
-    "--redis": {"metavar": "TABLE", "help": "keep the blocklist in Redis, under this key prefix"},
+    "--redis": {"metavar": "TABLE", "help": "publish the blocklist to Redis, under this key prefix"},
     "--cassandra": {"nargs": 2, "metavar": ("KEYSPACE", "TABLE"), "help": "store marked requests in Cassandra"},
     "--per-batch": {"action": "store_true", "help": "use the per-batch detector instead of the stateful one"},
     "--every": {"type": int, "metavar": "SECONDS", "help": "keep running; without this the job catches up and ends"},
-    "--max-files": {"type": int, "metavar": "N", "help": "the most log, feed or dump files per micro-batch"},
+    "--max-files": {"type": int, "metavar": "N", "help": "the most input files per micro-batch"},
+    "--end-of-input": {"action": "store_true", "help": "no more input will come, so decide the newest requests too"},
+    "--max-lag-s": {"type": int, "help": "stop waiting for a silent partition once the others are this far ahead"},
+    "--idle-s": {"type": int, "help": "with --every: decide the newest requests after so long without input"},
     "--threshold": {"type": int, "help": "the request limit per window"},
     "--window-s": {"type": int, "help": "the length of a window"},
     "--watermark-s": {"type": int, "help": "how long to wait for late requests"},
@@ -65,6 +78,8 @@ JOB = ("job_dir", "--every", "--max-files")
 KAFKA = ("--kafka", "--kafka-option")
 ON_TOPIC = ("topic", *JOB, *KAFKA, "--dump")
 ON_FEED = ("feed", *JOB)
+BY_BATCH = ("--end-of-input", "--max-lag-s", "--idle-s", *RULE)
+DETECTOR = ("--per-batch", "--store", "--redis", "--parser", *BY_BATCH)
 
 Action = Callable[[SparkSession, Namespace], None]
 COMMANDS: dict[Action, tuple[str, ...]] = {}
@@ -93,11 +108,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
         raise UsageError(f"{args.name} takes no {' and no '.join(unused)}")
     if "rule" in options:
         options["rule"] = _rule(args, accepted["rule"].default)
-    result = QUERIES[args.name](spark, args.data_dir, **options)
-    if args.out:
-        result.write.parquet(args.out)
-    else:
-        result.show(truncate=60)
+    _present(QUERIES[args.name](spark, args.data_dir, **options), args)
 
 
 @command("logs", "output", "--archive", *RULE)
@@ -112,30 +123,55 @@ def collect(spark: SparkSession, args: Namespace) -> None:
     Collector(spark, args.job_dir, _topic(spark, args)).run(_logs(spark, args), args.every)
 
 
-@command("logs", *JOB, "--archive", "--per-batch", "--parser", "--cassandra", *RULE)
+@command("logs", *JOB, "--archive", "--cassandra", *DETECTOR)
 def deploy(spark: SparkSession, args: Namespace) -> None:
     """Collect, detect and mark in one process, from log files to marked requests."""
-    collector = Collector(spark, f"{args.job_dir}/collector")
-    Deployment(collector, _marker(spark, args)).run(_logs(spark, args), args.every)
+    topic = FolderTopic(spark, f"{args.job_dir}/collector/topic", args.max_files)
+    marker = _marker(spark, args)
+    deployment = Deployment(Collector(spark, f"{args.job_dir}/collector", topic), marker)
+    deployment.run(_logs(spark, args), args.every, args.end_of_input)
+    _tell_what_is_held(marker)
 
 
-@command(*ON_TOPIC, "--per-batch", "--parser", "--cassandra", *RULE)
+@command(*ON_TOPIC, "--cassandra", *DETECTOR)
 def detect_and_mark(spark: SparkSession, args: Namespace) -> None:
     """Find bots in the topic, and store every request with a bot flag."""
-    _marker(spark, args).run(_messages(spark, args), args.every)
+    _run_by_batch(_marker(spark, args), _messages(spark, args), args)
 
 
-@command(*ON_TOPIC, "--per-batch", "--parser", *RULE)
+@command(*ON_TOPIC, "--typed", *DETECTOR)
 def detect(spark: SparkSession, args: Namespace) -> None:
-    """Find bots in the topic, and only keep the blocklist or the bot set."""
-    Detect(_detector(spark, args), args.parser).run(_messages(spark, args), args.every)
+    """Find bots in the topic, and only publish the blocklist or the bot set."""
+    source, parser = _messages_or_requests(spark, args)
+    _run_by_batch(Detect(_detector(spark, args), parser, _patience(args)), source, args)
 
 
-@command(*ON_TOPIC, "writes", "--parser", "--cassandra", "--ttl-s")
+@command(*ON_TOPIC, "blocklist", "--typed", "--parser", "--cassandra", "--ttl-s", "--end-of-input")
 def mark(spark: SparkSession, args: Namespace) -> None:
-    """Flag and store the topic's requests by the blocklist writes of other jobs."""
-    job = BlocklistMarker(spark, args.job_dir, args.writes, _rule(args), args.parser, _sink(spark, args))
-    job.run(_messages(spark, args), args.every)
+    """Flag and store the topic's requests by a blocklist that another job writes."""
+    if args.typed and args.cassandra:
+        raise UsageError("--typed and --cassandra exclude each other")
+    source, parser = _messages_or_requests(spark, args)
+    job = BlocklistMarker(spark, args.job_dir, args.blocklist, _rule(args), parser, _sink(spark, args))
+    _run_by_batch(job, source, args)
+
+
+@command("store", "--per-batch", "--at", "--ttl-s", "--out")
+def bots(spark: SparkSession, args: Namespace) -> None:
+    """Show the bots that a detector currently lists. It may be running."""
+    store = (StoredBotSet if args.per_batch else StoredBlocklist)(spark, args.store, _rule(args))
+    if not store.writes.folder.exists():
+        raise UsageError(f"{args.store} does not exist")
+    _present(store.listed(int(time.time()) if args.at is None else args.at), args)
+
+
+@command("tables")
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small loads of stored tables, and retire what they replace."""
+    compacted = compact_tables(spark, args.tables)
+    if not compacted:
+        raise UsageError(f"{args.tables} holds no table")
+    print(*compacted, sep="\n")
 
 
 @command(*ON_TOPIC, "--parser", "--redis", "--cassandra", *RULE)
@@ -153,12 +189,12 @@ def land(spark: SparkSession, args: Namespace) -> None:
     RequestLander(spark, args.job_dir).run(_messages(spark, args), args.every)
 
 
-@command(*ON_TOPIC, "commits", "group", "--parser")
+@command(*ON_TOPIC, "commits", "group", "--parser", "--partitions")
 def resume(spark: SparkSession, args: Namespace) -> None:
     """Store the requests that a consumer group has not read, and commit for it."""
     commits = spark.read.schema(schemas.OFFSET_COMMITS).parquet(args.commits)
     job = ResumingConsumer(spark, args.job_dir, args.group, commits, args.parser)
-    job.run(_messages(spark, args, startingOffsets="earliest"), args.every)
+    job.run(_messages(spark, args), args.every)
 
 
 @command(*ON_FEED, *RULE)
@@ -167,10 +203,10 @@ def count(spark: SparkSession, args: Namespace) -> None:
     WindowCounter(spark, args.job_dir, _rule(args)).run(_requests(spark, args), args.every)
 
 
-@command(*ON_FEED, *RULE)
+@command(*ON_FEED, *BY_BATCH)
 def alerts(spark: SparkSession, args: Namespace) -> None:
     """Log the stateful detector's alerts on typed requests."""
-    AlertLogger(spark, args.job_dir, _rule(args)).run(_requests(spark, args), args.every)
+    _run_by_batch(AlertLogger(spark, args.job_dir, _rule(args), _patience(args)), _requests(spark, args), args)
 
 
 @command(*ON_FEED, *RULE)
@@ -218,7 +254,7 @@ def build_parser() -> ArgumentParser:
     for action, arguments in COMMANDS.items():
         name = action.__name__.replace("_", "-")
         subcommand = subcommands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        subcommand.set_defaults(action=action, every=None, max_files=None)
+        subcommand.set_defaults(action=action, every=None, max_files=None, partitions=None, end_of_input=False)
         for argument in arguments:
             subcommand.add_argument(argument, **ARGUMENTS[argument])
     return parser
@@ -234,6 +270,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if args.every is not None and args.every < 0:
         parser.error("--every must not be negative")
+    if args.every is not None and args.end_of_input:
+        parser.error("--every and --end-of-input exclude each other")
+    if args.max_files is not None and args.max_files < 1:
+        parser.error("--max-files must be at least 1")
     spark = build_session()
     try:
         with default_settings(spark, local_settings(spark)):
@@ -246,6 +286,28 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(str(error))
 
 
+def _present(result: DataFrame, args: Namespace) -> None:
+    if args.out:
+        result.write.parquet(args.out)
+    else:
+        result.show(truncate=60)
+
+
+def _run_by_batch(job: ArrivalBatchJob, source: Source, args: Namespace) -> None:
+    job.run(source, args.every, end_of_input=args.end_of_input)
+    _tell_what_is_held(job)
+
+
+def _tell_what_is_held(job: ArrivalBatchJob) -> None:
+    if job.progress.held:
+        print("The newest requests are held until more is known. If no more input will come, add --end-of-input.")
+
+
+def _patience(args: Namespace) -> Patience:
+    given = {field.name: getattr(args, field.name) for field in fields(Patience)}
+    return Patience(**{name: value for name, value in given.items() if value is not None})
+
+
 def _rule_changes(args: Namespace) -> dict[str, int | bool]:
     given = {field.name: getattr(args, field.name, None) for field in fields(Rule)}
     return {name: value for name, value in given.items() if value is not None}
@@ -262,18 +324,27 @@ def _logs(spark: SparkSession, args: Namespace) -> LogFolder:
     return (LogArchive if args.archive else LogFolder)(spark, args.logs, args.max_files)
 
 
-def _topic(spark: SparkSession, args: Namespace, **kafka_options: str) -> KafkaTopic | FolderTopic:
+def _topic(spark: SparkSession, args: Namespace) -> KafkaTopic | FolderTopic:
     if args.kafka:
-        return KafkaTopic(spark, args.kafka, args.topic, kafka_options | dict(args.kafka_option or []))
-    return FolderTopic(spark, args.topic)
+        return KafkaTopic(spark, args.kafka, args.topic, dict(args.kafka_option or []), args.partitions)
+    return FolderTopic(spark, args.topic, args.max_files)
 
 
-def _messages(spark: SparkSession, args: Namespace, **kafka_options: str) -> Source:
+def _messages(spark: SparkSession, args: Namespace) -> Source:
     if args.dump and args.kafka:
         raise UsageError("--dump and --kafka exclude each other")
     if args.dump:
         return ParquetFeed(spark, args.topic, schemas.TOPIC_MESSAGES, args.max_files)
-    return _topic(spark, args, **kafka_options)
+    return _topic(spark, args)
+
+
+def _messages_or_requests(spark: SparkSession, args: Namespace) -> tuple[Source, str]:
+    """The input, and the parser that goes with it."""
+    if args.typed and (args.dump or args.kafka):
+        raise UsageError("--typed, --dump and --kafka exclude each other")
+    if args.typed:
+        return ParquetFeed(spark, args.topic, schemas.WEB_REQUESTS, args.max_files), TYPED
+    return _messages(spark, args), args.parser
 
 
 def _requests(spark: SparkSession, args: Namespace) -> Source:
@@ -285,10 +356,14 @@ def _sink(spark: SparkSession, args: Namespace) -> CassandraSink | None:
 
 
 def _detector(spark: SparkSession, args: Namespace) -> Detector:
+    if args.per_batch and args.redis:
+        raise UsageError("--per-batch and --redis exclude each other")
     if args.per_batch:
-        return PerBatchDetector(spark, args.job_dir, _rule(args, STRICT_RULE))
-    return StatefulDetector(spark, args.job_dir, _rule(args))
+        return PerBatchDetector(spark, args.job_dir, _rule(args, STRICT_RULE), args.store)
+    rule = _rule(args)
+    mirror = RedisBlocklist(spark, args.redis, rule) if args.redis else None
+    return StatefulDetector(spark, args.job_dir, rule, args.store, mirror)
 
 
 def _marker(spark: SparkSession, args: Namespace) -> DetectAndMark:
-    return DetectAndMark(_detector(spark, args), args.parser, sink=_sink(spark, args))
+    return DetectAndMark(_detector(spark, args), args.parser, _patience(args), _sink(spark, args))

@@ -1,5 +1,9 @@
 """Folder operations on whatever file system Spark is configured for."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -9,7 +13,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> "Folder":
@@ -23,8 +27,13 @@ class Folder:
     def find(self, pattern: str) -> list[str]:
         """The relative paths below this folder that match a glob pattern."""
         depth = pattern.count("/") + 1
-        found = self._files.globStatus(self._location.suffix(f"/{pattern}")) or []
-        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
+        java = self.spark._jvm
+        found = getattr(java, "org.apache.hadoop.fs.FileUtil").stat2Paths(
+            self._files.globStatus(self._location.suffix(f"/{pattern}"))
+        )
+        # The paths are joined on the Java side, as fetching them one by one takes far longer than listing them.
+        joined = getattr(java, "scala.Predef").genericWrapArray(found).mkString("\n") if found else ""
+        return ["/".join(path.split("/")[-depth:]) for path in joined.split("\n") if path]
 
     def size_bytes(self) -> int:
         """How much is stored at and below this path."""
@@ -40,6 +49,31 @@ class Folder:
             stream.close()
         return location.toString()
 
+    def read_file(self, name: str) -> bytes:
+        """The content of a small file in this folder."""
+        stream = self._files.open(self.child(name)._location)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def set_modified(self, epoch_ms: int) -> None:
+        """Change the modification time of this path."""
+        self._files.setTimes(self._location, epoch_ms, -1)
+
+    def make(self) -> None:
+        """Create this folder, unless it is there."""
+        if not self._files.mkdirs(self._location):
+            raise OSError(f"cannot create {self.path}")
+
+    @contextmanager
+    def publishing(self, name: str) -> Iterator["Folder"]:
+        """A hidden place to write to. Whatever is there at the end appears under ``name`` all at once."""
+        unfinished = self.child(f"_unfinished-{uuid.uuid4().hex}")
+        yield unfinished
+        if unfinished.exists():
+            unfinished.move_to(self.child(name))
+
     def make_temporary_child(self, name: str) -> "Folder":
         """Create a new folder that is removed when the application ends."""
         child = self.child(name)

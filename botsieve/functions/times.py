@@ -9,6 +9,8 @@ DAY_S = 86_400
 
 # The greatest time with ten digits. Anything later is a millisecond value or noise.
 LATEST_EVENT_TIME = 9_999_999_999
+# Earlier than any timestamp, and yet safe to calculate with.
+BEFORE_ALL_TIME = -(2**60)
 
 ARRIVAL_SECOND = "unix_seconds(arrived_at)"
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from botsieve.functions.counts import COUNTS
 from botsieve.functions.entries import is_summary, summary_fields, window_text_start
 from botsieve.functions.times import MINUTE_S, floor_to
+from botsieve.operators.timeline import EARLIER_ROWS
 from botsieve.rule import Rule
 
 # Later writes win. The other columns only settle ties, so that the order of applying writes never matters.
@@ -73,3 +74,29 @@ def size_timeline(entries: DataFrame, step_s: int = MINUTE_S) -> DataFrame:
         .groupBy("as_of")
         .agg(F.expr("count(*) AS listed_ips"), F.expr("count_if(NOT was_listed) AS new_ips"))
     )
+
+
+def listing_periods(entries: DataFrame, set_members: DataFrame, rule: Rule) -> DataFrame:
+    """Each unbroken period for which an address was on the blocklist or in the bot set, and who it was ``listed_by``.
+
+    An address's entries of one ttl-long span overlap, so they are merged first. What is sorted per address is then
+    at most two rows for each ttl of history, however often it was written.
+    """
+    on_list = entries.groupBy("ip", floor_to("flagged_at", rule.ttl_s)).agg(
+        F.expr("min(flagged_at) AS joined_at"), F.expr("max(expires_at) AS expires_at")
+    )
+    spells = on_list.selectExpr("ip", "joined_at", "expires_at", "'stateful' AS detector").union(
+        set_members.selectExpr("ip", "joined_at", "expires_at", "'per_batch'")
+    )
+    in_order = "PARTITION BY ip ORDER BY joined_at, detector"
+    return (
+        spells.selectExpr("*", f"joined_at > max(expires_at) OVER ({in_order} {EARLIER_ROWS}) AS follows_gap")
+        .selectExpr("*", f"count_if(follows_gap) OVER ({in_order}) AS period")
+        .groupBy("ip", "period")
+        .agg(
+            F.expr("min(joined_at) AS listed_from"),
+            F.expr("max(expires_at) AS listed_until"),
+            F.expr("if(min(detector) = max(detector), min(detector), 'both') AS listed_by"),
+        )
+        .drop("period")
+    )

@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.functions.counts import COUNTS, sums
-from botsieve.functions.times import floor_to
-from botsieve.operators.joins import Lookup
-from botsieve.operators.requests import classify
+from botsieve.functions.times import BEFORE_ALL_TIME, floor_to
+from botsieve.operators.requests import classify, join_per_batch
 from botsieve.operators.timeline import EARLIER_ROWS, STRETCH_S
 from botsieve.rule import Rule
 
@@ -20,36 +19,35 @@ from botsieve.rule import Rule
 OPEN_WINDOWS = "ip STRING, event_time BIGINT, requests BIGINT, clicks BIGINT, transitions BIGINT"
 
 
-def batch_watermarks(rows: DataFrame, rule: Rule) -> DataFrame:
+def batch_watermarks(rows: DataFrame, rule: Rule, few_batches: bool = False) -> DataFrame:
     """Each batch's ``watermark``; null for the first.
 
-    The running maximum is taken within each day. Only one number per day has to be shared between tasks.
+    The running maximum is taken within each day, so only one number per day has to be shared between tasks. If the
+    caller knows of ``few_batches``, one task takes them all.
     """
-    batches = (
-        rows.groupBy("batch_start")
-        .agg(F.expr("max(event_time) AS latest"))
-        .withColumn("stretch", floor_to("batch_start", STRETCH_S))
-    )
-    days = batches.groupBy("stretch").agg(F.expr("struct(stretch, max(latest) AS latest) AS day"))
-    earlier_days = "array_max(transform(days, day -> if(day.stretch >= stretch, NULL, day.latest)))"
+    batches = rows.groupBy("batch_start").agg(F.expr("max(event_time) AS latest"))
+    if few_batches:
+        batches = batches.coalesce(1).selectExpr("*", "spark_partition_id() AS stretch", "NULL AS earlier_days")
+    else:
+        batches = batches.withColumn("stretch", floor_to(f"coalesce(batch_start, {BEFORE_ALL_TIME})", STRETCH_S))
+        earlier_days = F.expr(f"max(max(latest)) OVER (ORDER BY stretch {EARLIER_ROWS}) AS earlier_days")
+        batches = batches.join(batches.groupBy("stretch").agg(earlier_days), "stretch", "left")
     same_day = f"max(latest) OVER (PARTITION BY stretch ORDER BY batch_start {EARLIER_ROWS})"
-    return (
-        batches.withColumn("days", days.agg(F.collect_list("day")).scalar())
-        .withColumn("earlier_days", F.expr(earlier_days))
-        .selectExpr("batch_start", f"greatest(earlier_days, {same_day}) - {rule.watermark_s} AS watermark")
-    )
+    return batches.selectExpr("batch_start", f"greatest(earlier_days, {same_day}) - {rule.watermark_s} AS watermark")
 
 
-def with_lateness(rows: DataFrame, rule: Rule) -> DataFrame:
+def with_lateness(rows: DataFrame, rule: Rule, few_batches: bool = False) -> DataFrame:
     """Add each row's ``window_start``, the ``watermark`` of its batch, and whether it ``is_late``."""
     return (
-        Lookup(batch_watermarks(rows, rule), "batch_start")
-        .join_to(rows.withColumn("window_start", floor_to("event_time", rule.window_s)))
+        join_per_batch(rows, batch_watermarks(rows, rule, few_batches), few_batches)
+        .withColumn("window_start", floor_to("event_time", rule.window_s))
         .withColumn("is_late", F.expr(f"coalesce(window_start + {rule.window_s} <= watermark, false)"))
     )
 
 
-def running_counts(requests: DataFrame, rule: Rule, open_windows: DataFrame | None = None) -> DataFrame:
+def running_counts(
+    requests: DataFrame, rule: Rule, open_windows: DataFrame | None = None, few_batches: bool = False
+) -> DataFrame:
     """The counts of a window after each batch that adds to it, leaving out late requests.
 
     ``open_windows`` carries on from batches that were processed earlier. They enter as a batch without a
@@ -63,7 +61,7 @@ def running_counts(requests: DataFrame, rule: Rule, open_windows: DataFrame | No
         rows = rows.unionByName(open_windows, allowMissingColumns=True)
     so_far = "OVER (PARTITION BY ip, window_start ORDER BY batch_start)"
     return (
-        with_lateness(rows, rule)
+        with_lateness(rows, rule, few_batches)
         .where("NOT is_late")
         .groupBy("batch_start", "ip", "window_start")
         .agg(F.expr("max(event_time) AS event_time"), *sums(*COUNTS))

@@ -12,6 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.functions import records
+from botsieve.operators.requests import valid_requests
+
+# Stands in the place of a parser for input that already consists of typed requests.
+TYPED = "typed"
 
 REQUEST_FIELDS = ("ip", "event_time", "event_type", "url")
 WORKING_COLUMNS = ("whole_text", "pieces", "plain_record", "odd_text", "tokens", "odd_record", "record")
@@ -60,6 +64,11 @@ def parse_messages(messages: DataFrame, parser: str = "positional") -> DataFrame
     )
 
 
+def requests_in(stream: DataFrame, parser: str) -> DataFrame:
+    """The requests in topic messages, or the valid ones among ``TYPED`` requests."""
+    return valid_requests(stream) if parser == TYPED else parse_messages(stream, parser)
+
+
 def compare_parsers(messages: DataFrame) -> DataFrame:
     """The messages that only one parser keeps, or that the two read differently."""
     text = F.col("payload")

@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 
 from botsieve.functions.counts import IS_CLICK
 from botsieve.functions.times import ARRIVAL_SECOND, HOUR_S, LATEST_EVENT_TIME, floor_to
+from botsieve.operators.joins import Lookup
 from botsieve.rule import Rule
 
 # How far a request's own time may be from its arrival before the sender's clock is distrusted.
 CLOCK_TOLERANCE_S = 10
 
+# A table with a few numbers for each of so many arrival batches can be broadcast without measuring it.
+FEW_BATCHES = 10_000
+
 HAS_POSSIBLE_TIME = f"event_time >= 0 AND event_time <= {LATEST_EVENT_TIME}"
 
 
@@ -31,6 +35,13 @@ def with_batch_start(rows: DataFrame, rule: Rule) -> DataFrame:
     return rows.withColumn("batch_start", floor_to(ARRIVAL_SECOND, rule.batch_s))
 
 
+def join_per_batch(rows: DataFrame, per_batch: DataFrame, few_batches: bool) -> DataFrame:
+    """Add to each row the values of its batch. Pass ``few_batches`` if there are at most ``FEW_BATCHES``."""
+    if few_batches:
+        return rows.join(F.broadcast(per_batch), "batch_start", "left")
+    return Lookup(per_batch, "batch_start").join_to(rows)
+
+
 def classify(requests: DataFrame) -> DataFrame:
     """Add what each request contributes to ``requests``, ``clicks`` and ``transitions``."""
     return requests.selectExpr(

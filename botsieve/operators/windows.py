@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from botsieve.functions.counts import COUNTS, request_counts, sums
 from botsieve.functions.entries import summary_text
 from botsieve.functions.times import floor_to
-from botsieve.operators.joins import Lookup
+from botsieve.operators.requests import join_per_batch
 from botsieve.rule import Rule
 
 
@@ -41,7 +41,7 @@ def summarize_windows(requests: DataFrame, rule: Rule) -> DataFrame:
     )
 
 
-def count_anchored_buckets(requests: DataFrame, rule: Rule) -> DataFrame:
+def count_anchored_buckets(requests: DataFrame, rule: Rule, few_batches: bool = False) -> DataFrame:
     """Count within each arrival batch alone, in buckets that start at the batch's earliest event time.
 
     This is how the per-batch detector sees traffic: nothing is late, no count carries over, and one old request
@@ -50,17 +50,16 @@ def count_anchored_buckets(requests: DataFrame, rule: Rule) -> DataFrame:
     anchors = requests.groupBy("batch_start").agg(F.expr("min(event_time) AS anchor"))
     bucket_start = F.expr(f"event_time - (event_time - anchor) % {rule.window_s} AS bucket_start")
     return (
-        Lookup(anchors, "batch_start")
-        .join_to(requests)
+        join_per_batch(requests, anchors, few_batches)
         .groupBy("batch_start", "ip", bucket_start)
         .agg(*request_counts(), rule.broken_by("count(*)").alias("is_bot"))
     )
 
 
-def per_batch_detections(requests: DataFrame, rule: Rule) -> DataFrame:
+def per_batch_detections(requests: DataFrame, rule: Rule, few_batches: bool = False) -> DataFrame:
     """What the per-batch detector writes to its set: a summary for every bucket that breaks the rule."""
     return (
-        count_anchored_buckets(requests, rule)
+        count_anchored_buckets(requests, rule, few_batches)
         .where("is_bot")
         .select("ip", summary_text().alias("summary"), F.expr("batch_start AS flagged_at"), "bucket_start")
     )

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from botsieve.batch.window_counts import WindowCountTable, hourly_loads
+from botsieve.batch.window_counts import WindowCountTable
 from botsieve.functions.counts import COUNTS
+from botsieve.functions.times import ARRIVAL_SECOND, HOUR_S
 from botsieve.operators import patterns, windows
 from botsieve.operators.requests import classify, with_batch_start
 from botsieve.rule import DEFAULT_RULE, STRICT_RULE, Rule
 from botsieve.session import scratch_folder
+from botsieve.sources.feeds import split_into_loads
 from botsieve.sources.tables import read_requests, read_table
 
 DAILY_RULE = Rule(threshold=5, window_s=86_400)
@@ -50,10 +52,12 @@ def incremental_window_counts(
     spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE, work_dir: str | None = None
 ) -> DataFrame:
     """Bring a stored table of window counts up to date, one hour of arrivals at a time."""
-    table = WindowCountTable(spark, work_dir or scratch_folder(spark, "window-counts"), rule)
-    for load, requests in hourly_loads(read_requests(spark, data_dir)):
-        table.merge(requests, load)
-    return table.read()
+    counts = WindowCountTable(spark, work_dir or scratch_folder(spark, "window-counts"), rule)
+    history = read_requests(spark, data_dir).drop("request_id", "url")
+    for load, requests in split_into_loads(history, ARRIVAL_SECOND, HOUR_S):
+        counts.merge(requests, load)
+    counts.table.compact()
+    return counts.read()
 
 
 def rolling_peak_bots(spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from botsieve.batch.request_store import RequestStore
 from botsieve.functions.records import strip_framing
+from botsieve.functions.times import ARRIVAL_SECOND, MINUTE_S
 from botsieve.operators import log_files, offsets, parsing
 from botsieve.operators.requests import count_faults_by_hour
 from botsieve.session import scratch_folder
+from botsieve.sources.feeds import split_into_loads
 from botsieve.sources.stores import SnapshotTable
-from botsieve.sources.tables import read_log_lines, read_messages, read_table
+from botsieve.sources.tables import read_log_lines, read_messages, read_requests, read_table
 
 QUARANTINED_LINES = "file_name STRING, line_no BIGINT, reason STRING, line_text STRING"
 
@@ -60,3 +63,12 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_quality_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per hour the missing fields, wrong clocks and misspelt clicks that distort detection."""
     return count_faults_by_hour(read_table(spark, data_dir, "web_requests"))
+
+
+def compact_request_store(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Store the requests in ten-minute loads, then merge those into few files per day without changing a row."""
+    store = RequestStore(spark, work_dir or scratch_folder(spark, "request-store"))
+    for load, requests in split_into_loads(read_requests(spark, data_dir), ARRIVAL_SECOND, 10 * MINUTE_S):
+        store.append(requests, load)
+    store.table.compact()
+    return store.read()

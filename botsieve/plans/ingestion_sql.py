@@ -80,3 +80,10 @@ SELECT epoch_us(arrived_at) // 3600000000 * 3600 AS hour_start,
 FROM web_requests
 GROUP BY ALL
 """
+
+COMPACT_REQUEST_STORE = """
+SELECT request_id, ip, event_time, event_type, url,
+       strftime(make_timestamp(event_time * 1000000), '%Y-%m-%d') AS event_date
+FROM web_requests
+WHERE ip IS NOT NULL AND event_time BETWEEN 0 AND 9999999999
+"""

@@ -1,169 +1,189 @@
 """Play stored tables through the streaming jobs, and return what the jobs have stored.
 
-A table is handed over unchanged, in order of arrival and in several deliveries. After each delivery the job is
-started from its checkpoint, catches up and stops.
+A table is handed over unchanged, in order of arrival and in micro-batches of bounded size. Halfway through, at no
+particular moment, the job is stopped and started again from its checkpoint.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from botsieve.models.classifier import split_labels
+from botsieve.operators.blocklist import listing_periods
+from botsieve.operators.parsing import TYPED
 from botsieve.plans.scoring import TRAIN_BEFORE
 from botsieve.rule import DEFAULT_RULE, STRICT_RULE, Rule
 from botsieve.session import scratch_folder
-from botsieve.sources.feeds import ParquetFeed, split_by_time
 from botsieve.sources.logs import LogArchive
-from botsieve.sources.tables import TABLE_SCHEMAS, read_labels, read_table, spread, table_path
+from botsieve.sources.playback import DELIVERIES, Playback, deliver_logs
+from botsieve.sources.tables import read_labels, read_table, table_path
+from botsieve.sources.topics import FolderTopic
 from botsieve.streaming.aggregates import Sessionizer, SlidingDetector, WindowCounter
 from botsieve.streaming.clicks import UnviewedClickFinder
 from botsieve.streaming.collector import Collector, Deployment
 from botsieve.streaming.consumers import BlocklistMarker, RequestLander, ResumingConsumer
 from botsieve.streaming.detection import AlertLogger, Detect, DetectAndMark
 from botsieve.streaming.detectors import PerBatchDetector, StatefulDetector
-from botsieve.streaming.job import StreamJob
+from botsieve.streaming.job import StreamJob, run_together
 from botsieve.streaming.live import LiveService
 from botsieve.streaming.notices import NoticeFeed
 from botsieve.streaming.scoring import MinuteScorer, train_minute_model
 
-DELIVERIES_SETTING = "spark.botsieve.replayDeliveries"
-DEFAULT_DELIVERIES = 2
-
-ARRIVAL_COLUMNS = {
-    "log_lines": "landed_at",
-    "topic_messages": "arrived_at",
-    "web_requests": "arrived_at",
-    "blocklist_writes": "flagged_at",
-}
-
-
-def _replay(
-    spark: SparkSession,
-    data_dir: str,
-    table: str,
-    job: StreamJob | Deployment | LiveService,
-    batch_s: int = 1,
-    deliveries: int | None = None,
-) -> None:
-    """Run a job over a whole table. No delivery splits an arrival batch of ``batch_s`` seconds."""
-    folder = scratch_folder(spark, "feed")
-    is_text = table == "log_lines"
-    feed = LogArchive(spark, folder) if is_text else ParquetFeed(spark, folder, TABLE_SCHEMAS[table])
-    deliveries = deliveries or int(spark.conf.get(DELIVERIES_SETTING, str(DEFAULT_DELIVERIES)))
-    for rows in split_by_time(read_table(spark, data_dir, table), ARRIVAL_COLUMNS[table], deliveries, batch_s):
-        feed.deliver(rows if is_text else spread(rows))
-        job.run(feed)
+
+def _replay(spark: SparkSession, data_dir: str, *readers: tuple[StreamJob, str]) -> None:
+    """Run jobs side by side, each over the whole of its table."""
+    playbacks = {table: Playback(spark, data_dir, table) for table in {table for _, table in readers}}
+    stages = [(job, playbacks[table].feed) for job, table in readers]
+    for number, _ in enumerate(zip(*(playback.deliveries() for playback in playbacks.values()), strict=True), 1):
+        run_together(stages, end_of_input=number == DELIVERIES)
+
+
+def _replay_logs(spark: SparkSession, data_dir: str, job: Collector | Deployment) -> None:
+    archive = LogArchive(spark, scratch_folder(spark, "logs"))
+    for is_last in deliver_logs(read_table(spark, data_dir, "log_lines"), archive):
+        job.run(archive, end_of_input=is_last)
 
 
 def collect_logs_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the collector: publish every line of every log file without its array framing."""
     job = Collector(spark, scratch_folder(spark, "collector"))
-    _replay(spark, data_dir, "log_lines", job)
+    _replay_logs(spark, data_dir, job)
     return job.topic.read().select("file_name", "message")
 
 
 def stream_detect_and_mark(spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Run the main job: count across batches, blocklist bursts, and store every request with a bot flag."""
-    job = DetectAndMark(StatefulDetector(spark, scratch_folder(spark, "stateful"), rule), whole_batches=True)
-    _replay(spark, data_dir, "topic_messages", job, rule.batch_s)
+    job = DetectAndMark(StatefulDetector(spark, scratch_folder(spark, "stateful"), rule))
+    _replay(spark, data_dir, (job, "topic_messages"))
     return job.marked.read()
 
 
 def stream_blocklist_upsert(spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Run only the main job's detection, and give the last blocklist entry of every address it flagged."""
     detector = StatefulDetector(spark, scratch_folder(spark, "stateful"), rule)
-    _replay(spark, data_dir, "topic_messages", Detect(detector, whole_batches=True), rule.batch_s)
+    _replay(spark, data_dir, (Detect(detector), "topic_messages"))
     return detector.blocklist.read()
 
 
 def microbatch_detect_and_mark(spark: SparkSession, data_dir: str, rule: Rule = STRICT_RULE) -> DataFrame:
     """Run the per-batch job: judge each batch alone, and store every request with its membership in the bot set."""
-    job = DetectAndMark(PerBatchDetector(spark, scratch_folder(spark, "per-batch"), rule), whole_batches=True)
-    _replay(spark, data_dir, "topic_messages", job, rule.batch_s)
+    job = DetectAndMark(PerBatchDetector(spark, scratch_folder(spark, "per-batch"), rule))
+    _replay(spark, data_dir, (job, "topic_messages"))
     return job.marked.read()
 
 
 def microbatch_bot_set(spark: SparkSession, data_dir: str, rule: Rule = STRICT_RULE) -> DataFrame:
     """Run only the per-batch job's detection, and give the members of each lifetime of the bot set."""
     detector = PerBatchDetector(spark, scratch_folder(spark, "per-batch"), rule)
-    _replay(spark, data_dir, "topic_messages", Detect(detector, whole_batches=True), rule.batch_s)
+    _replay(spark, data_dir, (Detect(detector), "topic_messages"))
     return detector.bot_set.read()
 
 
 def stream_mark_from_blocklist(spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Run only marking: flag arriving requests by the writes that other jobs make to the shared blocklist."""
     job = BlocklistMarker(spark, scratch_folder(spark, "marker"), table_path(data_dir, "blocklist_writes"), rule)
-    _replay(spark, data_dir, "topic_messages", job)
+    _replay(spark, data_dir, (job, "topic_messages"))
     return job.marked.read()
 
 
+def stream_detect_feeds_mark(spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE) -> DataFrame:
+    """Run detection on the topic and marking on other traffic, as two jobs that meet only in a blocklist."""
+    folder = scratch_folder(spark, "two-jobs")
+    blocklist = f"{folder}/blocklist"
+    detection = Detect(StatefulDetector(spark, f"{folder}/detection", rule, store=blocklist))
+    marking = BlocklistMarker(spark, f"{folder}/marking", blocklist, rule, TYPED)
+    _replay(spark, data_dir, (detection, "topic_messages"), (marking, "web_requests"))
+    return marking.marked.read()
+
+
+def stream_publish_bots(spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE) -> DataFrame:
+    """Have both detectors publish their bots, and tell from that alone when each address was listed and by which."""
+    folder = scratch_folder(spark, "publishers")
+    strict = replace(rule, inclusive=False)
+    stateful = StatefulDetector(spark, f"{folder}/stateful", rule, store=f"{folder}/published/blocklist")
+    per_batch = PerBatchDetector(spark, f"{folder}/per-batch", strict, store=f"{folder}/published/bot_set")
+    _replay(spark, data_dir, *((Detect(detector, TYPED), "web_requests") for detector in (stateful, per_batch)))
+    return listing_periods(stateful.blocklist.writes.read(), per_batch.bot_set.history().members(), rule)
+
+
 def stream_logs_to_marked_store(spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Run the collector and the main job together, from log files to marked requests."""
     folder = scratch_folder(spark, "deployment")
-    marker = DetectAndMark(StatefulDetector(spark, f"{folder}/marker", rule), whole_batches=True)
-    _replay(spark, data_dir, "log_lines", Deployment(Collector(spark, f"{folder}/collector"), marker), rule.batch_s)
+    topic = FolderTopic(spark, f"{folder}/topic", max_files=spark.sparkContext.defaultParallelism)
+    marker = DetectAndMark(StatefulDetector(spark, f"{folder}/marker", rule))
+    _replay_logs(spark, data_dir, Deployment(Collector(spark, f"{folder}/collector", topic), marker))
     return marker.marked.read()
 
 
 def live_service_marking(spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE) -> DataFrame:
-    """Run the wall-clock service, with folders in place of broker, cache and database."""
-    service = LiveService(spark, scratch_folder(spark, "live"), rule)
-    _replay(spark, data_dir, "topic_messages", service)
+    """Run the wall-clock service on folders, with both queries active and the newest arrival as its clock."""
+    playback = Playback(spark, data_dir, "topic_messages")
+    now = 0
+    service = LiveService(spark, scratch_folder(spark, "live"), rule, clock=lambda: now)
+    with service.working_off(playback.feed) as catch_up:
+        for last_arrival, files in playback.timetable():
+            now = last_arrival
+            playback.feed.publish(files)
+            catch_up()
     return service.marked.read()
 
 
 def resume_from_committed_offsets(spark: SparkSession, data_dir: str, group: str = "bots-group") -> DataFrame:
     """Restart a consumer group on the full topic, and store the requests that it had not read."""
+    playback = Playback(spark, data_dir, "topic_messages")
     commits = read_table(spark, data_dir, "offset_commits")
     job = ResumingConsumer(spark, scratch_folder(spark, "consumer"), group, commits)
-    _replay(spark, data_dir, "topic_messages", job, deliveries=1)
+    for _ in playback.deliveries(1):
+        job.run(playback.feed)
     return job.requests.read()
 
 
 def stream_land_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the topic once into a typed table kept by day, and quarantine the other messages."""
     job = RequestLander(spark, scratch_folder(spark, "lander"))
-    _replay(spark, data_dir, "topic_messages", job)
+    _replay(spark, data_dir, (job, "topic_messages"))
     return job.requests.read()
 
 
 def stream_window_counts(spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Keep running counts per address and window, and give each window as last updated."""
     job = WindowCounter(spark, scratch_folder(spark, "counter"), rule)
-    _replay(spark, data_dir, "web_requests", job)
+    _replay(spark, data_dir, (job, "web_requests"))
     return job.latest()
 
 
 def stream_bot_alerts(spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Log an alert for every batch that takes a window to the limit or adds to it afterwards."""
-    job = AlertLogger(spark, scratch_folder(spark, "alerts"), rule, whole_batches=True)
-    _replay(spark, data_dir, "web_requests", job, rule.batch_s)
+    job = AlertLogger(spark, scratch_folder(spark, "alerts"), rule)
+    _replay(spark, data_dir, (job, "web_requests"))
     return job.log.read()
 
 
 def stream_sliding_bots(spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Apply the rule live to overlapping windows, of which one starts every two seconds."""
     job = SlidingDetector(spark, scratch_folder(spark, "sliding"), rule)
-    _replay(spark, data_dir, "web_requests", job)
+    _replay(spark, data_dir, (job, "web_requests"))
     return job.latest()
 
 
 def stream_blocklist_changes(spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Reduce the stream of blocklist writes to the block and release notices that a firewall needs."""
     job = NoticeFeed(spark, scratch_folder(spark, "notices"), rule)
-    _replay(spark, data_dir, "blocklist_writes", job)
+    _replay(spark, data_dir, (job, "blocklist_writes"))
     return job.notices()
 
 
 def stream_ip_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group live requests into visits, which shows addresses that never pause."""
     job = Sessionizer(spark, scratch_folder(spark, "sessions"))
-    _replay(spark, data_dir, "web_requests", job)
+    _replay(spark, data_dir, (job, "web_requests"))
     return job.sessions()
 
 
 def stream_clicks_without_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch live clicks on pages that the address has not viewed in the ten minutes before."""
     job = UnviewedClickFinder(spark, scratch_folder(spark, "clicks"))
-    _replay(spark, data_dir, "web_requests", job)
+    _replay(spark, data_dir, (job, "web_requests"))
     return job.clicks()
 
 
@@ -172,6 +192,6 @@ def stream_model_scoring(spark: SparkSession, data_dir: str, train_before: int =
     folder = scratch_folder(spark, "scorer")
     labels = split_labels(read_labels(spark, data_dir), train_before).where("role = 'train'")
     train_minute_model(read_table(spark, data_dir, "web_requests"), labels, f"{folder}/model")
-    job = MinuteScorer(spark, folder, f"{folder}/model")
-    _replay(spark, data_dir, "web_requests", job)
+    job = MinuteScorer(spark, f"{folder}/job", f"{folder}/model")
+    _replay(spark, data_dir, (job, "web_requests"))
     return job.latest()

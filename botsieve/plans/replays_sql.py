@@ -58,6 +58,25 @@ SELECT {_MESSAGE_COLUMNS},
 FROM requests r
 """
 
+STREAM_DETECT_FEEDS_MARK = f"""
+WITH alerts AS (WITH {MESSAGE_TEXTS}, {POSITIONAL}, {ALERTS} FROM alerts), {REQUESTS}
+SELECT request_id, ip, event_time, event_type, url, {_RECENTLY_FLAGGED} AS is_bot FROM requests r
+"""
+
+STREAM_PUBLISH_BOTS = f"""
+WITH {REQUESTS}, {ALERTS}, {BUCKETS}, {LIFETIMES},
+listed_slots AS (
+    SELECT ip, unnest(range(batch_start, batch_start + 600, 10)) AS slot, 'stateful' AS detector FROM alerts
+    UNION
+    SELECT ip, unnest(range(flagged_at, expires_at, 10)), 'per_batch' FROM lifetime_writes
+),
+runs AS (SELECT *, slot - 10 * dense_rank() OVER (PARTITION BY ip ORDER BY slot) AS run FROM listed_slots)
+SELECT ip, min(slot) AS listed_from, max(slot) + 10 AS listed_until,
+       if(count(DISTINCT detector) = 2, 'both', min(detector)) AS listed_by
+FROM runs
+GROUP BY ip, run
+"""
+
 RESUME_FROM_COMMITTED_OFFSETS = f"""
 WITH {MESSAGE_TEXTS}, {POSITIONAL},
 positions AS (

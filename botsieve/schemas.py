@@ -12,6 +12,9 @@ IP_LABELS = "ip STRING, verdict STRING, labelled_at TIMESTAMP"
 # The files hold ts without a zone. Declaring it as TIMESTAMP reads it as UTC, whatever the session's zone.
 EVENTS = "user_id BIGINT, ts TIMESTAMP, event_type STRING"
 
+# A streamed table has one of these columns, which tells when a row arrived.
+ARRIVAL_COLUMNS = ("arrived_at", "landed_at", "flagged_at")
+
 # One logged request. The time is read as text, so that quoted numbers survive and fractions can be refused.
 LOG_RECORD = "eventTime STRING, eventType STRING, ip STRING, url STRING"
 
@@ -21,6 +24,7 @@ BLOCKLIST = (
 )
 BOT_SET = "expires_at BIGINT, ip STRING, summary STRING"
 MARKED_REQUESTS = "id STRING, ip STRING, event_time BIGINT, event_type STRING, url STRING, is_bot BOOLEAN"
+MARKED_TYPED_REQUESTS = "request_id BIGINT, ip STRING, event_time BIGINT, event_type STRING, url STRING, is_bot BOOLEAN"
 
 
 def column_names(schema: str) -> list[str]:

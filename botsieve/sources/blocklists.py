@@ -1,4 +1,4 @@
-"""The places where a streaming job can keep its blocklist."""
+"""The places where the detectors publish their bots, for themselves and for other jobs to read."""
 
 from collections.abc import Mapping
 from typing import Protocol
@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from botsieve.functions.entries import window_text
 from botsieve.operators.blocklist import newest_per_ip
-from botsieve.rule import Rule
-from botsieve.schemas import BLOCKLIST
-from botsieve.session import materialize
-from botsieve.sources.stores import ExpiringTable
+from botsieve.operators.bot_set import BotSet, current_members
+from botsieve.operators.expiry import Coverage
+from botsieve.rule import DEFAULT_RULE, STRICT_RULE, Rule
+from botsieve.schemas import BLOCKLIST, BOT_SET, BOT_SET_WRITES, column_names
+from botsieve.sources.stores import AppendTable, ExpiringLog, SnapshotTable
+from botsieve.sources.versions import Note
 
 
 class Blocklist(Protocol):
@@ -25,26 +27,88 @@ class Blocklist(Protocol):
 
 
 class StoredBlocklist:
-    """A blocklist in Parquet files."""
+    """A blocklist in Parquet files. A write adds only the entries that it changes, and an address's newest counts.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = ExpiringTable(spark, path, BLOCKLIST)
+    The folder reads as a plain table of all writes. Beside them, the detector notes how far it has come.
+    """
 
-    def upsert(self, entries: DataFrame, now: int, step: int) -> None:
-        """Merge entries into the live ones, keeping the newest per address, and retire those that have expired."""
-        self._table.write(materialize(newest_per_ip(self.before(step).unionByName(entries))), now, step)
+    def __init__(self, spark: SparkSession, path: str, rule: Rule = DEFAULT_RULE) -> None:
+        self.rule = rule
+        self.writes = ExpiringLog(spark, path, BLOCKLIST)
+        self._progress = Note(spark, f"{path}/_progress")
 
-    def before(self, step: int) -> DataFrame:
-        """The entries that were live when the given step began."""
-        return self._table.live.read(before=step)
+    def upsert(self, entries: DataFrame, now: int, step: int) -> None:
+        """Add or replace entries that were flagged no later than ``now``."""
+        self.writes.append(entries, step, expired_by=now + self.rule.ttl_s)
 
     def listed(self, now: int) -> DataFrame:
-        """The entries that have not expired."""
-        return self._table.live.read().where(f"expires_at > {now}")
+        """The entry of each address that is listed at the given second."""
+        return newest_per_ip(self.writes.read(live_at=now).where(f"flagged_at <= {now} AND expires_at > {now}"))
+
+    def between(self, first: int, last: int) -> Coverage:
+        """Who was listed when, from one second through another. Entries last as long as their detector says."""
+        ttl_s = self._progress.read().get("ttl_s", self.rule.ttl_s)
+        writes = self.writes.read(live_at=first).where(f"flagged_at > {first - ttl_s} AND flagged_at <= {last}")
+        return Coverage(writes, "flagged_at", ttl_s)
 
     def read(self) -> DataFrame:
         """The newest entry of every address that was ever listed."""
-        return newest_per_ip(self._table.read())
+        return newest_per_ip(self.writes.read())
+
+    def announce(self, complete_before: int | None) -> None:
+        """Tell readers that all writes before a second are there, or with None that no more are to be waited for."""
+        self._progress.write({"complete_before": complete_before, "ttl_s": self.rule.ttl_s})
+
+    def complete_before(self) -> int | None:
+        """What was last announced. None if nothing ever was."""
+        return self._progress.read().get("complete_before")
+
+
+class StoredBotSet:
+    """The set that expires as a whole, in Parquet files. The folder reads as a plain table of all writes.
+
+    A lifetime of the set can be long. So its members are noted now and then, and readers need only the writes since.
+    """
+
+    SCHEMA = f"{BOT_SET_WRITES}, bucket_start BIGINT"
+    TIE_BREAK = ("bucket_start",)
+    STEPS_PER_SNAPSHOT = 30
+
+    def __init__(self, spark: SparkSession, path: str, rule: Rule = STRICT_RULE) -> None:
+        self.rule = rule
+        self.writes = AppendTable(spark, path, self.SCHEMA)
+        self._members = SnapshotTable(spark, f"{path}/_members", self.SCHEMA)
+
+    def upsert(self, detections: DataFrame, step: int) -> None:
+        """Add or replace members, which renews them all. Without detections, nothing is renewed."""
+        self.writes.append(detections, step, keep_empty=False)
+        if (step + 1) % self.STEPS_PER_SNAPSHOT == 0:
+            # The last write renewed all members, so they carry on as if each had been written then.
+            restated = f"expires_at - {self.rule.ttl_s} AS flagged_at", "bigint(NULL) AS bucket_start"
+            self._members.write(self._current(before=step).selectExpr("ip", "summary", *restated), step)
+
+    def listed(self, now: int) -> DataFrame:
+        """The members after the last write, or none if the set has expired by the given second."""
+        return self._current().where(f"expires_at > {now}").select(*column_names(BOT_SET))
+
+    def during(self, step: int) -> BotSet:
+        """Who was a member when, during the batches of the step that was written last."""
+        return BotSet(self._recent(before=step), self.rule, self.TIE_BREAK)
+
+    def history(self) -> BotSet:
+        """Who was a member when, since the first write."""
+        return BotSet(self.writes.read(), self.rule, self.TIE_BREAK)
+
+    def read(self) -> DataFrame:
+        """The members of each lifetime of the set."""
+        return self.history().members().select(*column_names(BOT_SET))
+
+    def _current(self, before: int | None = None) -> DataFrame:
+        return current_members(self._recent(before), self.rule, self.TIE_BREAK)
+
+    def _recent(self, before: int | None) -> DataFrame:
+        noted = max((step for step in self._members.versions() if before is None or step < before), default=-1)
+        return self._members.read(before=noted + 1).union(self.writes.read(after_load=noted))
 
 
 class RedisBlocklist:

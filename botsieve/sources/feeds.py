@@ -1,35 +1,181 @@
-"""Streams that are fed through a folder, and the means to play a stored table into one."""
+"""What streaming jobs read, and the stream that is fed through a folder of Parquet files."""
 
+import copy
+import json
+import logging
 import math
-from typing import Protocol
+import re
+import time
+import uuid
+from abc import ABC, abstractmethod
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from typing import NamedTuple, Self
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from botsieve.folders import Folder
+from botsieve.functions.times import floor_to
+from botsieve.schemas import ARRIVAL_COLUMNS, column_names
+from botsieve.session import stage
 
-class Source(Protocol):
-    """Anything that a streaming job can read."""
+log = logging.getLogger(__name__)
 
+
+class Source(ABC):
+    """Anything that a streaming job can read. Rows come in order of arrival, or in that order within each partition."""
+
+    # The column that tells a row's partition, if the source has partitions that can lag behind each other.
+    partition_column: str | None = None
+    # Whether a partition can be missing from a micro-batch although it has rows still to come.
+    skips_partitions = True
+
+    @abstractmethod
     def stream(self) -> DataFrame:
         """The rows as a streaming DataFrame."""
 
+    def backlog(self, checkpoint: str) -> "Backlog | None":
+        """What a limit on micro-batches has so far kept from the query with this checkpoint, if that can be known."""
+        return None
+
+    def in_order(self, checkpoint: str) -> Self:
+        """This source, read so that no micro-batch holds rows that arrived before those of an earlier one."""
+        return self
+
+
+class FileSpan(NamedTuple):
+    """When a file was last modified, and the seconds at which its first and its last row arrived."""
+
+    modified_ms: int
+    first: int
+    last: int
+
 
-class ParquetFeed:
-    """A folder to which a producer adds Parquet files, in order of arrival."""
+class ParquetFeed(Source):
+    """A folder to which a producer adds Parquet files. They are read by modification time, ``max_files`` at once."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self.max_files = max_files
-
-    def deliver(self, rows: DataFrame) -> None:
-        """Add rows to the feed."""
-        rows.write.mode("append").parquet(self.path)
+        columns = column_names(schema)
+        self.arrival_column = next((column for column in ARRIVAL_COLUMNS if column in columns), None)
+        self.partition_column = "partition_no" if "partition_no" in columns else None
+        self._wanted = "true"
+        self._published_ms = 0
 
     def stream(self) -> DataFrame:
         """The rows of each file as it appears."""
-        return file_stream_reader(self.spark, self.max_files).schema(self.schema).parquet(self.path)
+        return self._load(file_stream_reader(self.spark, self.max_files)).where(self._wanted)
+
+    def deliver(self, rows: DataFrame, files: int | None = None) -> None:
+        """Add rows to the feed, by default as one file per core."""
+        self.publish(self.prepare(rows, files or self.spark.sparkContext.defaultParallelism))
+
+    def prepare(self, rows: DataFrame, files: int) -> list[Folder]:
+        """Write hidden files of about equal size, each with one range of arrival times, and return them in order."""
+        hidden = Folder(self.spark, self.path).make_temporary_child(f"_prepared-{uuid.uuid4().hex}")
+        # The first two columns split an instant that holds many rows.
+        rows.repartitionByRange(files, self.arrival_column, *rows.columns[:2]).write.parquet(f"{hidden.path}/files")
+        names = hidden.find("files/part-*")
+        return [hidden.child(name) for name in sorted(names, key=lambda name: int(name.split("-")[1]))]
+
+    def publish(self, files: Sequence[Folder]) -> list[str]:
+        """Make prepared files visible, with modification times that keep their order, and return their paths."""
+        paths = []
+        for file in files:
+            self._published_ms = max(self._published_ms + 1, time.time_ns() // 1_000_000)
+            file.set_modified(self._published_ms)
+            paths.append(f"{self.path}/{file.path.rpartition('/')[2]}")
+            file.move_to(Folder(self.spark, paths[-1]))
+        return paths
+
+    def starting_at(self, offsets: Mapping[int, int], others_after_us: int | None) -> Self:
+        """These messages from an offset per partition on. Other partitions start after a moment, or at their start.
+
+        The bounds are literals, so the scan skips every row group that lies before them.
+        """
+        others = [f"partition_no NOT IN ({', '.join(map(str, offsets))})" if offsets else "true"]
+        if others_after_us is not None:
+            others.append(f"arrived_at > timestamp_micros({others_after_us})")
+        known = (f"(partition_no = {partition} AND msg_offset >= {offset})" for partition, offset in offsets.items())
+        feed = copy.copy(self)
+        feed._wanted = " OR ".join([*known, f"({' AND '.join(others)})"])
+        return feed
+
+    def end_offsets(self) -> dict[int, int]:
+        """For each partition of these messages, the offset after the last that is there now."""
+        ends = self._load(self.spark.read).groupBy("partition_no").agg(F.expr("max(msg_offset) + 1"))
+        return dict(ends.collect())
+
+    def listing(self) -> list[str]:
+        """The URIs of the files that are there now."""
+        return self._load(self.spark.read).inputFiles()
+
+    def spans(self, paths: Collection[str]) -> dict[str, FileSpan]:
+        """The span of each of the given files that has rows. Only their column of arrival times is read."""
+        literal_paths = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths)
+        rows = self.spark.read.schema(self.schema).parquet(*literal_paths)
+        arrivals = rows.selectExpr(
+            "_metadata.file_path AS uri",
+            "unix_millis(_metadata.file_modification_time) AS modified_ms",
+            f"bigint({self.arrival_column}) AS second",
+        )
+        found = arrivals.groupBy("uri", "modified_ms").agg(F.min("second"), F.max("second")).collect()
+        return {_without_scheme(uri): FileSpan(*span) for uri, *span in found}
+
+    def backlog(self, checkpoint: str) -> "Backlog | None":
+        return None if self.max_files is None else Backlog(self, checkpoint)
+
+    def in_order(self, checkpoint: str) -> Self:
+        """This feed, with its limit raised as far as files that overlap in time have to be read together."""
+        if self.max_files is None:
+            return self
+        # Files with the same modification time can come in any order, so the worst is assumed.
+        unread = sorted(Backlog(self, checkpoint).spans(), key=lambda span: (span.modified_ms, -span.first))
+        feed = copy.copy(self)
+        while not _keeps_order(unread, feed.max_files):
+            feed.max_files *= 2
+        if feed.max_files != self.max_files:
+            log.warning("the files in %s are not in order of arrival; reading %d at once", self.path, feed.max_files)
+        return feed
+
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        return reader.schema(self.schema).parquet(self.path)
+
+
+class Backlog:
+    """The files of a feed that a query has not taken yet. Like Spark's file source, it keeps one entry per file."""
+
+    def __init__(self, feed: ParquetFeed, checkpoint: str) -> None:
+        self._feed = feed
+        self._source_log = Folder(feed.spark, f"{checkpoint}/sources/0")
+        self._log_position = -1
+        self._taken: set[str] = set()
+        self._spans: dict[str, FileSpan | None] = {}
+
+    def spans(self) -> list[FileSpan]:
+        """The span of each unread file. A file is measured once, when it is first seen."""
+        self._follow_log()
+        unread = {key: uri for uri in self._feed.listing() if (key := _without_scheme(uri)) not in self._taken}
+        if new := [uri for key, uri in unread.items() if key not in self._spans]:
+            self._spans |= self._feed.spans([unquote(uri) for uri in new])
+        self._spans = {key: self._spans.get(key) for key in unread}
+        return [span for span in self._spans.values() if span]
+
+    def _follow_log(self) -> None:
+        """Spark lists each micro-batch's files as JSON lines after a header. A ``.compact`` file lists all so far."""
+        numbered = ((int(name.split(".")[0]), name) for name in self._source_log.find("[0-9]*"))
+        unseen = sorted((entry for entry in numbered if entry[0] > self._log_position), reverse=True)
+        for number, name in unseen:
+            entries = self._source_log.read_file(name).splitlines()[1:]
+            self._taken.update(_without_scheme(json.loads(entry)["path"]) for entry in entries)
+            self._log_position = max(self._log_position, number)
+            if name.endswith(".compact"):
+                break
 
 
 def file_stream_reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
@@ -39,18 +185,31 @@ def file_stream_reader(spark: SparkSession, max_files: int | None) -> DataStream
     return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)
 
 
-def split_by_time(rows: DataFrame, column: str, parts: int, step_s: int = 1) -> list[DataFrame]:
-    """Cut a whole table into up to ``parts`` successive periods, at multiples of ``step_s``.
-
-    The column holds timestamps or epoch seconds, and no nulls.
-    """
+def split_by_time(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:
+    """Cut a whole table into up to ``parts`` successive periods. The column holds timestamps or seconds, no nulls."""
     first, last = rows.selectExpr(f"bigint(min({column}))", f"bigint(max({column}))").first()
     if first is None:
         return [rows]
-    start = first - first % step_s
-    length = math.ceil((last - start + 1) / (parts * step_s)) * step_s
+    length = math.ceil((last - first + 1) / parts)
     as_time = rows.schema[column].dataType.simpleString()
     return [
         rows.where(f"{column} >= {as_time}({since}) AND {column} < {as_time}({since + length})")
-        for since in range(start, last + 1, length)
+        for since in range(first, last + 1, length)
     ]
+
+
+def split_into_loads(rows: DataFrame, seconds: str, period_s: int) -> Iterator[tuple[int, DataFrame]]:
+    """The start and the rows of each period that has any. One pass sorts them out, so each reads only its own files."""
+    staged = stage(rows.withColumn("load", floor_to(seconds, period_s)).hint("rebalance", "load"), "load")
+    for (load,) in sorted(staged.select("load").distinct().collect()):
+        yield load, staged.where(f"load = {load}").drop("load")
+
+
+def _without_scheme(uri: str) -> str:
+    return unquote(urlsplit(uri).path)
+
+
+def _keeps_order(spans: Sequence[FileSpan], at_once: int) -> bool:
+    groups = [spans[start : start + at_once] for start in range(0, len(spans), at_once)]
+    ends = [end for group in groups for end in (min(span.first for span in group), max(span.last for span in group))]
+    return ends == sorted(ends)

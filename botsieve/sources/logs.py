@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from botsieve.sources.feeds import file_stream_reader
+from botsieve.sources.feeds import Source, file_stream_reader
 
 
-class LogFolder:
+class LogFolder(Source):
     """A folder into which web servers move their finished log files. A file lands at its modification time."""
 
     def __init__(self, spark: SparkSession, path: str, max_files: int | None = None) -> None:

@@ -5,14 +5,17 @@ rename as Spark's own streaming checkpoints. Nothing is overwritten. A table has
 """
 
 import re
-import uuid
-from collections.abc import Iterable, Sequence, Sized
+from collections.abc import Callable, Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from botsieve.folders import Folder
 from botsieve.functions.times import HOUR_S, floor_to
 from botsieve.schemas import column_names
+from botsieve.session import observe
+from botsieve.sources.versions import Versions, retire
 
 
 class StoredTable:
@@ -26,26 +29,34 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """All rows stored at this moment."""
-        return self._scan([self.folder.path] if self.folder.exists() else []).selectExpr(*self.columns)
+        return self._scan([self.folder.path] if self.folder.exists() else [])
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
+    def _scan(self, paths: Sequence[str], **options: str) -> DataFrame:
         if not paths:
-            return self.spark.createDataFrame([], self.schema).where("false")
-        return self.spark.read.schema(self.schema).parquet(*paths)
+            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in map(str.split, self.schema.split(",")))
+            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+        return self.spark.read.schema(self.schema).options(**options).parquet(*paths).selectExpr(*self.columns)
 
-    def _write_once(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> Folder | None:
-        """Write the rows as a subfolder and return it, or return None if an earlier attempt already wrote it."""
-        target = self.folder.child(name)
-        if target.exists():
-            return None
-        unfinished = self.folder.child(f"_unfinished-{uuid.uuid4().hex}")
-        rows.write.parquet(unfinished.path, partitionBy=list(partition_by) or None)
-        unfinished.move_to(target)
-        return target
+
+class Loads(NamedTuple):
+    """A folder of an ``AppendTable``, and the numbers of the loads that it holds."""
+
+    name: str
+    first: int
+    last: int
+
+    @property
+    def is_merged(self) -> bool:
+        """Whether a compaction wrote it."""
+        return ".." in self.name
 
 
 class AppendTable(StoredTable):
-    """A table that grows by numbered loads. Any Parquet reader can read its folder."""
+    """A table that grows by loads with ascending numbers, each a folder ``load=N``.
+
+    Compaction merges a run of them into one folder ``load=M..N``, which supersedes them the moment it appears. Any
+    Parquet reader can read the table's folder, except while a compaction is unfinished.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()) -> None:
         super().__init__(spark, path, schema)
@@ -53,95 +64,169 @@ class AppendTable(StoredTable):
 
     def has_load(self, load: int) -> bool:
         """Whether a load with this number is stored."""
-        return self.folder.child(f"load={load}").exists()
+        return self.folder.child(f"load={load}").exists() or any(
+            merged.first <= load <= merged.last for merged in self._folders("*..*")
+        )
+
+    def last_load(self) -> int | None:
+        """The greatest number so far."""
+        return max((loads.last for loads in self._folders()), default=None)
 
-    def append(self, rows: DataFrame, load: int) -> None:
+    def paths(self) -> list[str]:
+        """The folders that hold the table's rows at this moment."""
+        return [f"{self.folder.path}/{loads.name}" for loads in self._current()]
+
+    def append(self, rows: DataFrame, load: int, keep_empty: bool = True) -> None:
         """Add a load, unless one with this number is already there."""
-        self._write_once(rows.selectExpr(*self.columns), f"load={load}", self.partition_by)
+        if not self.has_load(load):
+            self._write(rows, f"load={load}", keep_empty)
 
+    def read(self, partitions: Collection[object] | None = None, after_load: int | None = None) -> DataFrame:
+        """The stored rows. Either argument spares listing the files of other folders.
 
-class VersionedTable(StoredTable):
-    """A table whose writes are numbered folders ``v0``, ``v1`` and so on, of which the greater number wins."""
+        ``partitions`` are the wanted values of the first partition column. With ``after_load``, the rows of earlier
+        loads are left out, except those that were merged with later ones.
+        """
+        names = [loads.name for loads in self._current() if after_load is None or loads.last > after_load]
+        if partitions is not None:
+            current, values = set(names), ",".join(map(str, partitions))
+            found = self.folder.find(f"load=*/{self.partition_by[0]}={{{values}}}")
+            names = [name for name in found if name.split("/")[0] in current]
+        return self._read_folders(names)
+
+    def compact(self) -> None:
+        """Merge the loads added since the last compaction into few files per partition, and retire what that replaces.
+
+        The results of earlier compactions are merged in only while they are no larger than the rest. The table thus
+        keeps a logarithmic number of folders, and a row is rewritten a logarithmic number of times.
+        """
+        chosen, size = [], 0
+        for loads in reversed(self._current()):
+            own_size = self.folder.child(loads.name).size_bytes()
+            if loads.is_merged and (own_size > size or not chosen):
+                break
+            chosen.append(loads)
+            size += own_size
+        if chosen:
+            rows = self._read_folders([loads.name for loads in chosen]).hint("rebalance", *self.partition_by)
+            self._write(rows, f"load={chosen[-1].first}..{chosen[0].last}")
+        for superseded in sorted(set(self._folders()) - set(self._current())):
+            retire(self.folder, superseded.name)
+
+    def _write(self, rows: DataFrame, name: str, keep_empty: bool = True) -> None:
+        rows = rows.selectExpr(*self.columns)
+        if not keep_empty:
+            rows, written = observe(rows, count=F.count("*"))
+        with self.folder.publishing(name) as unfinished:
+            rows.write.parquet(unfinished.path, partitionBy=list(self.partition_by) or None)
+            if not keep_empty and not written.get["count"]:
+                unfinished.remove()
+
+    def _read_folders(self, names: Sequence[str]) -> DataFrame:
+        return self._scan([f"{self.folder.path}/{name}" for name in names], basePath=self.folder.path)
+
+    def _folders(self, pattern: str = "*") -> list[Loads]:
+        matches = (re.fullmatch(r"load=(-?\d+)(?:\.\.(-?\d+))?", name) for name in self.folder.find(f"load={pattern}"))
+        return [Loads(match[0], int(match[1]), int(match[2] or match[1])) for match in matches if match]
+
+    def _current(self) -> list[Loads]:
+        """The folders that no merged one covers, oldest first."""
+        current: list[Loads] = []
+        for loads in sorted(self._folders(), key=lambda loads: (loads.first, -loads.last, not loads.is_merged)):
+            if not current or loads.last > current[-1].last:
+                current.append(loads)
+        return current
+
+
+class HourlyTable(AppendTable):
+    """A large keyed table, kept by the hour of one time column, to which a load adds only the keys that it changes.
+
+    ``combine`` reduces the rows that several loads hold for a key to one. It is applied on reading, and for good by
+    compaction.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, time_column: str, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        super().__init__(spark, path, f"{schema}, hour BIGINT", partition_by=["hour"])
+        self._hour = floor_to(time_column, HOUR_S)
+        self._combine = combine
+
+    def append(self, rows: DataFrame, load: int, keep_empty: bool = True) -> None:
+        """Add a load with one row per key. The rows are brought together by hour first, with large hours split."""
+        super().append(rows.withColumn("hour", self._hour).hint("rebalance", "hour"), load, keep_empty)
+
+    def _read_folders(self, names: Sequence[str]) -> DataFrame:
+        rows = super()._read_folders(names)
+        if len({name.split("/")[0] for name in names}) < 2:
+            return rows
+        return self._combine(rows).withColumn("hour", self._hour)
 
-    def versions(self) -> list[int]:
-        """The numbers of the finished writes, in ascending order."""
-        return sorted(int(name[1:]) for name in self.folder.find("v*") if re.fullmatch("v-?[0-9]+", name))
 
-    def next_version(self) -> int:
-        """The number that follows the newest write."""
-        return max(self.versions(), default=-1) + 1
+def hours_of(rows: DataFrame, seconds: str) -> list[int]:
+    """The starts of the hours in which the rows fall, in order. There is one number per hour, whatever the traffic."""
+    return sorted(hour for (hour,) in rows.select(floor_to(seconds, HOUR_S)).distinct().collect())
 
 
-class SnapshotTable(VersionedTable):
+class SnapshotTable(StoredTable):
     """A table that every write replaces as a whole."""
 
-    # A step that is run again reads the version before its own, and other readers may be a little further behind.
-    KEPT_VERSIONS = 10
-
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         super().__init__(spark, path, schema)
-        self._own_writes: list[Folder] = []
+        self._versions = Versions(spark, path)
+
+    def versions(self) -> list[int]:
+        """The numbers of the finished writes, in ascending order."""
+        return self._versions.numbers()
 
     def write(self, rows: DataFrame, version: int | None = None) -> None:
-        """Store a new version, unless it is already there, and drop old ones that this same object wrote."""
-        version = self.next_version() if version is None else version
-        if written := self._write_once(rows.selectExpr(*self.columns), f"v{version}"):
-            self._own_writes.append(written)
-        if len(self._own_writes) > self.KEPT_VERSIONS:
-            self._own_writes.pop(0).remove()
+        """Store a new version, by default the next, unless it is already there."""
+        if version not in self.versions():
+            with self._versions.adding(version) as unfinished:
+                rows.selectExpr(*self.columns).write.parquet(unfinished.path)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest version, or the newest with a number below ``before``."""
-        versions = [version for version in self.versions() if before is None or version < before]
-        return self._scan([f"{self.folder.path}/v{version}" for version in versions[-1:]])
+        newest = self._versions.newest(before)
+        return self._scan([newest.path] if newest else [])
 
 
-class HourlyTable(VersionedTable):
-    """A large table kept by the hour of one time column, so that a change rewrites only the hours it touches."""
+class ExpiringLog(StoredTable):
+    """Rows that matter only for a while. Each is written once, and readers skip the loads that no longer matter.
 
-    FEW_HOURS = 48
+    A load lies below ``until=T``, where T is the first multiple of ``SPAN_S`` by which all its rows have expired.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str) -> None:
-        super().__init__(spark, path, schema)
-        self.time_column = time_column
-
-    def replace_hours(self, rows: DataFrame, version: int | None = None, hours: Sized | None = None) -> None:
-        """Make the rows the whole content of the hours in which they fall.
-
-        Each task writes a file for every hour it holds. So the rows are first brought together by hour, with large
-        hours split, unless the caller knows their ``hours`` and these are few.
-        """
-        version = self.next_version() if version is None else version
-        by_hour = rows.select(*self.columns, floor_to(self.time_column, HOUR_S).alias("hour"))
-        if hours is None or len(hours) > self.FEW_HOURS:
-            by_hour = by_hour.hint("rebalance", "hour")
-        self._write_once(by_hour, f"v{version}", ["hour"])
-
-    def read(self, hours: Iterable[int] | None = None) -> DataFrame:
-        """The current rows of all hours, or of the hours that start at the given epoch seconds."""
-        wanted = "*" if hours is None else "{" + ",".join(map(str, hours)) + "}"
-        oldest_first = sorted(self.folder.find(f"v*/hour={wanted}"), key=lambda path: int(path.split("/")[0][1:]))
-        newest = {path.split("/")[1]: path for path in oldest_first}
-        return self._scan([f"{self.folder.path}/{path}" for path in newest.values()])
-
-
-def hours_of(rows: DataFrame, seconds: str) -> list[int]:
-    """The starts of the hours in which the rows fall, in order. There is one number per hour, whatever the traffic."""
-    return sorted(hour for (hour,) in rows.select(floor_to(seconds, HOUR_S)).distinct().collect())
-
-
-class ExpiringTable:
-    """Rows with an ``expires_at``. Expired rows move to an archive, so a write costs only as much as the live ones."""
+    SPAN_S = 300
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self.live = SnapshotTable(spark, f"{path}/live", schema)
-        self.expired = AppendTable(spark, f"{path}/expired", schema)
+        super().__init__(spark, path, schema)
+        self._own_spans: set[int] = set()
 
-    def write(self, rows: DataFrame, now: int, version: int) -> None:
-        """Replace the live rows, and archive those of the given rows that have expired by ``now``."""
-        self.expired.append(rows.where(f"expires_at <= {now}"), version)
-        self.live.write(rows.where(f"expires_at > {now}"), version)
+    def append(self, rows: DataFrame, load: int, expired_by: int) -> None:
+        """Add a load, unless it is empty or already there."""
+        until = expired_by + -expired_by % self.SPAN_S
+        span = self._span(until)
+        if not span.folder.exists():
+            self._own_spans.add(until)
+        span.append(rows, load, keep_empty=False)
 
-    def read(self) -> DataFrame:
-        """The live rows and the archived ones."""
-        return self.live.read().unionByName(self.expired.read())
+    def read(self, live_at: int | None = None) -> DataFrame:
+        """All rows, or at least those that have not expired at the given second.
+
+        A folder that others have filled with plain Parquet files is read whole.
+        """
+        spans = [int(name.removeprefix("until=")) for name in self.folder.find("until=*")]
+        if not spans:
+            return super().read()
+        live = (self._span(until) for until in spans if live_at is None or until > live_at)
+        return self._scan([path for span in live for path in span.paths()], basePath=self.folder.path)
+
+    def forget(self, expired_by: int) -> None:
+        """Remove the spans that have expired by the given second, as far as this same object began them."""
+        for until in [until for until in self._own_spans if until <= expired_by]:
+            self._span(until).folder.remove()
+            self._own_spans.remove(until)
+
+    def _span(self, until: int) -> AppendTable:
+        return AppendTable(self.spark, f"{self.folder.path}/until={until}", self.schema)

@@ -1,23 +1,55 @@
 """The message topic between the collector and the detectors. Every kind streams as ``schemas.TOPIC_MESSAGES``."""
 
+import json
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from botsieve.sources.feeds import ParquetFeed, Source
 
-class KafkaTopic:
-    """A Kafka topic. Needs the ``spark-sql-kafka-0-10`` package; ``options`` go to that connector unchanged."""
 
+class KafkaTopic(Source):
+    """A Kafka topic. Needs the ``spark-sql-kafka-0-10`` package; ``options`` go to that connector unchanged.
+
+    The number of ``partitions`` is needed only to start at given offsets, when the highest partitions have none.
+    """
+
+    partition_column = "partition_no"
+    # A limit on offsets is shared out so that every partition with unread messages gets some.
+    skips_partitions = False
+
+    LATEST_OFFSET = -1
     FORMAT = "kafka"
     # A job without a checkpoint starts at the newest messages.
     READ_DEFAULTS = {"startingOffsets": "latest", "groupIdPrefix": "bots-group"}
     WRITE_DEFAULTS = {"kafka.acks": "1", "kafka.linger.ms": "5"}
 
-    def __init__(self, spark: SparkSession, servers: str, name: str, options: Mapping[str, str] | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        servers: str,
+        name: str,
+        options: Mapping[str, str] | None = None,
+        partitions: int | None = None,
+    ) -> None:
         self.spark = spark
+        self.servers = servers
         self.name = name
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
+        self.partitions = partitions
+
+    def starting_at(self, offsets: Mapping[int, int], others_after_us: int | None) -> "KafkaTopic":
+        """This topic from an offset per partition on. A broker knows its own ends, so other partitions start there."""
+        if not offsets:
+            return self
+        numbers = range(self.partitions or max(offsets) + 1)
+        starts = json.dumps({self.name: {number: offsets.get(number, self.LATEST_OFFSET) for number in numbers}})
+        return KafkaTopic(self.spark, self.servers, self.name, {**self.options, "startingOffsets": starts})
+
+    def end_offsets(self) -> dict[int, int]:
+        """None need to be named, as reading starts at the end by default."""
+        return {}
 
     def stream(self) -> DataFrame:
         """The messages. Their timestamp serves as the time of arrival."""
@@ -32,27 +64,13 @@ class KafkaTopic:
         return lines.selectExpr("message AS value").writeStream.format(self.FORMAT).options(**options)
 
 
-class FolderTopic:
+class FolderTopic(ParquetFeed):
     """A folder that stands in for a broker. Spark's file sink publishes each message to it exactly once."""
 
     SCHEMA = "file_name STRING, landed_at TIMESTAMP, message STRING"
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.path = path
-
-    def stream(self) -> DataFrame:
-        """The messages. Each published file acts as a partition, and a message arrives when its log file landed."""
-        return (
-            self.spark.readStream.schema(self.SCHEMA)
-            .parquet(self.path)
-            .selectExpr(
-                "shiftrightunsigned(xxhash64(_metadata.file_name), 1) AS partition_no",
-                "_metadata.row_index AS msg_offset",
-                "landed_at AS arrived_at",
-                "binary(message) AS payload",
-            )
-        )
+    def __init__(self, spark: SparkSession, path: str, max_files: int | None = None) -> None:
+        super().__init__(spark, path, self.SCHEMA, max_files)
 
     def publisher(self, lines: DataFrame) -> DataStreamWriter:
         """Publish each ``message`` with the name and landing time of its log file."""
@@ -61,3 +79,13 @@ class FolderTopic:
     def read(self) -> DataFrame:
         """Everything that has been published so far."""
         return self.spark.read.schema(self.SCHEMA).parquet(self.path)
+
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """The messages. Each published file acts as a partition, and a message arrives when its log file landed."""
+        published = super()._load(reader)
+        return published.selectExpr(
+            "shiftrightunsigned(xxhash64(_metadata.file_name), 1) AS partition_no",
+            "_metadata.row_index AS msg_offset",
+            "landed_at AS arrived_at",
+            "binary(message) AS payload",
+        )

@@ -54,6 +54,7 @@ class UpdatingJob(StreamJob):
     """Stores, after each micro-batch, the rows of an aggregate that it changed. So a row appears before it is final."""
 
     settings = UPDATE_MODE_SETTINGS
+    needs_order = True
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: tuple[str, ...]) -> None:
         super().__init__(spark, folder)
@@ -129,6 +130,7 @@ class Sessionizer(StreamJob):
 
     # Merge a task's requests into sessions before the shuffle, so that a hot address sends few rows to its state.
     settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    needs_order = True
 
     def __init__(self, spark: SparkSession, folder: str, gap_s: int = 600) -> None:
         super().__init__(spark, folder)

@@ -1,122 +1,249 @@
 """Jobs that take their decisions per arrival batch, however Spark happens to cut the stream into micro-batches."""
 
+import logging
 import threading
 import time
+import uuid
 from abc import abstractmethod
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Collection
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from botsieve.operators.requests import with_batch_start
-from botsieve.rule import Rule
-from botsieve.session import cached
-from botsieve.sources.feeds import Source
-from botsieve.sources.stores import SnapshotTable
+from botsieve.folders import Folder
+from botsieve.functions.times import ARRIVAL_SECOND, BEFORE_ALL_TIME, HOUR_S, floor_to
+from botsieve.operators.requests import FEW_BATCHES
+from botsieve.schemas import column_names
+from botsieve.session import observe
+from botsieve.sources.feeds import Backlog, Source
+from botsieve.sources.versions import Note
 from botsieve.streaming.job import StreamJob
 
+log = logging.getLogger(__name__)
+
+# One task gets through so many rows sooner than several can exchange them.
+ONE_TASK_ROWS = 20_000
+
+
+@dataclass(frozen=True)
+class Patience:
+    """When a job stops waiting for input that may never come.
+
+    Attributes:
+        max_lag_s: A silent partition is waited for until the others are this far ahead of it.
+        idle_s: If set, a live job that has had no input for so long decides all that it holds.
+    """
+
+    max_lag_s: int = HOUR_S
+    idle_s: int | None = None
+
 
 @dataclass(frozen=True)
 class Step:
-    """One or more whole arrival batches. ``number`` orders the steps and stays the same if one is run again."""
+    """Whole arrival batches from ``first`` to ``last``. ``number`` stays the same if the step is run again."""
 
     number: int
     requests: DataFrame
-    last_batch_start: int
-    latest_event_time: int
+    first: int
+    last: int
+    few_batches: bool
+
+
+class Held(NamedTuple):
+    """A stored micro-batch: its first and last batch, its number of rows, and from which batch on it is undecided."""
+
+    first: int
+    last: int
+    rows: int
+    undecided_from: int = BEFORE_ALL_TIME
+
+
+@dataclass(frozen=True)
+class Progress:
+    """What a job has taken in and decided. All times are starts of batches.
+
+    Attributes:
+        micro_batch: The last one that was taken in.
+        held: The micro-batches that have undecided rows, by the names of their folders.
+        reached: For each partition that is waited for, its newest batch.
+        complete_before: The batches before this one are due. Any still held belong to a step that has yet to finish.
+        steps: How many steps have finished.
+        stragglers: How many rows have arrived for batches that were decided already.
+    """
+
+    micro_batch: int = -1
+    held: dict[str, Held] = field(default_factory=dict)
+    reached: dict[str, int] = field(default_factory=dict)
+    complete_before: int = BEFORE_ALL_TIME
+    steps: int = 0
+    stragglers: int = 0
 
 
 class ArrivalBatchJob(StreamJob):
-    """Hands whole arrival batches to ``decide``.
+    """Hands whole arrival batches to ``decide``, in order.
 
-    A micro-batch can end in the middle of an arrival batch. Its newest arrival batch is therefore held back, in a
-    table, until a later one shows up, the input falls quiet, or a catch-up ends. Requests that still turn up for a
-    batch after it was decided are not lost; they count as a batch of their own. Pass ``whole_batches`` if the source
-    never splits a batch, and nothing is held.
+    Each micro-batch is parsed once, into a folder of held rows. A batch is complete once every partition, and every
+    file that is there but unread, has passed it. Until then it stays held, over any stop, unless ``finish`` declares
+    the input ended. So neither a limit on micro-batches nor the moment of a stop changes a result.
 
-    Micro-batch ``n`` is step ``2n``. The odd number after it is kept for releasing what it held back.
+    Rows that still turn up for a decided batch are not lost: they count as a batch of their own, and are reported.
     """
 
     # The columns of the requests that decide gets.
     schema = "batch_start BIGINT, ip STRING, event_time BIGINT, event_type STRING"
+    # False for a job that judges each row alone, and has its own reason to hold rows back.
+    needs_whole_batches = True
 
-    def __init__(self, spark: SparkSession, folder: str, rule: Rule, whole_batches: bool = False) -> None:
+    def __init__(self, spark: SparkSession, folder: str, batch_s: int, patience: Patience = Patience()) -> None:
         super().__init__(spark, folder)
-        self.rule = rule
-        self.whole_batches = whole_batches
-        self._held = SnapshotTable(spark, f"{folder}/held_back", self.schema)
-        self._one_step_at_a_time = threading.Lock()
-        self._quiet_since: float | None = None
+        self.batch_s = batch_s
+        self.patience = patience
+        self._note = Note(spark, f"{folder}/progress")
+        self.progress = self._load()
+        self._held = Folder(spark, f"{folder}/held")
+        self._own_held: set[str] = set()
+        self._source: Source | None = None
+        self._backlog: Backlog | None = None
+        self._one_step_at_a_time = threading.RLock()
+        self._last_input = time.monotonic()
 
     @abstractmethod
     def requests(self, stream: DataFrame) -> DataFrame:
-        """The requests in the job's input, with their ``arrived_at``."""
+        """The requests in the job's input, with their ``arrived_at`` and the source's partition column."""
 
     @abstractmethod
     def decide(self, step: Step) -> None:
         """Process a step. It must read the state from before ``step.number`` and write under that number."""
 
+    def announce(self, complete_before: int | None) -> None:
+        """Called when all batches before the given one are decided, or with None at the end of the input."""
+
+    def first_incomplete(self) -> int:
+        """The start of the earliest batch to which input can still come."""
+        unread = [span.first - span.first % self.batch_s for span in self._backlog.spans()] if self._backlog else []
+        return min([*self.progress.reached.values(), *unread], default=BEFORE_ALL_TIME)
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        requests = with_batch_start(self.requests(stream), self.rule).select(*self._held.columns)
-        return requests.writeStream.foreachBatch(self._on_micro_batch)
+        requests = self.requests(stream).withColumn("batch_start", floor_to(ARRIVAL_SECOND, self.batch_s))
+        partition = f"string({self._source.partition_column or 0}) AS source_partition"
+        return requests.selectExpr(*column_names(self.schema), partition).writeStream.foreachBatch(self._on_micro_batch)
 
     def start(self, source: Source, every_s: int | None = None) -> StreamingQuery:
-        last_step = max(self._held.versions(), default=0)
-        if last_step % 2:
-            self._release(last_step)
-        self._quiet_since = time.monotonic()
+        self._refuse_tables_without_checkpoint()
+        self._source, self._backlog = source, source.backlog(self.checkpoint)
+        self.progress = self._load()
+        self._run_due_step()
+        self.announce(self.progress.complete_before)
+        self._last_input = time.monotonic()
         return super().start(source, every_s)
 
-    def catch_up(self, source: Source) -> None:
-        """Decide every batch that has begun by now. That can mean waiting for the last one to end."""
-        started_at = time.time()
-        super().catch_up(source)
-        held = self._held_batch()
-        if held is None or held > started_at:
-            return
-        ends_at = held + self.rule.batch_s
-        if ends_at > started_at:
-            time.sleep(max(ends_at - time.time(), 0))
-            super().catch_up(source)
-        if self._held_batch() == held:
-            self._release(self._held.next_version())
-
-    def on_idle(self, every_s: int) -> None:
-        """Release the held batch once the rest of it, if there were any, would have been picked up."""
+    def finish(self) -> None:
+        """Decide everything that is held."""
+        self.decide_before(self.end_of_held())
+        self.announce(None)
+
+    def on_idle(self) -> None:
+        with self._one_step_at_a_time:
+            if self.patience.idle_s is not None and time.monotonic() - self._last_input > self.patience.idle_s:
+                self.decide_before(self.end_of_held())
+
+    def end_of_held(self) -> int:
+        """The start of the batch after the last that is held."""
+        return max((part.last + self.batch_s for part in self.progress.held.values()), default=BEFORE_ALL_TIME)
+
+    def decide_before(self, batch_start: int) -> None:
+        """Decide the held batches before the given one. That is noted first, so a restart repeats the very step."""
         with self._one_step_at_a_time:
-            if self._quiet_since is not None and time.monotonic() - self._quiet_since > self.rule.batch_s + every_s:
-                self._quiet_since = None
-                if self._held_batch() is not None:
-                    self._release(self._held.next_version())
+            self._run_due_step()
+            if batch_start > self.progress.complete_before:
+                self._save(replace(self.progress, complete_before=batch_start))
+                self._run_due_step()
+                self.announce(batch_start)
 
     def _on_micro_batch(self, rows: DataFrame, micro_batch: int) -> None:
-        number = 2 * micro_batch
         with self._one_step_at_a_time:
-            self._quiet_since = None
-            if self.whole_batches and not self._held.versions():
-                with cached(rows):
-                    self._decide_if_any(rows, number)
-            else:
-                self._decide_all_but_newest(rows, number)
-            self._quiet_since = time.monotonic()
-
-    def _decide_all_but_newest(self, rows: DataFrame, number: int) -> None:
-        with cached(rows.unionByName(self._held.read(before=number))) as waiting:
-            newest = waiting.agg(F.max("batch_start")).first()[0]
-            self._held.write(waiting.where(F.col("batch_start") == newest), number)
-            self._decide_if_any(waiting.where(F.col("batch_start") < newest), number)
-
-    def _held_batch(self) -> int | None:
-        return self._held.read().agg(F.max("batch_start")).first()[0] if self._held.versions() else None
-
-    def _release(self, number: int) -> None:
-        """Decide the held batch. Emptying the table comes first, so that a restart finds the step and finishes it."""
-        held = self._held.read(before=number)
-        self._held.write(held.where("false"), number)
-        self._decide_if_any(held, number)
-
-    def _decide_if_any(self, requests: DataFrame, number: int) -> None:
-        last_batch_start, latest_event_time = requests.selectExpr("max(batch_start)", "max(event_time)").first()
-        if last_batch_start is not None:
-            self.decide(Step(number, requests, last_batch_start, latest_event_time))
+            if micro_batch > self.progress.micro_batch:
+                self.progress = self._hold(rows, micro_batch)
+                complete_before = max(self.progress.complete_before, self.first_incomplete())
+                self._save(replace(self.progress, complete_before=complete_before))
+                self._run_due_step()
+                self.announce(complete_before)
+            self._last_input = time.monotonic()
+
+    def _hold(self, rows: DataFrame, micro_batch: int) -> Progress:
+        """Store a micro-batch, and return the progress that includes it."""
+        progress = self.progress
+        rows, seen = observe(
+            rows,
+            first=F.min("batch_start"),
+            last=F.max("batch_start"),
+            count=F.count("*"),
+            stragglers=F.count_if(F.col("batch_start") < progress.complete_before),
+        )
+        name = f"{micro_batch}-{uuid.uuid4().hex}"
+        rows.write.parquet(self._held.child(name).path)
+        self._own_held.add(name)
+        first, last, count, stragglers = (seen.get[key] for key in ("first", "last", "count", "stragglers"))
+        if not count:
+            return replace(progress, micro_batch=micro_batch)
+        if stragglers and self.needs_whole_batches:
+            log.warning("%s: %d requests arrived for batches that were decided already", self.folder, stragglers)
+        return replace(
+            progress,
+            micro_batch=micro_batch,
+            held=progress.held | {name: Held(first, last, count)},
+            reached=self._reached_after(name, last, count) if self.needs_whole_batches else {},
+            stragglers=progress.stragglers + stragglers,
+        )
+
+    def _reached_after(self, name: str, last: int, count: int) -> dict[str, int]:
+        earlier = self.progress.reached if self._source.skips_partitions else {}
+        if self._source.partition_column is None:
+            now = {"0": last}
+        else:
+            now = dict(_sized(self._read_held([name]), count).groupBy("source_partition").max("batch_start").collect())
+        reached = earlier | {partition: max(batch, earlier.get(partition, batch)) for partition, batch in now.items()}
+        given_up_before = max(reached.values()) - self.patience.max_lag_s
+        return {key: batch for key, batch in reached.items() if key in now or batch >= given_up_before}
+
+    def _run_due_step(self) -> None:
+        held, end = self.progress.held, self.progress.complete_before
+        if due := {name: part for name, part in held.items() if max(part.first, part.undecided_from) < end}:
+            self.decide(self._step_over(due, end))
+            held = {name: part._replace(undecided_from=end) for name, part in held.items() if part.last >= end}
+            self._save(replace(self.progress, held=held, steps=self.progress.steps + 1))
+        for name in self._own_held - held.keys():
+            self._held.child(name).remove()
+            self._own_held.remove(name)
+
+    def _step_over(self, due: dict[str, Held], end: int) -> Step:
+        names_by_start = defaultdict(list)
+        for name, part in due.items():
+            names_by_start[part.undecided_from].append(name)
+        pieces = (self._read_held(names).where(f"batch_start >= {start}") for start, names in names_by_start.items())
+        requests = reduce(DataFrame.union, pieces).where(f"batch_start < {end}").drop("source_partition")
+        first = min(max(part.first, part.undecided_from) for part in due.values())
+        last = min(max(part.last for part in due.values()), end - self.batch_s)
+        requests = _sized(requests, sum(part.rows for part in due.values()))
+        return Step(self.progress.steps, requests, first, last, few_batches=last - first < FEW_BATCHES * self.batch_s)
+
+    def _read_held(self, names: Collection[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, source_partition STRING")
+        return reader.parquet(*(f"{self._held.path}/{name}" for name in names))
+
+    def _load(self) -> Progress:
+        progress = Progress(**self._note.read())
+        return replace(progress, held={name: Held(*part) for name, part in progress.held.items()})
+
+    def _save(self, progress: Progress) -> None:
+        self._note.write(asdict(progress))
+        self.progress = progress
+
+
+def _sized(rows: DataFrame, at_most: int) -> DataFrame:
+    return rows.coalesce(1) if at_most <= ONE_TASK_ROWS else rows

@@ -7,9 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from botsieve.functions.counts import IS_CLICK
 from botsieve.functions.times import ARRIVAL_SECOND
 from botsieve.operators.expiry import Coverage
+from botsieve.operators.joins import Lookup
 from botsieve.operators.requests import CLOCK_TOLERANCE_S, punctual_requests
 from botsieve.session import materialize
-from botsieve.sources.stores import AppendTable, SnapshotTable
+from botsieve.sources.stores import AppendTable, ExpiringLog, SnapshotTable
 from botsieve.streaming.job import StreamJob
 
 CLICKS = "request_id BIGINT, ip STRING, event_time BIGINT, url STRING"
@@ -23,14 +24,17 @@ class UnviewedClickFinder(StreamJob):
     hammers one page. Here the views are reduced to the periods that they cover, and each click meets one row.
 
     A view can arrive after its click. So a click waits until every punctual request up to its second has arrived.
+    A view is written once, and only those of the pages being clicked are ever shuffled.
     """
 
+    needs_order = True
+
     def __init__(self, spark: SparkSession, folder: str, lookback_s: int = 600) -> None:
         super().__init__(spark, folder)
         self.lookback_s = lookback_s
         self.decided = AppendTable(spark, f"{folder}/clicks", CLICKS)
         self.waiting = SnapshotTable(spark, f"{folder}/waiting_clicks", CLICKS)
-        self.views = SnapshotTable(spark, f"{folder}/recent_views", VIEWS)
+        self.views = ExpiringLog(spark, f"{folder}/recent_views", VIEWS)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         requests = punctual_requests(stream).where("url IS NOT NULL AND event_type IN ('click', 'view')")
@@ -41,13 +45,16 @@ class UnviewedClickFinder(StreamJob):
         return self.decided.read().unionByName(self.waiting.read())
 
     def _judge(self, requests: DataFrame, micro_batch: int) -> None:
-        complete_before = requests.selectExpr(f"max({ARRIVAL_SECOND}) - {CLOCK_TOLERANCE_S}").first()[0]
-        if complete_before is None:
+        first, last = requests.selectExpr(f"min({ARRIVAL_SECOND})", f"max({ARRIVAL_SECOND})").first()
+        if first is None:
             return
+        earliest_click, complete_before = first - CLOCK_TOLERANCE_S, last - CLOCK_TOLERANCE_S
         clicks = requests.where(IS_CLICK).select(*self.waiting.columns).union(self.waiting.read(before=micro_batch))
-        views = requests.where(f"NOT {IS_CLICK}").select(*self.views.columns).union(self.views.read(before=micro_batch))
+        views = requests.where(f"NOT {IS_CLICK}").select(*self.views.columns)
 
-        viewed = Coverage(views, "event_time", self.lookback_s + 1, keys=("ip", "url"))
+        clicked = Lookup(clicks.select("ip", "url").distinct(), "ip", "url")
+        relevant = clicked.join_to(views.union(self.views.read(live_at=earliest_click)), "left_semi")
+        viewed = Coverage(relevant, "event_time", self.lookback_s + 1, keys=("ip", "url"))
         unviewed = materialize(viewed.flag(clicks, at="event_time", name="was_viewed").where("NOT was_viewed"))
         self.decided.append(unviewed.where(f"event_time < {complete_before}"), micro_batch)
         self.waiting.write(unviewed.where(f"event_time >= {complete_before}"), micro_batch)
@@ -58,4 +65,5 @@ class UnviewedClickFinder(StreamJob):
             .groupBy("ip", "url", F.expr(f"greatest(event_time, {complete_before})"))
             .agg(F.expr("max(event_time) AS event_time"))
         )
-        self.views.write(useful, micro_batch)
+        self.views.append(useful, micro_batch, expired_by=last + CLOCK_TOLERANCE_S + self.lookback_s + 1)
+        self.views.forget(expired_by=earliest_click)

@@ -27,6 +27,11 @@ class Deployment:
         self.collector = collector
         self.consumer = consumer
 
-    def run(self, logs: Source, every_s: int | None = None) -> None:
-        """Run both stages and wait. Each resumes from its own checkpoint."""
-        run_together([(self.collector, logs), (self.consumer, self.collector.topic)], every_s)
+    def run(self, logs: Source, every_s: int | None = None, end_of_input: bool = False) -> None:
+        """Run both stages and wait. Each resumes from its own checkpoint.
+
+        The collector catches up first, so that the consumer knows of the whole backlog before it decides anything.
+        """
+        self.collector.run(logs)
+        still_collecting = [] if every_s is None else [(self.collector, logs)]
+        run_together([*still_collecting, (self.consumer, self.collector.topic)], every_s, end_of_input)

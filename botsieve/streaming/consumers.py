@@ -1,19 +1,21 @@
-"""Jobs that read topic messages and need no memory of earlier ones."""
+"""Jobs that store what they read without detecting anything themselves."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from botsieve.functions.times import ARRIVAL_SECOND, utc_date
-from botsieve.operators.expiry import Coverage
-from botsieve.operators.joins import Lookup
+from botsieve.functions.times import utc_date
 from botsieve.operators.offsets import current_positions
-from botsieve.operators.parsing import parse_messages, with_json_fields
+from botsieve.operators.parsing import TYPED, parse_messages, requests_in, with_json_fields
 from botsieve.rule import DEFAULT_RULE, Rule
-from botsieve.schemas import MARKED_REQUESTS, OFFSET_COMMITS, TOPIC_MESSAGES
+from botsieve.schemas import MARKED_REQUESTS, MARKED_TYPED_REQUESTS, OFFSET_COMMITS, TOPIC_MESSAGES
 from botsieve.session import cached
+from botsieve.sources.blocklists import StoredBlocklist
+from botsieve.sources.feeds import ParquetFeed
 from botsieve.sources.sinks import MarkedSink
-from botsieve.sources.stores import AppendTable, StoredTable
+from botsieve.sources.stores import AppendTable, SnapshotTable
+from botsieve.sources.topics import KafkaTopic
+from botsieve.streaming.arrivals import ArrivalBatchJob, Step
 from botsieve.streaming.job import StreamJob
 
 POSITIONED_REQUESTS = (
@@ -43,46 +45,54 @@ class RequestLander(StreamJob):
             self.quarantine.append(parsed.where("reason IS NOT NULL"), micro_batch)
 
 
-class BlocklistMarker(StreamJob):
+class BlocklistMarker(ArrivalBatchJob):
     """Stores every request with whether its address was listed when it arrived, going by other jobs' writes.
 
-    ``writes_path`` is a Parquet table with ``ip`` and ``flagged_at``. It is listed anew in every micro-batch, and
-    need not exist yet.
+    ``blocklist_path`` is a detector's store, or any Parquet table with ``ip`` and ``flagged_at``. It is listed anew
+    for every step, and need not exist yet. If a detector tells there how far it has come, requests are held until it
+    has passed them. The flags then do not depend on which of the two jobs is faster.
     """
 
+    needs_whole_batches = False
+
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        writes_path: str,
+        blocklist_path: str,
         rule: Rule = DEFAULT_RULE,
         parser: str = "positional",
         sink: MarkedSink | None = None,
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, batch_s=1)
+        marked_schema = MARKED_TYPED_REQUESTS if parser == TYPED else MARKED_REQUESTS
+        self.schema = marked_schema.replace("is_bot BOOLEAN", "batch_start BIGINT")
         self.rule = rule
         self.parser = parser
-        self.writes = StoredTable(spark, writes_path, "ip STRING, flagged_at BIGINT")
-        self.marked = sink or AppendTable(spark, f"{folder}/marked", MARKED_REQUESTS)
+        self.blocklist = StoredBlocklist(spark, blocklist_path, rule)
+        self.marked = sink or AppendTable(spark, f"{folder}/marked", marked_schema)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return parse_messages(stream, self.parser).writeStream.foreachBatch(self._mark)
+    def requests(self, stream: DataFrame) -> DataFrame:
+        return requests_in(stream, self.parser)
 
-    def _mark(self, requests: DataFrame, micro_batch: int) -> None:
-        with cached(requests):
-            first, last = requests.selectExpr(f"min({ARRIVAL_SECOND})", f"max({ARRIVAL_SECOND})").first()
-            if first is None:
-                return
-            recent = self.writes.read().where(f"flagged_at > {first - self.rule.ttl_s} AND flagged_at <= {last}")
-            listed = Coverage(recent, "flagged_at", self.rule.ttl_s)
-            self.marked.append(listed.flag(requests, at=ARRIVAL_SECOND), micro_batch)
+    def first_incomplete(self) -> int:
+        announced = self.blocklist.complete_before()
+        return self.end_of_held() if announced is None else min(announced, self.end_of_held())
+
+    def on_idle(self) -> None:
+        self.decide_before(self.first_incomplete())
+
+    def decide(self, step: Step) -> None:
+        listed = self.blocklist.between(step.first, step.last)
+        self.marked.append(listed.flag(step.requests, at="batch_start"), step.number)
 
 
 class ResumingConsumer(StreamJob):
     """Takes over from a consumer group: stores the requests that the group has not read, and commits for it.
 
-    The group is taken to restart at its last commit. A partition without a commit starts with the messages that
-    arrive after that moment. A group that never committed has nothing to resume, and reads nothing.
+    The group is taken to restart at its last commit, and a partition without one starts with the messages that arrive
+    after that moment. A group that never committed starts at the topic's end. Either way the start is fixed on the
+    first run and handed to the source, so that later stops change nothing and earlier messages are not even read.
     """
 
     def __init__(
@@ -90,31 +100,43 @@ class ResumingConsumer(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.group = group
-        self.earlier_commits = earlier_commits
+        self.earlier_commits = earlier_commits.where(F.col("group_name") == group)
         self.parser = parser
         self.requests = AppendTable(spark, f"{folder}/requests", POSITIONED_REQUESTS)
         self.commits = AppendTable(spark, f"{folder}/commits", OFFSET_COMMITS)
+        self._start = SnapshotTable(spark, f"{self.checkpoint}/start_positions", OFFSET_COMMITS)
+        self._restarted_us: int | None = None
 
     def positions(self) -> DataFrame:
-        """The group's latest commit per partition, including those that this job has made."""
-        commits = self.earlier_commits.unionByName(self.commits.read())
-        return current_positions(commits.where(F.col("group_name") == self.group))
+        """The group's position per partition: where this job has come to, or else where the group stood before."""
+        earlier = self._start.read() if self._start.versions() else self.earlier_commits
+        return current_positions(earlier.unionByName(self.commits.read()))
+
+    def start(self, source: KafkaTopic | ParquetFeed, every_s: int | None = None) -> StreamingQuery:
+        self._refuse_tables_without_checkpoint()
+        if not self._start.versions():
+            self._start.write(self._first_positions(source))
+        starts = self._start.read().selectExpr("partition_no", "next_offset", "unix_micros(committed_at)").collect()
+        self._restarted_us = max((moment for _, _, moment in starts if moment is not None), default=None)
+        offsets = {partition: offset for partition, offset, _ in starts}
+        return super().start(source.starting_at(offsets, self._restarted_us), every_s)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        starts = Lookup(self.positions(), "partition_no")
-        restart_micros = starts.rows.selectExpr("unix_micros(max(committed_at))").first()[0]
-        restarted_at = F.timestamp_micros(F.lit(restart_micros).cast("bigint"))
-        is_unread = F.coalesce(F.expr("msg_offset >= next_offset"), F.col("arrived_at") > restarted_at)
-
-        def consume(messages: DataFrame, micro_batch: int) -> None:
-            placed = starts.join_to(messages)
-            self.requests.append(parse_messages(placed.where(is_unread), self.parser), micro_batch)
-            reached = placed.groupBy("partition_no").agg(
+        return stream.writeStream.foreachBatch(self._consume)
+
+    def _first_positions(self, source: KafkaTopic | ParquetFeed) -> DataFrame:
+        if not self.earlier_commits.isEmpty():
+            return current_positions(self.earlier_commits)
+        ends = [(self.group, partition, offset, None) for partition, offset in source.end_offsets().items()]
+        return self.spark.createDataFrame(ends, OFFSET_COMMITS)
+
+    def _consume(self, messages: DataFrame, micro_batch: int) -> None:
+        restarted_at = F.timestamp_micros(F.lit(self._restarted_us).cast("bigint"))
+        with cached(messages):
+            self.requests.append(parse_messages(messages, self.parser), micro_batch, keep_empty=False)
+            reached = messages.groupBy("partition_no").agg(
                 F.lit(self.group).alias("group_name"),
-                F.expr("max(greatest(msg_offset + 1, next_offset)) AS next_offset"),
+                F.expr("max(msg_offset) + 1 AS next_offset"),
                 F.greatest(F.max("arrived_at"), restarted_at).alias("committed_at"),
-                F.bool_or(is_unread).alias("has_moved"),
             )
-            self.commits.append(reached.where("has_moved"), micro_batch)
-
-        return stream.writeStream.foreachBatch(consume)
+            self.commits.append(reached, micro_batch, keep_empty=False)

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from botsieve.operators.parsing import parse_messages
+from botsieve.operators.parsing import requests_in
 from botsieve.operators.requests import valid_requests
 from botsieve.rule import DEFAULT_RULE, Rule
 from botsieve.schemas import MARKED_REQUESTS
 from botsieve.sources.sinks import MarkedSink
 from botsieve.sources.stores import AppendTable
-from botsieve.streaming.arrivals import ArrivalBatchJob, Step
+from botsieve.streaming.arrivals import ArrivalBatchJob, Patience, Step
 from botsieve.streaming.detectors import Detector, OpenWindows
 
 ALERTS = (
@@ -18,19 +18,23 @@ ALERTS = (
 
 
 class Detect(ArrivalBatchJob):
-    """Parses topic messages and passes them to a detector. The job's folder is that of the detector."""
+    """Passes topic messages, or typed requests, to a detector. The job's folder is that of the detector."""
 
-    def __init__(self, detector: Detector, parser: str = "positional", whole_batches: bool = False) -> None:
-        super().__init__(detector.spark, detector.folder, detector.rule, whole_batches)
+    def __init__(self, detector: Detector, parser: str = "positional", patience: Patience = Patience()) -> None:
+        super().__init__(detector.spark, detector.folder, detector.rule.batch_s, patience)
         self.detector = detector
+        self.rule = detector.rule
         self.parser = parser
 
     def requests(self, stream: DataFrame) -> DataFrame:
-        return parse_messages(stream, self.parser)
+        return requests_in(stream, self.parser)
 
     def decide(self, step: Step) -> None:
         self.detector.detect(step)
 
+    def announce(self, complete_before: int | None) -> None:
+        self.detector.announce(complete_before)
+
 
 class DetectAndMark(Detect):
     """Detects, and stores every request, late ones too, with whether its address is blocked after its own batch."""
@@ -41,24 +45,25 @@ class DetectAndMark(Detect):
         self,
         detector: Detector,
         parser: str = "positional",
-        whole_batches: bool = False,
+        patience: Patience = Patience(),
         sink: MarkedSink | None = None,
     ) -> None:
-        super().__init__(detector, parser, whole_batches)
+        super().__init__(detector, parser, patience)
         self.marked = sink or AppendTable(self.spark, f"{self.folder}/marked", MARKED_REQUESTS)
 
     def decide(self, step: Step) -> None:
-        blocked = self.detector.detect(step)
-        self.marked.append(blocked.flag(step.requests, at="batch_start"), step.number)
+        self.detector.detect(step)
+        self.marked.append(self.detector.blocked(step).flag(step.requests, at="batch_start"), step.number)
 
 
 class AlertLogger(ArrivalBatchJob):
     """Reads typed requests, and logs every batch that adds to a window which has reached the limit."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, rule: Rule = DEFAULT_RULE, whole_batches: bool = False
+        self, spark: SparkSession, folder: str, rule: Rule = DEFAULT_RULE, patience: Patience = Patience()
     ) -> None:
-        super().__init__(spark, folder, rule, whole_batches)
+        super().__init__(spark, folder, rule.batch_s, patience)
+        self.rule = rule
         self.windows = OpenWindows(spark, f"{folder}/open_windows", rule)
         self.log = AppendTable(spark, f"{folder}/alerts", ALERTS)
 

@@ -10,12 +10,14 @@ from botsieve.operators.expiry import Coverage
 from botsieve.operators.lateness import OPEN_WINDOWS, alerts, running_counts
 from botsieve.operators.windows import per_batch_detections
 from botsieve.rule import DEFAULT_RULE, STRICT_RULE, Rule
-from botsieve.schemas import BOT_SET
-from botsieve.session import materialize
-from botsieve.sources.blocklists import StoredBlocklist
-from botsieve.sources.stores import ExpiringTable, SnapshotTable
+from botsieve.schemas import column_names
+from botsieve.sources.blocklists import Blocklist, StoredBlocklist, StoredBotSet
+from botsieve.sources.stores import SnapshotTable
 from botsieve.streaming.arrivals import Step
 
+# What a step leaves behind: the running counts that raise an alert, stay open, or both.
+STEP_COUNTS = f"{OPEN_WINDOWS}, batch_start BIGINT, window_start BIGINT, added BIGINT, stays_open BOOLEAN"
+
 
 class OpenWindows:
     """The counts of the windows that can still grow. A window is forgotten once the watermark has passed it.
@@ -26,20 +28,24 @@ class OpenWindows:
 
     def __init__(self, spark: SparkSession, path: str, rule: Rule) -> None:
         self.rule = rule
-        self.table = SnapshotTable(spark, path, OPEN_WINDOWS)
+        self._table = SnapshotTable(spark, path, STEP_COUNTS)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The windows that are open now, or were when the given step began."""
+        return self._table.read(before).where("stays_open").select(*column_names(OPEN_WINDOWS))
 
     def add(self, step: Step) -> DataFrame:
         """Count the step's requests and return the alerts that they raise."""
         rule = self.rule
-        stays_open = f"is_latest AND window_start + {rule.window_s} > {step.latest_event_time - rule.watermark_s}"
-        counts = running_counts(step.requests, rule, self.table.read(before=step.number))
-        needed = materialize(counts.where(f"requests >= {rule.least_bot_requests} OR {stays_open}"))
-        self.table.write(needed.where(stays_open), step.number)
-        return alerts(needed, rule)
+        watermark = (step.requests.selectExpr("max(event_time)").first()[0] or 0) - rule.watermark_s
+        counts = running_counts(step.requests, rule, self.read(before=step.number), step.few_batches)
+        counts = counts.selectExpr("*", f"is_latest AND window_start + {rule.window_s} > {watermark} AS stays_open")
+        self._table.write(counts.where(f"requests >= {rule.least_bot_requests} OR stays_open"), step.number)
+        return alerts(self._table.read(before=step.number + 1), rule)
 
 
 class Detector(ABC):
-    """Finds bots step by step, and remembers them in tables below ``folder``."""
+    """Finds bots step by step. It keeps its state below ``folder``, and publishes its bots to a store."""
 
     def __init__(self, spark: SparkSession, folder: str, rule: Rule) -> None:
         self.spark = spark
@@ -47,40 +53,63 @@ class Detector(ABC):
         self.rule = rule
 
     @abstractmethod
-    def detect(self, step: Step) -> Coverage | BotSet:
-        """Update the tables, and return who was blocked when during the step's batches."""
+    def detect(self, step: Step) -> None:
+        """Publish the bots in the step's batches."""
+
+    @abstractmethod
+    def blocked(self, step: Step) -> Coverage | BotSet:
+        """Who was blocked when, during the step that was detected last."""
+
+    def announce(self, complete_before: int | None) -> None:
+        """Tell the readers of the store how far detection has come, if they can wait for that."""
+        return
 
 
 class StatefulDetector(Detector):
     """Counts across batches, and lists an address in the very batch that takes one of its windows to the limit.
 
-    Each entry of its blocklist expires on its own.
+    Each entry of its blocklist expires on its own. The blocklist lies at ``store``, by default in the job's folder.
+    Entries also go to ``mirror``, such as a cache that other systems read.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rule: Rule = DEFAULT_RULE) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rule: Rule = DEFAULT_RULE,
+        store: str | None = None,
+        mirror: Blocklist | None = None,
+    ) -> None:
         super().__init__(spark, folder, rule)
         self.windows = OpenWindows(spark, f"{folder}/open_windows", rule)
-        self.blocklist = StoredBlocklist(spark, f"{folder}/blocklist")
+        self.blocklist = StoredBlocklist(spark, store or f"{folder}/blocklist", rule)
+        self.mirror = mirror
 
-    def detect(self, step: Step) -> Coverage:
+    def detect(self, step: Step) -> None:
         entries = entries_from_windows(self.windows.add(step), "batch_start", self.rule)
-        self.blocklist.upsert(entries, step.last_batch_start, step.number)
-        return Coverage(self.blocklist.before(step.number).unionByName(entries), "flagged_at", self.rule.ttl_s)
+        self.blocklist.upsert(entries, step.last, step.number)
+        if self.mirror:
+            self.mirror.upsert(entries.where(f"expires_at > {step.last}"), step.last, step.number)
+
+    def blocked(self, step: Step) -> Coverage:
+        return self.blocklist.between(step.first, step.last)
+
+    def announce(self, complete_before: int | None) -> None:
+        self.blocklist.announce(complete_before)
 
 
 class PerBatchDetector(Detector):
-    """Judges each batch alone, and adds its bots to a set that expires as a whole. Only finding a bot renews it."""
+    """Judges each batch alone, and adds its bots to a set that expires as a whole. Only finding a bot renews it.
+
+    The set lies at ``store``, by default in the job's folder.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, rule: Rule = STRICT_RULE) -> None:
+    def __init__(self, spark: SparkSession, folder: str, rule: Rule = STRICT_RULE, store: str | None = None) -> None:
         super().__init__(spark, folder, rule)
-        self.bot_set = ExpiringTable(spark, f"{folder}/bot_set", BOT_SET)
-
-    def detect(self, step: Step) -> BotSet:
-        # The set's last write renewed all its members, so they carry on as if each had been written then.
-        members = self.bot_set.live.read(before=step.number).selectExpr(
-            "ip", "summary", f"expires_at - {self.rule.ttl_s} AS flagged_at"
-        )
-        writes = per_batch_detections(step.requests, self.rule).unionByName(members, allowMissingColumns=True)
-        history = BotSet(materialize(writes), self.rule, tie_break=["bucket_start"])
-        self.bot_set.write(history.members(), step.last_batch_start, step.number)
-        return history
+        self.bot_set = StoredBotSet(spark, store or f"{folder}/bot_set", rule)
+
+    def detect(self, step: Step) -> None:
+        self.bot_set.upsert(per_batch_detections(step.requests, self.rule, step.few_batches), step.number)
+
+    def blocked(self, step: Step) -> BotSet:
+        return self.bot_set.during(step.number)

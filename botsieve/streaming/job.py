@@ -1,7 +1,8 @@
 """What all streaming jobs share: one folder per job, and two ways to run."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -32,6 +33,8 @@ class StreamJob(ABC):
 
     # Spark settings for this job's query. Whatever the session has set itself takes precedence.
     settings: Mapping[str, str] = {}
+    # Whether the job's clock moves with each micro-batch, so that these have to come in order of arrival.
+    needs_order = False
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -42,56 +45,76 @@ class StreamJob(ABC):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job's query over its input, without trigger and checkpoint."""
 
-    def run(self, source: Source, every_s: int | None = None) -> None:
-        """Start or resume, and wait. Look for input every so many seconds, or by default catch up and end."""
-        run_together([(self, source)], every_s)
+    def run(self, source: Source, every_s: int | None = None, end_of_input: bool = False) -> None:
+        """Start or resume, and wait. Look for input every so many seconds, or by default catch up and end.
+
+        A job may hold back rows that later input could bear on. With ``end_of_input``, it decides them as well.
+        """
+        run_together([(self, source)], every_s, end_of_input)
 
     def start(self, source: Source, every_s: int | None = None) -> StreamingQuery:
         """Start or resume the query without waiting for it."""
         self._refuse_tables_without_checkpoint()
         trigger = {"availableNow": True} if every_s is None else {"processingTime": f"{every_s} seconds"}
+        source = source.in_order(self.checkpoint) if self.needs_order else source
         with default_settings(self.spark, {**STREAM_SETTINGS, **self.settings}):
             writer = self.writer(source.stream()).queryName(f"{type(self).__name__} in {self.folder}")
             return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
-    def catch_up(self, source: Source) -> None:
-        """Process the input that is there now."""
-        self.start(source).awaitTermination()
+    def on_idle(self) -> None:
+        """Called when the job has caught up, and again and again while a live run has no input."""
+        return
 
-    def on_idle(self, every_s: int) -> None:
-        """Called again and again while a live run has no input. Most jobs have nothing to do then."""
+    def finish(self) -> None:
+        """Called when the job has caught up and no more input will come."""
         return
 
     def _refuse_tables_without_checkpoint(self) -> None:
         """Micro-batches would be numbered from zero again, and their output skipped as already stored."""
         folder = Folder(self.spark, self.folder)
-        if not Folder(self.spark, self.checkpoint).exists() and folder.find("*/{load=,v}[0-9]*"):
+        if not Folder(self.spark, self.checkpoint).exists() and folder.find("*/{load=,until=,v}[0-9]*"):
             raise RuntimeError(f"{self.folder} holds tables but no checkpoint; restore it, or use a new job folder")
 
 
-def run_together(stages: Sequence[tuple[StreamJob, Source]], every_s: int | None = None) -> None:
-    """Run jobs of which each depends on those before it.
+Stages = Sequence[tuple[StreamJob, Source]]
+
 
-    Live, they run side by side until one ends or fails. Without ``every_s`` each catches up in turn.
+def run_together(stages: Stages, every_s: int | None = None, end_of_input: bool = False) -> None:
+    """Run jobs side by side: live until one ends or fails, or without ``every_s`` until all have caught up.
+
+    At the ``end_of_input`` they finish in the given order.
     """
     spark = stages[0][0].spark
     with default_settings(spark, local_settings(spark)):
-        if every_s is None:
+        with side_by_side(stages, every_s) as queries:
+            if every_s is not None:
+                _watch(dict(zip((job for job, _ in stages), queries, strict=True)))
+                return
+            for query in queries:
+                query.awaitTermination()
+        for job, _ in stages:
+            job.on_idle()
+            if end_of_input:
+                job.finish()
+
+
+@contextmanager
+def side_by_side(stages: Stages, every_s: int | None = None) -> Iterator[list[StreamingQuery]]:
+    """Start the jobs' queries, and stop them all afterwards."""
+    spark = stages[0][0].spark
+    queries = []
+    with default_settings(spark, local_settings(spark)):
+        try:
             for job, source in stages:
-                job.catch_up(source)
-        else:
-            _run_live(stages, every_s)
-
-
-def _run_live(stages: Sequence[tuple[StreamJob, Source]], every_s: int) -> None:
-    queries: dict[StreamJob, StreamingQuery] = {}
-    try:
-        for job, source in stages:
-            queries[job] = job.start(source, every_s)
-        while not any(query.awaitTermination(timeout=1) for query in queries.values()):
-            for job, query in queries.items():
-                if query.lastProgress is not None and not query.status["isDataAvailable"]:
-                    job.on_idle(every_s)
-    finally:
-        for query in queries.values():
-            query.stop()
+                queries.append(job.start(source, every_s))
+            yield queries
+        finally:
+            for query in queries:
+                query.stop()
+
+
+def _watch(queries: Mapping[StreamJob, StreamingQuery]) -> None:
+    while not any(query.awaitTermination(timeout=1) for query in queries.values()):
+        for job, query in queries.items():
+            if query.lastProgress is not None and not query.status["isDataAvailable"]:
+                job.on_idle()

@@ -6,7 +6,8 @@ repeatable results.
 """
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,12 +17,13 @@ from botsieve.operators.marking import mark_listed
 from botsieve.operators.parsing import parse_messages
 from botsieve.rule import DEFAULT_RULE, Rule
 from botsieve.schemas import MARKED_REQUESTS
+from botsieve.session import materialize
 from botsieve.sources.blocklists import Blocklist, StoredBlocklist
 from botsieve.sources.feeds import Source
 from botsieve.sources.sinks import MarkedSink
 from botsieve.sources.stores import AppendTable
 from botsieve.streaming.aggregates import UPDATE_MODE_SETTINGS, running_window_counts
-from botsieve.streaming.job import StreamJob, run_together
+from botsieve.streaming.job import StreamJob, run_together, side_by_side
 
 Clock = Callable[[], float]
 
@@ -30,6 +32,7 @@ class LiveDetector(StreamJob):
     """Lists an address as soon as a running count breaks the rule, and renews the entry while the count grows."""
 
     settings = UPDATE_MODE_SETTINGS
+    needs_order = True
 
     def __init__(
         self, spark: SparkSession, folder: str, rule: Rule, parser: str, blocklist: Blocklist, clock: Clock
@@ -46,11 +49,16 @@ class LiveDetector(StreamJob):
 
     def _list(self, windows: DataFrame, micro_batch: int) -> None:
         now = int(self.clock())
-        self.blocklist.upsert(entries_from_windows(windows, f"{now}L", self.rule), now, micro_batch)
+        # A repeated micro-batch has to be computed even if its entries are stored, as that moves the state on.
+        self.blocklist.upsert(entries_from_windows(materialize(windows), f"{now}L", self.rule), now, micro_batch)
 
 
 class LiveMarker(StreamJob):
-    """Stores every request, late or not, with whether its address is listed at this moment."""
+    """Stores every request, late or not, with whether its address is listed at this moment.
+
+    It calls ``keep_pace`` before each micro-batch, which is how it is kept from running through a backlog faster than
+    detection does.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, parser: str, blocklist: Blocklist, sink: MarkedSink, clock: Clock
@@ -60,11 +68,14 @@ class LiveMarker(StreamJob):
         self.blocklist = blocklist
         self.sink = sink
         self.clock = clock
+        self.keep_pace: Callable[[], object] | None = None
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return parse_messages(stream, self.parser).writeStream.foreachBatch(self._mark)
 
     def _mark(self, requests: DataFrame, micro_batch: int) -> None:
+        if self.keep_pace:
+            self.keep_pace()
         self.sink.append(mark_listed(requests, self.blocklist.listed(int(self.clock()))), micro_batch)
 
 
@@ -81,11 +92,35 @@ class LiveService:
         sink: MarkedSink | None = None,
         clock: Clock = time.time,
     ) -> None:
-        self.blocklist = blocklist or StoredBlocklist(spark, f"{folder}/blocklist")
+        self.blocklist = blocklist or StoredBlocklist(spark, f"{folder}/blocklist", rule)
         self.marked = sink or AppendTable(spark, f"{folder}/marked", MARKED_REQUESTS)
         self.detector = LiveDetector(spark, f"{folder}/detector", rule, parser, self.blocklist, clock)
         self.marker = LiveMarker(spark, f"{folder}/marker", parser, self.blocklist, self.marked, clock)
 
     def run(self, topic: Source, every_s: int | None = None) -> None:
-        """Run both queries and wait. When catching up, detection finishes first."""
-        run_together([(self.detector, topic), (self.marker, topic)], every_s)
+        """Run both queries side by side and wait: live, or by default until they have caught up."""
+        if every_s is not None:
+            run_together([(self.detector, topic), (self.marker, topic)], every_s)
+            return
+        with self.working_off(topic, every_s=None) as wait:
+            wait()
+
+    @contextmanager
+    def working_off(self, topic: Source, every_s: int | None = 0) -> Iterator[Callable[[], None]]:
+        """Keep both queries running on a backlog, and give a function that waits until they have caught up.
+
+        Marking is the cheaper half. Left alone it would pass hours of requests before their bots were found, so here
+        it lets detection go first on whatever has come in.
+        """
+        with side_by_side([(self.detector, topic)], every_s) as (detecting,):
+            self.marker.keep_pace = detecting.processAllAvailable
+            try:
+                with side_by_side([(self.marker, topic)], every_s) as (marking,):
+
+                    def wait() -> None:
+                        detecting.processAllAvailable()
+                        marking.processAllAvailable()
+
+                    yield wait
+            finally:
+                self.marker.keep_pace = None

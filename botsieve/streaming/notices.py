@@ -19,6 +19,8 @@ class NoticeFeed(StreamJob):
     release goes out, and its address is forgotten, once the clock has passed it without a renewal.
     """
 
+    needs_order = True
+
     def __init__(self, spark: SparkSession, folder: str, rule: Rule = DEFAULT_RULE) -> None:
         super().__init__(spark, folder)
         self.ttl_s = rule.ttl_s

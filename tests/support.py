@@ -171,3 +171,7 @@ def failing_write(target: str, published: bool = False) -> Iterator[None]:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def spark_jobs_so_far(spark: SparkSession) -> int:
+    return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()

@@ -37,6 +37,10 @@ def test_a_query_takes_rule_changes_and_writes_its_result(spark, odd_dir, tmp_pa
         ("query bot_windows data --window-s 0", "window_s must be"),
         ("land topic job --dump --kafka broker.invalid:9092", "exclude each other"),
         ("land topic job --every -1", "must not be negative"),
+        ("detect topic job --every 1 --end-of-input", "exclude each other"),
+        ("detect topic job --per-batch --redis bots", "exclude each other"),
+        ("land topic job --max-files 0", "at least 1"),
+        ("compact nowhere", "holds no table"),
         ("query bot_windows nowhere", "nowhere/web_requests.parquet"),
     ],
 )
@@ -57,11 +61,26 @@ def test_limits_and_connector_options_reach_the_source():
 def test_deploy_takes_log_files_to_marked_requests(spark, tmp_path):
     (tmp_path / "logs").mkdir()
     (tmp_path / "logs" / "1.json").write_text(as_log(hits(3, "bot", 0) + hits(2, "person", 0)))
-    cli.main(["deploy", str(tmp_path / "logs"), str(tmp_path / "job"), "--threshold", "3"])
+    cli.main(["deploy", str(tmp_path / "logs"), str(tmp_path / "job"), "--threshold", "3", "--end-of-input"])
     marked = spark.read.parquet(str(tmp_path / "job" / "marked"))
     assert bag(marked.select("ip", "is_bot")) == {("bot", True): 3, ("person", False): 2}
 
 
+def test_detect_feeds_mark_through_a_store(spark, tmp_path, capsys):
+    logs, topic, store, marker = (str(tmp_path / name) for name in ("logs", "topic", "store", "marker"))
+    (tmp_path / "logs").mkdir()
+    (tmp_path / "logs" / "1.json").write_text(as_log(hits(25, "10.0.0.1", 0) + hits(2, "10.0.0.2", 0)))
+    cli.main(["collect", logs, topic, str(tmp_path / "collector")])
+    cli.main(["detect", topic, str(tmp_path / "detector"), "--store", store, "--max-files", "1", "--end-of-input"])
+    cli.main(["mark", topic, marker, store])
+    cli.main(["compact", marker])
+    marked = spark.read.parquet(f"{marker}/marked")
+    assert bag(marked.select("ip", "is_bot")) == {("10.0.0.1", True): 25, ("10.0.0.2", False): 2}
+
+    cli.main(["bots", store])
+    assert "10.0.0.1" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     ("arguments", "job", "source", "rule"),
     [

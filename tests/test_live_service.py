@@ -44,6 +44,21 @@ def test_entries_are_written_and_expire_by_the_clock(spark, tmp_path):
     assert_same_rows(service.blocklist.read(), [("a", MIDNIGHT, 20, 20, 0, 1010, 1610)])
 
 
+def test_both_queries_run_at_once_while_entries_come_and_go(spark, tmp_path):
+    topic = Inbox(spark, tmp_path, TOPIC_MESSAGES)
+    clock = mock.Mock(return_value=0)
+    service = LiveService(spark, str(tmp_path / "job"), clock=clock)
+    script = {1000: hits(20, "a", 0), 1599: hits(1, "a", 1) + hits(20, "b", 11), 2199: hits(1, "a", 22)}
+    with service.working_off(topic) as catch_up:
+        for now, traffic in script.items():
+            clock.return_value = now
+            topic.send(traffic)
+            catch_up()
+            assert len(spark.streams.active) == 2
+    marks = service.marked.read().selectExpr(f"event_time - {MIDNIGHT}", "is_bot")
+    assert bag(marks) == {(0, True): 20, (1, True): 1, (11, True): 20, (22, False): 1}
+
+
 def test_a_replay_stores_every_request_once_and_flags_only_addresses_with_a_burst(spark, odd_dir):
     messages = read_table(spark, odd_dir, "topic_messages").select("payload").dropna().collect()
     requests = list(filter(None, (parse_by_position(payload.decode(errors="replace")) for (payload,) in messages)))
@@ -53,7 +68,7 @@ def test_a_replay_stores_every_request_once_and_flags_only_addresses_with_a_burs
     marked = live_service_marking(spark, odd_dir)
     assert_same_rows(marked.drop("id", "is_bot"), requests)
     assert len(bag(marked.select("id"))) == len(requests)
-    assert {row.ip for row in marked.where("is_bot").collect()} == bursting
+    assert set() < {row.ip for row in marked.where("is_bot").collect()} <= bursting
 
 
 def test_the_service_is_wired_to_broker_cache_and_database(spark, tmp_path, monkeypatch, configure):

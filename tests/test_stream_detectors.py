@@ -1,16 +1,35 @@
 """The two detectors as streaming jobs: any cut into micro-batches, stops, and crashes between their writes."""
 
-import time
+import os
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
+from botsieve.plans.replays_sql import STREAM_DETECT_AND_MARK
 from botsieve.rule import Rule
 from botsieve.schemas import TOPIC_MESSAGES, WEB_REQUESTS
+from botsieve.sources.blocklists import StoredBotSet
+from botsieve.sources.feeds import ParquetFeed
+from botsieve.sources.tables import table_path
+from botsieve.streaming.arrivals import Patience
 from botsieve.streaming.detection import AlertLogger, Detect, DetectAndMark
 from botsieve.streaming.detectors import PerBatchDetector, StatefulDetector
 from tests import brute_force
 from tests.odd_tables import odd_traffic
-from tests.support import MIDNIGHT, Inbox, assert_same_rows, bag, failing_write, hits, running_live, wait_until
+from tests.support import (
+    MIDNIGHT,
+    Inbox,
+    as_messages,
+    assert_same_rows,
+    bag,
+    failing_write,
+    hits,
+    run_sql,
+    running_live,
+    spark_jobs_so_far,
+    wait_until,
+)
 
 
 @pytest.mark.parametrize(
@@ -32,7 +51,7 @@ def test_micro_batches_may_end_in_the_middle_of_a_burst(spark, tmp_path, detecto
         topic.send(traffic[start:end])
 
     job = DetectAndMark(detector_class(spark, str(tmp_path / "job"), rule), parser="json")
-    job.run(topic)
+    job.run(topic, end_of_input=True)
     assert_same_rows(job.marked.read().select("ip", "event_time", "is_bot"), expected_marks(traffic, rule))
 
 
@@ -40,14 +59,14 @@ def test_the_main_job_survives_a_crash_before_each_of_its_writes(spark, tmp_path
     topic = Inbox(spark, tmp_path, TOPIC_MESSAGES)
 
     def restart():
-        job = DetectAndMark(StatefulDetector(spark, str(tmp_path / "job")), whole_batches=True)
-        job.run(topic)
+        job = DetectAndMark(StatefulDetector(spark, str(tmp_path / "job")))
+        job.run(topic, end_of_input=True)
         return job
 
     topic.send(hits(12, "slow", 0) + hits(20, "quick", 0))
     stored_first = bag(restart().marked.read())
     topic.send(hits(8, "slow", 1, arrival=10) + hits(1, "quick", 595) + hits(1, "quick", 600))
-    for write in ("open_windows", "blocklist/live", "marked"):
+    for write in ("progress", "open_windows", "blocklist/until", "marked"):
         with failing_write(write):
             restart()
     job = restart()
@@ -68,10 +87,11 @@ def test_closed_windows_and_expired_entries_leave_the_state(spark, tmp_path):
     topic.send(hits(20, "old", 0) + hits(1, "closed", 979) + hits(19, "open", 980) + hits(1, "clock", 999))
     topic.send(hits(30, "closed", 979, arrival=1000) + hits(1, "open", 981, arrival=1000))
     detector = StatefulDetector(spark, str(tmp_path / "job"))
-    Detect(detector, whole_batches=True).run(topic)
+    Detect(detector).run(topic, end_of_input=True)
 
-    assert_same_rows(detector.windows.table.read().select("ip", "requests"), [("open", 20), ("clock", 1)])
-    assert_same_rows(detector.blocklist.listed(now=0).select("ip"), [("open",)])
+    assert_same_rows(detector.windows.read().select("ip", "requests"), [("open", 20), ("clock", 1)])
+    assert_same_rows(detector.blocklist.listed(MIDNIGHT + 1000).select("ip"), [("open",)])
+    assert not detector.blocklist.writes.read(live_at=MIDNIGHT + 1800).inputFiles()
     ever_listed = detector.blocklist.read().select("ip", "flagged_at")
     assert_same_rows(ever_listed, [("old", MIDNIGHT), ("open", MIDNIGHT + 1000)])
 
@@ -80,53 +100,105 @@ def test_a_crash_while_deciding_the_held_batch_loses_and_doubles_nothing(spark,
     feed = Inbox(spark, tmp_path, WEB_REQUESTS)
     feed.send(hits(20, "a", 0))
     with failing_write("alerts"):
-        AlertLogger(spark, str(tmp_path / "job")).run(feed)
+        AlertLogger(spark, str(tmp_path / "job")).run(feed, end_of_input=True)
     feed.send(hits(1, "a", 1, arrival=10))
     job = AlertLogger(spark, str(tmp_path / "job"))
-    job.run(feed)
+    job.run(feed, end_of_input=True)
 
     alerts = job.log.read().select("batch_start", "requests", "is_first")
     assert_same_rows(alerts, [(MIDNIGHT, 20, True), (MIDNIGHT + 10, 21, False)])
 
 
-def test_a_batch_that_began_after_the_run_did_stays_held_back(spark, tmp_path):
-    soon = int(time.time()) // 10 * 10 + 3600 - MIDNIGHT
-    feed = Inbox(spark, tmp_path, WEB_REQUESTS)
-    job = AlertLogger(spark, str(tmp_path / "job"))
-    feed.send(hits(20, "a", soon))
-    job.run(feed)
-    assert job.log.read().isEmpty()
+@pytest.mark.parametrize("detector_class", [StatefulDetector, PerBatchDetector])
+def test_a_stop_inside_a_batch_changes_nothing(spark, tmp_path, detector_class):
+    topic = Inbox(spark, tmp_path, TOPIC_MESSAGES)
+
+    def restart(traffic):
+        topic.send(traffic)
+        job = DetectAndMark(detector_class(spark, str(tmp_path / "job")))
+        job.run(topic)
+        return bag(job.marked.read().select("ip", "is_bot"))
+
+    assert not restart(hits(12, "a", 0))
+    assert restart(hits(12, "a", 1) + hits(1, "next batch", 10)) == {("a", True): 24}
+
+
+@pytest.mark.parametrize("max_files", [1, 2, None])
+def test_the_file_limit_changes_nothing_with_a_file_per_partition(spark, sample_dir, tmp_path, max_files):
+    messages = pq.read_table(table_path(sample_dir, "topic_messages"))
+    (tmp_path / "topic").mkdir()
+    for partition in messages["partition_no"].unique().to_pylist():
+        file = tmp_path / "topic" / f"partition {partition} 100%.parquet"
+        pq.write_table(messages.filter(pc.field("partition_no") == partition), file)
+        os.utime(file, (MIDNIGHT, MIDNIGHT))
+    job = DetectAndMark(StatefulDetector(spark, str(tmp_path / "job")))
+    job.run(ParquetFeed(spark, str(tmp_path / "topic"), TOPIC_MESSAGES, max_files), end_of_input=True)
+    assert_same_rows(job.marked.read(), run_sql(STREAM_DETECT_AND_MARK, sample_dir))
+    assert job.progress.stragglers == 0 and not list((tmp_path / "job" / "held").iterdir())
+
+
+def test_a_lagging_partition_is_awaited_until_patience_ends_and_then_reported(spark, tmp_path, caplog):
+    topic = Inbox(spark, tmp_path, TOPIC_MESSAGES)
+    job = DetectAndMark(StatefulDetector(spark, str(tmp_path / "job")), patience=Patience(max_lag_s=100))
+    topic.add(as_messages(hits(12, "a", 0) + hits(1, "b", 100)) + as_messages(hits(1, "a", 0), partition=1))
+    job.run(topic)
+    assert job.marked.read().isEmpty()
+
+    topic.add(as_messages(hits(7, "a", 5), first_offset=1, partition=1))
+    topic.add(as_messages(hits(1, "b", 110), first_offset=13))
+    job.run(topic)
+    assert bag(job.marked.read().select("ip", "is_bot")) == {("a", True): 20, ("b", False): 1}
+
+    topic.add(as_messages(hits(2, "straggler", 50), first_offset=8, partition=1))
+    job.run(topic)
+    assert job.marked.read().where("ip = 'straggler'").count() == job.progress.stragglers == 2
+    assert "2 requests arrived for batches that were decided already" in caplog.text
+
+
+@pytest.mark.parametrize("detector_class", [StatefulDetector, PerBatchDetector])
+def test_a_trigger_takes_few_spark_jobs_and_rewrites_no_entry(spark, tmp_path, detector_class):
+    topic = Inbox(spark, tmp_path, TOPIC_MESSAGES)
+    job = DetectAndMark(detector_class(spark, str(tmp_path / "job"), store=str(tmp_path / "store")))
+    topic.send(hits(21, "a", 0) + hits(21, "b", 10))
+    job.run(topic)
+    topic.send(hits(1, "c", 20))
+    before = spark_jobs_so_far(spark)
+    job.run(topic)
+    assert spark_jobs_so_far(spark) - before <= 14
 
-    feed.send(hits(5, "a", soon + 1) + hits(1, "b", soon + 10))
-    job.run(feed)
-    assert_same_rows(job.log.read().select("ip", "requests"), [("a", 25)])
+    job.run(topic, end_of_input=True)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "store")).select("ip", "load"), [("a", 0), ("b", 1)])
+    assert not list((tmp_path / "store").rglob("load=2"))
 
 
 def test_a_live_job_decides_its_last_batch_when_the_input_falls_quiet(spark, tmp_path):
     feed = Inbox(spark, tmp_path, WEB_REQUESTS)
-    job = AlertLogger(spark, str(tmp_path / "job"), Rule(batch_s=1))
+    job = AlertLogger(spark, str(tmp_path / "job"), Rule(batch_s=1), Patience(idle_s=2))
     with running_live(spark, job, feed):
         feed.send(hits(20, "a", 0))
-        wait_until(lambda: job.log.has_load(1))
+        wait_until(lambda: job.log.has_load(0))
     assert_same_rows(job.log.read().select("ip", "requests"), [("a", 20)])
 
 
-def test_the_bot_set_outlives_a_crash_and_is_renewed_only_by_bots(spark, tmp_path):
+def test_the_bot_set_outlives_a_crash_and_is_renewed_only_by_bots(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(StoredBotSet, "STEPS_PER_SNAPSHOT", 2)
     topic = Inbox(spark, tmp_path, TOPIC_MESSAGES)
 
     def restart():
         detector = PerBatchDetector(spark, str(tmp_path / "job"))
-        Detect(detector, whole_batches=True).run(topic)
+        Detect(detector).run(topic, end_of_input=True)
         return detector.bot_set
 
     topic.send(hits(21, "a", 0) + hits(21, "b", 590) + hits(12, "split", 600))
     topic.send(hits(12, "split", 601, arrival=610) + hits(21, "c", 1180) + hits(20, "at the limit", 1700))
-    with failing_write("bot_set/live/v2"):
+    with failing_write("bot_set/_members"):
         restart()
     members = [(MIDNIGHT + 1780, ip) for ip in "abc"]
-    assert_same_rows(restart().live.read().drop("summary"), members)
+    listed = restart().listed(MIDNIGHT + 1779)
+    assert_same_rows(listed.drop("summary"), members)
+    assert all("/_members/" in file for file in listed.inputFiles())
 
     topic.send(hits(1, "a", 1780))
     bot_set = restart()
-    assert bot_set.live.read().isEmpty()
+    assert bot_set.listed(MIDNIGHT + 1780).isEmpty()
     assert_same_rows(bot_set.read().drop("summary"), members)

@@ -1,15 +1,19 @@
 """The collector, the whole deployment, and the topic's other consumers."""
 
+import json
 import os
 
 import pytest
 
-from botsieve.schemas import OFFSET_COMMITS, TOPIC_MESSAGES
+from botsieve.operators.parsing import TYPED
+from botsieve.schemas import OFFSET_COMMITS, TOPIC_MESSAGES, WEB_REQUESTS
 from botsieve.sources.logs import LogFolder
+from botsieve.sources.topics import KafkaTopic
 from botsieve.streaming.collector import Collector, Deployment
 from botsieve.streaming.consumers import BlocklistMarker, RequestLander, ResumingConsumer
-from botsieve.streaming.detection import DetectAndMark
+from botsieve.streaming.detection import Detect, DetectAndMark
 from botsieve.streaming.detectors import StatefulDetector
+from botsieve.streaming.job import side_by_side
 from tests.support import (
     MIDNIGHT,
     Inbox,
@@ -52,8 +56,9 @@ def test_a_deployment_resumes_after_its_second_stage_fails(spark, tmp_path):
     logs = tmp_path / "logs"
 
     def restart():
-        marker = DetectAndMark(StatefulDetector(spark, str(tmp_path / "marker")), whole_batches=True)
-        Deployment(Collector(spark, str(tmp_path / "collector")), marker).run(LogFolder(spark, str(logs)))
+        marker = DetectAndMark(StatefulDetector(spark, str(tmp_path / "marker")))
+        deployment = Deployment(Collector(spark, str(tmp_path / "collector")), marker)
+        deployment.run(LogFolder(spark, str(logs)), end_of_input=True)
         return marker.marked.read()
 
     land(logs, "1.json", as_log(hits(12, "a", 0)), 20)
@@ -135,3 +140,61 @@ def test_a_second_restart_from_the_stored_positions_reads_only_what_is_new(spark
     second = ResumingConsumer(spark, str(tmp_path / "second"), "group", first.positions())
     second.run(topic)
     assert_same_rows(second.requests.read().select("msg_offset"), [(204,)])
+
+
+def test_a_stop_does_not_move_the_start_of_an_uncommitted_partition(spark, tmp_path):
+    topic = Inbox(spark, tmp_path, TOPIC_MESSAGES)
+    commits = frame(spark, [("group", 0, 0, moment(MIDNIGHT + 20))], OFFSET_COMMITS)
+    for partition, seconds in [(0, [100]), (1, [20, 100, 101])]:
+        topic.add(as_messages([hit for second in seconds for hit in hits(1, "a", second)], partition=partition))
+        job = ResumingConsumer(spark, str(tmp_path / "job"), "group", commits)
+        job.run(topic)
+    assert_same_rows(job.requests.read().select("partition_no", "msg_offset"), [(0, 0), (1, 1), (1, 2)])
+
+
+def test_a_group_without_commits_takes_what_is_published_after_its_start(spark, tmp_path):
+    topic = Inbox(spark, tmp_path, TOPIC_MESSAGES)
+    commits = frame(spark, [("another group", 0, 0, moment(MIDNIGHT))], OFFSET_COMMITS)
+    present = as_messages(hits(2, "a", 50))
+    later = as_messages(hits(1, "a", 50), first_offset=2) + as_messages(hits(1, "a", 0), first_offset=7, partition=1)
+    for messages in (present, later):
+        topic.add(messages)
+        job = ResumingConsumer(spark, str(tmp_path / "job"), "group", commits)
+        job.run(topic)
+    assert_same_rows(job.requests.read().select("partition_no", "msg_offset"), [(0, 2), (1, 7)])
+
+
+def test_start_positions_reach_the_scan_and_the_broker(spark, tmp_path):
+    topic = Inbox(spark, tmp_path, TOPIC_MESSAGES)
+    topic.send(hits(3, "a", 0))
+    commits = frame(spark, [("group", 0, 2, moment(MIDNIGHT))], OFFSET_COMMITS)
+    query = ResumingConsumer(spark, str(tmp_path / "job"), "group", commits).start(topic)
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert "PushedFilters: [Or(And(EqualTo(partition_no,0),GreaterThanOrEqual(msg_offset,2))" in plan
+
+    kafka = KafkaTopic(spark, "broker.invalid:9092", "requests", partitions=3).starting_at({1: 500}, 0)
+    assert json.loads(kafka.options["startingOffsets"]) == {"requests": {"0": -1, "1": 500, "2": -1}}
+
+
+def test_a_separate_marker_waits_for_the_detector_and_flags_its_bots(spark, tmp_path):
+    (tmp_path / "other").mkdir()
+    topic, traffic = Inbox(spark, tmp_path, TOPIC_MESSAGES), Inbox(spark, tmp_path / "other", WEB_REQUESTS)
+    blocklist = str(tmp_path / "blocklist")
+    detection = Detect(StatefulDetector(spark, str(tmp_path / "detection"), store=blocklist))
+
+    def marker():
+        return BlocklistMarker(spark, str(tmp_path / "marking"), blocklist, parser=TYPED)
+
+    traffic.send([hit for second in (9, 10, 609, 610) for hit in hits(1, "a", second)])
+    with side_by_side([(detection, topic)], every_s=0) as (detecting,):
+        marker().run(traffic)
+        assert marker().marked.read().isEmpty()
+
+        topic.send(hits(20, "a", 19) + hits(1, "clock", 700))
+        detecting.processAllAvailable()
+        with failing_write("marked"):
+            marker().run(traffic)
+        marker().run(traffic)
+    marks = marker().marked.read().selectExpr(f"event_time - {MIDNIGHT}", "is_bot")
+    assert_same_rows(marks, [(9, False), (10, True), (609, True), (610, False)])

@@ -1,9 +1,15 @@
 """The other stateful jobs: what they store as the stream runs, what they forget, and how they resume."""
 
+import pytest
+
+from botsieve.plans import replays_sql
 from botsieve.plans.detection_sql import WINDOW_COUNTS
-from botsieve.plans.replays import DELIVERIES_SETTING, stream_window_counts
+from botsieve.plans.replays import stream_window_counts
 from botsieve.plans.replays_sql import LEAST_STREAMED_WINDOW_COUNTS
 from botsieve.schemas import BLOCKLIST_WRITES, WEB_REQUESTS
+from botsieve.sources.feeds import ParquetFeed
+from botsieve.sources.playback import Playback
+from botsieve.sources.tables import read_table
 from botsieve.streaming.aggregates import Sessionizer, SlidingDetector, WindowCounter
 from botsieve.streaming.clicks import UnviewedClickFinder
 from botsieve.streaming.notices import NoticeFeed
@@ -13,7 +19,7 @@ from tests.support import MIDNIGHT, Inbox, assert_same_rows, bag, failing_write,
 def test_window_counts_are_written_early_and_closed_windows_are_forgotten(spark, tmp_path):
     feed = Inbox(spark, tmp_path, WEB_REQUESTS)
     for seconds in ([100, 101], [125], [126], [103], [111]):
-        feed.send([hit for second in seconds for hit in hits(1, "a", second)])
+        feed.send([hit for second in seconds for hit in hits(1, "a", second, arrival=200)])
     for published in (False, True):
         with failing_write("load=2", published):
             WindowCounter(spark, str(tmp_path / "job")).run(feed)
@@ -26,8 +32,7 @@ def test_window_counts_are_written_early_and_closed_windows_are_forgotten(spark,
     assert spark.read.load(job.checkpoint, format="statestore").count() == 2
 
 
-def test_streamed_counts_lose_only_requests_whose_window_had_closed(spark, sample_dir, configure):
-    configure(DELIVERIES_SETTING, 6)
+def test_streamed_counts_lose_only_requests_whose_window_had_closed(spark, sample_dir):
     streamed, least, most = (
         {row[:3]: row[3:] for row in bag(rows)}
         for rows in (
@@ -43,6 +48,39 @@ def test_streamed_counts_lose_only_requests_whose_window_had_closed(spark, sampl
         assert counts[0] == counts[1] + counts[2]
 
 
+def test_a_playback_comes_in_ordered_micro_batches_of_which_only_recent_ones_are_in_the_state(
+    spark, sample_dir, tmp_path
+):
+    playback = Playback(spark, sample_dir, "web_requests")
+    (paths,) = playback.deliveries(1)
+    spans = sorted(playback.feed.spans(paths).values())
+    ends = [end for span in spans for end in (span.first, span.last)]
+    assert len(spans) >= 4 and ends == sorted(ends)
+
+    job = WindowCounter(spark, str(tmp_path / "job"))
+    job.run(playback.feed)
+    assert job.updates.last_load() == len(spans) - 1
+    state = spark.read.load(job.checkpoint, format="statestore")
+    assert state.selectExpr("min(unix_seconds(key.window.end))").first()[0] > spans[-1].first - 60
+
+
+@pytest.mark.parametrize(
+    ("job_class", "result", "sql"),
+    [
+        (SlidingDetector, SlidingDetector.latest, replays_sql.STREAM_SLIDING_BOTS),
+        (Sessionizer, Sessionizer.sessions, replays_sql.STREAM_IP_SESSIONS),
+        (UnviewedClickFinder, UnviewedClickFinder.clicks, replays_sql.STREAM_CLICKS_WITHOUT_VIEW),
+    ],
+    ids=["sliding", "sessions", "clicks"],
+)
+def test_files_that_overlap_in_time_are_read_together(spark, odd_dir, tmp_path, caplog, job_class, result, sql):
+    read_table(spark, odd_dir, "web_requests").repartition(4).write.parquet(str(tmp_path / "feed"))
+    job = job_class(spark, str(tmp_path / "job"))
+    job.run(ParquetFeed(spark, str(tmp_path / "feed"), WEB_REQUESTS, max_files=1))
+    assert_same_rows(result(job), run_sql(sql, odd_dir))
+    assert "not in order of arrival" in caplog.text
+
+
 def test_sliding_windows_catch_a_straddling_burst_in_the_worst_disorder(spark, tmp_path):
     feed = Inbox(spark, tmp_path, WEB_REQUESTS)
     feed.send(hits(10, "a", -4) + hits(1, "far ahead", 5000, arrival=0))
@@ -105,3 +143,7 @@ def test_a_click_waits_for_its_view_and_old_views_are_forgotten(spark, tmp_path)
     job.run(feed)
     assert_same_rows(job.decided.read().select("ip"), [("no view",), ("too old",)])
     assert_same_rows(job.clicks().select("ip"), [("no view",), ("too old",), ("last",)])
+
+    feed.send(hits(1, "much later", 5000))
+    job.run(feed)
+    assert job.views.read().isEmpty()
