@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.models.features import as_vector
-from botsieve.session import materialize
+from botsieve.session import materialize, observe
+from botsieve.sources.versions import Versions
 
 TREES = 30
 TREE_DEPTH = 5
+UNDECIDED_SCORE = 0.5
 
 
 class BotClassifier:
@@ -22,17 +24,28 @@ class BotClassifier:
         self.features = features
 
     def train(self, examples: DataFrame, seed: int = 0) -> None:
-        """Fit to rows whose ``label`` is ``bot`` or ``human``, and save the model. The path must be new."""
+        """Fit to rows whose ``label`` is ``bot`` or ``human``, and save the model as the path's next version.
+
+        Unless both labels occur there is nothing to learn. That version has no forest, and favours neither label.
+        """
         labelled = examples.select(F.expr("double(label = 'bot') AS label"), as_vector(self.features).alias("features"))
-        # One blank example of each class acts as an even prior, and keeps the model defined when a class is missing.
-        blank = as_vector(dict.fromkeys(self.features, "0"))
-        prior = examples.sparkSession.range(0, 2, numPartitions=1).select(F.expr("double(id)"), blank)
-        forest = RandomForestClassifier(numTrees=TREES, maxDepth=TREE_DEPTH, minInstancesPerNode=3, seed=seed)
-        forest.fit(materialize(labelled.union(prior))).save(self.model_path)
+        labelled, classes = observe(labelled, both=F.expr("min(label) < max(label)"))
+        labelled = materialize(labelled)
+        with Versions(examples.sparkSession, self.model_path).adding() as version:
+            version.make()
+            if classes.get["both"]:
+                forest = RandomForestClassifier(numTrees=TREES, maxDepth=TREE_DEPTH, minInstancesPerNode=3, seed=seed)
+                forest.fit(labelled).save(version.child("forest").path)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Load the model and add ``score``, from 0 for a person to 1 for a bot. The rows may be a stream."""
-        model = RandomForestClassificationModel.load(self.model_path).setPredictionCol("").setRawPredictionCol("")
+        """Load the newest model and add ``score``, from 0 for a person to 1 for a bot. The rows may be a stream."""
+        version = Versions(rows.sparkSession, self.model_path).newest()
+        if version is None:
+            raise FileNotFoundError(f"no model has been trained in {self.model_path}")
+        forest = version.child("forest")
+        if not forest.exists():
+            return rows.withColumn("score", F.lit(UNDECIDED_SCORE))
+        model = RandomForestClassificationModel.load(forest.path).setPredictionCol("").setRawPredictionCol("")
         scored = model.transform(rows.withColumn("features", as_vector(self.features)))
         return scored.withColumn("score", vector_to_array(F.col("probability"))[1]).drop("features", "probability")
 

@@ -53,15 +53,15 @@ def describe_ips(requests: DataFrame, rule: Rule) -> DataFrame:
 def describe_minutes(requests: DataFrame) -> DataFrame:
     """One row per address and minute, from stored or streaming requests that have a ``happened_at``.
 
-    A stream cannot count distinct values, so active seconds and URLs each set one of 64 bits. That counts the
-    seconds exactly and the URLs roughly, with a state of fixed size.
+    A stream cannot count distinct values. Each active second sets one bit instead, which counts them exactly, and the
+    URLs go into a sketch of fixed size that is off by a few percent however many there are.
     """
     return (
         requests.groupBy("ip", F.window("happened_at", f"{MINUTE_S} seconds"))
         .agg(
             *request_counts(),
             F.expr(f"bit_count(bit_or(shiftleft(1L, int(pmod(event_time, {MINUTE_S}))))) AS seconds"),
-            F.expr("bit_count(bit_or(shiftleft(1L, int(xxhash64(url) & 63)))) AS urls"),
+            F.expr("least(approx_count_distinct(xxhash64(url)), count(*)) AS urls"),
             F.expr("max(event_time) - min(event_time) AS duration"),
         )
         .withColumn("minute_start", F.expr("unix_seconds(window.start)"))

@@ -4,13 +4,14 @@ from collections import Counter
 
 import numpy as np
 
-from botsieve.models.features import describe_ips
+from botsieve.models.features import MINUTE_FEATURES, describe_ips, describe_minutes
 from botsieve.models.unlabelled import cluster_ips, score_anomalies
 from botsieve.operators.requests import punctual_requests
 from botsieve.plans import replays, scoring
 from botsieve.rule import DEFAULT_RULE
 from botsieve.schemas import WEB_REQUESTS
 from botsieve.sources.tables import read_labels, read_table
+from botsieve.streaming.aggregates import with_watermark
 from botsieve.streaming.scoring import MinuteScorer, train_minute_model
 from tests.brute_force import area_under_roc, valid
 from tests.odd_tables import odd_tables, odd_traffic
@@ -37,6 +38,20 @@ def test_held_out_labels_do_not_change_any_score(spark, odd_dir, tmp_path):
     assert_same_rows(original.drop("label"), flipped.drop("label"))
 
 
+def test_the_classifier_is_trained_again_in_one_folder_and_invents_no_missing_label(spark, odd_dir, tmp_path):
+    work_dir = str(tmp_path / "work")
+    assert scoring.bot_classifier(spark, odd_dir, work_dir=work_dir).select("score").distinct().count() > 1
+    tables = odd_tables()
+    tables["ip_labels"] = [label for label in tables["ip_labels"] if label[1] == "bot"]
+    scores = scoring.bot_classifier(spark, write_tables(tmp_path, **tables), work_dir=work_dir).select("score")
+    assert_same_rows(scores.distinct(), [(0.5,)])
+
+
+def test_an_address_that_never_repeats_a_page_has_full_variety(spark):
+    requests = request_frame(spark, [hit for page in range(1000) for hit in hits(1, "gateway", 0, url=f"/{page}")])
+    assert describe_minutes(with_watermark(requests, 0)).selectExpr(MINUTE_FEATURES["variety"]).first()[0] > 0.9
+
+
 def test_anomaly_scores_rank_bots_first(spark, sample_dir):
     rows = scoring.ip_anomaly_scores(spark, sample_dir).collect()
     assert area_under_roc([(row.label, row.score) for row in rows]) >= 0.8
