@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.llm.edit_distance import MAX_EDITS, code_points, within_edits
-from botsieve.llm.frames import Workspace, column, document_key, pack, unpack
+from botsieve.llm.frames import Workspace, document_key, pack, unpack
 from botsieve.llm.text import WORD
 from botsieve.llm.workers import ship_library, whole_groups
 from botsieve.operators.joins import Lookup

@@ -26,8 +26,8 @@ BIN_BITS = 8
 BINS = 1 << BIN_BITS
 TILE_QUERIES = 256
 TILE_ROWS = 1024
-# Between vectors of no greater squared length, scores and their differences fit in 64 bits.
-MAX_SQUARED_LENGTH = 2.0**60
+# Up to this size, scores and their differences fit in 64 bits. Greater components and scores are held at it.
+LARGEST = 2**61
 EXACT_IN_DOUBLE = 2**53
 
 
@@ -59,11 +59,12 @@ class Grid:
 
 
 def quantize(vector: Column, scale: float) -> Column:
-    """Each component x as floor(scale * x), or as null if that is not a finite 64-bit number."""
+    """Each component x as floor(scale * x), or as null if x is not finite."""
 
     def whole(component: Column) -> Column:
         scaled = component.cast("double") * float(scale)
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        held = F.greatest(F.least(scaled, F.lit(LARGEST)), F.lit(-LARGEST))
+        return F.when(F.abs(component) < math.inf, F.floor(held))
 
     return F.transform(vector, whole)
 
@@ -83,9 +84,9 @@ def top_k_search(
     Ids and vectors are integers, so that scores are exact; see ``quantize``. Ties go to the smaller id. A query with
     fewer than ``k`` candidates gets them all. ``block_size`` and ``stripe_size`` only decide how the work is cut.
 
-    A row or query takes no part if its id, its vector or a component is null, or if it is so long that its scores
-    could overflow. Shorter vectors count as padded with zeros. A repeated query is answered once, while repeated rows
-    are separate candidates. Other columns are ignored, and either table may be empty.
+    A row or query takes no part if its id, its vector or a component is null. Shorter vectors count as padded with
+    zeros, and a score beyond ``LARGEST`` counts as that. A repeated query is answered once, while repeated rows are
+    separate candidates. Other columns are ignored, and either table may be empty.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -95,7 +96,7 @@ def top_k_search(
         queries, n_queries, longest_query = _store(_usable(queries, id_col, vector_col).distinct(), workspace)
         rows, n_rows, longest_row = _store(_usable(rows, id_col, vector_col), workspace)
         # The margin covers the rounding of the two lengths.
-        search = Search(k, math.ceil(longest_query * longest_row * (1 + 1e-9)) + 1, skip_own_id)
+        search = Search(k, min(math.ceil(longest_query * longest_row * (1 + 1e-9)) + 1, LARGEST), skip_own_id)
         blocks = max(1, math.ceil(n_queries / block_size))
         stripes = max(math.ceil(n_rows / stripe_size), math.ceil(spark.sparkContext.defaultParallelism / blocks))
         grid = Grid(blocks, stripes)
@@ -117,10 +118,9 @@ def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     vectors = vectors.select(column(id_col).cast("long").alias("id"), column(vector_col).alias("vector"))
     if not vectors.dtypes[1][1].endswith("int>"):
         raise TypeError(f"{vector_col} must be an array of integers; quantize it first")
-    # A null vector or component makes the sum null.
     squared = F.expr("aggregate(vector, 0D, (total, x) -> total + double(x) * double(x))")
     measured = vectors.select("id", F.col("vector").cast("array<long>"), squared.alias("squared"))
-    return measured.where(F.col("id").isNotNull() & (F.col("squared") <= MAX_SQUARED_LENGTH))
+    return measured.where("id IS NOT NULL AND NOT exists(vector, x -> x IS NULL)")
 
 
 def _store(vectors: DataFrame, workspace: Workspace) -> tuple[DataFrame, int, float]:
@@ -164,12 +164,21 @@ class _Cell:
                 tile = batch.slice(start, TILE_ROWS)
                 rows, row_ids = _matrix(tile["vector"], exact), tile["id"].to_numpy()
                 for part, (queries, query_ids, floors) in enumerate(parts):
-                    shared = min(queries.shape[1], rows.shape[1])
-                    margins = (queries[:, :shared] @ rows[:, :shared].T).astype(np.int64) - floors[:, None]
+                    margins = self._scores(queries, rows) - floors[:, None]
                     if self._search.skip_own_id:
                         margins[query_ids[:, None] == row_ids] = -1
                     yield part, row_ids, margins
 
+    def _scores(self, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        shared = min(queries.shape[1], rows.shape[1])
+        queries, columns = queries[:, :shared], rows[:, :shared].T
+        scores = (queries @ columns).astype(np.int64)
+        if self._search.bound < LARGEST:
+            return scores
+        # Integers wrap around silently, so a rough product has to tell which scores are too large.
+        rough = queries.astype(np.float64) @ columns
+        return np.where(abs(rough) < 2 * LARGEST, scores.clip(-LARGEST, LARGEST), np.sign(rough).astype(int) * LARGEST)
+
 
 def _matrix(vectors: pa.ListArray, dtype: type) -> np.ndarray:
     lengths = vectors.value_lengths().to_numpy()

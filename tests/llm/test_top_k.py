@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from botsieve.llm.top_k import top_k_search
+from botsieve.llm.top_k import LARGEST, top_k_search
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_same_rows, frame
 
@@ -14,7 +14,8 @@ VECTORS = "vec_id BIGINT, embedding ARRAY<BIGINT>"
 def brute_force(queries, rows, k, skip_own_id=True):
     for query_id, query in {(query_id, tuple(query)) for query_id, query in queries}:
         candidates = [row for row in rows if not (skip_own_id and row[0] == query_id)]
-        scored = sorted((-sum(map(int.__mul__, query, vector)), vec_id) for vec_id, vector in candidates)
+        products = ((sum(map(int.__mul__, query, vector)), vec_id) for vec_id, vector in candidates)
+        scored = sorted((-max(-LARGEST, min(product, LARGEST)), vec_id) for product, vec_id in products)
         yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(scored[:k], 1))
 
 
@@ -35,8 +36,8 @@ def test_scores_too_large_for_doubles_are_exact(spark):
 
 
 def test_odd_rows_and_fewer_candidates_than_wanted(spark):
-    usable = [(1, [1, 2]), (1, [1, 2]), (1, [-3]), (2, []), (3, [4, -5, 6])]
-    unusable = [(None, [1]), (4, None), (5, [1, None]), (6, [2**40])]
+    usable = [(1, [1, 2]), (1, [1, 2]), (1, [-3]), (2, []), (3, [4, -5, 6]), (6, [2**40]), (7, [-(2**41)])]
+    unusable = [(None, [1]), (4, None), (5, [1, None])]
     table = with_clashing_columns(frame(spark, usable + unusable, VECTORS))
     assert_same_rows(top_k_search(table, table, 10, skip_own_id=False), brute_force(usable, usable, 10, False))
 
