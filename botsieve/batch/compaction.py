@@ -5,8 +5,10 @@ from pyspark.sql import SparkSession
 from botsieve.batch.marked import CorrectableMarks
 from botsieve.batch.window_counts import WindowCountTable
 from botsieve.folders import Folder
-from botsieve.sources.stores import AppendTable
+from botsieve.sources.stores import AppendTable, KeyedTable
 from botsieve.sources.versions import RETIRED, Versions
+from botsieve.streaming.aggregates import SLIDING_WINDOWS, WINDOW_COUNTS, update_log
+from botsieve.streaming.scoring import MINUTE_SCORES
 
 # How far below a job's folder its tables can lie.
 DEEPEST_TABLE = 3
@@ -44,5 +46,10 @@ def _open(spark: SparkSession, path: str) -> AppendTable | None:
     partition_by = [name] if is_partition else []
     columns = spark.read.parquet(f"{path}/{files[0]}").dtypes + [(column, "string") for column in partition_by]
     plain = AppendTable(spark, path, ", ".join(map(" ".join, columns)), partition_by)
-    keyed = (CorrectableMarks(spark, path).table, WindowCountTable(spark, path).table)
-    return next((table for table in keyed if table.columns == plain.columns), plain)
+    return next((table for table in _keyed_tables(spark, path) if table.columns == plain.columns), plain)
+
+
+def _keyed_tables(spark: SparkSession, path: str) -> list[KeyedTable]:
+    """The library's kinds of keyed table. They are known by their columns, and their rows have to be combined."""
+    logs = [update_log(spark, path, schema) for schema in (WINDOW_COUNTS, SLIDING_WINDOWS, MINUTE_SCORES)]
+    return [CorrectableMarks(spark, path).table, WindowCountTable(spark, path).table, *logs]

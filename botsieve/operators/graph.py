@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from botsieve.operators.joins import Lookup, RepeatedJoin
 from botsieve.operators.windows import summarize_windows
 from botsieve.rule import Rule
-from botsieve.session import materialize, stage
+from botsieve.session import materialize, observe, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,17 +18,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.toDF("node", "neighbour"))
     steps: list[Lookup] = []
-    while not steps or not edges.isEmpty():
+    while True:
         leaders = Lookup(_choose_leaders(edges, seed=len(steps)), "node")
         steps.append(leaders)
         half_moved = leaders.join_to(edges).selectExpr("neighbour AS node", "leader AS neighbour")
-        # A checkpoint would keep Spark's size estimate, which each step cubes until planning no longer ends.
-        edges = stage(
+        moved, left = observe(
             leaders.join_to(half_moved)
             .where("leader != neighbour")
             .selectExpr("least(leader, neighbour) AS node", "greatest(leader, neighbour) AS neighbour")
-            .distinct()
+            .distinct(),
+            edges=F.count("*"),
         )
+        # A checkpoint would keep Spark's size estimate, which each step cubes until planning no longer ends.
+        edges = stage(moved)
+        if not left.get["edges"]:
+            break
     final = steps.pop()
     for step in reversed(steps):
         followed = final.join_to(step.rows.selectExpr("node AS member", "leader AS node"))

@@ -138,29 +138,44 @@ class AppendTable(StoredTable):
         return current
 
 
-class HourlyTable(AppendTable):
-    """A large keyed table, kept by the hour of one time column, to which a load adds only the keys that it changes.
+class KeyedTable(AppendTable):
+    """A table to which a load adds one row for each key that it changes, and nothing else.
 
     ``combine`` reduces the rows that several loads hold for a key to one. It is applied on reading, and for good by
     compaction.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, time_column: str, combine: Callable[[DataFrame], DataFrame]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        combine: Callable[[DataFrame], DataFrame],
+        partition_by: Sequence[str] = (),
     ) -> None:
-        super().__init__(spark, path, f"{schema}, hour BIGINT", partition_by=["hour"])
-        self._hour = floor_to(time_column, HOUR_S)
+        super().__init__(spark, path, schema, partition_by)
         self._combine = combine
 
-    def append(self, rows: DataFrame, load: int, keep_empty: bool = True) -> None:
-        """Add a load with one row per key. The rows are brought together by hour first, with large hours split."""
-        super().append(rows.withColumn("hour", self._hour).hint("rebalance", "hour"), load, keep_empty)
-
     def _read_folders(self, names: Sequence[str]) -> DataFrame:
         rows = super()._read_folders(names)
-        if len({name.split("/")[0] for name in names}) < 2:
-            return rows
-        return self._combine(rows).withColumn("hour", self._hour)
+        return self._combine(rows) if len({name.split("/")[0] for name in names}) > 1 else rows
+
+
+class HourlyTable(KeyedTable):
+    """A large keyed table that is kept by the hour of one time column, so that single hours can be read."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, time_column: str, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        super().__init__(spark, path, f"{schema}, hour BIGINT", lambda rows: self._with_hour(combine(rows)), ["hour"])
+        self.time_column = time_column
+
+    def append(self, rows: DataFrame, load: int, keep_empty: bool = True) -> None:
+        """Add a load. Its rows are brought together by hour first, with large hours split."""
+        super().append(self._with_hour(rows).hint("rebalance", "hour"), load, keep_empty)
+
+    def _with_hour(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("hour", floor_to(self.time_column, HOUR_S))
 
 
 def hours_of(rows: DataFrame, seconds: str) -> list[int]:

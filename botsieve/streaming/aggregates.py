@@ -11,7 +11,8 @@ from botsieve.folders import Folder
 from botsieve.functions.counts import COUNTS, IS_CLICK, request_counts
 from botsieve.operators.requests import CLOCK_TOLERANCE_S, punctual_requests, valid_requests
 from botsieve.rule import DEFAULT_RULE, Rule
-from botsieve.sources.stores import AppendTable
+from botsieve.schemas import column_names
+from botsieve.sources.stores import AppendTable, KeyedTable
 from botsieve.streaming.job import StreamJob
 
 # One punctual request can be as far ahead of its arrival as the next is behind. Waiting longer than that loses none.
@@ -50,16 +51,22 @@ def append_stateful(table: AppendTable, rows: DataFrame, micro_batch: int) -> No
         table.append(rows, micro_batch)
 
 
+def update_log(spark: SparkSession, path: str, schema: str) -> KeyedTable:
+    """The updates of an aggregate whose first two columns are its key. The latest is the one with most requests."""
+    columns = column_names(schema)
+    latest = [F.expr(f"max_by({value}, requests) AS {value}") for value in columns[2:]]
+    return KeyedTable(spark, path, schema, lambda updates: updates.groupBy(*columns[:2]).agg(*latest))
+
+
 class UpdatingJob(StreamJob):
     """Stores, after each micro-batch, the rows of an aggregate that it changed. So a row appears before it is final."""
 
     settings = UPDATE_MODE_SETTINGS
     needs_order = True
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: tuple[str, ...]) -> None:
+    def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
         super().__init__(spark, folder)
-        self.key = key
-        self.updates = AppendTable(spark, f"{folder}/updates", schema)
+        self.updates = update_log(spark, f"{folder}/updates", schema)
 
     @abstractmethod
     def aggregate(self, stream: DataFrame) -> DataFrame:
@@ -70,16 +77,15 @@ class UpdatingJob(StreamJob):
         return changes.foreachBatch(partial(append_stateful, self.updates))
 
     def latest(self) -> DataFrame:
-        """Every row as it was last updated, which is when it held the most requests."""
-        values = [column for column in self.updates.columns if column not in self.key]
-        return self.updates.read().groupBy(*self.key).agg(*(F.expr(f"max_by({v}, requests) AS {v}") for v in values))
+        """Every row as it was last updated. After a compaction each is stored once, and reading takes no shuffle."""
+        return self.updates.read()
 
 
 class WindowCounter(UpdatingJob):
     """Keeps running counts per address and window, waiting for late requests as long as the rule says."""
 
     def __init__(self, spark: SparkSession, folder: str, rule: Rule = DEFAULT_RULE) -> None:
-        super().__init__(spark, folder, WINDOW_COUNTS, key=("ip", "window_start"))
+        super().__init__(spark, folder, WINDOW_COUNTS)
         self.rule = rule
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
@@ -96,7 +102,7 @@ class SlidingDetector(UpdatingJob):
     WINDOWS_PER_ROW = 15
 
     def __init__(self, spark: SparkSession, folder: str, rule: Rule = DEFAULT_RULE, slide_s: int = 2) -> None:
-        super().__init__(spark, folder, SLIDING_WINDOWS, key=("ip", "window_start"))
+        super().__init__(spark, folder, SLIDING_WINDOWS)
         self.rule = rule
         self.slide_s = slide_s
 

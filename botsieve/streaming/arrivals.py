@@ -123,6 +123,10 @@ class ArrivalBatchJob(StreamJob):
     def announce(self, complete_before: int | None) -> None:
         """Called when all batches before the given one are decided, or with None at the end of the input."""
 
+    def has_earlier_output(self) -> bool:
+        """Whether an earlier run has left anything in the places that this job writes to."""
+        return bool(Folder(self.spark, self.checkpoint).find("commits/[0-9]*"))
+
     def first_incomplete(self) -> int:
         """The start of the earliest batch to which input can still come."""
         unread = [span.first - span.first % self.batch_s for span in self._backlog.spans()] if self._backlog else []
@@ -137,6 +141,8 @@ class ArrivalBatchJob(StreamJob):
         self._refuse_tables_without_checkpoint()
         self._source, self._backlog = source, source.backlog(self.checkpoint)
         self.progress = self._load()
+        if self.progress.micro_batch < 0 and self.has_earlier_output():
+            raise RuntimeError(f"{self.folder} has no progress, so its steps would repeat the numbers of stored ones")
         self._run_due_step()
         self.announce(self.progress.complete_before)
         self._last_input = time.monotonic()

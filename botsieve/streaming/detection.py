@@ -32,6 +32,9 @@ class Detect(ArrivalBatchJob):
     def decide(self, step: Step) -> None:
         self.detector.detect(step)
 
+    def has_earlier_output(self) -> bool:
+        return super().has_earlier_output() or self.detector.has_published()
+
     def announce(self, complete_before: int | None) -> None:
         self.detector.announce(complete_before)
 

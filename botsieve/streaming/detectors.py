@@ -60,6 +60,10 @@ class Detector(ABC):
     def blocked(self, step: Step) -> Coverage | BotSet:
         """Who was blocked when, during the step that was detected last."""
 
+    @abstractmethod
+    def has_published(self) -> bool:
+        """Whether the store holds any write."""
+
     def announce(self, complete_before: int | None) -> None:
         """Tell the readers of the store how far detection has come, if they can wait for that."""
         return
@@ -94,6 +98,9 @@ class StatefulDetector(Detector):
     def blocked(self, step: Step) -> Coverage:
         return self.blocklist.between(step.first, step.last)
 
+    def has_published(self) -> bool:
+        return not self.blocklist.writes.read().isEmpty()
+
     def announce(self, complete_before: int | None) -> None:
         self.blocklist.announce(complete_before)
 
@@ -113,3 +120,6 @@ class PerBatchDetector(Detector):
 
     def blocked(self, step: Step) -> BotSet:
         return self.bot_set.during(step.number)
+
+    def has_published(self) -> bool:
+        return self.bot_set.writes.last_load() is not None

@@ -19,7 +19,7 @@ class MinuteScorer(UpdatingJob):
     """Reads typed requests and scores each address's current minute again whenever it grows."""
 
     def __init__(self, spark: SparkSession, folder: str, model_path: str) -> None:
-        super().__init__(spark, folder, MINUTE_SCORES, key=("ip", "minute_start"))
+        super().__init__(spark, folder, MINUTE_SCORES)
         self.classifier = BotClassifier(model_path, MINUTE_FEATURES)
 
     def aggregate(self, stream: DataFrame) -> DataFrame:

@@ -106,4 +106,4 @@ def test_a_minute_scores_the_same_whether_it_arrives_whole_or_across_a_restart(s
 
     split, whole = job.latest().orderBy("ip").drop("ip").collect()
     assert split == whole
-    assert whole.score > job.updates.read().where("requests = 1").first().score
+    assert whole.score > spark.read.parquet(job.updates.folder.path).where("requests = 1").first().score

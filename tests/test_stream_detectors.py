@@ -169,6 +169,8 @@ def test_a_trigger_takes_few_spark_jobs_and_rewrites_no_entry(spark, tmp_path, d
     job.run(topic, end_of_input=True)
     assert_same_rows(spark.read.parquet(str(tmp_path / "store")).select("ip", "load"), [("a", 0), ("b", 1)])
     assert not list((tmp_path / "store").rglob("load=2"))
+    with pytest.raises(RuntimeError, match="repeat the numbers"):
+        Detect(detector_class(spark, str(tmp_path / "second job"), store=str(tmp_path / "store"))).run(topic)
 
 
 def test_a_live_job_decides_its_last_batch_when_the_input_falls_quiet(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 import pytest
 
+from botsieve.batch.compaction import compact_tables
 from botsieve.plans import replays_sql
 from botsieve.plans.detection_sql import WINDOW_COUNTS
 from botsieve.plans.replays import stream_window_counts
@@ -27,10 +28,14 @@ def test_window_counts_are_written_early_and_closed_windows_are_forgotten(spark,
     job.run(feed)
 
     columns = (f"window_start - {MIDNIGHT}", "requests")
-    assert_same_rows(job.updates.read().selectExpr(*columns), [(100, 2), (120, 1), (120, 2), (110, 1)])
+    updates = str(tmp_path / "job" / "updates")
+    assert_same_rows(spark.read.parquet(updates).selectExpr(*columns), [(100, 2), (120, 1), (120, 2), (110, 1)])
     assert_same_rows(job.latest().selectExpr(*columns), [(100, 2), (120, 2), (110, 1)])
     assert spark.read.load(job.checkpoint, format="statestore").count() == 2
 
+    compact_tables(spark, job.folder)
+    assert_same_rows(spark.read.parquet(updates).selectExpr(*columns), [(100, 2), (120, 2), (110, 1)])
+
 
 def test_streamed_counts_lose_only_requests_whose_window_had_closed(spark, sample_dir):
     streamed, least, most = (
