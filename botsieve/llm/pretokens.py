@@ -11,17 +11,20 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
-CLASS_PATTERNS = {LETTER: r"\p{L}+", NUMBER: r"\p{N}+", SPACE: r"\s+"}
+CLASS_TESTS = {LETTER: pc.utf8_is_alpha, NUMBER: pc.utf8_is_numeric, SPACE: pc.utf8_is_space}
+SURROGATES = slice(0xD800, 0xE000)
+# Arrow takes these four control characters for white space, but Unicode does not.
+SEPARATOR_CONTROLS = slice(0x1C, 0x20)
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 
 
 def split_pretokens(texts: pa.LargeBinaryArray) -> tuple[pa.LargeBinaryArray, np.ndarray]:
     """The pre-tokens of some UTF-8 texts, and the bounds of each text's run among them."""
     content, text_offsets = bytes_and_offsets(texts)
-    character_offsets = np.append(np.flatnonzero(content & 0xC0 != 0x80), len(content))
+    character_offsets = _character_offsets(content)
     text_bounds = np.searchsorted(character_offsets, text_offsets)
     characters = np.frombuffer(content.tobytes().decode().encode("utf-32-le"), "<u4")
     starts = _starts(characters, text_bounds)
@@ -41,6 +44,10 @@ def binary_array(content: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArra
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def _character_offsets(utf8: np.ndarray) -> np.ndarray:
+    return np.append(np.flatnonzero(utf8 & 0xC0 != 0x80), len(utf8))
+
+
 def _starts(characters: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     classes = _class_table()[characters]
     is_bound = np.zeros(len(characters) + 1, bool)
@@ -66,10 +73,12 @@ def _starts(characters: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
 
 @cache
 def _class_table() -> np.ndarray:
-    """The class of every code point, by the Unicode version of the ``regex`` package."""
-    every_character = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
-    table = np.full(len(every_character), OTHER, np.uint8)
-    for character_class, pattern in CLASS_PATTERNS.items():
-        for run in regex.finditer(pattern, every_character):
-            table[run.start() : run.end()] = character_class
+    """The class of every code point, by the Unicode version that Arrow knows."""
+    table = np.full(sys.maxunicode + 1, OTHER, np.uint8)
+    points = np.delete(np.arange(len(table), dtype="<u4"), SURROGATES)
+    utf8 = np.frombuffer(points.tobytes().decode("utf-32-le").encode(), np.uint8)
+    characters = binary_array(utf8, _character_offsets(utf8)).cast(pa.large_string())
+    for character_class, test in CLASS_TESTS.items():
+        table[points[test(characters).to_numpy(zero_copy_only=False)]] = character_class
+    table[SEPARATOR_CONTROLS] = OTHER
     return table

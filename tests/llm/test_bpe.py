@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 from functools import cache
+from itertools import compress
 from pathlib import Path
 
 import pyarrow as pa
@@ -42,6 +43,16 @@ def test_pretokens_are_the_matches_of_the_pattern(texts):
         assert [piece.decode() for piece in own] == regex.findall(PATTERN, text)
 
 
+@pytest.mark.parametrize(("member", "pattern"), [("a", r"\p{L}"), ("1", r"\p{N}"), ("\t", r"\s")])
+def test_every_code_point_has_the_class_that_tiktoken_gives_it(member, pattern):
+    characters = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    bytewise = {bytes([byte]): byte for byte in range(256)}
+    matcher = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=bytewise, special_tokens={})
+    _, bounds = split_pretokens(pa.array([member + character for character in characters], pa.large_binary()))
+    joining = "".join(compress(characters, bounds[1:] - bounds[:-1] == 1))
+    assert joining == bytes(matcher.encode_ordinary("".join(characters))).decode()
+
+
 @pytest.mark.parametrize("rank_file", [RANK_FILE, "byte_bpe_multi_50k.tiktoken"])
 @settings(max_examples=200, deadline=None)
 @given(texts=TEXTS | st.lists(st.text(st.characters(exclude_categories=["Cn", "Cs"])), max_size=3))
