@@ -29,6 +29,9 @@ from botsieve.streaming.live import LiveService
 from botsieve.streaming.notices import NoticeFeed
 from botsieve.streaming.scoring import MinuteScorer, train_minute_model
 
+# The live service reads its clock once per micro-batch, so its results are only as fine as these.
+LEAST_LIVE_MICRO_BATCHES = 12
+
 
 def _replay(spark: SparkSession, data_dir: str, *readers: tuple[StreamJob, str]) -> None:
     """Run jobs side by side, each over the whole of its table."""
@@ -117,7 +120,7 @@ def stream_logs_to_marked_store(spark: SparkSession, data_dir: str, rule: Rule =
 
 def live_service_marking(spark: SparkSession, data_dir: str, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Run the wall-clock service on folders, with both queries active and the newest arrival as its clock."""
-    playback = Playback(spark, data_dir, "topic_messages")
+    playback = Playback(spark, data_dir, "topic_messages", LEAST_LIVE_MICRO_BATCHES)
     now = 0
     service = LiveService(spark, scratch_folder(spark, "live"), rule, clock=lambda: now)
     with service.working_off(playback.feed) as catch_up:

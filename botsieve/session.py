@@ -42,7 +42,7 @@ def local_settings(spark: SparkSession) -> dict[str, str]:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Only a local session may leave it unset, and then gets a new folder that is removed when the application ends.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -50,7 +50,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="botsieve-")
+        folder = Folder(spark, tempfile.gettempdir()).make_temporary_child(f"botsieve-{uuid.uuid4().hex}").path
     if not in_use:
         context.setCheckpointDir(folder)
     return folder

@@ -23,10 +23,10 @@ DELIVERIES = 2
 class Playback:
     """A table, cut into the files of a ``feed``. A micro-batch takes at most one file of bounded size per core."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, table: str) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str, table: str, least: int = LEAST_MICRO_BATCHES) -> None:
         rows = read_table(spark, data_dir, table)
         count = rows.count()
-        least = int(spark.conf.get(MICRO_BATCHES_SETTING, str(LEAST_MICRO_BATCHES)))
+        least = int(spark.conf.get(MICRO_BATCHES_SETTING, str(least)))
         self.micro_batches = max(least, _portions_for(spark, count))
         worthwhile = max(1, count // (self.micro_batches * LEAST_ROWS_PER_FILE))
         at_once = min(spark.sparkContext.defaultParallelism, worthwhile)
