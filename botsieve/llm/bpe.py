@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding. Both are one pass over the rows, without a shuffle.
 
-A task takes a few megabytes of text at a time, cuts them into pre-tokens and encodes each distinct one once: by a
+A task takes a megabyte of text at a time, cuts it into pre-tokens and encodes each distinct one once: by a
 minimal perfect hash if it is a whole token, and otherwise by a heap over its linked bytes. The vocabulary is
 broadcast; its size does not depend on the corpus.
 """
@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from botsieve.llm.frames import column
 from botsieve.llm.pretokens import binary_array, bytes_and_offsets, split_pretokens
@@ -21,33 +21,42 @@ from botsieve.llm.text import or_empty
 from botsieve.llm.vocabulary import Vocabulary
 from botsieve.llm.workers import ship_library
 
+TOKEN_IDS = "token_ids ARRAY<INT>"
+DECODED = "decoded BINARY"
+
 # About how many bytes of text, or ids, are worked on at once. A longer text is a slice of its own.
-SLICE_SIZE = 1 << 21
+SLICE_SIZE = 1 << 20
 
 
-def encode_texts(
-    docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", ids_col: str = "token_ids"
-) -> DataFrame:
-    """Replace each row's whole text by its token ids. There are no special tokens: their spellings are plain text.
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", decode: bool = False) -> DataFrame:
+    """Replace each row's whole text by its ``token_ids``. There are no special tokens: their spellings are plain text.
+
+    With ``decode``, the same task also adds what ``decode_ids`` would, which spares a second Python process.
 
     A null or empty text gives no ids, and bytes that are not UTF-8 are read as U+FFFD. Repeated rows stay. Other
-    columns pass through, unless one is named as the result. An empty table gives an empty one.
+    columns pass through, unless a result has the same name. An empty table gives an empty one.
     """
+
+    def convert(texts: pa.BinaryArray, shared: Vocabulary) -> list[pa.Array]:
+        ids = encode_batch(texts, shared)
+        return [ids, decode_batch(ids, shared)] if decode else [ids]
+
     text = F.make_valid_utf8(or_empty(column(text_col))).cast("binary")
     others = [name for name in docs.columns if name.lower() != text_col.lower()]
-    return _convert(docs, others, text, encode_batch, vocabulary, ids_col, ArrayType(IntegerType()))
+    return _convert(docs, others, text, convert, vocabulary, f"{TOKEN_IDS}, {DECODED}" if decode else TOKEN_IDS)
 
 
-def decode_ids(
-    encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids", bytes_col: str = "decoded"
-) -> DataFrame:
-    """Add the bytes that each row's ids stand for. They are UTF-8 unless the ids were cut inside a character.
+def decode_ids(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids") -> DataFrame:
+    """Add the bytes that each row's ids stand for, as ``decoded``. They are UTF-8 unless ids were cut in a character.
 
     Null ids give no bytes, and an id that the vocabulary lacks makes the row's result null. Other columns pass
-    through, unless one is named as the result.
+    through, unless the result has the same name.
     """
-    ids = F.coalesce(column(ids_col), F.array())
-    return _convert(encoded, encoded.columns, ids, decode_batch, vocabulary, bytes_col, BinaryType())
+
+    def convert(ids: pa.ListArray, shared: Vocabulary) -> list[pa.Array]:
+        return [decode_batch(ids, shared)]
+
+    return _convert(encoded, encoded.columns, F.coalesce(column(ids_col), F.array()), convert, vocabulary, DECODED)
 
 
 def encode_batch(texts: pa.BinaryArray, vocabulary: Vocabulary) -> pa.ListArray:
@@ -74,14 +83,17 @@ def _convert(
     rows: DataFrame,
     carried: list[str],
     source: Column,
-    convert: Callable[[pa.Array, Vocabulary], pa.Array],
+    convert: Callable[[pa.Array, Vocabulary], list[pa.Array]],
     vocabulary: Vocabulary,
-    name: str,
-    kind: DataType,
+    result_schema: str,
 ) -> DataFrame:
     """The ``carried`` columns, and ``source`` converted slice by slice, so that memory does not follow batch sizes."""
     ship_library(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+    results = StructType.fromDDL(result_schema)
+    carried = [name for name in carried if name.lower() not in results.names]
+    given = rows.select(*(column(name).alias(f"carried_{n}") for n, name in enumerate(carried)), source.alias("source"))
+    schema = StructType(given.schema.fields[:-1] + results.fields)
 
     def convert_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,11 +101,7 @@ def _convert(
             sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
             cuts = 1 + np.flatnonzero(np.diff(np.cumsum(sizes.to_numpy(), dtype=np.int64) // SLICE_SIZE))
             for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
-                part = batch.slice(start, end - start)
-                yield part.drop_columns("source").append_column("result", convert(part["source"], shared.value))
-
-    carried = [other for other in carried if other.lower() != name.lower()]
-    numbered = [column(other).alias(f"carried_{number}") for number, other in enumerate(carried)]
-    given = rows.select(*numbered, source.alias("source"))
-    schema = StructType([*given.schema.fields[:-1], StructField("result", kind)])
-    return given.mapInArrow(convert_batches, schema).toDF(*carried, name)
+                *others, part = batch.slice(start, end - start).columns
+                yield pa.record_batch(others + convert(part, shared.value), schema.names)
+
+    return given.mapInArrow(convert_batches, schema).toDF(*carried, *results.names)

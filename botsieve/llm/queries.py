@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsieve.llm import recipe
-from botsieve.llm.bpe import decode_ids, encode_texts
+from botsieve.llm.bpe import encode_texts
 from botsieve.llm.licenses import common_templates, scan_licenses
 from botsieve.llm.line_dedup import dedup_lines
 from botsieve.llm.mixing import plan_mix
@@ -61,9 +61,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with checksums of its ids and of the bytes that they decode to."""
-    vocabulary = recipe.load_vocabulary(tokenizer_dir)
-    encoded = encode_texts(_documents(spark, data_dir).select("doc_id", "text"), vocabulary)
-    return decode_ids(encoded, vocabulary).selectExpr(
+    texts = _documents(spark, data_dir).select("doc_id", "text")
+    return encode_texts(texts, recipe.load_vocabulary(tokenizer_dir), decode=True).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(concat_ws(' ', CAST(token_ids AS ARRAY<STRING>)), 256) AS ids_sha256",
