@@ -1,53 +1,81 @@
-"""The test that verifies candidates of the edit join."""
+"""The tests that verify candidates of the edit join, each on many pairs at once."""
+
+from collections.abc import Sequence
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+MAX_EDITS = 30
+# So many characters are compared in one step, and as many pad the texts at both ends.
+STRIDE = 32
+
+
+class Texts:
+    """Texts laid end to end as code points. Pairs of them are given as two arrays of their numbers."""
+
+    def __init__(self, texts: Sequence[str]) -> None:
+        self.lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+        self._starts = STRIDE + np.cumsum(self.lengths) - self.lengths
+        self._points = np.zeros(2 * STRIDE + self.lengths.sum(), np.uint32)
+        self._parities = np.zeros(len(texts), np.uint64)
+        for number, (text, start) in enumerate(zip(texts, self._starts.tolist(), strict=True)):
+            points = np.frombuffer(f"\n{text}\n".encode("utf-32-le"), "<u4")
+            self._points[start : start + len(text)] = points[1:-1]
+            bigram_hashes = (points[:-1] * 0x85EBCA6B + points[1:]) * 0x9E3779B1
+            self._parities[number] = np.bitwise_xor.reduce(np.uint64(1) << (bigram_hashes >> 26))
+
+    def may_be_within(self, left: np.ndarray, right: np.ndarray, limit: int) -> np.ndarray:
+        """A quick test that rules out most distant pairs and no close one: an edit changes at most four bigrams."""
+        return np.bitwise_count(self._parities[left] ^ self._parities[right]) <= 4 * limit
+
+    def distances(self, left: np.ndarray, right: np.ndarray, limit: int) -> np.ndarray:
+        """The least number of insertions, deletions and substitutions per pair, or some number above ``limit``.
+
+        This is the bit-parallel algorithm on a diagonal band (Hyyrö, "A bit-vector algorithm for computing Levenshtein
+        and Damerau edit distances", 2003). One word holds the 2 * limit + 1 cells of a column that can matter, as the
+        differences between neighbours, and slides down by a row with each column.
+        """
+        down, across, height, width = self._without_common_ends(left, right)
+        distance = np.abs(height - width)
+        final_diagonal = limit + height - width
+        band_rows = np.arange(-limit, limit + 1)
+        bits = 1 << np.arange(len(band_rows))
+        band = bits.sum()
+
+        live = np.flatnonzero((distance <= limit) & (width > 0))
+        falls = np.full(len(live), (1 << limit) - 1)
+        rises = band ^ falls
+        column = 0
+        while len(live):
+            rows = column + band_rows
+            same = self._points.take(down[live, None] + rows, mode="clip") == self._points[across[live, None] + column]
+            match = (same & (rows >= 0) & (rows < height[live, None])) @ bits
+            level = ((((match & rises) + rises) ^ rises) | match | falls) & band
+            rises_across = falls | ~(level | rises)
+            rises = ((level & rises) | ~((level >> 1) | rises_across)) & band
+            falls = (level >> 1) & rises_across
+            distance[live] += ~level >> final_diagonal[live] & 1
+            column += 1
+            undecided = (distance[live] <= limit) & (column < width[live])
+            live, rises, falls = live[undecided], rises[undecided], falls[undecided]
+        return distance
+
+    def _without_common_ends(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Where the differing middles of both texts start, and how long they are."""
+        starts, lengths = self._starts[[left, right]], self.lengths[[left, right]]
+        head = _common_run(self._points, starts, lengths.min(axis=0))
+        tail = _common_run(self._points[::-1], len(self._points) - starts - lengths, lengths.min(axis=0) - head)
+        return *(starts + head), *(lengths - head - tail)
+
 
-MAX_EDITS = 31
-NO_CHARACTER = -1
-
-
-def code_points(text: str) -> np.ndarray:
-    """A text as an array of numbers."""
-    return np.frombuffer(text.encode("utf-32-le"), "<i4")
-
-
-def within_edits(left: np.ndarray, right: np.ndarray, limit: int) -> bool:
-    """Whether at most ``limit`` insertions, deletions and substitutions turn one text into the other.
-
-    This is the bit-parallel algorithm on a diagonal band (Hyyrö, "A bit-vector algorithm for computing Levenshtein
-    and Damerau edit distances", 2003). One word holds the 2 * limit + 1 cells of a column that can matter, as the
-    differences between neighbours, and slides down by a row with each column.
-    """
-    distance = abs(len(left) - len(right))
-    if distance > limit:
-        return False
-    left, right = _without_common_start(left, right)
-    left, right = _without_common_start(left[::-1], right[::-1])
-    if max(len(left), len(right)) <= limit:
-        return True
-
-    width = 2 * limit + 1
-    band = (1 << width) - 1
-    padded = np.full(len(right) + width, NO_CHARACTER, np.int32)
-    padded[limit : limit + len(left)] = left
-    matches = sum((padded[bit : bit + len(right)] == right).astype(np.int64) << bit for bit in range(width))
-    final_diagonal = 1 << (limit + len(left) - len(right))
-    falls = (1 << limit) - 1
-    rises = band ^ falls
-    for match in matches.tolist():
-        level = ((((match & rises) + rises) ^ rises) | match | falls) & band
-        if not level & final_diagonal:
-            distance += 1
-            if distance > limit:
-                return False
-        rises_across = falls | ~(level | rises)
-        rises = ((level & rises) | ~((level >> 1) | rises_across)) & band
-        falls = (level >> 1) & rises_across
-    return True
-
-
-def _without_common_start(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    overlap = min(len(left), len(right))
-    (differences,) = (left[:overlap] != right[:overlap]).nonzero()
-    common = differences[0] if len(differences) else overlap
-    return left[common:], right[common:]
+def _common_run(points: np.ndarray, starts: np.ndarray, at_most: np.ndarray) -> np.ndarray:
+    """For how many characters each pair of places agrees."""
+    windows = sliding_window_view(points, STRIDE)
+    run = np.zeros_like(at_most)
+    live = np.flatnonzero(at_most)
+    while len(live):
+        same = windows[starts[0, live] + run[live]] == windows[starts[1, live] + run[live]]
+        unbroken = same.all(axis=1)
+        run[live] += np.where(unbroken, STRIDE, same.argmin(axis=1))
+        live = live[unbroken & (run[live] < at_most[live])]
+    return np.minimum(run, at_most)

@@ -17,14 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from botsieve.llm.edit_distance import MAX_EDITS, code_points, within_edits
+from botsieve.llm.edit_distance import MAX_EDITS, Texts
 from botsieve.llm.frames import Workspace, document_key, pack, unpack
 from botsieve.llm.text import WORD
 from botsieve.llm.workers import ship_library, whole_groups
 from botsieve.operators.joins import Lookup
 from botsieve.session import stage
 
-CHARACTER_BINS = 64
+PAIRS_AT_ONCE = 20_000
 
 
 @dataclass(frozen=True)
@@ -111,7 +111,7 @@ def _lines_with_earlier_match(lines: DataFrame, matching: LineMatching, workspac
     while True:
         members = workspace.store(_bucket_members(entries, matching))
         buckets = members.where("NOT crowded").repartition("bucket").sortWithinPartitions("bucket", "place")
-        found.append(buckets.select("bucket", "line_id", "line").mapInArrow(verify, "line_id LONG"))
+        found.append(buckets.select("bucket", "line_id", "line", "indexed").mapInArrow(verify, "line_id LONG"))
         crowded = members.where("crowded")
         if crowded.isEmpty():
             return reduce(DataFrame.union, found).distinct()
@@ -189,18 +189,22 @@ def _common_start(least: Column, greatest: Column) -> Column:
 def _verify_buckets(batches: Iterable[pa.RecordBatch], matching: LineMatching) -> Iterator[pa.RecordBatch]:
     """Of lines sorted by bucket and place, those that match an earlier line of their bucket."""
     for members in whole_groups(batches, "bucket"):
-        buckets, line_ids = members["bucket"].to_numpy(), members["line_id"].to_pylist()
-        lines = [code_points(line) for line in members["line"].to_pylist()]
-        tallies = np.array([np.bincount(line % CHARACTER_BINS, minlength=CHARACTER_BINS) for line in lines], np.int32)
-        matched = set()
-        for this, first in enumerate(np.searchsorted(buckets, buckets).tolist()):
-            if this == first or line_ids[this] in matched:
-                continue
-            # An edit changes the tally of characters by two at most, which rules out most pairs cheaply.
-            apart = np.abs(tallies[first:this] - tallies[this]).sum(axis=1)
-            for other in first + (apart <= 2 * matching.max_edits).nonzero()[0]:
-                limit = min(matching.max_edits, min(len(lines[this]), len(lines[other])) // matching.chars_per_edit)
-                if line_ids[other] != line_ids[this] and within_edits(lines[other], lines[this], limit):
-                    matched.add(line_ids[this])
-                    break
-        yield pa.record_batch({"line_id": pa.array(matched, pa.int64())})
+        buckets, line_ids, indexed = (members[name].to_numpy() for name in ("bucket", "line_id", "indexed"))
+        texts = Texts(members["line"].to_pylist())
+        bucket_starts = np.searchsorted(buckets, buckets)
+        matched = np.zeros(len(members), bool)
+        # Each line looks back one place further per turn, until it has a match or reaches the start of its bucket.
+        looking, gap = np.arange(len(members)), 0
+        while len(looking := looking[~matched[looking]]):
+            candidates, count, last_gap = [], 0, 2 * gap + 1
+            while len(looking) and gap < last_gap and count < PAIRS_AT_ONCE:
+                gap += 1
+                looking = looking[looking - gap >= bucket_starts[looking]]
+                later = looking[texts.may_be_within(looking - gap, looking, matching.max_edits)]
+                later = later[(indexed[later] | indexed[later - gap]) & (line_ids[later] != line_ids[later - gap])]
+                candidates.append([later - gap, later])
+                count += len(later)
+            pairs = np.hstack(candidates)
+            allowed = np.minimum(texts.lengths[pairs].min(axis=0) // matching.chars_per_edit, matching.max_edits)
+            matched[pairs[1, texts.distances(*pairs, matching.max_edits) <= allowed]] = True
+        yield pa.record_batch({"line_id": np.unique(line_ids[matched])})
