@@ -5,12 +5,13 @@ into a histogram per query. Spark adds up the histograms of all tasks and finds
 the next pass looks inside that bin. Once the kth score is known, a last pass keeps what reaches it.
 
 The work is laid out as a grid: each task holds one bounded block of queries, and one stripe of rows streams past it.
+Only a few blocks are served at a time, so the copies of the rows on disk do not grow with the number of queries.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import chain
 
 import numpy as np
@@ -24,11 +25,13 @@ from botsieve.session import observe, stage
 
 BIN_BITS = 8
 BINS = 1 << BIN_BITS
+BLOCKS_PER_WAVE = 8
 TILE_QUERIES = 256
 TILE_ROWS = 1024
 # Up to this size, scores and their differences fit in 64 bits. Greater components and scores are held at it.
 LARGEST = 2**61
 EXACT_IN_DOUBLE = 2**53
+INTEGER_TYPES = {"tinyint": 2**7, "smallint": 2**15, "int": 2**31, "bigint": math.inf}
 
 
 @dataclass(frozen=True)
@@ -97,21 +100,31 @@ def top_k_search(
         rows, n_rows, longest_row = _store(_usable(rows, id_col, vector_col), workspace)
         # The margin covers the rounding of the two lengths.
         search = Search(k, min(math.ceil(longest_query * longest_row * (1 + 1e-9)) + 1, LARGEST), skip_own_id)
-        blocks = max(1, math.ceil(n_queries / block_size))
+        # No component exceeds its vector's length, which tells the narrowest type in which they can be shuffled.
+        narrow = next(name for name, limit in INTEGER_TYPES.items() if max(longest_query, longest_row) < limit)
+        narrowed = F.col("vector").cast(f"array<{narrow}>")
+        queries, rows = queries.withColumn("vector", narrowed), rows.withColumn("vector", narrowed)
+
+        waves = max(1, math.ceil(n_queries / (block_size * BLOCKS_PER_WAVE)))
+        blocks = max(1, math.ceil(n_queries / (block_size * waves)))
         stripes = max(math.ceil(n_rows / stripe_size), math.ceil(spark.sparkContext.defaultParallelism / blocks))
-        grid = Grid(blocks, stripes)
-
-        # A query's floor never exceeds its kth score, and each pass brings it BIN_BITS bits closer.
-        queries = queries.withColumn("floor", F.lit(-search.bound).cast("long"))
-        for shift in [*range((2 * search.bound).bit_length() - BIN_BITS, 0, -BIN_BITS), 0]:
-            count = partial(_count_scores, search=search, shift=shift)
-            counts = grid.deal(queries, rows).mapInArrow(count, "number LONG, edge LONG, count LONG")
-            queries = workspace.store(_raise_floors(queries, counts, k))
-
-        keep = partial(_keep_reaching, search=search)
-        kept = grid.deal(queries, rows).mapInArrow(keep, "number LONG, query_id LONG, vec_id LONG, score LONG")
-        rank = F.row_number().over(Window.partitionBy("number").orderBy(F.desc("score"), "vec_id"))
-        return stage(kept.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k))
+        grid, wave = Grid(blocks, stripes), F.pmod(F.hash("number"), F.lit(waves))
+        answers = [_select(queries.where(wave == number), rows, search, grid, workspace) for number in range(waves)]
+        return stage(reduce(DataFrame.union, answers))
+
+
+def _select(queries: DataFrame, rows: DataFrame, search: Search, grid: Grid, workspace: Workspace) -> DataFrame:
+    """Answer one wave of queries. A query's floor never exceeds its kth score, and each pass brings it closer."""
+    queries = queries.withColumn("floor", F.lit(-search.bound).cast("long"))
+    for shift in [*range((2 * search.bound).bit_length() - BIN_BITS, 0, -BIN_BITS), 0]:
+        count = partial(_count_scores, search=search, shift=shift)
+        counts = grid.deal(queries, rows).mapInArrow(count, "number LONG, edge LONG, count LONG")
+        queries = workspace.store(_raise_floors(queries, counts, search.k))
+
+    keep = partial(_keep_reaching, search=search)
+    kept = grid.deal(queries, rows).mapInArrow(keep, "number LONG, query_id LONG, vec_id LONG, score LONG")
+    rank = F.row_number().over(Window.partitionBy("number").orderBy(F.desc("score"), "vec_id"))
+    return workspace.store(kept.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {search.k}"))
 
 
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:

@@ -19,13 +19,14 @@ def brute_force(queries, rows, k, skip_own_id=True):
         yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(scored[:k], 1))
 
 
-def test_a_large_tie_across_blocks_and_stripes_goes_to_the_smaller_ids(spark, configure):
+def test_a_large_tie_across_waves_blocks_and_stripes_goes_to_the_smaller_ids(spark, configure, monkeypatch):
+    monkeypatch.setattr("botsieve.llm.top_k.BLOCKS_PER_WAVE", 2)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     chance = random.Random(1)
     rows = [(n, [9, 9, 9] if n % 3 == 0 else chance.choices(range(-9, 10), k=3)) for n in range(-50, 250)]
     chance.shuffle(rows)
     queries = rows[:30]
-    found = top_k_search(frame(spark, queries, VECTORS), frame(spark, rows, VECTORS), 5, block_size=16, stripe_size=100)
+    found = top_k_search(frame(spark, queries, VECTORS), frame(spark, rows, VECTORS), 5, block_size=8, stripe_size=150)
     assert_same_rows(found, brute_force(queries, rows, 5))
 
 
