@@ -2,7 +2,7 @@
 
 Each rule is indexed by the one of its literal tokens that the fewest URLs hold. A URL's tokens fetch the candidate
 rules, and only those run their regular expressions. The cost therefore follows the number of near hits, not the
-number of URLs times the number of rules.
+number of URLs times the number of rules. While the index is small enough to broadcast, the pages are not shuffled.
 
 A rule is a row of ``RULE_SCHEMA``. It fits its ``host`` and all subdomains, if the URL's path starts with its
 ``path``. In both, ``*`` stands for any characters and ``^`` for the edge of a token, a run of ASCII letters and
@@ -12,8 +12,8 @@ digits. So the host ``*^casino^*`` fits ``best-casino.example.org`` but not ``ca
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from botsieve.llm.frames import Workspace, column, pack, unpack
-from botsieve.llm.text import ascii_lower, or_empty, words
+from botsieve.llm.frames import column, pack, unpack
+from botsieve.llm.text import ascii_lower, let, or_empty, words
 from botsieve.operators.joins import Lookup
 
 RULE_SCHEMA = "host STRING, path STRING, verdict STRING, priority INT"
@@ -41,13 +41,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", url_c
     url = or_empty(column(url_col))
     host, path = (F.regexp_extract(url, HOST_AND_PATH, group) for group in (1, 2))
     packed = pack(pages, host=ascii_lower(host), path=path)
-    with Workspace(pages.sparkSession, "urls") as workspace:
-        addresses = workspace.store(packed.select("host", "path").distinct())
-        tokens = addresses.withColumn("token", _each_token(F.concat("host", "path"), TOKEN))
-        candidates = index_rules(rules, tokens).join_to(tokens, "inner")
-        fitting = candidates.where(F.regexp_like(F.concat("host", "path"), F.col("regex")))
-        winner = F.expr("max(struct(priority, length(rule) AS length, verdict, rule)) AS winner")
-        winners = Lookup(fitting.groupBy("host", "path").agg(winner), "host", "path")
+    index = index_rules(rules, packed.select(F.explode(_url_tokens()).alias("token")))
+    judged = _probe_in_place(packed, index) if index.is_small else _probe_by_join(packed, index)
     results = {
         "host": F.col("host"),
         "path": F.col("path"),
@@ -55,7 +50,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", url_c
         "priority": F.col("winner.priority"),
         "verdict": F.coalesce("winner.verdict", F.lit(default)),
     }
-    return unpack(winners.join_to(packed), results)
+    return unpack(judged, results)
 
 
 def index_rules(rules: DataFrame, url_tokens: DataFrame) -> Lookup:
@@ -67,7 +62,7 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> Lookup:
         regex.alias("regex"),
         "verdict",
         F.coalesce("priority", F.lit(0)).alias("priority"),
-        _each_token(F.concat(host, F.lit("/"), path, F.lit("*")), LITERAL_TOKEN).alias("token"),
+        F.explode(_tokens(F.concat(host, F.lit("/"), path, F.lit("*")), LITERAL_TOKEN)).alias("token"),
     )
     wanted = Lookup(options.select("token").distinct(), "token")
     uses = Lookup(wanted.join_to(url_tokens.select("token"), "left_semi").groupBy("token").count(), "token")
@@ -76,8 +71,57 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> Lookup:
     return Lookup(by_rule.agg(F.min_by("token", rarity).alias("token")), "token")
 
 
-def _each_token(text: Column, pattern: str) -> Column:
-    return F.explode(F.array_union(words(text, pattern), F.array(F.lit(ANY_URL))))
+def _probe_in_place(packed: DataFrame, index: Lookup) -> DataFrame:
+    """Add each row's ``winner``. The index becomes an array of hash slots, which a projection can look into."""
+
+    def slot_of(token: Column) -> Column:
+        return F.pmod(F.hash(token), F.lit(index.count + 1))
+
+    entries = index.rows.select(slot_of(F.col("token")).alias("id"), F.struct("token", "regex", _rank()).alias("entry"))
+    slots = (
+        entries.unionByName(packed.sparkSession.range(index.count + 1), allowMissingColumns=True)
+        .groupBy("id")
+        .agg(F.expr("collect_list(entry) AS entries"))
+        .selectExpr("sort_array(collect_list(struct(id, entries))).entries")
+    )
+
+    def winner(table: Column) -> Column:
+        def fitting(token: Column) -> Column:
+            return F.filter(table[slot_of(token)], lambda entry: (entry["token"] == token) & _fits(entry["regex"]))
+
+        return F.array_max(F.flatten(F.transform(_url_tokens(), fitting))["rank"])
+
+    # Between two generators, Spark fuses these projections, so that the slots are never copied into a row. And it
+    # moves no later filter into them, which would probe a second time.
+    return (
+        packed.selectExpr("row", "inline(array(struct(host, path)))")
+        .withColumn("slots", slots.scalar())
+        .select("row", "host", "path", let(F.col("slots"), winner).alias("winner"))
+        .withColumn("winner", F.explode(F.array("winner")))
+    )
+
+
+def _probe_by_join(packed: DataFrame, index: Lookup) -> DataFrame:
+    """Add each row's ``winner``, for an index of any size. Each distinct address is judged once."""
+    tokens = packed.select("host", "path").distinct().withColumn("token", F.explode(_url_tokens()))
+    fitting = index.join_to(tokens, "inner").where(_fits(F.col("regex")))
+    return Lookup(fitting.groupBy("host", "path").agg(F.max(_rank()).alias("winner")), "host", "path").join_to(packed)
+
+
+def _rank() -> Column:
+    return F.expr("struct(priority, length(rule) AS length, verdict, rule) AS rank")
+
+
+def _fits(regex: Column) -> Column:
+    return F.regexp_like(F.concat("host", "path"), regex)
+
+
+def _url_tokens() -> Column:
+    return _tokens(F.concat("host", "path"), TOKEN)
+
+
+def _tokens(text: Column, pattern: str) -> Column:
+    return F.array_union(words(text, pattern), F.array(F.lit(ANY_URL)))
 
 
 def _as_regex(pattern: Column, wildcard: str) -> Column:

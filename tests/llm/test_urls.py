@@ -3,12 +3,17 @@
 import random
 from fnmatch import fnmatchcase
 
+import pytest
+
 from botsieve.llm.urls import RULE_SCHEMA, index_rules, judge_urls
 from tests.llm.support import assert_no_python, assert_passed_through, with_clashing_columns
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, physical_plan
 
 
-def test_the_index_loses_no_rule(spark, no_broadcast):
+@pytest.mark.parametrize("index_is_small", [True, False])
+def test_the_index_loses_no_rule(spark, request, index_is_small):
+    if not index_is_small:
+        request.getfixturevalue("no_broadcast")
     chance = random.Random(7)
 
     def spelled(parts, most):
@@ -30,6 +35,8 @@ def test_the_index_loses_no_rule(spark, no_broadcast):
     pages = with_clashing_columns(frame(spark, [(f"http://{host}{path}?q",) for host, path in addresses], "url STRING"))
     result = judge_urls(pages, frame(spark, [*rules, *rules[:5], (None, "/", "block", 9)], RULE_SCHEMA), "unsure")
     assert_no_python(result)
+    assert ("Join" not in physical_plan(result)) == index_is_small and " AS slots" not in physical_plan(result)
+    assert result.where("verdict = 'block'").count() == sum(judged(*address)[3] == "block" for address in addresses)
     result = result.toArrow()
     assert_passed_through(result)
     assert_same_rows(result.select(["host", "path", "rule", "verdict"]), [judged(*address) for address in addresses])
