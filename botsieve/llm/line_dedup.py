@@ -109,7 +109,7 @@ def _lines_with_earlier_match(lines: DataFrame, matching: LineMatching, workspac
     verify = partial(_verify_buckets, matching=matching)
     found = []
     while True:
-        members = workspace.store(_bucket_members(entries, matching))
+        members = workspace.store(_bucket_members(entries, matching, workspace))
         buckets = members.where("NOT crowded").repartition("bucket").sortWithinPartitions("bucket", "place")
         found.append(buckets.select("bucket", "line_id", "line", "indexed").mapInArrow(verify, "line_id LONG"))
         crowded = members.where("crowded")
@@ -118,22 +118,18 @@ def _lines_with_earlier_match(lines: DataFrame, matching: LineMatching, workspac
         entries = workspace.store(_without_common_parts(crowded))
 
 
-def _bucket_members(entries: DataFrame, matching: LineMatching) -> DataFrame:
+def _bucket_members(entries: DataFrame, matching: LineMatching, workspace: Workspace) -> DataFrame:
     """Each entry once for every bucket in which it meets another. Most lines meet none and go no further."""
     probes = _probes(entries, matching)
-    shared = Lookup(
-        probes.groupBy("bucket")
-        .agg(F.count("*").alias("members"), F.max("indexed").alias("any_indexed"))
-        .where("members > 1 AND any_indexed")
-        .select("bucket", "members"),
-        "bucket",
-    )
+    sizes = probes.groupBy("bucket").agg(F.count("*").alias("members"), F.max("indexed").alias("any_indexed"))
+    shared = Lookup(workspace.store(sizes.where("members > 1 AND any_indexed").drop("any_indexed")), "bucket")
     if shared.is_small:
         members = shared.join_to(probes, "inner")
     else:
-        # The probes are shuffled without their texts, which are fetched again for the few that hit.
+        # The probes are shuffled without their texts, which are fetched again for the few that hit. Storing these in
+        # between frees the disk of the first shuffle before the second begins.
         hits = shared.join_to(probes.select("entry", "bucket", "start", "size", "indexed"), "inner")
-        members = hits.join(entries.drop("indexed"), "entry")
+        members = workspace.store(hits).join(entries.drop("indexed"), "entry")
     # A bucket of an empty segment holds lines that differ in a few characters only, and has nothing left to cut out.
     crowded = f"members > {matching.bucket_size} AND size > 0"
     rest = "concat(left(core, start), substring(core, start + size + 1))"
