@@ -30,7 +30,8 @@ TILE_QUERIES = 256
 TILE_ROWS = 1024
 # Up to this size, scores and their differences fit in 64 bits. Greater components and scores are held at it.
 LARGEST = 2**61
-EXACT_IN_DOUBLE = 2**53
+# The types to multiply in, fastest first, with the size below which each holds every integer.
+EXACT_BELOW = {np.float32: 2**24, np.float64: 2**53, np.int64: math.inf}
 INTEGER_TYPES = {"tinyint": 2**7, "smallint": 2**15, "int": 2**31, "bigint": math.inf}
 
 
@@ -153,7 +154,11 @@ def _raise_floors(queries: DataFrame, counts: DataFrame, k: int) -> DataFrame:
 
 
 class _Cell:
-    """One task's block of queries, and the rows still to stream past it."""
+    """One task's block of queries, in parts, and the rows still to stream past it.
+
+    Each query has a cut, below which a score cannot be among its best. That is its floor at first, and whoever reads
+    the ``hits`` raises it as soon as k better scores are known. So nearly all scores cost just one comparison.
+    """
 
     def __init__(self, batches: Iterable[pa.RecordBatch], search: Search) -> None:
         self._search = search
@@ -165,27 +170,29 @@ class _Cell:
             if len(queries) < len(batch):
                 self._rows = chain([batch.slice(len(queries))], batches)
                 break
+        self.cuts = [part["floor"].to_numpy().copy() for part in self.queries]
 
-    def margins(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Tile by tile: an index into ``queries``, some row ids, and by how much each score exceeds its floor."""
-        exact = np.float64 if self._search.bound < EXACT_IN_DOUBLE else np.int64
-        parts = [
-            (_matrix(part["vector"], exact), part["id"].to_numpy(), part["floor"].to_numpy()) for part in self.queries
-        ]
+    def hits(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Tile by tile: a part, and for each score that reaches its cut the query's place, the row's id and itself."""
+        exact = next(dtype for dtype, limit in EXACT_BELOW.items() if self._search.bound < limit)
+        parts = [(_matrix(part["vector"], exact), part["id"].to_numpy()) for part in self.queries]
         for batch in self._rows:
             for start in range(0, len(batch), TILE_ROWS):
                 tile = batch.slice(start, TILE_ROWS)
                 rows, row_ids = _matrix(tile["vector"], exact), tile["id"].to_numpy()
-                for part, (queries, query_ids, floors) in enumerate(parts):
-                    margins = self._scores(queries, rows) - floors[:, None]
-                    if self._search.skip_own_id:
-                        margins[query_ids[:, None] == row_ids] = -1
-                    yield part, row_ids, margins
+                for part, (queries, query_ids) in enumerate(parts):
+                    scores = self._scores(queries, rows)
+                    reaching = np.flatnonzero(scores >= self.cuts[part].astype(exact)[:, None])
+                    query = reaching // len(tile)
+                    hits = query, row_ids[reaching - query * len(tile)], scores.take(reaching).astype(np.int64)
+                    if self._search.skip_own_id and (is_own := query_ids[query] == hits[1]).any():
+                        hits = tuple(values[~is_own] for values in hits)
+                    yield part, *hits
 
     def _scores(self, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
         shared = min(queries.shape[1], rows.shape[1])
         queries, columns = queries[:, :shared], rows[:, :shared].T
-        scores = (queries @ columns).astype(np.int64)
+        scores = queries @ columns
         if self._search.bound < LARGEST:
             return scores
         # Integers wrap around silently, so a rough product has to tell which scores are too large.
@@ -201,32 +208,39 @@ def _matrix(vectors: pa.ListArray, dtype: type) -> np.ndarray:
 
 
 def _count_scores(batches: Iterable[pa.RecordBatch], search: Search, shift: int) -> Iterator[pa.RecordBatch]:
-    """Histograms with bins ``1 << shift`` wide from each floor up. The first slot takes what lies below the floor."""
+    """Histograms with bins ``1 << shift`` wide from each floor up. One more bin takes all that lies above them.
+
+    A bin that lies below k scores of this task alone cannot hold the kth of all, so it is neither filled nor sent.
+    """
     cell = _Cell(batches, search)
-    slots = BINS + 2
-    histograms = [np.zeros(len(queries) * slots, np.int64) for queries in cell.queries]
-    for part, _, margins in cell.margins():
-        slot = np.clip(margins >> shift, -1, BINS) + (1 + slots * np.arange(len(margins)))[:, None]
-        histograms[part] += np.bincount(slot.ravel(), minlength=len(histograms[part]))
-    for queries, histogram in zip(cell.queries, histograms, strict=True):
-        counts = histogram.reshape(-1, slots)[:, 1:]
-        above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
-        # A bin that lies below k scores of this task alone cannot hold the kth of all, so it is not sent.
-        query, bin_no = np.nonzero((counts > 0) & (above < search.k))
-        edges = queries["floor"].to_numpy()[query] + (bin_no << shift)
-        yield pa.record_batch({"number": queries["number"].take(query), "edge": edges, "count": counts[query, bin_no]})
+    floors = [cuts.copy() for cuts in cell.cuts]
+    histograms = [np.zeros((len(queries), BINS + 1), np.int64) for queries in cell.queries]
+    for part, query, _, scores in cell.hits():
+        bin_no = np.minimum((scores - floors[part][query]) >> shift, BINS)
+        np.add.at(histograms[part].reshape(-1), query * (BINS + 1) + bin_no, 1)
+        changed = np.flatnonzero(np.bincount(query))
+        bins_too_high = (histograms[part][changed, :0:-1].cumsum(axis=1) < search.k).sum(axis=1)
+        cell.cuts[part][changed] = floors[part][changed] + ((BINS - bins_too_high) << shift)
+    for queries, histogram, floor, cuts in zip(cell.queries, histograms, floors, cell.cuts, strict=True):
+        query, bin_no = np.nonzero(histogram)
+        edges = floor[query] + (bin_no << shift)
+        bins = {"number": queries["number"].take(query), "edge": edges, "count": histogram[query, bin_no]}
+        yield pa.record_batch(bins).filter(edges >= cuts[query])
 
 
 def _keep_reaching(batches: Iterable[pa.RecordBatch], search: Search) -> Iterator[pa.RecordBatch]:
     """The scores that reach the floor. Of a large tie on the floor, only the k smallest ids can matter."""
     cell = _Cell(batches, search)
     kept = [np.empty((3, 0), np.int64) for _ in cell.queries]
-    for part, row_ids, margins in cell.margins():
-        query, row = np.nonzero(margins >= 0)
-        hits = np.hstack([kept[part], [row_ids[row], -margins[query, row], query]])
-        hits = hits[:, np.lexsort(hits)]
-        place = np.arange(hits.shape[1]) - np.searchsorted(hits[-1], hits[-1])
-        kept[part] = hits[:, place < search.k]
-    for queries, (row_ids, shortfall, query) in zip(cell.queries, kept, strict=True):
-        number, query_id, floor = (queries[name].to_numpy()[query] for name in ("number", "id", "floor"))
-        yield pa.record_batch({"number": number, "query_id": query_id, "vec_id": row_ids, "score": floor - shortfall})
+    ids_at_cut = [np.full(len(queries), np.iinfo(np.int64).max) for queries in cell.queries]
+    for part, query, row_ids, scores in cell.hits():
+        better = (scores > cell.cuts[part][query]) | (row_ids <= ids_at_cut[part][query])
+        if better.any():
+            hits = np.hstack([kept[part], [row_ids[better], -scores[better], query[better]]])
+            row_ids, negated, query = hits = hits[:, np.lexsort(hits)]
+            place = np.arange(len(query)) - np.searchsorted(query, query)
+            kept[part], kth = hits[:, place < search.k], place == search.k - 1
+            cell.cuts[part][query[kth]], ids_at_cut[part][query[kth]] = -negated[kth], row_ids[kth]
+    for queries, (row_ids, negated, query) in zip(cell.queries, kept, strict=True):
+        number, query_id = (queries[name].take(query) for name in ("number", "id"))
+        yield pa.record_batch({"number": number, "query_id": query_id, "vec_id": row_ids, "score": -negated})

@@ -30,8 +30,18 @@ def test_a_large_tie_across_waves_blocks_and_stripes_goes_to_the_smaller_ids(spa
     assert_same_rows(found, brute_force(queries, rows, 5))
 
 
-def test_scores_too_large_for_doubles_are_exact(spark):
-    rows = [(n, [2**29, n % 7, 1]) for n in range(20)]
+@pytest.mark.parametrize("slope", [-1, 0, 1])
+def test_scores_may_fall_stay_or_rise_as_the_rows_stream_past(spark, configure, slope):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    rows = [(3000 - n, [slope * (n // 4), 1]) for n in range(3000)]
+    queries = [(1, [1, 0]), (1500, [7, -2]), (3000, [0, 0])]
+    found = top_k_search(frame(spark, queries, VECTORS), frame(spark, rows, VECTORS), 10)
+    assert_same_rows(found, brute_force(queries, rows, 10))
+
+
+@pytest.mark.parametrize("component", [2**12 - 1, 2**12, 2**26, 2**29])
+def test_scores_at_and_beyond_the_precision_of_floats_are_exact(spark, component):
+    rows = [(n, [component, n % 7, 1]) for n in range(20)]
     table = frame(spark, rows, VECTORS)
     assert_same_rows(top_k_search(table, table, 3), brute_force(rows, rows, 3))
 
