@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,13 @@ DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_KEY_SAMPLE = 0.01
 PIECES_PER_PARTITION = 4
 
+# A key sets four bits in one 64-bit word of a screen. Of the other keys, about 1 in 1,000 passes at the wanted number
+# of keys per word, and 1 in 6 at the greatest.
+BITS_PER_KEY = 4
+WANTED_KEYS_PER_WORD = 2
+MOST_KEYS_PER_WORD = 16
+SCREEN_ROW_BYTES = 16
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether the rows are small enough to be sent to every executor."""
@@ -26,7 +34,8 @@ class Lookup:
     """A table that is computed once, measured, and then joined to larger ones by its keys.
 
     If it is small it is broadcast, and the larger side is not shuffled at all. Otherwise both sides are shuffled,
-    with the hot keys of the larger side split over many tasks.
+    with the hot keys of the larger side split over many tasks. If only its matching rows are wanted, they are first
+    picked out by a ``KeyScreen``, as long as a useful one fits the broadcast limit.
     """
 
     def __init__(self, rows: DataFrame, *keys: str) -> None:
@@ -39,9 +48,40 @@ class Lookup:
         """Join ``facts``, on the left, with this table: ``left``, ``inner``, ``left_semi`` or ``left_anti``."""
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
+        if how in ("inner", "left_semi") and self._screen:
+            facts = self._screen.sift(facts)
         salts = Salts(facts, self.keys)
         return salts.scatter(facts).join(salts.replicate(self.rows), salts.join_keys, how).drop("salt")
 
+    @cached_property
+    def _screen(self) -> "KeyScreen | None":
+        words = min(self.count // WANTED_KEYS_PER_WORD + 1, _broadcast_limit(self.rows) // SCREEN_ROW_BYTES)
+        return KeyScreen(self.rows.select(*self.keys), words) if self.count < words * MOST_KEYS_PER_WORD else None
+
+
+class KeyScreen:
+    """A Bloom filter that is broadcast as a table of at most ``words`` rows, however many keys it holds."""
+
+    def __init__(self, keys: DataFrame, words: int) -> None:
+        self._key_types = keys.dtypes
+        # Each use of the hash takes other bits of it.
+        bits = (f"shiftleft(1L, int(shiftright(key_hash, {6 * n}) & 63))" for n in range(BITS_PER_KEY))
+        self._place = {
+            "key_word": F.shiftrightunsigned("key_hash", 6 * BITS_PER_KEY) % words,
+            "key_bits": F.expr(" | ".join(bits)),
+        }
+        self._words = materialize(self._placed(keys).groupBy("key_word").agg(F.expr("bit_or(key_bits) AS set_bits")))
+
+    def sift(self, facts: DataFrame) -> DataFrame:
+        """Every row that has one of the keys, and few others. All rows, if their keys have other types."""
+        if not set(self._key_types) <= set(facts.dtypes):
+            return facts
+        probed = self._placed(facts).join(F.broadcast(self._words), "key_word")
+        return probed.where("(key_bits & set_bits) = key_bits").drop("key_hash", *self._place, "set_bits")
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("key_hash", F.xxhash64(*dict(self._key_types))).withColumns(self._place)
+
 
 class RepeatedJoin(AbstractContextManager):
     """A large table that an iteration joins again and again, with lookups that are never larger than ``like``.
@@ -103,10 +143,13 @@ class Salts:
         return with_splits.withColumn("salt", F.expr(salt)).drop("key_hash", "splits")
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def _within_broadcast_limit(rows: DataFrame) -> Column:
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     row_bytes = " + ".join(_stored_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
-    return F.expr(f"coalesce(sum({row_bytes}), 0) <= {limit}")
+    return F.expr(f"coalesce(sum({row_bytes}), 0) <= {_broadcast_limit(rows)}")
 
 
 def _stored_bytes(value: str, kind: DataType) -> str:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from botsieve.functions.records import PLAIN_RECORD, POSITIONAL_RECORD
-from botsieve.operators.joins import BROADCAST_SETTING, Lookup, RepeatedJoin, Salts
+from botsieve.operators.joins import BROADCAST_SETTING, KeyScreen, Lookup, RepeatedJoin, Salts
 from botsieve.plans.catalog import QUERIES
 from botsieve.session import CHECKPOINT_SETTING, default_settings, scratch_folder, shared_folder
 from botsieve.sources.logs import LogArchive
@@ -85,6 +85,32 @@ def test_a_salted_join_equals_a_plain_one(no_broadcast, skewed, lookup, how):
     assert_same_rows(Lookup(lookup, "key").join_to(skewed, how), skewed.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_screen_is_used_only_where_unmatched_rows_are_unwanted(configure, skewed, lookup, how):
+    configure(BROADCAST_SETTING, 4000)
+    joined = Lookup(lookup, "key").join_to(skewed, how)
+    assert ("set_bits" in physical_plan(joined)) == (how in ("inner", "left_semi"))
+    assert_same_rows(joined, skewed.join(lookup, "key", how))
+
+
+def test_no_screen_is_sent_if_it_would_be_too_full(configure, skewed, lookup):
+    configure(BROADCAST_SETTING, 400)
+    assert "set_bits" not in physical_plan(Lookup(lookup, "key").join_to(skewed, "inner"))
+
+
+@pytest.mark.parametrize(("words", "share_of_others"), [(2000, 0.002), (250, 0.2)])
+def test_a_screen_passes_all_its_keys_and_few_others(spark, words, share_of_others):
+    facts = spark.range(104_000).selectExpr("id", "struct(string(id % 7) AS name) AS kind")
+    passed = KeyScreen(facts.where("id < 4000"), words).sift(facts)
+    assert passed.columns == facts.columns and passed.where("id < 4000").count() == 4000
+    assert passed.where("id >= 4000").count() <= 100_000 * share_of_others
+
+
+def test_a_screen_loses_no_key_of_another_type(spark):
+    facts = spark.range(100).selectExpr("int(id) AS id")
+    assert KeyScreen(spark.range(10), 100).sift(facts).where("id < 10").count() == 10
+
+
 @pytest.mark.parametrize("input_partitions", [1, 16])
 def test_only_the_hot_key_is_split(configure, skewed, input_partitions):
     configure("spark.sql.shuffle.partitions", 16)
