@@ -22,7 +22,6 @@ from botsieve.llm.frames import Workspace, document_key, pack, unpack
 from botsieve.llm.text import WORD
 from botsieve.llm.workers import ship_library, whole_groups
 from botsieve.operators.joins import Lookup
-from botsieve.session import stage
 
 PAIRS_AT_ONCE = 20_000
 
@@ -83,8 +82,8 @@ def dedup_lines(
         )
         echoes = Lookup(_lines_with_earlier_match(firsts, matching, workspace), "line_id")
         survivors = echoes.join_to(firsts.drop("line"), "left_anti").select("place.*")
-        kept = stage(survivors.groupBy("document").agg(F.collect_list("line_no").alias("kept")))
-    rebuilt = packed.join(kept, "document", "left").select("row", F.inline(F.transform(F.array(lines), _rebuilt)))
+        kept = Lookup(survivors.groupBy("document").agg(F.collect_list("line_no").alias("kept")), "document")
+    rebuilt = kept.join_to(packed).select("row", F.inline(F.transform(F.array(lines), _rebuilt)))
     return unpack(rebuilt, {text_col: F.col("text"), "n_lines": F.col("n_lines"), "n_removed": F.col("n_removed")})
 
 
