@@ -128,7 +128,7 @@ def _bucket_members(entries: DataFrame, matching: LineMatching, workspace: Works
         # The probes are shuffled without their texts, which are fetched again for the few that hit. Storing these in
         # between frees the disk of the first shuffle before the second begins.
         hits = shared.join_to(probes.select("entry", "bucket", "start", "size", "indexed"), "inner")
-        members = workspace.store(hits).join(entries.drop("indexed"), "entry")
+        members = Lookup(workspace.store(hits), "entry").join_to(entries.drop("indexed"), "inner")
     # A bucket of an empty segment holds lines that differ in a few characters only, and has nothing left to cut out.
     crowded = f"members > {matching.bucket_size} AND size > 0"
     rest = "concat(left(core, start), substring(core, start + size + 1))"
