@@ -4,9 +4,13 @@ Each stage takes a session, the documents that the stage before it kept, and the
 last return the columns that they were given, further ones included. An empty table passes through every stage.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from botsieve.folders import Folder
 from botsieve.llm import recipe
 from botsieve.llm.bpe import encode_texts
 from botsieve.llm.frames import pack, unpack
@@ -15,7 +19,8 @@ from botsieve.llm.mixing import mix_sources
 from botsieve.llm.quality import drop_low_quality
 from botsieve.llm.simhash import drop_near_duplicates
 from botsieve.llm.text import WORD, word_count
-from botsieve.session import stage
+from botsieve.session import build_session, default_settings, local_settings, scratch_folder
+from botsieve.sources.tables import table_path
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +61,48 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read back."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read back.
+
+    Results go to the shared folder, where they last as long as the application, or else to ``work_dir/<stage>``. Such
+    a folder appears only once it is complete, so a run that was cut off resumes after its last finished stage.
+    """
+    folder = Folder(spark, work_dir or scratch_folder(spark, "pipeline"))
     docs = recipe.read_corpus_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    if work_dir:
+        _claim(folder, Folder(spark, table_path(sf_dir, "documents")))
+    for name, apply in STAGES:
+        result = folder.child(name)
+        if not result.exists():
+            with folder.publishing(name) as unfinished:
+                apply(spark, docs, sf_dir).write.parquet(unfinished.path)
+        docs = spark.read.parquet(result.path)
     return docs
+
+
+def _claim(folder: Folder, table: Folder) -> None:
+    """Note in a work folder the path and size of its input, and refuse one that was begun on another."""
+    origin = f"{table.path}, {table.size_bytes()} bytes"
+    if not folder.child("input").exists():
+        with folder.publishing("input") as unfinished:
+            unfinished.write_file("origin.txt", origin.encode())
+    if (noted := folder.read_file("input/origin.txt").decode()) != origin:
+        raise ValueError(f"{folder.path} holds results for {noted}; take a new folder for {origin}")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and encode a table of documents.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("work_dir", help="where each stage's result is kept; give it again to resume")
+    options = parser.parse_args(arguments)
+    spark = build_session("corpus-pipeline")
+    with default_settings(spark, local_settings(spark)):
+        run(spark, options.data_dir, options.work_dir)
+    for name, _ in STAGES:
+        path = f"{options.work_dir}/{name}"
+        print(f"{spark.read.parquet(path).count():>15,} rows in {path}")
+
+
+if __name__ == "__main__":
+    main()

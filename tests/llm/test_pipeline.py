@@ -2,12 +2,14 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from botsieve.llm.bpe import decode_batch
 from botsieve.llm.recipe import load_vocabulary
 from botsieve.session import stage
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, assert_passed_through, document_rows, prose, with_clashing_columns
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, failing_write, frame
 
 FOOTER = "Subscribe to the newsletter for more of the same."
 
@@ -51,3 +53,23 @@ def test_each_stage_takes_odd_rows_itself(spark):
 def test_an_empty_table_passes_through(spark, empty_corpus):
     result = corpus_pipeline.run(spark, empty_corpus)
     assert result.columns == ["doc_id", "lang", "source", "n_chars", "token_ids", "n_tokens"] and result.isEmpty()
+
+
+def test_a_run_that_was_cut_off_resumes_after_its_last_finished_stage(spark, odd_corpus, tmp_path, capsys):
+    with failing_write("source_mixing"):
+        corpus_pipeline.run(spark, odd_corpus, str(tmp_path))
+    finished = {file: file.stat().st_mtime_ns for file in tmp_path.glob("[!_]*/*.parquet")}
+    assert {file.parent.name for file in finished} == {name for name, _ in corpus_pipeline.STAGES[:3]}
+
+    corpus_pipeline.main([odd_corpus, str(tmp_path)])
+    assert {file: file.stat().st_mtime_ns for file in finished} == finished
+    expected = corpus_pipeline.run(spark, odd_corpus).drop("token_ids").toArrow()
+    assert_same_rows(corpus_pipeline.run(spark, odd_corpus, str(tmp_path)).drop("token_ids"), expected)
+    assert f" {len(expected)} rows in {tmp_path}/bpe_encoding" in capsys.readouterr().out
+
+
+def test_a_work_folder_that_was_begun_on_other_documents_is_refused(spark, odd_corpus, empty_corpus, tmp_path):
+    with failing_write("quality_rules", published=True):
+        corpus_pipeline.run(spark, empty_corpus, str(tmp_path))
+    with pytest.raises(ValueError, match="take a new folder"):
+        corpus_pipeline.run(spark, odd_corpus, str(tmp_path))
