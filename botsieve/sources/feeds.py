@@ -144,7 +144,10 @@ class ParquetFeed(Source):
         return feed
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        return reader.schema(self.schema).parquet(self.path)
+        # A wildcard character in one name makes Spark list a micro-batch's files several times. It merges the repeats
+        # only in a recursive listing, or where subfolders are named for the values of a column.
+        has_partitions = bool(Folder(self.spark, self.path).find("*=*"))
+        return reader.schema(self.schema).parquet(self.path, recursiveFileLookup=not has_partitions)
 
 
 class Backlog:

@@ -3,10 +3,12 @@
 import json
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from botsieve.operators.parsing import TYPED
 from botsieve.schemas import OFFSET_COMMITS, TOPIC_MESSAGES, WEB_REQUESTS
+from botsieve.sources.feeds import ParquetFeed
 from botsieve.sources.logs import LogFolder
 from botsieve.sources.topics import KafkaTopic
 from botsieve.streaming.collector import Collector, Deployment
@@ -17,6 +19,7 @@ from botsieve.streaming.job import side_by_side
 from tests.support import (
     MIDNIGHT,
     Inbox,
+    arrow_table,
     as_log,
     as_messages,
     assert_same_rows,
@@ -52,6 +55,29 @@ def test_the_collector_publishes_each_file_once_across_restarts(spark, tmp_path)
     assert_same_rows(collector.topic.read().select("file_name", "message"), [*first, ("long overdue.json", "")])
 
 
+@pytest.mark.parametrize("name", ["host[{0}].parquet", "day/{{{0}}}*?.parquet", "partition_no={0}/[a].parquet"])
+def test_a_feed_reads_each_file_once_whatever_its_name(spark, tmp_path, name):
+    messages = [as_messages(hits(2, "a", 0), partition=partition) for partition in range(3)]
+    for partition, rows in enumerate(messages):
+        file, table = tmp_path / "topic" / name.format(partition), arrow_table(rows, TOPIC_MESSAGES)
+        file.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(table.drop_columns("partition_no") if "=" in name else table, file)
+    feed = ParquetFeed(spark, str(tmp_path / "topic"), TOPIC_MESSAGES)
+    writer = feed.stream().writeStream.trigger(availableNow=True)
+    writer.start(str(tmp_path / "copy"), checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    positions = spark.read.parquet(str(tmp_path / "copy")).select("partition_no", "msg_offset")
+    assert_same_rows(positions, [row[:2] for rows in messages for row in rows])
+
+
+def test_log_files_with_wildcards_in_their_names_are_published_once(spark, tmp_path):
+    names = ["web[1].json", "web{2}*?.json", "plain.json"]
+    for name in names:
+        land(tmp_path / "logs", name, "line", 0)
+    collector = Collector(spark, str(tmp_path / "job"))
+    collector.run(LogFolder(spark, str(tmp_path / "logs")))
+    assert_same_rows(collector.topic.read().select("file_name"), [(name,) for name in names])
+
+
 def test_a_deployment_resumes_after_its_second_stage_fails(spark, tmp_path):
     logs = tmp_path / "logs"
 
