@@ -121,13 +121,16 @@ def _with_draws(docs: DataFrame, id_col: str, seed: int) -> DataFrame:
     shared_ids = Lookup(packed.groupBy("key").count().where("count > 1").select("key"), "key")
     if not shared_ids.count:
         return packed.select("row", by_id)
+    # Spark cannot group by every type, so two spellings tell rows apart. The cast keeps what JSON rounds or replaces.
+    as_json, as_text = F.to_json("row", {"timeZone": "UTC"}), F.col("row").cast("string")
     counted = stage(
         shared_ids.join_to(packed, "left_semi")
-        .groupBy(F.sha2(F.to_json("row", {"timeZone": "UTC"}), 256).alias("digest"), "row")
-        .count()
+        .groupBy(F.sha2(as_json, 256).alias("digest"), F.sha2(as_text, 256).alias("text_digest"))
+        .agg(F.first("row").alias("row"), F.count("*").alias("count"))
     )
+    # A generator drops spent columns by position, and Spark may split ``row`` into its fields later. So it goes last.
     copies = (
-        counted.withColumn("first", F.expr(f"explode(sequence(1L, count, {COPIES_PER_TASK}L))"))
+        counted.selectExpr("digest", "count", f"explode(sequence(1L, count, {COPIES_PER_TASK}L)) AS first", "row")
         .repartition("digest", "first")
         .withColumn("copy", F.expr(f"explode(sequence(first, least(first + {COPIES_PER_TASK - 1}, count)))"))
         .select("row", F.xxhash64(F.lit(seed), "digest", "copy").alias("draw"))

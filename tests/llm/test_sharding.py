@@ -62,3 +62,18 @@ def test_copies_of_one_row_are_scattered_and_files_are_in_slot_order(spark, tmp_
     for file in tmp_path.glob("shards/shard=*/*.parquet"):
         slots = pq.ParquetFile(file).read(["slot"])["slot"].to_pylist()
         assert slots == list(range(slots[0], slots[-1] + 1))
+
+
+def test_rows_that_share_an_id_keep_their_values_of_any_type(spark):
+    values = ["hex(text)", "unix_micros(seen_at)", "tags['n']", "to_json(extra)"]
+    # The bytes that are not UTF-8 are made up for the test.
+    docs = spark.range(32).selectExpr(
+        "7L AS doc_id",
+        "string(if(id % 2 = 0, x'FE', x'FF')) AS text",
+        "timestamp_micros(id div 2 % 2) AS seen_at",
+        "map('n', id div 4 % 2) AS tags",
+        "parse_json(string(id div 8 % 2)) AS extra",
+    )
+    placed = shuffle_into_shards(docs, 3)
+    assert_even_and_gapless(placed.select("shard", "slot").toArrow(), 3)
+    assert_same_rows(placed.selectExpr(*values), docs.selectExpr(*values))
