@@ -34,6 +34,9 @@ class Texts:
         This is the bit-parallel algorithm on a diagonal band (Hyyrö, "A bit-vector algorithm for computing Levenshtein
         and Damerau edit distances", 2003). One word holds the 2 * limit + 1 cells of a column that can matter, as the
         differences between neighbours, and slides down by a row with each column.
+
+        A column that raises no diagonal repeats itself for as long as the texts agree on those diagonals that have no
+        lower neighbour. Such stretches are passed over, so the steps depend on ``limit`` and not on the lengths.
         """
         down, across, height, width = self._without_common_ends(left, right)
         distance = np.abs(height - width)
@@ -45,18 +48,28 @@ class Texts:
         live = np.flatnonzero((distance <= limit) & (width > 0))
         falls = np.full(len(live), (1 << limit) - 1)
         rises = band ^ falls
-        column = 0
+        column = np.zeros_like(width)
         while len(live):
-            rows = column + band_rows
-            same = self._points.take(down[live, None] + rows, mode="clip") == self._points[across[live, None] + column]
+            rows = column[live, None] + band_rows
+            letters = self._points[across[live] + column[live], None]
+            same = self._points.take(down[live, None] + rows, mode="clip") == letters
             match = (same & (rows >= 0) & (rows < height[live, None])) @ bits
             level = ((((match & rises) + rises) ^ rises) | match | falls) & band
             rises_across = falls | ~(level | rises)
             rises = ((level & rises) | ~((level >> 1) | rises_across)) & band
             falls = (level >> 1) & rises_across
             distance[live] += ~level >> final_diagonal[live] & 1
-            column += 1
-            undecided = (distance[live] <= limit) & (column < width[live])
+            column[live] += 1
+
+            steady, valley = np.nonzero(np.where(level == band, ~(falls | rises << 1), 0)[:, None] & bits)
+            pair = live[steady]
+            at, row = column[pair], column[pair] + band_rows[valley]
+            room = np.minimum(height[pair] - row, width[pair] - at)
+            agreeing = _common_run(self._points, np.stack([down[pair] + row, across[pair] + at]), room)
+            column[pair] = width[pair]
+            np.minimum.at(column, pair, at + agreeing)
+
+            undecided = (distance[live] <= limit) & (column[live] < width[live])
             live, rises, falls = live[undecided], rises[undecided], falls[undecided]
         return distance
 
