@@ -14,6 +14,9 @@ from botsieve.operators.marking import mark_seconds
 from botsieve.operators.windows import count_anchored_buckets, count_windows
 from botsieve.rule import Rule
 
+# How many windows, of all lengths together, one task is meant to hold in memory at most.
+WINDOWS_PER_TASK = 1_000_000
+
 
 def sweep_watermarks(
     requests: DataFrame, rule: Rule, delays_s: Sequence[int] = (0, 10, 30, 60, 300, 600)
@@ -65,13 +68,18 @@ def sweep_windows_and_thresholds(
 
     Requests are counted once, in the longest window that divides all lengths. Those counts are brought together by
     the shortest span that all lengths divide, and are added up for each length without a further shuffle.
+
+    A request can open one window of every length. So the number of tasks that add them up follows the number of
+    requests, and the memory of one task does not.
     """
+    cores = requests.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(requests.count() * len(windows_s) / WINDOWS_PER_TASK))
     each_window = f"explode(array({', '.join(f'{length}L' for length in windows_s)})) AS window_s"
     each_threshold = f"explode(array({', '.join(f'{limit}L' for limit in thresholds)})) AS threshold"
     flagged = (
         count_windows(requests, Rule(window_s=math.gcd(*windows_s)))
         .withColumn("span", floor_to("window_start", math.lcm(*windows_s)))
-        .repartition("ip", "span")
+        .repartition(tasks, "ip", "span")
         .selectExpr("*", each_window)
         .groupBy("ip", "span", "window_s", F.expr("(window_start - span) div window_s"))
         .agg(*sums("requests"))
