@@ -1,6 +1,8 @@
 """Iterative computations on graphs. Lineage is cut in shared storage, so a lost executor costs one step at most."""
 
-from pyspark.sql import DataFrame
+import itertools
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.operators.joins import Lookup, RepeatedJoin
@@ -56,18 +58,28 @@ def spread_suspicion(requests: DataFrame, rule: Rule, iterations: int = 10) -> D
     addresses that requested it, and then every other address takes the mean score of its URLs.
     """
     # Every iteration joins on addresses and on URLs, which can be kilobytes long. So both are numbered first.
-    number = "monotonically_increasing_id()"
     visits = requests.where("url IS NOT NULL")
-    seeds = summarize_windows(requests, rule).selectExpr("ip", "bot_windows > 0 AS is_seed")
-    ips = Lookup(seeds.selectExpr("*", f"{number} AS ip_no"), "ip")
-    urls = Lookup(visits.select("url").distinct().selectExpr("url", f"{number} AS url_no"), "url")
-    links = stage(urls.join_to(ips.join_to(visits)).select("ip_no", "is_seed", "url_no").distinct())
+    ips = materialize(summarize_windows(requests, rule).selectExpr("ip", "bot_windows > 0 AS is_seed"))
+    urls = materialize(visits.select("url").distinct())
+    ip_no, url_no = _numbering(ips, "ip").alias("ip_no"), _numbering(urls, "url").alias("url_no")
+    ips = ips.select("*", ip_no)
+    seeds = Lookup(ips.where("is_seed").select("ip_no", "is_seed"), "ip_no")
+    links = stage(seeds.join_to(visits.where("ip IS NOT NULL").select(ip_no, url_no)).distinct())
 
-    scores = ips.rows.selectExpr("ip_no", "double(is_seed) AS score")
-    url_scores = urls.rows.selectExpr("url_no", "0D AS score")
-    with RepeatedJoin(links, "ip_no", like=scores) as by_ip, RepeatedJoin(links, "url_no", like=url_scores) as by_url:
+    scores = ips.selectExpr("ip_no", "double(is_seed) AS score")
+    url_scores = urls.select(url_no, F.expr("0D AS score"))
+    with (
+        RepeatedJoin(links, "ip_no", like=scores, rounds=iterations) as by_ip,
+        RepeatedJoin(links, "url_no", like=url_scores, rounds=iterations) as by_url,
+    ):
         for _ in range(iterations):
             url_scores = by_ip.join(scores).groupBy("url_no").agg(F.expr("avg(score) AS score"))
             received = by_url.join(url_scores).groupBy("ip_no")
             scores = materialize(received.agg(F.expr("avg(if(is_seed, 1, score)) AS score")))
-    return ips.rows.join(scores, "ip_no", "left").selectExpr("ip", "is_seed", "nvl(score, double(is_seed)) AS score")
+    return ips.join(scores, "ip_no", "left").selectExpr("ip", "is_seed", "nvl(score, double(is_seed)) AS score")
+
+
+def _numbering(rows: DataFrame, column: str) -> Column:
+    """A hash that is checked to differ for all values of a unique column. Other tables get it without a join."""
+    hashes = (F.xxhash64(F.lit(seed), column) for seed in itertools.count())
+    return next(number for number in hashes if not rows.groupBy(number).count().where("count > 1").count())

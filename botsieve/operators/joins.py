@@ -25,9 +25,9 @@ MOST_KEYS_PER_WORD = 16
 SCREEN_ROW_BYTES = 16
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether the rows are small enough to be sent to every executor."""
-    return rows.select(_within_broadcast_limit(rows)).first()[0]
+def fits_broadcast(rows: DataFrame, times: int = 1) -> bool:
+    """Measure whether the rows are small enough to be sent to every executor so many times."""
+    return rows.select(_within_broadcast_limit(rows, times)).first()[0]
 
 
 class Lookup:
@@ -86,15 +86,15 @@ class KeyScreen:
 class RepeatedJoin(AbstractContextManager):
     """A large table that an iteration joins again and again, with lookups that are never larger than ``like``.
 
-    Their size is therefore measured once. If they cannot be broadcast, the large table is salted, partitioned and
-    sorted once, and only the lookups are shuffled after that.
+    Their size is therefore measured once, and the lookups of all ``rounds`` share one broadcast limit. If they exceed
+    it, the large table is salted, partitioned and sorted once, and only the lookups are shuffled after that.
     """
 
-    def __init__(self, facts: DataFrame, key: str, like: DataFrame) -> None:
+    def __init__(self, facts: DataFrame, key: str, like: DataFrame, rounds: int = 1) -> None:
         self.key = key
         self._facts = facts
         self._salts = None
-        if not fits_broadcast(like):
+        if not fits_broadcast(like, rounds):
             self._salts = Salts(facts, [key])
             join_keys = self._salts.join_keys
             self._facts = self._salts.scatter(facts).repartition(*join_keys).sortWithinPartitions(*join_keys).persist()
@@ -103,7 +103,8 @@ class RepeatedJoin(AbstractContextManager):
         """The inner join with one of the lookups."""
         if self._salts is None:
             return self._facts.join(F.broadcast(lookup), self.key)
-        return self._facts.join(self._salts.replicate(lookup), self._salts.join_keys).drop("salt")
+        # Spark sees only one round at a time, and without the hint might broadcast each lookup after all.
+        return self._facts.join(self._salts.replicate(lookup).hint("merge"), self._salts.join_keys).drop("salt")
 
     def __exit__(self, *_: object) -> None:
         if self._salts is not None:
@@ -147,9 +148,9 @@ def _broadcast_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def _within_broadcast_limit(rows: DataFrame) -> Column:
+def _within_broadcast_limit(rows: DataFrame, times: int = 1) -> Column:
     row_bytes = " + ".join(_stored_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
-    return F.expr(f"coalesce(sum({row_bytes}), 0) <= {_broadcast_limit(rows)}")
+    return F.expr(f"coalesce(sum({row_bytes}), 0) * {times} <= {_broadcast_limit(rows)}")
 
 
 def _stored_bytes(value: str, kind: DataType) -> str:

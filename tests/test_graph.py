@@ -1,12 +1,15 @@
 """The iterative graph computations."""
 
 import random
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from botsieve.operators.graph import connected_components, spread_suspicion
+from botsieve.operators.joins import BROADCAST_SETTING, RepeatedJoin
 from botsieve.rule import DEFAULT_RULE
-from tests.support import frame, hits, request_frame
+from tests.support import frame, hits, physical_plan, request_frame
 
 
 def test_components_of_a_chain_a_star_and_a_random_graph(spark):
@@ -33,3 +36,30 @@ def test_suspicion_reaches_one_step_further_with_each_iteration(spark):
     traffic = hits(20, "seed", 0, url="/a") + [hit for ip, url in visits for hit in hits(1, ip, 0, url=url)]
     scores = spread_suspicion(request_frame(spark, traffic), DEFAULT_RULE, iterations=2).drop("is_seed")
     assert dict(scores.collect()) == pytest.approx({"seed": 1, "near": 0.375, "far": 0.125, "apart": 0, "no urls": 0})
+
+
+def test_scores_that_fit_one_broadcast_but_not_ten_are_shuffled_with_the_same_result(spark, configure):
+    visits = [hit for n in range(100) for page in (n, n + 1) for hit in hits(1, str(n), 0, url=f"/{page}")]
+    requests = request_frame(spark, hits(20, "seed", 0, url="/0") + visits)
+    expected = dict(spread_suspicion(requests, DEFAULT_RULE).drop("is_seed").collect())
+    join, plans = RepeatedJoin.join, []
+
+    def noting_join(repeated, lookup):
+        joined = join(repeated, lookup)
+        plans.append(physical_plan(joined))
+        return joined
+
+    configure(BROADCAST_SETTING, 8000)
+    with mock.patch.object(RepeatedJoin, "join", noting_join):
+        scores = dict(spread_suspicion(requests, DEFAULT_RULE).drop("is_seed").collect())
+    assert scores == pytest.approx(expected)
+    assert len(plans) == 20
+    assert not any(f"BroadcastHashJoin [{key}" in plan for plan in plans for key in ("ip_no", "url_no"))
+
+
+def test_addresses_and_urls_whose_first_hashes_collide_stay_apart(spark):
+    requests = request_frame(spark, hits(20, "seed", 0) + hits(1, "near", 0) + hits(1, "apart", 0, url="/other"))
+    xxhash64 = F.xxhash64
+    with mock.patch.object(F, "xxhash64", lambda seed, text: F.when(seed == 0, 0).otherwise(xxhash64(seed, text))):
+        scores = spread_suspicion(requests, DEFAULT_RULE, iterations=1).drop("is_seed")
+    assert dict(scores.collect()) == {"seed": 1, "near": 0.5, "apart": 0}
