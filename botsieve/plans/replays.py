@@ -13,7 +13,7 @@ from botsieve.operators.blocklist import listing_periods
 from botsieve.operators.parsing import TYPED
 from botsieve.plans.scoring import TRAIN_BEFORE
 from botsieve.rule import DEFAULT_RULE, STRICT_RULE, Rule
-from botsieve.session import scratch_folder
+from botsieve.session import default_settings, scratch_folder
 from botsieve.sources.logs import LogArchive
 from botsieve.sources.playback import DELIVERIES, Playback, deliver_logs
 from botsieve.sources.tables import read_labels, read_table, table_path
@@ -31,6 +31,8 @@ from botsieve.streaming.scoring import MinuteScorer, train_minute_model
 
 # The live service reads its clock once per micro-batch, so its results are only as fine as these.
 LEAST_LIVE_MICRO_BATCHES = 12
+# Its feed gains a subfolder per micro-batch. From 33 on, Spark would start a job for every look for new files.
+LIVE_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
 
 
 def _replay(spark: SparkSession, data_dir: str, *readers: tuple[StreamJob, str]) -> None:
@@ -123,10 +125,10 @@ def live_service_marking(spark: SparkSession, data_dir: str, rule: Rule = DEFAUL
     playback = Playback(spark, data_dir, "topic_messages", LEAST_LIVE_MICRO_BATCHES)
     now = 0
     service = LiveService(spark, scratch_folder(spark, "live"), rule, clock=lambda: now)
-    with service.working_off(playback.feed) as catch_up:
+    with default_settings(spark, LIVE_SETTINGS), service.working_off(playback.feed) as catch_up:
         for last_arrival, files in playback.timetable():
             now = last_arrival
-            playback.feed.publish(files)
+            playback.feed.publish_together(files)
             catch_up()
     return service.marked.read()
 

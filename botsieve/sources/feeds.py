@@ -85,11 +85,23 @@ class ParquetFeed(Source):
 
     def publish(self, files: Sequence[Folder]) -> list[str]:
         """Make prepared files visible, with modification times that keep their order, and return their paths."""
+        return self._move_in_order(files, self.path)
+
+    def publish_together(self, files: Sequence[Folder]) -> None:
+        """Make prepared files visible in one instant, as a subfolder.
+
+        A running query would otherwise start on the first file alone, and leave all cores but one idle meanwhile.
+        """
+        with Folder(self.spark, self.path).publishing(f"delivery-{uuid.uuid4().hex}") as unfinished:
+            unfinished.make()
+            self._move_in_order(files, unfinished.path)
+
+    def _move_in_order(self, files: Sequence[Folder], target: str) -> list[str]:
         paths = []
         for file in files:
             self._published_ms = max(self._published_ms + 1, time.time_ns() // 1_000_000)
             file.set_modified(self._published_ms)
-            paths.append(f"{self.path}/{file.path.rpartition('/')[2]}")
+            paths.append(f"{target}/{file.path.rpartition('/')[2]}")
             file.move_to(Folder(self.spark, paths[-1]))
         return paths
 

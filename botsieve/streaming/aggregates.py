@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from botsieve.folders import Folder
-from botsieve.functions.counts import COUNTS, IS_CLICK, request_counts
+from botsieve.functions.counts import IS_CLICK, request_counts
 from botsieve.operators.requests import CLOCK_TOLERANCE_S, punctual_requests, valid_requests
 from botsieve.rule import DEFAULT_RULE, Rule
 from botsieve.schemas import column_names
@@ -32,15 +32,15 @@ def with_watermark(requests: DataFrame, watermark_s: int) -> DataFrame:
     return timed.withWatermark("happened_at", f"{watermark_s} seconds")
 
 
-def running_window_counts(requests: DataFrame, rule: Rule) -> DataFrame:
-    """The three counts per address and window of a stream."""
+def running_window_counts(requests: DataFrame, rule: Rule, *more: Column) -> DataFrame:
+    """The three counts, and any further aggregates, per address and window of a stream."""
     bounds = ("unix_seconds(window.start) AS window_start", "unix_seconds(window.end) AS window_end")
-    return (
+    windows = (
         with_watermark(requests, rule.watermark_s)
         .groupBy("ip", F.window("happened_at", f"{rule.window_s} seconds"))
-        .agg(*request_counts())
-        .selectExpr("ip", *bounds, *COUNTS)
+        .agg(*request_counts(), *more)
     )
+    return windows.selectExpr("ip", *bounds, "* EXCEPT (ip, window)")
 
 
 def append_stateful(table: AppendTable, rows: DataFrame, micro_batch: int) -> None:

@@ -72,7 +72,7 @@ class StreamJob(ABC):
     def _refuse_tables_without_checkpoint(self) -> None:
         """Micro-batches would be numbered from zero again, and their output skipped as already stored."""
         folder = Folder(self.spark, self.folder)
-        if not Folder(self.spark, self.checkpoint).exists() and folder.find("*/{load=,until=,v}[0-9]*"):
+        if not Folder(self.spark, self.checkpoint).exists() and folder.find("*/{load=,until=,batch=,v}[0-9]*"):
             raise RuntimeError(f"{self.folder} holds tables but no checkpoint; restore it, or use a new job folder")
 
 

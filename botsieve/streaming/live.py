@@ -9,7 +9,7 @@ import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from botsieve.operators.blocklist import entries_from_windows
@@ -17,13 +17,13 @@ from botsieve.operators.marking import mark_listed
 from botsieve.operators.parsing import parse_messages
 from botsieve.rule import DEFAULT_RULE, Rule
 from botsieve.schemas import MARKED_REQUESTS
-from botsieve.session import materialize
 from botsieve.sources.blocklists import Blocklist, StoredBlocklist
 from botsieve.sources.feeds import Source
 from botsieve.sources.sinks import MarkedSink
 from botsieve.sources.stores import AppendTable
-from botsieve.streaming.aggregates import UPDATE_MODE_SETTINGS, running_window_counts
+from botsieve.streaming.aggregates import running_window_counts
 from botsieve.streaming.job import StreamJob, run_together, side_by_side
+from botsieve.streaming.recent import RecentRequests
 
 Clock = Callable[[], float]
 
@@ -31,7 +31,6 @@ Clock = Callable[[], float]
 class LiveDetector(StreamJob):
     """Lists an address as soon as a running count breaks the rule, and renews the entry while the count grows."""
 
-    settings = UPDATE_MODE_SETTINGS
     needs_order = True
 
     def __init__(
@@ -42,15 +41,19 @@ class LiveDetector(StreamJob):
         self.parser = parser
         self.blocklist = blocklist
         self.clock = clock
+        self.recent = RecentRequests(spark, f"{folder}/recent", rule.window_s, rule.watermark_s)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        windows = running_window_counts(parse_messages(stream, self.parser), self.rule)
-        return windows.where(self.rule.broken_by()).writeStream.outputMode("update").foreachBatch(self._list)
+        requests = parse_messages(stream, self.parser).select("ip", "event_time", "event_type")
+        return requests.writeStream.foreachBatch(self._list)
 
-    def _list(self, windows: DataFrame, micro_batch: int) -> None:
+    def _list(self, requests: DataFrame, micro_batch: int) -> None:
         now = int(self.clock())
-        # A repeated micro-batch has to be computed even if its entries are stored, as that moves the state on.
-        self.blocklist.upsert(entries_from_windows(materialize(windows), f"{now}L", self.rule), now, micro_batch)
+        windows = self.recent.update(requests, micro_batch, self._bot_windows)
+        self.blocklist.upsert(entries_from_windows(windows, f"{now}L", self.rule), now, micro_batch)
+
+    def _bot_windows(self, requests: DataFrame, more: Column) -> DataFrame:
+        return running_window_counts(requests, self.rule, more).where(self.rule.broken_by())
 
 
 class LiveMarker(StreamJob):
