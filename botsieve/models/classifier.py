@@ -1,10 +1,11 @@
 """Learn from labelled addresses what bots look like."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsieve.models.features import as_vector
@@ -39,13 +40,20 @@ class BotClassifier:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Load the newest model and add ``score``, from 0 for a person to 1 for a bot. The rows may be a stream."""
-        version = Versions(rows.sparkSession, self.model_path).newest()
+        return self.load(rows.sparkSession)(rows)
+
+    def load(self, spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+        """Load the newest model once, and give a function that does what ``score`` does with it."""
+        version = Versions(spark, self.model_path).newest()
         if version is None:
             raise FileNotFoundError(f"no model has been trained in {self.model_path}")
         forest = version.child("forest")
         if not forest.exists():
-            return rows.withColumn("score", F.lit(UNDECIDED_SCORE))
+            return lambda rows: rows.withColumn("score", F.lit(UNDECIDED_SCORE))
         model = RandomForestClassificationModel.load(forest.path).setPredictionCol("").setRawPredictionCol("")
+        return partial(self._apply, model)
+
+    def _apply(self, model: RandomForestClassificationModel, rows: DataFrame) -> DataFrame:
         scored = model.transform(rows.withColumn("features", as_vector(self.features)))
         return scored.withColumn("score", vector_to_array(F.col("probability"))[1]).drop("features", "probability")
 

@@ -32,6 +32,9 @@ IP_FEATURES = {
     "pace": "ln(1 + coalesce(usual_gap, 0))",
 }
 
+# All that describe_minutes needs of a URL.
+URL_HASH = "xxhash64(url)"
+
 # SQL over the columns of describe_minutes.
 MINUTE_FEATURES = {
     "volume": "requests",
@@ -50,19 +53,21 @@ def describe_ips(requests: DataFrame, rule: Rule) -> DataFrame:
     return counts.join(measure_cadence(requests), "ip", "left")
 
 
-def describe_minutes(requests: DataFrame) -> DataFrame:
+def describe_minutes(requests: DataFrame, *more: Column, url_hash: str = URL_HASH) -> DataFrame:
     """One row per address and minute, from stored or streaming requests that have a ``happened_at``.
 
     A stream cannot count distinct values. Each active second sets one bit instead, which counts them exactly, and the
-    URLs go into a sketch of fixed size that is off by a few percent however many there are.
+    URLs go into a sketch of fixed size that is off by a few percent however many there are. ``more`` are
+    further aggregates, and ``url_hash`` names the column of requests that keep only their ``URL_HASH``.
     """
     return (
         requests.groupBy("ip", F.window("happened_at", f"{MINUTE_S} seconds"))
         .agg(
             *request_counts(),
             F.expr(f"bit_count(bit_or(shiftleft(1L, int(pmod(event_time, {MINUTE_S}))))) AS seconds"),
-            F.expr("least(approx_count_distinct(xxhash64(url)), count(*)) AS urls"),
+            F.expr(f"least(approx_count_distinct({url_hash}), count(*)) AS urls"),
             F.expr("max(event_time) - min(event_time) AS duration"),
+            *more,
         )
         .withColumn("minute_start", F.expr("unix_seconds(window.start)"))
     )

@@ -1,9 +1,10 @@
-"""Jobs that aggregate typed requests with Spark's own watermark and state store."""
+"""Jobs that aggregate typed requests by event time, and forget what lies behind their watermark."""
 
 from abc import abstractmethod
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,6 +15,7 @@ from botsieve.rule import DEFAULT_RULE, Rule
 from botsieve.schemas import column_names
 from botsieve.sources.stores import AppendTable, KeyedTable
 from botsieve.streaming.job import StreamJob
+from botsieve.streaming.recent import RecentRequests
 
 # One punctual request can be as far ahead of its arrival as the next is behind. Waiting longer than that loses none.
 PUNCTUAL_WATERMARK_S = 2 * CLOCK_TOLERANCE_S + 1
@@ -61,21 +63,12 @@ def update_log(spark: SparkSession, path: str, schema: str) -> KeyedTable:
 class UpdatingJob(StreamJob):
     """Stores, after each micro-batch, the rows of an aggregate that it changed. So a row appears before it is final."""
 
-    settings = UPDATE_MODE_SETTINGS
     needs_order = True
 
     def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
         super().__init__(spark, folder)
         self.updates = update_log(spark, f"{folder}/updates", schema)
 
-    @abstractmethod
-    def aggregate(self, stream: DataFrame) -> DataFrame:
-        """The streaming aggregate. It must count its ``requests``."""
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        changes = self.aggregate(stream).writeStream.outputMode("update")
-        return changes.foreachBatch(partial(append_stateful, self.updates))
-
     def latest(self) -> DataFrame:
         """Every row as it was last updated. After a compaction each is stored once, and reading takes no shuffle."""
         return self.updates.read()
@@ -84,12 +77,37 @@ class UpdatingJob(StreamJob):
 class WindowCounter(UpdatingJob):
     """Keeps running counts per address and window, waiting for late requests as long as the rule says."""
 
+    settings = UPDATE_MODE_SETTINGS
+
     def __init__(self, spark: SparkSession, folder: str, rule: Rule = DEFAULT_RULE) -> None:
         super().__init__(spark, folder, WINDOW_COUNTS)
         self.rule = rule
 
-    def aggregate(self, stream: DataFrame) -> DataFrame:
-        return running_window_counts(valid_requests(stream), self.rule)
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        changes = running_window_counts(valid_requests(stream), self.rule).writeStream.outputMode("update")
+        return changes.foreachBatch(partial(append_stateful, self.updates))
+
+
+class PunctualJob(UpdatingJob):
+    """Aggregates punctual requests by windows of ``window_s``, keeping them until their windows have closed."""
+
+    # What the aggregate needs of a request, besides its address and time.
+    kept_columns: Sequence[str] = ("event_type",)
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, window_s: int) -> None:
+        super().__init__(spark, folder, schema)
+        self.recent = RecentRequests(spark, f"{folder}/recent", window_s, PUNCTUAL_WATERMARK_S)
+
+    @abstractmethod
+    def aggregate(self, requests: DataFrame, more: Column) -> DataFrame:
+        """The job's ``WindowAggregate``. It must count its ``requests``."""
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        requests = punctual_requests(stream).selectExpr("ip", "event_time", *self.kept_columns)
+        return requests.writeStream.foreachBatch(self._update)
+
+    def _update(self, requests: DataFrame, micro_batch: int) -> None:
+        self.updates.append(self.recent.update(requests, micro_batch, self.aggregate), micro_batch)
 
 
 class SlidingDetector(UpdatingJob):
@@ -100,12 +118,17 @@ class SlidingDetector(UpdatingJob):
     """
 
     WINDOWS_PER_ROW = 15
+    settings = UPDATE_MODE_SETTINGS
 
     def __init__(self, spark: SparkSession, folder: str, rule: Rule = DEFAULT_RULE, slide_s: int = 2) -> None:
         super().__init__(spark, folder, SLIDING_WINDOWS)
         self.rule = rule
         self.slide_s = slide_s
 
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        changes = self.aggregate(stream).writeStream.outputMode("update")
+        return changes.foreachBatch(partial(append_stateful, self.updates))
+
     def aggregate(self, stream: DataFrame) -> DataFrame:
         window_s, run_s = self.rule.window_s, self.WINDOWS_PER_ROW * self.slide_s
         starts = range(0, run_s, self.slide_s)

@@ -1,31 +1,36 @@
 """Score live traffic with a model that was trained on history."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
+from botsieve.functions.times import MINUTE_S
 from botsieve.models.classifier import BotClassifier
-from botsieve.models.features import MINUTE_FEATURES, describe_minutes
+from botsieve.models.features import MINUTE_FEATURES, URL_HASH, describe_minutes
 from botsieve.operators.requests import punctual_requests
-from botsieve.streaming.aggregates import PUNCTUAL_WATERMARK_S, UpdatingJob, with_watermark
+from botsieve.streaming.aggregates import PUNCTUAL_WATERMARK_S, PunctualJob, with_watermark
 
 MINUTE_SCORES = "ip STRING, minute_start BIGINT, requests BIGINT, score DOUBLE"
 
 
 def train_minute_model(history: DataFrame, labels: DataFrame, model_path: str) -> None:
     """Fit and save the model for ``MinuteScorer``. Every minute of a labelled address takes that address's label."""
-    BotClassifier(model_path, MINUTE_FEATURES).train(_minutes(history).join(labels, "ip"))
+    minutes = describe_minutes(with_watermark(punctual_requests(history), PUNCTUAL_WATERMARK_S))
+    BotClassifier(model_path, MINUTE_FEATURES).train(minutes.join(labels, "ip"))
 
 
-class MinuteScorer(UpdatingJob):
+class MinuteScorer(PunctualJob):
     """Reads typed requests and scores each address's current minute again whenever it grows."""
 
+    kept_columns = ("event_type", f"{URL_HASH} AS url_hash")
+
     def __init__(self, spark: SparkSession, folder: str, model_path: str) -> None:
-        super().__init__(spark, folder, MINUTE_SCORES)
+        super().__init__(spark, folder, MINUTE_SCORES, MINUTE_S)
         self.classifier = BotClassifier(model_path, MINUTE_FEATURES)
 
-    def aggregate(self, stream: DataFrame) -> DataFrame:
-        return self.classifier.score(_minutes(stream))
-
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        self._score = self.classifier.load(self.spark)
+        return super().writer(stream)
 
-def _minutes(rows: DataFrame) -> DataFrame:
-    """Training and scoring describe minutes with the same code. The watermark has no effect on stored rows."""
-    return describe_minutes(with_watermark(punctual_requests(rows), PUNCTUAL_WATERMARK_S))
+    def aggregate(self, requests: DataFrame, more: Column) -> DataFrame:
+        minutes = describe_minutes(with_watermark(requests, PUNCTUAL_WATERMARK_S), more, url_hash="url_hash")
+        return self._score(minutes.selectExpr("*", f"minute_start + {MINUTE_S} AS window_end"))

@@ -10,12 +10,13 @@ from botsieve.operators.requests import punctual_requests
 from botsieve.plans import replays, scoring
 from botsieve.rule import DEFAULT_RULE
 from botsieve.schemas import WEB_REQUESTS
+from botsieve.sources.playback import Playback
 from botsieve.sources.tables import read_labels, read_table
 from botsieve.streaming.aggregates import with_watermark
 from botsieve.streaming.scoring import MinuteScorer, train_minute_model
 from tests.brute_force import area_under_roc, valid
 from tests.odd_tables import odd_tables, odd_traffic
-from tests.support import Inbox, assert_same_rows, hits, request_frame, write_tables
+from tests.support import Inbox, assert_same_rows, failing_write, hits, request_frame, write_tables
 
 
 def test_the_classifier_ranks_held_out_bots_first(spark, sample_dir):
@@ -107,3 +108,18 @@ def test_a_minute_scores_the_same_whether_it_arrives_whole_or_across_a_restart(s
     split, whole = job.latest().orderBy("ip").drop("ip").collect()
     assert split == whole
     assert whole.score > spark.read.parquet(job.updates.folder.path).where("requests = 1").first().score
+
+
+def test_streamed_scores_equal_those_of_stored_rows_and_need_no_state_store(spark, odd_dir, tmp_path):
+    model, history = str(tmp_path / "model"), read_table(spark, odd_dir, "web_requests")
+    train_minute_model(history, read_labels(spark, odd_dir), model)
+    playback = Playback(spark, odd_dir, "web_requests")
+    next(playback.deliveries(1))
+    with failing_write("updates/load=2"):
+        MinuteScorer(spark, str(tmp_path / "job"), model).run(playback.feed)
+    job = MinuteScorer(spark, str(tmp_path / "job"), model)
+    job.run(playback.feed)
+
+    stored = job.classifier.score(describe_minutes(with_watermark(punctual_requests(history), 0)))
+    assert_same_rows(job.latest(), stored.select(*job.updates.columns))
+    assert not list(tmp_path.glob("job/checkpoint/state/*"))
