@@ -110,42 +110,40 @@ class PunctualJob(UpdatingJob):
         self.updates.append(self.recent.update(requests, micro_batch, self.aggregate), micro_batch)
 
 
-class SlidingDetector(UpdatingJob):
+class SlidingDetector(PunctualJob):
     """Applies the rule to overlapping windows, so that a burst cannot hide by straddling the edge of one.
 
-    With a row of state for each window, every request would write several rows. Instead a row holds the counters of
-    a run of successive windows, and most requests write only one.
+    With a group for each window, every request would count in several groups. Instead a group holds the counters of
+    a run of successive windows, and most requests count in only one.
     """
 
     WINDOWS_PER_ROW = 15
-    settings = UPDATE_MODE_SETTINGS
 
     def __init__(self, spark: SparkSession, folder: str, rule: Rule = DEFAULT_RULE, slide_s: int = 2) -> None:
-        super().__init__(spark, folder, SLIDING_WINDOWS)
+        covered_s = (self.WINDOWS_PER_ROW - 1) * slide_s + max(rule.window_s, slide_s)
+        super().__init__(spark, folder, SLIDING_WINDOWS, covered_s)
         self.rule = rule
         self.slide_s = slide_s
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        changes = self.aggregate(stream).writeStream.outputMode("update")
-        return changes.foreachBatch(partial(append_stateful, self.updates))
-
-    def aggregate(self, stream: DataFrame) -> DataFrame:
+    def aggregate(self, requests: DataFrame, more: Column) -> DataFrame:
         window_s, run_s = self.rule.window_s, self.WINDOWS_PER_ROW * self.slide_s
         starts = range(0, run_s, self.slide_s)
-        run = F.window("happened_at", f"{max(starts[-1] + window_s, run_s)} seconds", f"{run_s} seconds")
+        run = F.window("happened_at", f"{self.recent.window_s} seconds", f"{run_s} seconds")
         inside = [f"second >= {start} AND second < {start + window_s}" for start in starts]
-        requests = ", ".join(f"count_if({window})" for window in inside)
+        counts = ", ".join(f"count_if({window})" for window in inside)
         clicks = ", ".join(f"count_if({window} AND is_click)" for window in inside)
         return (
-            with_watermark(punctual_requests(stream), PUNCTUAL_WATERMARK_S)
-            .select("ip", run, "event_time", F.expr(f"{IS_CLICK} AS is_click"))
+            requests.withColumn("happened_at", F.timestamp_seconds("event_time"))
+            .select("*", run, F.expr(f"{IS_CLICK} AS is_click"))
             .withColumn("second", F.expr("event_time - unix_seconds(window.start)"))
             .groupBy("ip", "window")
-            .agg(F.expr(f"array({requests}) AS request_counts"), F.expr(f"array({clicks}) AS click_counts"))
-            .selectExpr("ip", "window", "click_counts", "posexplode(request_counts) AS (position, requests)")
+            .agg(F.expr(f"array({counts}) AS request_counts"), F.expr(f"array({clicks}) AS click_counts"), more)
+            .where(self.rule.broken_by("array_max(request_counts)"))
+            .selectExpr("*", "posexplode(request_counts) AS (position, requests)")
             .where(self.rule.broken_by())
             .selectExpr(
-                "ip",
+                "*",
+                "unix_seconds(window.end) AS window_end",
                 f"unix_seconds(window.start) + position * {self.slide_s} AS window_start",
                 "requests",
                 "click_counts[position] AS clicks",

@@ -97,6 +97,20 @@ def test_sliding_windows_catch_a_straddling_burst_in_the_worst_disorder(spark, t
     assert_same_rows(job.latest(), [("a", MIDNIGHT + start, 20, 20, 0) for start in (-6, -4)])
 
 
+def test_sliding_windows_need_no_state_store_and_survive_a_crash(spark, tmp_path):
+    feed = Inbox(spark, tmp_path, WEB_REQUESTS)
+    for count, second in ((10, 28), (10, 37), (1, 200), (1, 400), (1, 600), (1, 800)):
+        feed.send(hits(count, "a", second))
+    with failing_write("updates/load=1"):
+        SlidingDetector(spark, str(tmp_path / "job")).run(feed)
+    job = SlidingDetector(spark, str(tmp_path / "job"))
+    job.run(feed)
+
+    assert_same_rows(job.latest(), [("a", MIDNIGHT + 28, 20, 20, 0)])
+    assert not list(tmp_path.glob("job/checkpoint/state/*"))
+    assert {path.name for path in tmp_path.glob("job/recent/batch=[2-5]")} == {"batch=3", "batch=4", "batch=5"}
+
+
 def test_a_request_out_of_order_joins_two_open_sessions(spark, tmp_path):
     feed = Inbox(spark, tmp_path, WEB_REQUESTS)
     job = Sessionizer(spark, str(tmp_path / "job"))
